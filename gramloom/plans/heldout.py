@@ -118,7 +118,7 @@ FROM ({sql.trigrams(sql.HELDOUT_WORDS)}) LEFT JOIN (
 def correct_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unknown held-out word, the near spelling that best fits its neighbours."""
     inputs = Inputs(spark, data_dir)
-    counts = materialize_by_order(ngram_counts(inputs.corpus_words(), orders=[1, 2]))
+    counts = inputs.corpus_counts(orders=[1, 2])
     return restoration.correct_unknown_words(inputs.heldout_words().drop("genre"), counts)
 
 

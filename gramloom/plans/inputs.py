@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,9 @@ class Inputs:
         """The well-formed ``ngram_records``, typed, with the kept words of their text field."""
         return extract_words(layouts.RECORDS.parse(self.text("ngram_records")), self.rule, "ngram")
 
-    def corpus_counts(self) -> DataFrame:
+    def corpus_counts(self, orders: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
         """The counts of ``corpus_lines``, computed now and stored."""
-        return materialize_by_order(ngram_counts(self.corpus_words()))
+        return materialize_by_order(ngram_counts(self.corpus_words(), orders=orders))
 
     def counts(self) -> DataFrame:
         """The well-formed ``count_lines``, summed per n-gram."""

@@ -80,8 +80,7 @@ SELECT w1, w2, w3, n3 AS cnt, p FROM ({sql.scored(sql.statistics(sql.counts(_FOL
 
 def kneser_ney_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trigram of the corpus scored with interpolated Kneser-Ney smoothing."""
-    counts = ngram_counts(Inputs(spark, data_dir).corpus_words(), orders=[2, 3])
-    return estimators.kneser_ney(materialize_by_order(counts))
+    return estimators.kneser_ney(Inputs(spark, data_dir).corpus_counts(orders=[2, 3]))
 
 
 KNESER_NEY_MODEL_SQL = f"""
@@ -162,8 +161,8 @@ JOIN dictionary c(w3, id3) USING (w3)"""
 
 
 def _witten_bell_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = ngram_counts(Inputs(spark, data_dir).corpus_words(), orders=[1, 2, 3])
-    return materialize_by_order(backoff.witten_bell(spelled_out(materialize_by_order(counts))))
+    counts = Inputs(spark, data_dir).corpus_counts(orders=[1, 2, 3])
+    return materialize_by_order(backoff.witten_bell(spelled_out(counts)))
 
 
 def export_backoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
