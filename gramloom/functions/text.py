@@ -2,7 +2,7 @@
 
 A *token* is a piece of text between separators, without the control characters at its ends. A
 *word* is a token made wholly of an alphabet's letters. An *alphabet* is written like the inside of
-a Java character class, for example ``a-z``.
+a Java character class, for example ``a-z``, and has no character up to the space.
 """
 
 from __future__ import annotations
@@ -13,19 +13,29 @@ from pyspark.sql import functions as F
 # Alphabets: the 27 Hebrew letters, all Unicode letters, and everything above the space.
 HEBREW = r"\x{05D0}-\x{05EA}"
 LETTERS = r"\p{L}"
-ANY_CHARACTER = r"^\x00-\x20"
+ANY_CHARACTER = r"\x21-\x{10FFFF}"
 
 # The characters that end a token. Vertical tab and no-break space are not among them.
-_SEPARATORS = r" \t\n\r\f"
-_CONTROL = r"[\x00-\x08\x0B\x0E-\x1F]"
-_PUNCTUATION = rf"[^\p{{L}}\p{{N}}{_SEPARATORS}]"
-_VISIBLE = f"[{ANY_CHARACTER}]"
+SEPARATORS = " \t\n\r\f"
+
+# The characters that are trimmed from a token: the space and all below it.
+BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 # The Hebrew hyphen and the no-break space; Hebrew vowel points and cantillation marks.
 _JOINERS = r"[\x{05BE}\x{00A0}]"
 _POINTS = r"[\x{0591}-\x{05C7}]"
 
 
+def _listed(characters: str) -> str:
+    # Java tests a class of single characters with one table lookup, but ranges one by one.
+    return "".join(rf"\x{ord(character):02X}" for character in characters)
+
+
+_INSIDE = f"[^{_listed(SEPARATORS)}]"
+_CONTROL = f"[{_listed(''.join(c for c in BLANKS if c not in SEPARATORS))}]"
+_PUNCTUATION = rf"[^\p{{L}}\p{{N}}{_listed(SEPARATORS)}]"
+
+
 def lines(text: Column) -> Column:
     """The lines of a document, ended by CRLF, CR or LF."""
     return F.split(text, r"\r\n|\r|\n")
@@ -33,7 +43,7 @@ def lines(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """All tokens of the text, in order. Null text has none."""
-    return _matches(text, f"({_VISIBLE}(?:[^{_SEPARATORS}]*{_VISIBLE})?)")
+    return _matches(text, f"([{ANY_CHARACTER}](?:{_INSIDE}*[{ANY_CHARACTER}])?)")
 
 
 def words(text: Column, alphabet: str) -> Column:
@@ -49,21 +59,16 @@ def normalized_words(text: Column, alphabet: str) -> Column:
 
 def in_alphabet(token: Column, alphabet: str) -> Column:
     """Whether the token is non-empty and has only letters of the alphabet."""
-    return token.rlike(rf"\A{_letter(alphabet)}++\z")
+    return token.rlike(rf"\A[{alphabet}]+\z")
 
 
 def has_letter(token: Column, alphabet: str) -> Column:
     """Whether the token has at least one letter of the alphabet."""
-    return token.rlike(_letter(alphabet))
-
-
-def _letter(alphabet: str) -> str:
-    return f"[[{alphabet}]&&{_VISIBLE}]"
+    return token.rlike(f"[{alphabet}]")
 
 
 def _padded_words(text: Column, alphabet: str, padding: str) -> Column:
-    inside = f"[^{_SEPARATORS}]"
-    return _matches(text, f"(?<!{inside}){padding}*+({_letter(alphabet)}++){padding}*+(?!{inside})")
+    return _matches(text, f"(?<!{_INSIDE}){padding}*+([{alphabet}]+){padding}*+(?!{_INSIDE})")
 
 
 def _matches(text: Column, pattern: str) -> Column:

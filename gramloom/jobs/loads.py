@@ -13,8 +13,8 @@ from gramloom.operators.model import collapse_copies
 from gramloom.operators.statistics import merge_stats
 from gramloom.sources import files, layouts, tsv
 from gramloom.sources.corpus import Paths
-from gramloom.sources.scratch import materialize, save_table
-from gramloom.sources.tables import write_partitioned
+from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import save_table, write_partitioned
 from gramloom.sources.tsv import LENIENT, BadLines
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.functions import text
@@ -38,6 +38,7 @@ def extract_words(rows: DataFrame, rule: WordRule, source: str = "line") -> Data
     This does the work of `tokenize`, `filter_alphabet` and `remove_stopwords` with a single
     pattern match per line.
     """
+    _check_alphabet(rows.sparkSession, rule.alphabet)
     split = text.normalized_words if rule.normalize else text.words
     words = rows.withColumn("words", split(F.col(source), rule.alphabet)).drop(source)
     return remove_stopwords(words, rule.stop_words)
@@ -98,6 +99,12 @@ def filter_with_tally(rows: DataFrame, rule: WordRule) -> DataFrame:
     return remove_stopwords(native, rule.stop_words).withColumns(tally).drop("_tokens", "_native")
 
 
+def _check_alphabet(spark: SparkSession, alphabet: str) -> None:
+    letter = getattr(spark._jvm, "java.util.regex.Pattern").compile(f"[{alphabet}]")
+    if letter.matcher(text.BLANKS).find():
+        raise ValueError(f"an alphabet may hold no space or control character: [{alphabet}]")
+
+
 def _inline_if_short(stop_words: StopWords) -> frozenset[str] | DataFrame:
     if isinstance(stop_words, str):
         raise TypeError("stop_words must be a collection of words, not one string")

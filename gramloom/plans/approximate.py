@@ -9,7 +9,8 @@ from gramloom.operators import sketches
 from gramloom.operators.counts import trigrams
 from gramloom.plans.inputs import Inputs
 from gramloom.sources import layouts
-from gramloom.sources.scratch import save_table, scratch_path
+from gramloom.sources.scratch import scratch_path
+from gramloom.sources.tables import save_table
 
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

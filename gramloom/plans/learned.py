@@ -15,7 +15,8 @@ from gramloom.operators.counts import ngram_counts, trigrams
 from gramloom.operators.similarity import similar_by_followers
 from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import Inputs
-from gramloom.sources.scratch import materialize, materialize_by_order, save_table, scratch_path
+from gramloom.sources.scratch import materialize, materialize_by_order, scratch_path
+from gramloom.sources.tables import save_table
 
 # The ranker learns from the requests that arrived before this instant and answers the rest.
 RANKER_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)

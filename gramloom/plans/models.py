@@ -17,8 +17,8 @@ from gramloom.plans.inputs import DOCUMENT_RULE, Inputs
 from gramloom.sources import layouts
 from gramloom.sources.arpa import write_arpa
 from gramloom.sources.corpus import document_lines
-from gramloom.sources.scratch import materialize, materialize_by_order, save_table, scratch_path
-from gramloom.sources.tables import write_sorted
+from gramloom.sources.scratch import materialize, materialize_by_order, scratch_path
+from gramloom.sources.tables import save_table, write_sorted
 from gramloom.sources.tsv import BadLines, write_tsv
 
 # The share of its pairs and triples that an entropy-pruned model may keep.

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import TRIGRAM, joined
+from gramloom.functions.text import ANY_CHARACTER
 
 # The fields that lines are made of.
-_WORD = r"[^\x00-\x20]++"
+_WORD = f"[{ANY_CHARACTER}]+"
 _COUNT = r"[1-9][0-9]{0,11}"
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?(?:E-?[0-9]++)?"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?"
 
 NUMERATORS = ("n1", "n2", "n3")
 DENOMINATORS = ("c0", "c1", "c2")
@@ -125,7 +126,7 @@ class _Records(Layout):
     """``text<TAB>year<TAB>occurrences<TAB>pages<TAB>volumes``, a record of a 3-gram data set."""
 
     name = "record"
-    pattern = rf"[^\t\r\n]++\t[0-9]{{4}}(?:\t{_COUNT}){{3}}"
+    pattern = rf"[^\t\r\n]+\t[0-9]{{4}}(?:\t{_COUNT}){{3}}"
 
     def fields(self) -> dict[str, Column]:
         pieces = F.split("line", "\t")

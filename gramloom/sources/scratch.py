@@ -17,6 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.sources import files
+from gramloom.sources.tables import save_table
+
+# Scratch tables are read whole and soon, so dictionaries and statistics would not repay the time
+# that they take to write. Plain encoding also makes a table's size a fair guide to its memory.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -59,13 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint does. Parquet also lets later steps prune columns and
     tells the planner the table's true size.
     """
-    return save_table(rows, scratch_path(rows.sparkSession, "table"))
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return save_table(rows, scratch_path(rows.sparkSession, "table"), **_PLAIN_PARQUET)
 
 
 def materialize_by_order(ngrams: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def materialize_by_order(ngrams: DataFrame) -> DataFrame:
     """
     spark = ngrams.sparkSession
     path = scratch_path(spark, "orders")
-    ngrams.write.partitionBy("n").parquet(path)
+    ngrams.write.options(**_PLAIN_PARQUET).partitionBy("n").parquet(path)
     reader = spark.read.schema(ngrams.drop("n").schema)
     orders = [
         reader.parquet(files.join(path, name)).withColumn("n", F.lit(int(name.removeprefix("n="))))

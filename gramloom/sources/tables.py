@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gramloom.sources import files
-from gramloom.sources.scratch import save_table
 
 SCHEMAS = {
     "books": "book_id bigint, title string, genre string, pub_year int, withdrawn_at timestamp",
@@ -43,6 +42,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def save_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return a scan of it."""
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:
     """Write a new table in one order across its files, and return a scan of it.
 
