@@ -23,7 +23,7 @@ def confidence(count: Column) -> Column:
 
 
 def terms() -> dict[str, Column]:
-    """The three summands of ``p`` from the counts, ``k2`` and ``k3``; null where they divide by 0."""
+    """The three summands of ``p`` from the counts, ``k2`` and ``k3``; null if divided by 0."""
     k2, k3 = F.col("k2"), F.col("k3")
     return {
         "trigram_term": F.try_divide(k3 * F.col("n3"), "c2"),

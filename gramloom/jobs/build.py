@@ -66,8 +66,8 @@ def build_model_table(corpus: DataFrame, output: str, rule: WordRule) -> DataFra
     """Build from a table of ``line`` into a new Parquet table sorted by context and ``place``."""
     files.require_absent(corpus.sparkSession, output)
     with scratch_scope(corpus.sparkSession):
-        counts = materialize_by_order(ngram_counts(extract_words(corpus, rule)))
-        return write_sorted(with_place(materialize(score_counts(counts))), output, *CONTEXT, "place")
+        model = score_counts(ngram_counts(extract_words(corpus, rule)))
+        return write_sorted(with_place(model), output, *CONTEXT, "place")
 
 
 def build_model_per_group(corpus: DataFrame, output: str, rule: WordRule, group: str) -> DataFrame:
@@ -75,8 +75,7 @@ def build_model_per_group(corpus: DataFrame, output: str, rule: WordRule, group:
     files.require_absent(corpus.sparkSession, output)
     with scratch_scope(corpus.sparkSession):
         words = extract_words(corpus.where(corpus[group].isNotNull()), rule)
-        counts = materialize_by_order(ngram_counts(words, [group]))
-        return write_partitioned(score_counts(counts, [group]), output, group)
+        return write_partitioned(score_counts(ngram_counts(words, [group]), [group]), output, group)
 
 
 def resume_build(

@@ -87,7 +87,7 @@ def retract_books(store: Store, corpus: DataFrame, books: DataFrame, rule: WordR
 
 
 def count_changes(store: Store, since: str) -> DataFrame:
-    """Each n-gram's ``old_cnt``, just after the batch ``since``, and its ``cnt`` now; 0 if absent."""
+    """Each n-gram's ``old_cnt`` after the batch ``since`` and its ``cnt`` now; 0 if absent."""
     before = store.read(COUNTS, as_of=since).withColumnRenamed("cnt", "old_cnt")
     both = before.unionByName(store.read(COUNTS), allowMissingColumns=True)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_cnt", "cnt")]

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from gramloom.learning.neighbours import both_sides, frequent_words, profiles
 from gramloom.operators.counts import select_order
 from gramloom.operators.skew import lookup, lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 
 def word_classes(
     counts: DataFrame, classes: int = 64, min_count: int = 5, sweeps: int = 4
 ) -> DataFrame:
-    """``word, cnt, class_id`` for the frequent words of stored word and pair counts."""
+    """``word, cnt, class_id`` for the frequent words of word and pair counts."""
+    counts = materialize_by_order(counts)
     words = materialize(frequent_words(counts, min_count))
     ids = words.select("word", "word_id")
     numbered = lookup_each(
@@ -32,7 +33,8 @@ def word_classes(
     )
     pairs = materialize(numbered.select("id1", "id2", "cnt"))
 
-    grouping = words.select("word_id", (F.col("word_id") % classes).cast("int")).toDF("word", "class_id")
+    dealt = (F.col("word_id") % classes).cast("int")
+    grouping = words.select("word_id", dealt).toDF("word", "class_id")
     table = _class_pair_counts(pairs, grouping, classes)
     tried = [(mutual_information(table), grouping)]
     for sweep in range(sweeps):
@@ -53,8 +55,9 @@ def mutual_information(table: np.ndarray) -> float:
 
 def _class_pair_counts(pairs: DataFrame, grouping: DataFrame, classes: int) -> np.ndarray:
     ends = [(grouping.toDF("id1", "first"), ["id1"]), (grouping.toDF("id2", "second"), ["id2"])]
+    cells = lookup_each(pairs, ends).groupBy("first", "second").sum("cnt")
     table = np.zeros((classes, classes))
-    for first, second, cnt in lookup_each(pairs, ends).groupBy("first", "second").sum("cnt").collect():
+    for first, second, cnt in cells.collect():
         table[first, second] = cnt
     return table
 
@@ -71,18 +74,20 @@ def _sweep(pairs: DataFrame, grouping: DataFrame, table: np.ndarray, sweep: int)
         """Per class, the rise in the sum of x log x on taking in a word that has left its own."""
         before = present.copy()
         before[:, current] -= added
-        after = before + added[:, None]
-        return (after * np.log(np.maximum(after, 1)) - before * np.log(np.maximum(before, 1))).sum(0)
+        old, new = (x * np.log(np.maximum(x, 1)) for x in (before, before + added[:, None]))
+        return (new - old).sum(axis=0)
+
+    def best_class(features: np.ndarray, amounts: np.ndarray, current: int) -> int:
+        sides = np.bincount(features // classes, amounts, minlength=2)
+        gains = growth(by_feature[features], amounts, current) - growth(by_side, sides, current)
+        return int(gains.argmax())
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[x].to_numpy(zero_copy_only=False) for x in ("features", "counts", "class_id"))
-            targets = []
-            for features, amounts, current in zip(*columns):
-                sides = np.bincount(features // classes, amounts, minlength=2)
-                gain = growth(by_feature[features], amounts, current) - growth(by_side, sides, current)
-                targets.append(gain.argmax())
-            yield pa.record_batch({"word": batch["word"], "target": pa.array(targets, pa.int32())})
+            names = ("features", "counts", "class_id")
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
+            targets = pa.array(map(best_class, *columns), pa.int32())
+            yield pa.record_batch({"word": batch["word"], "target": targets})
 
     its_turn = (F.col("word") > classes) & (F.pmod(F.hash("word"), F.lit(2)) == sweep % 2)
     neighbours = both_sides(pairs, "id1", "id2").where(its_turn)

@@ -31,7 +31,8 @@ def book_features(words: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def train_genre_model(features: DataFrame) -> DataFrame:
-    """From stored features: how often each ``word`` occurs in a genre, and that genre's words."""
+    """How often each ``word`` of the features occurs in a genre, beside that genre's size."""
+    features = materialize(features)
     labelled = features.dropna(subset="genre").withColumnRenamed("genre", "predicted_genre")
     counts = labelled.groupBy("predicted_genre", "word").agg(F.sum("cnt").alias("genre_cnt"))
     sizes = _books(labelled).groupBy("predicted_genre").agg(F.sum("words").alias("genre_words"))
@@ -39,16 +40,17 @@ def train_genre_model(features: DataFrame) -> DataFrame:
 
 
 def predict_genres(features: DataFrame, model: DataFrame) -> DataFrame:
-    """Each book's ``predicted_genre``, null if no other book has a label. Both tables are stored.
+    """Each book's ``predicted_genre``, null if no other book has a label.
 
     Books that have a ``genre`` are taken to be in the model, and are subtracted from it.
     """
+    features = materialize(features)
     books = _books(features).select("book_id", "words")
     own = F.col("genre").eqNullSafe(F.col("predicted_genre")).cast("int")
     others_cnt = F.col("genre_cnt") - own * F.col("cnt")
     rate = F.try_divide(others_cnt, F.col("genre_words") - own * F.col("words"))
     floor = SMOOTHING / books.agg(F.sum("words")).scalar()
-    # Measured against the floor, a word adds nothing to a genre that lacks it and needs no row there.
+    # Measured against the floor, a word adds nothing to a genre that lacks it, so it needs no row.
     evidence = F.when(F.col("word") == _EVERY_BOOK, F.log(others_cnt)).otherwise(
         F.col("cnt") * F.log1p(rate / floor)
     )

@@ -14,7 +14,7 @@ from gramloom.functions.smoothing import ratio
 from gramloom.operators.counts import count_order, select_order
 from gramloom.operators.evaluation import heldout_stats
 from gramloom.operators.skew import lookup
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
 
 # The weights, one per pair of genres, travel in the plan; genres are a short list of labels.
@@ -61,9 +61,9 @@ def mixture_iterations(
 def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 20) -> DataFrame:
     """The unigram, bigram and trigram weights ``l1, l2, l3`` and perplexity after each iteration.
 
-    The trials are the held-out trigrams whose last word is in the stored counts.
+    The trials are the held-out trigrams whose last word was counted.
     """
-    trials = heldout_stats(materialize(count_order(heldout, 3)), counts).where(F.col("n1") > 0)
+    trials = heldout_stats(count_order(heldout, 3), counts).where(F.col("n1") > 0)
     estimates = [ratio("n1", "c0"), ratio("n2", "c1"), ratio("n3", "c2")]
     fits = islice(mixture_iterations(trials, estimates), 1, iterations + 1)
     rows = [
@@ -78,8 +78,9 @@ def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 2
 def fit_genre_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 20) -> DataFrame:
     """For each genre of held-out text, the ``weight`` of each ``model_genre``'s bigram model.
 
-    ``counts`` is stored and holds the words and pairs of each ``model_genre``.
+    ``counts`` holds the words and pairs of each ``model_genre``.
     """
+    counts = materialize_by_order(counts)
     schema = "text_genre string, model_genre string, weight double"
     tried = materialize(count_order(heldout.dropna(subset="genre"), 2, ["genre"]))
     texts, models = _labels(tried, "genre"), _labels(select_order(counts, 1), "model_genre")

@@ -10,7 +10,7 @@ from gramloom.operators.ranking import number_rows
 
 
 def frequent_words(counts: DataFrame, min_count: int) -> DataFrame:
-    """The words of stored counts seen ``min_count`` times or more: ``word, cnt, word_id`` by rank."""
+    """The words counted ``min_count`` times or more: ``word, cnt, word_id`` by rank."""
     words = select_order(counts, 1).where(F.col("cnt") >= min_count).select("w1", "cnt")
     return number_rows(words.toDF("word", "cnt"), [], [F.desc("cnt"), "word"], "word_id")
 
@@ -33,5 +33,6 @@ def profiles(neighbours: DataFrame, bucket: Column, buckets: int) -> DataFrame:
         .agg(F.sum("cnt").alias("cnt"))
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("feature", "cnt"))).alias("entries"))
-        .select("word", F.col("entries.feature").alias("features"), F.col("entries.cnt").alias("counts"))
+        .select("word", "entries.feature", "entries.cnt")
+        .toDF("word", "features", "counts")
     )

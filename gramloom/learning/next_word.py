@@ -18,7 +18,7 @@ from gramloom.learning.mixtures import mixture_iterations
 from gramloom.operators.counts import select_order
 from gramloom.operators.ranking import top_per_group
 from gramloom.operators.skew import lookup, lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 DISCOUNT = 0.75
 
@@ -27,11 +27,12 @@ _VIEWS = {"near": "w2", "far": "w1"}
 
 
 def train_predictor(counts: DataFrame, followers: int = 16, iterations: int = 6) -> DataFrame:
-    """Fit the model to stored counts: per ``word``, its ``base`` probability and two maps.
+    """Fit the model to counts: per ``word``, its ``base`` probability and two maps.
 
     ``near`` and ``far`` hold its likeliest ``followers`` one and two places on, which is what keeps
     the model as small as the vocabulary. The mixing weights are multiplied in.
     """
+    counts = materialize_by_order(counts)
     triples = select_order(counts, 3).drop("n")
     total = select_order(counts, 0).select("cnt").scalar()
     words = select_order(counts, 1).select("w1", F.col("cnt") / total).toDF("word", "base")
@@ -50,7 +51,8 @@ def train_predictor(counts: DataFrame, followers: int = 16, iterations: int = 6)
 
 
 def predict_next_words(contexts: DataFrame, predictor: DataFrame) -> DataFrame:
-    """The ``guess`` of a stored predictor, and its probability ``p``, for each ``w1, w2``."""
+    """The ``guess`` of a predictor, and its probability ``p``, for each ``w1, w2``."""
+    predictor = materialize(predictor)
 
     def offer(word: Column, near: Column, far: Column) -> Column:
         linked = F.coalesce(near["p"], F.lit(0.0)) + F.coalesce(far["p"], F.lit(0.0))
@@ -59,8 +61,9 @@ def predict_next_words(contexts: DataFrame, predictor: DataFrame) -> DataFrame:
 
     tables = [(predictor.select("word", view).toDF(w, view), [w]) for view, w in _VIEWS.items()]
     near, far = (F.coalesce(view, F.create_map()) for view in _VIEWS)
-    commonest = predictor.agg(F.max(F.struct(F.col("base").alias("p"), F.col("word").alias("guess"))))
-    best = F.greatest(F.array_max(F.map_values(F.map_zip_with(near, far, offer))), commonest.scalar())
+    offers = F.map_values(F.map_zip_with(near, far, offer))
+    commonest = F.max(F.struct(F.col("base").alias("p"), F.col("word").alias("guess")))
+    best = F.greatest(F.array_max(offers), predictor.agg(commonest).scalar())
     guessed = lookup_each(contexts, tables, "left").withColumn("best", best)
     return guessed.select(*CONTEXT, "best.guess", F.least("best.p", F.lit(1.0)).alias("p"))
 
@@ -78,10 +81,10 @@ def _strongest_links(counts: DataFrame, followers: int) -> DataFrame:
 def _fit_weights(
     triples: DataFrame, words: DataFrame, links: DataFrame, iterations: int
 ) -> dict[str, float]:
-    """Weigh the components by how they predict each corpus trigram with that occurrence left out."""
-    left_out = ratio(F.col("cnt") - 1, F.col("total") - 1)
+    """Weigh the components by how they predict each trigram occurrence when it is left out."""
+    left_out = links.select("view", "word", "w3", ratio(F.col("cnt") - 1, F.col("total") - 1))
     tables = [
-        (links.where(links.view == view).select("word", "w3", left_out).toDF(w, "w3", view), [w, "w3"])
+        (left_out.where(F.col("view") == view).drop("view").toDF(w, "w3", view), [w, "w3"])
         for view, w in _VIEWS.items()
     ]
     trials = lookup_each(triples, [*tables, (words.toDF("w3", "base"), ["w3"])], "left").fillna(0.0)

@@ -15,7 +15,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramloom.functions.ngrams import CONTEXT, TRIGRAM
+from gramloom.functions.ngrams import TRIGRAM
 from gramloom.operators.skew import lookup, lookup_each
 from gramloom.operators.suggestions import QUESTION, under_prefixes
 from gramloom.sources import files
@@ -47,11 +47,12 @@ class Ranker:
     def load(cls, spark: SparkSession, path: str) -> Ranker:
         """Read what `save` wrote."""
         weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(files.join(path, "weights")).first()
-        return cls(tuple(weights), spark.read.schema(_USAGE_SCHEMA).parquet(files.join(path, "usage")))
+        usage = spark.read.schema(_USAGE_SCHEMA).parquet(files.join(path, "usage"))
+        return cls(tuple(weights), usage)
 
 
 def train_ranker(requests: DataFrame, model: DataFrame) -> Ranker:
-    """Learn from the ``next_word`` of prepared requests which of a stored model's words to prefer."""
+    """Learn from the ``next_word`` of prepared requests which of a model's words to prefer."""
     choices = materialize(
         requests.dropna(subset=["w1", "next_word"])
         .groupBy(*QUESTION, F.col("next_word").alias("w3"))
@@ -65,14 +66,19 @@ def train_ranker(requests: DataFrame, model: DataFrame) -> Ranker:
     # More evidence for a word may never rank it lower; the question's own features are free.
     lowest = Matrices.dense(1, 6, [0.0] * 3 + [float("-inf")] * 3)
     regression = LogisticRegression(
-        weightCol="weight", regParam=REGULARIZATION, maxIter=25, tol=1e-4, lowerBoundsOnCoefficients=lowest
+        weightCol="weight",
+        regParam=REGULARIZATION,
+        maxIter=25,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=lowest,
     )
     fit = regression.fit(examples.withColumn("features", array_to_vector("features")))
     return Ranker(tuple(float(weight) for weight in fit.coefficients[:3]), usage)
 
 
 def rank_requests(requests: DataFrame, model: DataFrame, ranker: Ranker) -> DataFrame:
-    """For stored, prepared requests with ``candidates``: their number and the first ``suggestion``."""
+    """For prepared requests with ``candidates``: their number and the first ``suggestion``."""
+    requests = materialize(requests)
     score = sum(weight * feature for weight, feature in zip(ranker.weights, _features()))
     answers = (
         _candidates(requests, model, ranker.usage)
@@ -92,13 +98,13 @@ def _features(own: Column | int = 0) -> list[Column]:
 
 def _candidates(asked: DataFrame, model: DataFrame, usage: DataFrame) -> DataFrame:
     after_word = usage.groupBy("w2", "w3").agg(F.sum("after_context").alias("after_word"))
-    offered = materialize(under_prefixes(model, asked, CONTEXT))
+    offered = under_prefixes(model, asked)
     used = lookup_each(offered, [(usage, TRIGRAM), (after_word, ["w2", "w3"])], "left")
     return used.fillna(0, ["after_context", "after_word"])
 
 
 def _examples(offers: DataFrame) -> DataFrame:
-    """A weighted example for the times that each candidate was taken, and one for when another was."""
+    """Per candidate, a weighted example of the times it was taken and one of when another was."""
     questions = (
         offers.groupBy(*QUESTION)
         .agg(

@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.learning.neighbours import both_sides, profiles
 from gramloom.operators.counts import select_order
-from gramloom.sources.scratch import materialize
+from gramloom.operators.ranking import top_overall
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 # The commonest neighbours have a bucket each, and all others share the remaining ones by hash.
 OWN_BUCKETS = 192
@@ -27,23 +28,23 @@ _CONSTANT = 0.1
 
 
 def word_vectors(counts: DataFrame, dimensions: int = 64, min_count: int = 5) -> DataFrame:
-    """``word, cnt, vector`` for the frequent words of stored word and pair counts."""
+    """``word, cnt, vector`` for the frequent words of word and pair counts."""
+    counts = materialize_by_order(counts)
     words = select_order(counts, 1).select(F.col("w1").alias("word"), "cnt")
-    order = [F.desc("cnt"), "word"]
-    rank = F.row_number().over(Window.orderBy(*order)) - 1
-    commonest = words.orderBy(*order).limit(OWN_BUCKETS).select("word", rank).toDF("neighbour", "own")
-    neighbours = both_sides(select_order(counts, 2), "w1", "w2")
+    commonest = top_overall(words, [F.desc("cnt"), "word"], OWN_BUCKETS)
+    own = commonest.select("word", F.col("place") - 1).toDF("neighbour", "own")
     shared = OWN_BUCKETS + F.pmod(F.xxhash64("neighbour"), F.lit(BUCKETS - OWN_BUCKETS))
-    described = profiles(
-        neighbours.join(F.broadcast(commonest), "neighbour", "left"), F.coalesce("own", shared), BUCKETS
-    )
+    neighbours = both_sides(select_order(counts, 2), "w1", "w2")
+    bucketed = neighbours.join(F.broadcast(own), "neighbour", "left")
+    described = profiles(bucketed, F.coalesce("own", shared), BUCKETS)
     table = materialize(words.where(F.col("cnt") >= min_count).join(described, "word", "left"))
 
     # The task functions are nested so that they reach executors that lack this package.
     def dense(batch: pa.RecordBatch) -> np.ndarray:
         matrix = np.zeros((batch.num_rows, _FEATURES))
         owners = batch["features"].value_parent_indices().to_numpy()
-        matrix[owners, batch["features"].flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
+        features, amounts = (batch[name].flatten().to_numpy() for name in ("features", "counts"))
+        matrix[owners, features] = amounts
         matrix = np.sqrt(matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
         matrix[:, -1] = _CONSTANT
         return matrix
@@ -58,7 +59,8 @@ def word_vectors(counts: DataFrame, dimensions: int = 64, min_count: int = 5) ->
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = pa.array(list((dense(batch) @ basis).astype(np.float32)), pa.list_(pa.float32()))
+            projected = (dense(batch) @ basis).astype(np.float32)
+            vectors = pa.array(list(projected), pa.list_(pa.float32()))
             yield batch.select(["word", "cnt"]).append_column("vector", vectors)
 
     return table.mapInArrow(project, "word string, cnt bigint, vector array<float>")

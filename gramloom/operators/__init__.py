@@ -7,7 +7,7 @@ They exchange four kinds of table:
 * statistics: ``w1, w2, w3`` and the six counts ``n1, n2, n3, c0, c1, c2`` of that trigram;
 * model: ``w1, w2, w3, p``, the probability that ``w3`` follows the context ``w1 w2``.
 
-An operator stores the intermediate results that it reuses, but never its arguments. Where a
-docstring asks for a *stored* argument, that argument is read several times: pass a table read
-from files, or the result of ``gramloom.sources.scratch.materialize``.
+An operator that reads a table more than once first passes it to
+``gramloom.sources.scratch.materialize``, so calling an operator may already run Spark jobs. To use
+one computed table with several operators, materialize it beforehand and it is stored only once.
 """

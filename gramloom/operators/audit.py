@@ -35,7 +35,8 @@ def audit_shards(lines: DataFrame) -> DataFrame:
         F.sum(F.when(n == 0, cnt).otherwise(0)).alias("total"),
         F.sum(F.when(n == 1, cnt).otherwise(0)).alias("word_sum"),
     )
-    report = tallies.join(_piece_faults(counts), "shard_id", "left").fillna(0, ["orphans", "excess"])
+    faults = _piece_faults(counts)
+    report = tallies.join(faults, "shard_id", "left").fillna(0, ["orphans", "excess"])
     faultless = F.greatest("malformed", "repeated", "orphans", "excess") == 0
     return report.withColumn("sound", faultless & (F.col("total") == F.col("word_sum")))
 

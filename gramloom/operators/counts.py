@@ -98,7 +98,7 @@ def merge_counts(counts: DataFrame) -> DataFrame:
 
 
 def merge_shards(counts: DataFrame) -> DataFrame:
-    """Like `merge_counts`, with ``shards``, the number of ``shard_id`` values holding the n-gram."""
+    """Like `merge_counts`, with ``shards``: how many ``shard_id`` values hold the n-gram."""
     return counts.groupBy(*COUNT_KEY).agg(
         F.sum("cnt").alias("cnt"), F.count_distinct("shard_id").alias("shards")
     )

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from gramloom.functions.ngrams import CONTEXT, TRIGRAM
 from gramloom.operators.counts import ngram_counts, select_order
 from gramloom.operators.skew import lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 
 def kneser_ney(counts: DataFrame, discount: float = 0.75) -> DataFrame:
-    """Interpolated Kneser-Ney ``p`` of each trigram of stored counts, and its context's ``backoff``.
+    """Interpolated Kneser-Ney ``p`` of each counted trigram, and its context's ``backoff``.
 
     The lower orders measure how many different words precede an n-gram, not how often it occurs
     (Kneser and Ney, 1995).
     """
+    counts = materialize_by_order(counts)
     pairs, triples = select_order(counts, 2), select_order(counts, 3).drop("n")
     endings = pairs.groupBy(F.col("w2").alias("w3")).agg(F.count("*").alias("endings"))
     suffixes = materialize(triples.groupBy("w2", "w3").agg(F.count("*").alias("cnt")))

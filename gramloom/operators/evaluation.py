@@ -12,18 +12,19 @@ from gramloom.operators.ranking import top_per_group
 from gramloom.operators.skew import lookup, lookup_each
 from gramloom.operators.statistics import attach_counts, count_as
 from gramloom.sources.layouts import STATISTICS
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
 
 
 def heldout_stats(trials: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add all six statistics from stored counts to any trigrams; what was never seen counts 0."""
+    """Add all six statistics from the counts to any trigrams; what was never seen counts 0."""
+    counts = materialize_by_order(counts)
     found = attach_counts(trials, counts, ["n3", "n2", "c2", "n1", "c1"], how="left")
     return found.withColumn("c0", count_as(counts, "c0").scalar()).fillna(0, list(STATISTICS))
 
 
 def score_lines(heldout: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``log_p`` and ``perplexity`` of each ``heldout_id`` under the model of stored counts.
+    """The ``log_p`` and ``perplexity`` of each ``heldout_id`` under the model of the counts.
 
     A trigram is ``skipped`` if its last word was never counted, and otherwise ``scored``.
     """
@@ -53,12 +54,12 @@ def with_genre(lines: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def genre_perplexities(heldout: DataFrame, counts: DataFrame) -> DataFrame:
-    """The perplexity of each ``model_genre``'s stored counts on each genre of held-out text."""
-    by = ["model_genre"]
+    """The perplexity of each ``model_genre``'s counts on each genre of held-out text."""
+    counts, by = materialize_by_order(counts), ["model_genre"]
     texts = heldout.select(F.col("genre").alias("text_genre"), "words").dropna(subset="text_genre")
     trials = count_order(texts, 3, ["text_genre"])
     # Looking up the last word hands each trial to exactly the models that can score it.
-    offered = materialize(lookup(trials, count_as(counts, "n1", by), ["w3"]))
+    offered = lookup(trials, count_as(counts, "n1", by), ["w3"])
     stats = attach_counts(offered, counts, ["n3", "n2", "c2", "c1", "c0"], by, "left").fillna(0)
     mean_log_p = F.sum(F.col("cnt") * F.log("p")) / F.sum("cnt")
     return (
@@ -93,7 +94,7 @@ def coverage(heldout: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def accuracy_by_genre(heldout: DataFrame, model: DataFrame) -> DataFrame:
-    """Per genre, how well a stored model ranks the words that held-out text really goes on with."""
+    """Per genre, how well a model ranks the words that held-out text really goes on with."""
     texts = heldout.select(F.coalesce("genre", F.lit("unknown")).alias("genre"), "words")
     trials = materialize(count_order(texts, 3, ["genre"]))
     tried = materialize(lookup(model, trials.select(*CONTEXT).distinct(), CONTEXT, "semi"))
@@ -113,12 +114,9 @@ def accuracy_by_genre(heldout: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def saved_keystrokes(requests: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
-    """Per user, the letters ``saved`` when ``k`` suggestions are refreshed after every letter.
-
-    Both the prepared requests and the model are stored.
-    """
+    """Per user of prepared requests, the letters ``saved`` by ``k`` suggestions after each one."""
     entries = requests.select("request_id", "user_id", *CONTEXT, F.col("next_word").alias("w3"))
-    entries = entries.dropna(subset=["user_id", "w3"])
+    entries = materialize(entries.dropna(subset=["user_id", "w3"]))
     longest = entries.groupBy(*CONTEXT).agg(F.max(F.length("w3")).alias("longest"))
     stages = F.sequence(F.lit(0), F.least(F.length("w3"), "longest"))
     typing = (

@@ -7,8 +7,6 @@ same popular contexts, so no step offers a path more than a few of a context's c
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +40,10 @@ def greedy_paths(model: DataFrame, length: int = 10) -> DataFrame:
     )
     paths = single
     for digit in f"{length:b}"[1:]:
-        paths = materialize(_append(paths, paths))
+        half = materialize(paths)
+        paths = _append(half, half)
         if digit == "1":
-            paths = materialize(_append(paths, single))
+            paths = _append(paths, single)
     return paths.drop(*_END)
 
 
@@ -72,43 +71,43 @@ def beam_search(model: DataFrame, length: int = 4, width: int = 3) -> DataFrame:
             F.col("v2").alias("v1"),
             F.col("word").alias("v2"),
         )
-        beams = materialize(top_per_group(extended, CONTEXT, [F.desc("score"), "phrase"], width))
+        beams = top_per_group(extended, CONTEXT, [F.desc("score"), "phrase"], width)
     return beams.select(*CONTEXT, "place", "phrase", "score")
 
 
 def sampled_paths(model: DataFrame, length: int = 10, seed: int = 0) -> DataFrame:
-    """Each context's random ``continuation`` from a stored model, each word drawn by its ``p``.
+    """Each context's random ``continuation``, each word drawn by its ``p``.
 
     A draw is a hash of the seed, the starting context and the step, so the result does not depend
     on how the rows are divided, and a retried task draws the same words.
     """
-    contexts, cells = _lotteries(model)
-    walkers = contexts.select(
+    contexts, cells = _lotteries(materialize(model))
+    paths = contexts.select(
         *CONTEXT,
         F.lit(None).cast("string").alias("continuation"),
+        F.lit(0).alias("words"),
         F.col("w1").alias("v1"),
         F.col("w2").alias("v2"),
         "lottery",
     )
-    finished = []
-    for step in range(1, length + 1):
+    # A path that has ended has no lottery, finds no word and passes through unchanged.
+    ended = F.col("word").isNull()
+    for step in range(length):
         ticket = F.floor(_uniform(seed, step) * F.col("lottery.tickets"))
-        drawn = walkers.withColumn("ticket", ticket).withColumn("cell", _cell("ticket"))
-        moved = materialize(
-            lookup(drawn, cells, [*_END, "cell"])
-            .where(F.col("ticket").between(F.col("first"), F.col("last")))
+        drawn = paths.withColumn("ticket", ticket).withColumn("cell", _cell("ticket"))
+        paths = (
+            lookup(drawn, cells, [*_END, "cell"], "left")
+            .where(ended | F.col("ticket").between(F.col("first"), F.col("last")))
             .select(
                 *CONTEXT,
                 joined("continuation", "word").alias("continuation"),
+                (F.col("words") + (~ended).cast("int")).alias("words"),
                 F.col("v2").alias("v1"),
                 F.col("word").alias("v2"),
                 F.col("next_lottery").alias("lottery"),
             )
         )
-        ended = moved if step == length else moved.where(F.col("lottery").isNull())
-        finished.append(ended.select(*CONTEXT, "continuation", F.lit(step).alias("words")))
-        walkers = moved.where(F.col("lottery").isNotNull())
-    return reduce(DataFrame.unionByName, finished)
+    return paths.drop(*_END, "lottery")
 
 
 def _append(paths: DataFrame, sequels: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def _lotteries(model: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("tickets").alias("tickets"), F.expr("sum(tickets) div count(*) + 1").alias("per_cell")
     )
     contexts = materialize(holders.groupBy(*CONTEXT).agg(lottery.alias("lottery")))
-    runs = materialize(running_totals(holders, CONTEXT, ["w3"], {"end": F.col("tickets")}))
+    runs = running_totals(holders, CONTEXT, ["w3"], {"end": F.col("tickets")})
     tables = [(contexts, CONTEXT), (contexts.toDF("w2", "w3", "next_lottery"), ["w2", "w3"])]
     cells = (
         lookup_each(runs, tables, "left")

@@ -1,4 +1,4 @@
-"""Language over the years, from the ``words``, ``pub_year`` and ``occurrences`` of dated records."""
+"""Language over the years, from the ``words``, ``pub_year`` and ``occurrences`` of records."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def collocations(records: DataFrame, min_weight: int = 20, min_npmi: float = 0.3
 
 
 def timeline(records: DataFrame, reach: int = 3) -> DataFrame:
-    """Each three-word record's ``share`` of its year, also ``smoothed`` over ``reach`` years each way."""
+    """Each three-word text's yearly ``share``, also ``smoothed`` over ``reach`` years each way."""
     opening = windows(records.select("pub_year", "occurrences", "words"), 4).where("pos = 1")
     yearly = materialize(
         opening.where(F.col("w3").isNotNull() & F.col("w4").isNull())

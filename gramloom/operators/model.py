@@ -13,17 +13,16 @@ from gramloom.operators.counts import ngram_counts
 from gramloom.operators.ranking import best_per_group, number_rows
 from gramloom.operators.statistics import trigram_stats
 from gramloom.operators.words import WordRule, extract_words
-from gramloom.sources.scratch import materialize, materialize_by_order
+from gramloom.sources.scratch import materialize
 
 
 def build_model(corpus: DataFrame, rule: WordRule) -> DataFrame:
     """Turn a table of ``line`` into the ordered knowledge base."""
-    counts = materialize_by_order(ngram_counts(extract_words(corpus, rule)))
-    return order_predictions(materialize(score_counts(counts)))
+    return order_predictions(score_counts(ngram_counts(extract_words(corpus, rule))))
 
 
 def score_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The model of a stored count table, or one model per value of ``by``."""
+    """The model of a count table, or one model per value of ``by``."""
     return trigram_probability(trigram_stats(counts, by)).select(*by, *TRIGRAM, "p")
 
 
@@ -57,18 +56,19 @@ def likeliest_first() -> list[Column]:
 
 
 def order_predictions(model: DataFrame) -> DataFrame:
-    """Sort a stored model by context, then likeliest word first. A context may span tasks."""
-    return model.orderBy(*CONTEXT, *likeliest_first())
+    """Sort a model by context, then likeliest word first. A large context spans several tasks."""
+    # A sort samples its input before reading it, which would otherwise compute the model twice.
+    return materialize(model).orderBy(*CONTEXT, *likeliest_first())
 
 
 def with_place(model: DataFrame) -> DataFrame:
-    """Add ``place``, each candidate's rank in its context, to a stored model."""
+    """Add ``place``, each candidate's rank in its context."""
     placed = number_rows(model, CONTEXT, likeliest_first(), "place")
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
 def with_line_numbers(model: DataFrame) -> DataFrame:
-    """Add ``line_no``, each row's place in the order of `order_predictions`, to a stored model."""
+    """Add ``line_no``, each row's place in the order of `order_predictions`."""
     numbered = number_rows(model, [], [*CONTEXT, *likeliest_first()], "line_no")
     return numbered.select("line_no", *model.columns)
 
@@ -84,7 +84,7 @@ def narrowed(model: DataFrame) -> DataFrame:
 
 
 def collapse_copies(model: DataFrame) -> DataFrame:
-    """One row per trigram: its highest ``p``, its ``copies`` and whether they are ``conflicting``."""
+    """Per trigram: its highest ``p``, its ``copies`` and whether they are ``conflicting``."""
     return model.groupBy(*TRIGRAM).agg(
         F.max("p").alias("p"),
         F.count("*").alias("copies"),

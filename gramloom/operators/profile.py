@@ -58,9 +58,8 @@ def propose_stop_words(corpus: DataFrame, rule: WordRule, size: int = 150) -> Da
     spread = per_book.groupBy("word").agg(
         F.count("book_id").alias("book_count"), F.sum("cnt").alias("cnt")
     )
-    order = [F.desc("book_count"), F.desc("cnt"), "word"]
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    proposed = spread.orderBy(*order).limit(size).select("word", place, "book_count", "cnt")
+    widest = top_overall(spread, [F.desc("book_count"), F.desc("cnt"), "word"], size)
+    proposed = widest.select("word", "place", "book_count", "cnt")
     return flag_stop_words(proposed, rule, "word", "listed")
 
 

@@ -9,23 +9,22 @@ from gramloom.operators.backoff import history, suffix
 from gramloom.operators.counts import select_order
 from gramloom.operators.ranking import number_rows
 from gramloom.operators.skew import lookup
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 # Probability mass below this is floating-point noise: the stored words have used up all of it.
 _NO_MASS = 1e-12
 
 
 def entropy_prune(model: DataFrame, budget: int) -> DataFrame:
-    """Keep all words of a stored model and the ``budget`` pairs and triples that matter most.
+    """Keep all words of a model and the ``budget`` pairs and triples that matter most.
 
     A kept triple keeps its two pairs, which decoders need, and they count towards the budget. The
     kept probabilities are unchanged; back-off weights are recomputed so that every history's
     probabilities sum to 1 again.
     """
+    model = materialize_by_order(model)
     costs = materialize(removal_costs(model))
-    ranked = number_rows(
-        materialize(_with_priority(costs)), [], [F.desc("priority"), "n", "ngram"], "rank"
-    )
+    ranked = number_rows(_with_priority(costs), [], [F.desc("priority"), "n", "ngram"], "rank")
     kept = materialize(ranked.where(F.col("rank") <= budget).select("n", "ngram", "p", "lower"))
     weights = _leftovers(kept).select(
         F.col("history").alias("ngram"), (F.col("left") / F.col("lower_left")).alias("backoff")
@@ -37,8 +36,9 @@ def entropy_prune(model: DataFrame, budget: int) -> DataFrame:
 def removal_costs(model: DataFrame) -> DataFrame:
     """Each pair and triple with its suffix's probability ``lower``, and its ``cost``.
 
-    The cost is the relative entropy between the stored model and the model without that n-gram.
+    The cost is the relative entropy between the model and the model without that n-gram.
     """
+    model = materialize_by_order(model)
     shorter = model.where(F.col("n") < 3)
     longer = model.where(F.col("n") > 1).select("n", "ngram", "p", suffix().alias("suffix"))
     lower = shorter.select("ngram", "p").toDF("suffix", "lower")
@@ -56,7 +56,7 @@ def removal_costs(model: DataFrame) -> DataFrame:
 
 
 def _leftovers(rows: DataFrame) -> DataFrame:
-    """Per history, the mass that its stored words leave over, at its own order and the next lower."""
+    """Per history, the mass that its stored words leave over, at its order and the next lower."""
 
     def left_by(name: str) -> Column:
         return F.greatest(1 - F.sum(name), F.lit(_NO_MASS))

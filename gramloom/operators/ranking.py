@@ -13,6 +13,9 @@ from gramloom.sources.sizing import is_small
 
 Order = Sequence[Column | str]
 
+# Ranges reach their tasks by hash, which evens out only if each task gets several.
+_RANGES_PER_TASK = 3
+
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``place``.
@@ -24,24 +27,31 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of the table, numbered in ``place``; each task offers only ``k``."""
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def best_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, by, order, 1).drop("place")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all stored rows from 1 within each group, or overall if ``by`` is empty."""
+    """Number all rows from 1 within each group, or overall if ``by`` is empty."""
     return running_totals(rows, by, order, {name: F.lit(1)})
 
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Give each stored row the sum of each amount over its group, up to and including itself.
+    """Give each row the sum of each amount over its group, up to and including itself.
 
     Groups that one task can sort get an ordinary window. Larger ones are cut into ranges that are
     summed side by side. Amounts must not be null.
     """
+    rows = materialize(rows)
     if is_small(rows):
         return _sum_within(rows, by, order, amounts)
     if not by:
@@ -68,9 +78,9 @@ def _sum_by_ranges(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     # Range bounds come from a sample, so the cut is stored before two branches rely on it.
-    ranges = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_piece", F.struct("_range", *by))
+    count = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = rows.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(cut).withColumn("_piece", F.struct("_range", *by))
     earlier = (
         Window.partitionBy(*[f"_piece.{name}" for name in by])
         .orderBy("_piece._range")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gramloom.operators.counts import select_order, trigrams, windows
 from gramloom.operators.ranking import best_per_group
 from gramloom.operators.skew import lookup, lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 # Stands for any one letter in a spelling pattern; no word holds a space.
 _ANY_LETTER = " "
@@ -16,7 +16,7 @@ _NO_NEIGHBOUR = ""
 
 
 def guess_middle_words(words: DataFrame, trigram_counts: DataFrame) -> DataFrame:
-    """For each inner ``word`` of the text, the ``guess`` most often counted between its neighbours."""
+    """For each inner ``word``, the ``guess`` most often counted between its neighbours."""
     gap = ["w1", "w3"]
     best = best_per_group(trigram_counts, gap, [F.desc("cnt"), "w2"])
     return lookup(trigrams(words), best.withColumnRenamed("w2", "guess"), gap, "left").select(
@@ -29,17 +29,18 @@ def guess_middle_words(words: DataFrame, trigram_counts: DataFrame) -> DataFrame
 
 
 def correct_unknown_words(words: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each ``word`` of the text that stored counts lack, its best ``correction``.
+    """For each ``word`` of the text that the counts lack, its best ``correction``.
 
     The ``candidates`` are the counted words one edit away. The one seen most often next to the
     word's neighbours wins, then the most frequent, then the first by code point.
     """
+    counts = materialize_by_order(counts)
     known = select_order(counts, 1).select(F.col("w1").alias("word"), "cnt")
     unknown = materialize(lookup(_with_neighbours(words), known.select("word"), ["word"], "anti"))
     spellings = near_spellings(unknown.select("word").distinct(), known)
 
     situation = ["before", "word", "after"]
-    options = materialize(lookup(unknown.select(*situation).distinct(), spellings, ["word"]))
+    options = lookup(unknown.select(*situation).distinct(), spellings, ["word"])
     pairs = select_order(counts, 2).select("w1", "w2", "cnt")
     neighbours = [
         (pairs.toDF("before", "correction", "left_fit"), ["before", "correction"]),
@@ -88,9 +89,10 @@ def near_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
 def split_unknown_words(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The likeliest split into known words of each distinct ``word`` that is not known itself.
 
-    ``known`` is a stored table ``word, cnt``. A join finds the known pieces of each word, and a
+    ``known`` is a table ``word, cnt``. A join finds the known pieces of each word, and a
     dynamic programme over that one word's pieces picks the best path through them.
     """
+    known = materialize(known)
     total = known.agg(F.sum("cnt")).scalar()
     scores = known.select(F.col("word").alias("piece"), F.log(F.col("cnt") / total).alias("score"))
     sizes = known.agg(F.collect_set(F.length("word"))).scalar()

@@ -14,10 +14,11 @@ the join emits only pairs that can still reach the threshold. No set of follower
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import bigrams
+from gramloom.operators.ranking import top_overall
 from gramloom.operators.skew import lookup
 from gramloom.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ _SLACK = 1e-9
 def similar_by_followers(
     words: DataFrame, threshold: float = 0.3, min_followers: int = 5, bitmap_longs: int = 8
 ) -> DataFrame:
-    """All pairs ``word_a < word_b`` whose followers have a Jaccard ``similarity`` of the threshold."""
+    """All ``word_a < word_b`` whose followers' Jaccard ``similarity`` reaches the threshold."""
     bitmaps = range(bitmap_longs)
     edges = materialize(bigrams(words).select("w1", "w2").distinct().toDF("word", "follower"))
     postings = materialize(_postings(edges, threshold, min_followers, bitmaps))
@@ -40,8 +41,9 @@ def similar_by_followers(
         return F.col(f"a.{name}"), F.col(f"b.{name}")
 
     sizes = F.col("a.size") + F.col("b.size")
-    shared_common = sum(F.bit_count(a.bitwiseAND(b)) for a, b in (both(f"common{i}") for i in bitmaps))
-    differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in (both(f"parity{i}") for i in bitmaps))
+    common, parity = ([both(f"{name}{i}") for i in bitmaps] for name in ("common", "parity"))
+    shared_common = sum(F.bit_count(a.bitwiseAND(b)) for a, b in common)
+    differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in parity)
     most_rare = F.least(*both("rare"), F.floor((sum(both("rare")) - differing) / 2))
     needed = threshold / (1 + threshold) * sizes - _SLACK
     promising = (
@@ -64,9 +66,9 @@ def similar_by_followers(
 
 def _postings(edges: DataFrame, threshold: float, min_followers: int, bitmaps: range) -> DataFrame:
     """The followers on which each word meets others, each with a summary of the word's set."""
-    order = [F.desc("count"), "follower"]
-    commonest = edges.groupBy("follower").count().orderBy(*order).limit(64 * len(bitmaps))
-    ranks = commonest.select("follower", (F.row_number().over(Window.orderBy(*order)) - 1).alias("rank"))
+    popularity = edges.groupBy("follower").count()
+    commonest = top_overall(popularity, [F.desc("count"), "follower"], 64 * len(bitmaps))
+    ranks = commonest.select("follower", (F.col("place") - 1).alias("rank"))
     ranked = edges.join(F.broadcast(ranks), "follower", "left")
 
     rank, size = F.col("rank"), F.col("size")
@@ -83,7 +85,7 @@ def _postings(edges: DataFrame, threshold: float, min_followers: int, bitmaps: r
         .where(size >= min_followers)
     )
     commoner = sum(_bits_below(F.col(f"common{i}"), rank - 64 * i) for i in bitmaps)
-    least_overlap = F.greatest(threshold * size, threshold / (1 + threshold) * (size + min_followers))
+    least_overlap = threshold * F.greatest(size, (size + min_followers) / (1 + threshold))
     return (
         lookup(ranked, sets, ["word"])
         .where(rank.isNull() | (commoner + 1 >= least_overlap - _SLACK))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gramloom.functions.ngrams import TRIGRAM, joined
 from gramloom.functions.times import utc_date
 from gramloom.operators.counts import trigrams, windows
+from gramloom.sources.scratch import materialize
 
 # 2**15 registers give a HyperLogLog sketch a standard error of 0.6%.
 HLL_REGISTER_BITS = 15
@@ -24,8 +25,8 @@ BLOOM_BITS_PER_TRIGRAM = 13
 BLOOM_PROBES = 6
 BLOOM_BLOCKS_PER_PAGE = 64
 
-# Sketches of single tasks are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
+# The tasks' sketches are merged in groups first, so that no one task has to read them all.
+_MERGE_GROUPS = 1024
 
 
 def distinct_ngram_estimates(words: DataFrame) -> DataFrame:
@@ -40,7 +41,11 @@ def distinct_ngram_estimates(words: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(hashed, HLL_REGISTER_BITS)
         return F.struct(F.lit(n).alias("n"), F.count(f"w{n}").alias("cnt"), sketch.alias("sketch"))
 
-    daily = windows(dated, 3).groupBy("day").agg(F.array(*map(summary, (1, 2, 3))).alias("orders"))
+    daily = (
+        _in_merge_groups(windows(dated, 3))
+        .groupBy("day", "merge_group")
+        .agg(F.array(*map(summary, (1, 2, 3))).alias("orders"))
+    )
     return (
         daily.select("day", F.inline("orders"))
         .where(F.col("cnt") > 0)
@@ -61,8 +66,15 @@ def frequent_trigram_estimates(words: DataFrame, one_in: int = 2000) -> DataFram
     """
     tracked = F.lit(16 * one_in)
     items = trigrams(words.select("words")).select(joined(*TRIGRAM).alias("item"))
-    sketch = F.call_function("approx_top_k", F.col("item"), F.lit(2 * one_in), tracked)
-    found = items.agg(sketch.alias("top"), F.count("*").alias("total"))
+    partial = F.call_function("approx_top_k_accumulate", F.col("item"), tracked).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    found = (
+        _in_merge_groups(items)
+        .groupBy("merge_group")
+        .agg(partial, F.count("*").alias("total"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
+    )
     parts = F.split("item", " ")
     return (
         found.select(F.inline("top"), "total")
@@ -83,6 +95,7 @@ def count_min_sketch(words: DataFrame) -> DataFrame:
 
 def count_min_lookup(asked: DataFrame, sketch: DataFrame) -> DataFrame:
     """``est_cnt``, never too low, and the exact ``total`` for each distinct asked trigram."""
+    sketch = materialize(sketch)
     first_row = sketch.where(F.col("cell") < COUNT_MIN_WIDTH)
     total = first_row.agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
     # The sketch's size is fixed by its depth and width, which bounds the broadcast.
@@ -96,17 +109,16 @@ def count_min_lookup(asked: DataFrame, sketch: DataFrame) -> DataFrame:
 
 
 def bloom_filter(model: DataFrame) -> DataFrame:
-    """A stored model's trigrams as a blocked Bloom filter: rows of ``page, pages, blocks``.
+    """A model's trigrams as a blocked Bloom filter: rows of ``page, pages, blocks``.
 
     The filter grows with the model, so it is a table that is built and probed by shuffles and
     that no single machine has to hold.
     """
-    distinct = model.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRIGRAM), HLL_REGISTER_BITS))
-    ).first()[0]
+    hashes = materialize(model.select(F.xxhash64(*TRIGRAM).alias("hash")))
+    distinct = hashes.agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash"))).first()[0]
     pages = max(1, math.ceil(distinct * BLOOM_BITS_PER_TRIGRAM / 64 / BLOOM_BLOCKS_PER_PAGE))
     blocks = (
-        model.withColumns(_bloom_probe(pages))
+        hashes.withColumns(_bloom_probe(F.col("hash"), pages))
         .groupBy("page", "slot")
         .agg(F.bit_or("mask").alias("bits"))
         .groupBy("page")
@@ -118,10 +130,11 @@ def bloom_filter(model: DataFrame) -> DataFrame:
 
 
 def bloom_lookup(asked: DataFrame, bloom: DataFrame) -> DataFrame:
-    """Add ``maybe_known`` from a stored filter: false only for trigrams that the model lacks."""
+    """Add ``maybe_known`` from a filter: false only for trigrams that the model lacks."""
+    bloom = materialize(bloom)
     header = bloom.select("pages").first()
     blocks = bloom.select("page", F.posexplode("blocks").alias("slot", "bits"))
-    probes = asked.withColumns(_bloom_probe(header.pages if header else 1))
+    probes = asked.withColumns(_bloom_probe(F.xxhash64(*TRIGRAM), header.pages if header else 1))
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return probes.join(blocks, ["page", "slot"], "left").select(
         *asked.columns, all_set.alias("maybe_known")
@@ -129,13 +142,17 @@ def bloom_lookup(asked: DataFrame, bloom: DataFrame) -> DataFrame:
 
 
 def probability_cuts(model: DataFrame, bins: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """The values of ``p`` between equally filled bins, within ``1 / accuracy`` of the exact rank."""
+    """The values of ``p`` between equally filled bins, off by ``1 / accuracy`` in rank at most."""
     shares = [cut / bins for cut in range(1, bins)]
     cuts = model.agg(F.percentile_approx("p", shares, accuracy).alias("cuts"))
     placed = cuts.select(F.posexplode("cuts").alias("index", "cut_p"))
     return placed.select((F.col("index") + 1).alias("cut_no"), "cut_p")
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _count_min_cells() -> Column:
     hashed = F.xxhash64(*TRIGRAM)
     cells = [
@@ -145,9 +162,8 @@ def _count_min_cells() -> Column:
     return F.array(*[cell.cast("int") for cell in cells])
 
 
-def _bloom_probe(pages: int) -> dict[str, Column]:
+def _bloom_probe(hashed: Column, pages: int) -> dict[str, Column]:
     """A trigram's ``page``, its block's ``slot`` in that page, and the ``mask`` of its bits."""
-    hashed = F.xxhash64(*TRIGRAM)
 
     def draw(salt: int, limit: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(salt), hashed), F.lit(limit))

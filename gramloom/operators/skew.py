@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramloom.sources.scratch import materialize
 from gramloom.sources.sizing import fits_broadcast, is_small
 from gramloom.sources.tables import literal_table
 
@@ -22,21 +23,24 @@ _SAMPLED_PER_HOT_KEY = 100
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, which may be skewed, to a table that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Unless one side is small, ``rows`` is read
-    an extra time to find its hot keys. Their rows are then dealt over many tasks, each of which
-    gets a copy of the table's rows for that key. The result is that of a plain join.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A table whose files are small enough is
+    broadcast. Otherwise the rows of each hot key are dealt over many tasks, and each of those gets
+    a copy of the table's rows for that key. The result is that of a plain join.
     """
     return lookup_each(rows, [(table, on)], how)
 
 
 def lookup_each(
-    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "inner"
 ) -> DataFrame:
-    """`lookup` in several tables in turn, by columns of ``rows``, running each join only once."""
+    """`lookup` in several tables in turn, all by columns that ``rows`` has from the start."""
+    fitting = [fits_broadcast(table) for table, _ in tables]
+    if not all(fitting) and not is_small(rows):
+        rows = materialize(rows)
     result = rows
-    for table, on in tables:
-        if fits_broadcast(table):
-            result = result.join(table, list(on), how)
+    for (table, on), fits in zip(tables, fitting):
+        if fits:
+            result = result.join(F.broadcast(table), list(on), how)
         else:
             result = _shuffled_join(result, table, on, how, hot_keys(rows, on))
     return result

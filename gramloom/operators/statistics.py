@@ -1,6 +1,6 @@
 """Giving trigrams the six counts that their probability is made of.
 
-``counts`` is always a stored count table with one row per n-gram. ``by`` names the columns, such
+``counts`` is always a count table with one row per n-gram. ``by`` names the columns, such
 as a language, within whose values it was counted.
 """
 
@@ -15,6 +15,7 @@ from gramloom.functions.ngrams import TRIGRAM
 from gramloom.operators.counts import select_order
 from gramloom.operators.skew import lookup_each
 from gramloom.sources.layouts import DENOMINATORS, NUMERATORS, STATISTICS
+from gramloom.sources.scratch import materialize_by_order
 from gramloom.sources.sizing import fits_broadcast
 
 # The words of a trigram that each of its statistics counts.
@@ -42,7 +43,8 @@ def attach_counts(
     by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Look up the named statistics. A row without one is dropped, or gets null if ``how`` is left."""
+    """Look up the named statistics. A row that lacks one is dropped, unless ``how`` is left."""
+    counts = materialize_by_order(counts)
     tables = [(count_as(counts, name, by), [*by, *COUNTED_WORDS[name]]) for name in names]
     return lookup_each(rows, tables, how).select(*rows.columns, *names)
 
@@ -76,17 +78,20 @@ def attach_total(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ()) ->
 
 def numerators(counts: DataFrame) -> DataFrame:
     """``n1, n2, n3`` for each trigram whose last word and last pair were counted."""
-    return _trigrams_with(counts, ["n1"], ["n2"]).select(*TRIGRAM, *NUMERATORS)
+    found = _trigrams_with(materialize_by_order(counts), ["n1"], ["n2"])
+    return found.select(*TRIGRAM, *NUMERATORS)
 
 
 def denominators(counts: DataFrame) -> DataFrame:
     """``c0, c1, c2`` for each trigram whose middle word and context were counted."""
+    counts = materialize_by_order(counts)
     found = _trigrams_with(counts, ["c1"], ["c2"])
     return attach_total(found, counts).select(*TRIGRAM, *DENOMINATORS)
 
 
 def trigram_stats(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All six statistics for each trigram whose parts were all counted."""
+    counts = materialize_by_order(counts)
     found = _trigrams_with(counts, ["n1", "c1"], ["n2", "c2"], by)
     return attach_total(found, counts, by).select(*by, *TRIGRAM, *STATISTICS)
 

@@ -23,7 +23,8 @@ QUESTION = (*CONTEXT, "prefix")
 
 
 def top_candidates(model: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` likeliest words of each context of a stored model, and its number of candidates."""
+    """The ``k`` likeliest words of each context, and its number of ``candidates``."""
+    model = materialize(model)
     sizes = model.groupBy(*CONTEXT).agg(F.count("*").alias("candidates"))
     best = top_per_group(model, CONTEXT, likeliest_first(), k)
     return best.join(sizes, list(CONTEXT)).select(*CONTEXT, "place", "w3", "p", "candidates")
@@ -72,7 +73,7 @@ def prepare_requests(requests: DataFrame, rule: WordRule) -> DataFrame:
 def under_prefixes(
     candidates: DataFrame, asked: DataFrame, context: Sequence[str] = CONTEXT, word: str = "w3"
 ) -> DataFrame:
-    """Repeat each stored candidate with its ``prefix`` of every length asked for in its context."""
+    """Repeat each candidate with its ``prefix`` of every length asked for in its context."""
     lengths = asked.groupBy(*context).agg(F.collect_set(F.length("prefix")).alias("_lengths"))
     return (
         lookup(candidates, lengths, context)
@@ -85,8 +86,9 @@ def under_prefixes(
 def suggest(requests: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
     """Add to prepared requests their ``suggestions``: up to ``k`` words, likeliest first.
 
-    Both arguments are stored. A request without a context or a match gets an empty list.
+    A request without a context or a match gets an empty list.
     """
+    requests = materialize(requests)
     best = top_per_group(under_prefixes(model, requests), QUESTION, likeliest_first(), k)
     answers = best.groupBy(*QUESTION).agg(
         F.array_sort(F.collect_list(F.struct("place", "w3")))["w3"].alias("suggestions")
@@ -98,7 +100,7 @@ def suggest(requests: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
 def suggest_with_backoff(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Each prepared request's ``suggestion`` from the longest counted n-gram that matches it.
 
-    Both arguments are stored. ``n`` and ``cnt`` describe that n-gram; all are null without one.
+    ``n`` and ``cnt`` describe that n-gram; all are null without one.
     """
     n = F.col("n")
     histories = {
@@ -106,7 +108,7 @@ def suggest_with_backoff(requests: DataFrame, counts: DataFrame) -> DataFrame:
         "history2": F.col("w2"),
         "history3": F.concat("w1", F.lit(" "), "w2"),
     }
-    probes = requests.select("request_id", "prefix", *[h.alias(x) for x, h in histories.items()])
+    probes = materialize(requests).withColumns(histories).select("request_id", "prefix", *histories)
     asked = probes.select(F.explode(F.array(*histories)).alias("history"), "prefix")
     candidates = counts.where(n > 0).select(
         joined(F.when(n > 1, F.col("w1")), F.when(n > 2, F.col("w2"))).alias("history"),

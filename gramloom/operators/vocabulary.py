@@ -9,7 +9,7 @@ from gramloom.functions.ngrams import TRIGRAM, UNKNOWN
 from gramloom.operators.counts import merge_counts, select_order, word_counts
 from gramloom.operators.ranking import number_rows, running_totals
 from gramloom.operators.skew import lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_order
 
 WORD_IDS = ("id1", "id2", "id3")
 
@@ -29,10 +29,11 @@ def ranked_vocabulary(words: DataFrame) -> DataFrame:
 
 
 def fold_rare_words(counts: DataFrame, min_count: int = 3) -> DataFrame:
-    """The stored counts as if every word rarer than ``min_count`` had been written ``<unk>``.
+    """The counts as if every word rarer than ``min_count`` had been written ``<unk>``.
 
     Rewriting the distinct n-grams gives the same counts as rewriting and recounting the text.
     """
+    counts = materialize_by_order(counts)
     common = select_order(counts, 1).where(F.col("cnt") >= min_count).select("w1", F.lit(True))
     flags = [(common.toDF(word, f"{word}_common"), [word]) for word in TRIGRAM]
     folded = {
@@ -49,12 +50,12 @@ def model_words(model: DataFrame) -> DataFrame:
 
 def model_dictionary(model: DataFrame) -> DataFrame:
     """The model's words, numbered from 1 by code point in ``word_id``."""
-    return number_rows(materialize(model_words(model)), [], ["word"], "word_id")
+    return number_rows(model_words(model), [], ["word"], "word_id")
 
 
 def encode_model(model: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """A stored model with ids from a stored dictionary for words, and a one-byte ``cost`` for p."""
-    entries = dictionary.select("word", "word_id")
+    """The model with the dictionary's ids for words, and a one-byte ``cost`` for ``p``."""
+    entries = materialize(dictionary.select("word", "word_id"))
     ids = [(entries.toDF(word, name), [word]) for word, name in zip(TRIGRAM, WORD_IDS)]
     cost = F.least(F.lit(MAX_COST), F.floor(-COST_PER_NAT * F.log("p"))).cast("int")
     return lookup_each(model, ids).select(*WORD_IDS, cost.alias("cost"))

@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A plan that runs a
-file-based or streaming job does so in the scratch folder and returns what the job wrote. The
-``*_SQL`` constant beside a plan states the same result in DuckDB's SQL; the tests compare the two.
+file-based or streaming job returns what the job wrote. Its files are kept if the session sets
+``spark.gramloom.outputDir``, and otherwise last as long as the run. The ``*_SQL`` constant beside
+a plan states the same result in DuckDB's SQL; the tests compare the two.
 """

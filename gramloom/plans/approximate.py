@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.functions.ngrams import TRIGRAM
 from gramloom.operators import sketches
 from gramloom.operators.counts import trigrams
-from gramloom.plans.inputs import Inputs
+from gramloom.plans.inputs import Inputs, output_path
 from gramloom.sources import layouts
-from gramloom.sources.scratch import scratch_path
 from gramloom.sources.tables import save_table
 
 
@@ -27,7 +26,7 @@ def approx_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus count of each held-out trigram, estimated from a stored fixed-size sketch."""
     inputs = Inputs(spark, data_dir)
     sketch = sketches.count_min_sketch(inputs.corpus_words())
-    stored = save_table(sketch, scratch_path(spark, "count_min"))
+    stored = save_table(sketch, output_path(spark, "count_min"))
     return sketches.count_min_lookup(_heldout_trigrams(inputs), stored)
 
 
@@ -35,7 +34,7 @@ def approx_trigram_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model may hold each held-out trigram, told from a stored Bloom filter."""
     inputs = Inputs(spark, data_dir)
     bloom = sketches.bloom_filter(layouts.MODEL.parse(inputs.text("model_lines")))
-    stored = save_table(bloom, scratch_path(spark, "bloom"))
+    stored = save_table(bloom, output_path(spark, "bloom"))
     return sketches.bloom_lookup(_heldout_trigrams(inputs), stored)
 
 

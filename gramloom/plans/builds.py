@@ -10,10 +10,9 @@ from gramloom.jobs import build, stages
 from gramloom.operators.counts import spelled_out
 from gramloom.operators.model import with_line_numbers, with_place
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import DOCUMENT_RULE, Inputs
+from gramloom.plans.inputs import DOCUMENT_RULE, Inputs, output_path
 from gramloom.sources import layouts, tsv
 from gramloom.sources.corpus import document_lines
-from gramloom.sources.scratch import scratch_path
 from gramloom.sources.tsv import LENIENT
 
 
@@ -23,7 +22,7 @@ def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = build.build_knowledge_base(
         spark,
         inputs.as_sequencefiles(),
-        scratch_path(spark, "build"),
+        output_path(spark, "build"),
         HEBREW,
         inputs.table("stop_words"),
     )
@@ -39,7 +38,7 @@ def build_knowledge_base_from_text(spark: SparkSession, data_dir: str) -> DataFr
     predictions = build.build_knowledge_base(
         spark,
         inputs.as_text_files("corpus_lines"),
-        scratch_path(spark, "build"),
+        output_path(spark, "build"),
         HEBREW,
         inputs.table("stop_words"),
         input_format="text",
@@ -53,7 +52,7 @@ BUILD_KNOWLEDGE_BASE_FROM_TEXT_SQL = sql.knowledge_base(sql.CORPUS_MODEL)
 
 def count_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: the n-gram counts and word total of the raw records, each counted once."""
-    inputs, output = Inputs(spark, data_dir), scratch_path(spark, "counts")
+    inputs, output = Inputs(spark, data_dir), output_path(spark, "counts")
     stages.count_ngrams(spark, inputs.as_sequencefiles(), output, inputs.rule)
     return spelled_out(tsv.read_ngram_counts(spark, output, LENIENT))
 
@@ -63,7 +62,7 @@ COUNT_NGRAMS_SQL = f"SELECT n, {sql.NGRAM} AS ngram, cnt FROM ({sql.RAW_RECORD_C
 
 def attach_numerators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the numerators of each trigram of the stored counts."""
-    output = scratch_path(spark, "numerators")
+    output = output_path(spark, "numerators")
     stages.attach_numerators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
     return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.NUMERATORS)
 
@@ -74,7 +73,7 @@ SELECT w1, w2, w3, n1, n2, n3 FROM ({sql.statistics(sql.STORED_COUNTS)}) WHERE l
 
 def attach_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the denominators of each trigram of the stored counts."""
-    output = scratch_path(spark, "denominators")
+    output = output_path(spark, "denominators")
     stages.attach_denominators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
     return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.DENOMINATORS)
 
@@ -87,18 +86,19 @@ FROM ({sql.statistics(sql.STORED_COUNTS)}) WHERE least(c0, c1, c2) > 0"""
 def compute_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage four: each trigram's probability from its stored numerators and denominators."""
     halves = Inputs(spark, data_dir).as_text_files("stat_lines", folder_per="folder")
-    output = scratch_path(spark, "probabilities")
+    output = output_path(spark, "probabilities")
     stages.compute_probabilities(spark, halves, output)
     return tsv.read_tsv(spark, output, layouts.SCORES, LENIENT)
 
 
 COMPUTE_PROBABILITIES_SQL = f"""
-SELECT w1, w2, w3, p::FLOAT AS p FROM ({sql.scored(sql.STORED_STATS)}) WHERE least(c0, c1, c2) > 0"""
+SELECT w1, w2, w3, p::FLOAT AS p
+FROM ({sql.scored(sql.STORED_STATS)}) WHERE least(c0, c1, c2) > 0"""
 
 
 def arrange_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage five: every line of the stored model, numbered in the knowledge base's order."""
-    output = scratch_path(spark, "predictions")
+    output = output_path(spark, "predictions")
     stages.arrange_predictions(spark, Inputs(spark, data_dir).as_text_files("model_lines"), output)
     return with_line_numbers(tsv.read_model(spark, output, LENIENT))
 
@@ -110,7 +110,7 @@ SELECT row_number() OVER (ORDER BY w1, w2, p DESC, w3) AS line_no, * FROM ({sql.
 def resume_build_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a build from the stored counts alone, and rank the predictions."""
     counts = Inputs(spark, data_dir).as_text_files("count_lines")
-    predictions = build.resume_build(spark, counts, scratch_path(spark, "build"))
+    predictions = build.resume_build(spark, counts, output_path(spark, "build"))
     return with_place(tsv.read_tsv(spark, predictions, layouts.SCORES, LENIENT))
 
 
@@ -122,7 +122,7 @@ RESUME_BUILD_FROM_COUNTS_SQL = sql.knowledge_base(
 def build_model_any_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the documents, with all Unicode letters as the alphabet, into a sorted table."""
     lines = document_lines(Inputs(spark, data_dir).text("documents"))
-    return build.build_model_table(lines, scratch_path(spark, "model"), DOCUMENT_RULE)
+    return build.build_model_table(lines, output_path(spark, "model"), DOCUMENT_RULE)
 
 
 BUILD_MODEL_ANY_ALPHABET_SQL = f"""

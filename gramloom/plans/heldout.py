@@ -8,7 +8,6 @@ from gramloom.operators import evaluation, restoration
 from gramloom.operators.counts import count_order, ngram_counts, word_counts
 from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import Inputs
-from gramloom.sources.scratch import materialize, materialize_by_order
 
 
 def score_heldout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ GROUP BY heldout_id"""
 def cross_genre_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of each genre's model on each genre's held-out text."""
     inputs = Inputs(spark, data_dir)
-    counts = materialize_by_order(ngram_counts(inputs.genre_words(), ["model_genre"]))
+    counts = ngram_counts(inputs.genre_words(), ["model_genre"])
     return evaluation.genre_perplexities(inputs.heldout_words(), counts)
 
 
@@ -62,7 +61,7 @@ GROUP BY n"""
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, how often the stored model's first suggestions hold the true next word."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.accuracy_by_genre(inputs.heldout_words(), materialize(inputs.model()))
+    return evaluation.accuracy_by_genre(inputs.heldout_words(), inputs.model())
 
 
 PREDICTION_ACCURACY_SQL = f"""
@@ -78,8 +77,7 @@ LEFT JOIN model USING (w1, w2, w3) GROUP BY 1"""
 def keystroke_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The letters that three suggestions, refreshed after every letter, spare each user."""
     inputs = Inputs(spark, data_dir)
-    requests = materialize(inputs.requests("user_id", "next_word"))
-    return evaluation.saved_keystrokes(requests, materialize(inputs.model()))
+    return evaluation.saved_keystrokes(inputs.requests("user_id", "next_word"), inputs.model())
 
 
 KEYSTROKE_SAVINGS_SQL = f"""
@@ -88,7 +86,8 @@ entries AS MATERIALIZED (
     SELECT user_id, w1, w2, next_word AS w3 FROM ({sql.REQUESTS})
     WHERE user_id IS NOT NULL AND next_word IS NOT NULL),
 stages AS (
-    SELECT *, unnest(range(length(w3) + 1)) AS typed FROM model SEMI JOIN entries USING (w1, w2, w3)),
+    SELECT *, unnest(range(length(w3) + 1)) AS typed
+    FROM model SEMI JOIN entries USING (w1, w2, w3)),
 savings AS (
     SELECT w1, w2, w3, length(w3) - min(typed) AS saving FROM stages s
     WHERE 3 > (
@@ -104,7 +103,7 @@ FROM entries LEFT JOIN savings USING (w1, w2, w3) GROUP BY user_id"""
 def fill_missing_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """A guess at each held-out word from its two neighbours, as for an illegible word of a scan."""
     inputs = Inputs(spark, data_dir)
-    counts = materialize(count_order(inputs.corpus_words(), 3))
+    counts = count_order(inputs.corpus_words(), 3)
     return restoration.guess_middle_words(inputs.heldout_words().drop("genre"), counts)
 
 
@@ -153,5 +152,5 @@ GROUP BY heldout_id, pos, word"""
 def split_joined_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unknown held-out word split into its likeliest sequence of corpus words."""
     inputs = Inputs(spark, data_dir)
-    known = materialize(word_counts(inputs.corpus_words()))
+    known = word_counts(inputs.corpus_words())
     return restoration.split_unknown_words(word_counts(inputs.heldout_words()), known)

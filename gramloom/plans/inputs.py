@@ -1,4 +1,4 @@
-"""The tables of a data folder in the forms that the plans start from."""
+"""The tables of a data folder in the forms that the plans start from, and where plans write."""
 
 from __future__ import annotations
 
@@ -14,14 +14,24 @@ from gramloom.operators.evaluation import with_genre
 from gramloom.operators.model import collapse_copies
 from gramloom.operators.suggestions import prepare_requests
 from gramloom.operators.words import WordRule, extract_words
-from gramloom.sources import corpus, layouts, tables
-from gramloom.sources.scratch import materialize_by_order, scratch_path
+from gramloom.sources import corpus, files, layouts, tables
+from gramloom.sources.scratch import scratch_path
 from gramloom.sources.sizing import spread
 
 # The commonest function words of English, Spanish, French and German.
-DOCUMENT_STOP_WORDS = tuple("the of and to a in de la el que en y le et les des der die und den".split())
+DOCUMENT_STOP_WORDS = tuple(
+    "the of and to a in de la el que en y le et les des der die und den".split()
+)
 DOCUMENT_RULE = WordRule(LETTERS, DOCUMENT_STOP_WORDS)
 
+OUTPUT_SETTING = "spark.gramloom.outputDir"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a plan writes: below the folder named by `OUTPUT_SETTING`, or else in scratch."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return files.join(root, name) if root else scratch_path(spark, name)
+
 
 class Inputs:
     """The Parquet tables in ``data_dir``, described in `gramloom.sources.tables.SCHEMAS`."""
@@ -60,8 +70,8 @@ class Inputs:
         return extract_words(layouts.RECORDS.parse(self.text("ngram_records")), self.rule, "ngram")
 
     def corpus_counts(self, orders: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
-        """The counts of ``corpus_lines``, computed now and stored."""
-        return materialize_by_order(ngram_counts(self.corpus_words(), orders=orders))
+        """The counts of ``corpus_lines``."""
+        return ngram_counts(self.corpus_words(), orders=orders)
 
     def counts(self) -> DataFrame:
         """The well-formed ``count_lines``, summed per n-gram."""

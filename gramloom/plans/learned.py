@@ -14,8 +14,8 @@ from gramloom.learning.vectors import word_vectors
 from gramloom.operators.counts import ngram_counts, trigrams
 from gramloom.operators.similarity import similar_by_followers
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import Inputs
-from gramloom.sources.scratch import materialize, materialize_by_order, scratch_path
+from gramloom.plans.inputs import Inputs, output_path
+from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import save_table
 
 # The ranker learns from the requests that arrived before this instant and answers the rest.
@@ -46,7 +46,7 @@ def fit_genre_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of the genres' bigram models that best predicts each genre of held-out text."""
     inputs = Inputs(spark, data_dir)
     counts = ngram_counts(inputs.genre_words(), ["model_genre"], orders=[1, 2])
-    return mixtures.fit_genre_weights(inputs.heldout_words(), materialize_by_order(counts))
+    return mixtures.fit_genre_weights(inputs.heldout_words(), counts)
 
 
 FIT_GENRE_MIXTURE_SQL = f"""
@@ -90,27 +90,27 @@ GROUP BY a.w1, b.w1, a.size, b.size HAVING similarity >= 0.3e0"""
 def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of 64 numbers for each word seen five times, close for words that are used alike."""
     counts = Inputs(spark, data_dir).corpus_counts(orders=[1, 2])
-    return save_table(word_vectors(counts), scratch_path(spark, "vectors"))
+    return save_table(word_vectors(counts), output_path(spark, "vectors"))
 
 
 def learn_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that puts each word seen five times into one of 64 classes of like behaviour."""
     counts = Inputs(spark, data_dir).corpus_counts(orders=[1, 2])
-    return save_table(word_classes(counts), scratch_path(spark, "classes"))
+    return save_table(word_classes(counts), output_path(spark, "classes"))
 
 
 def learn_next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guess of a saved, vocabulary-sized predictor for each context of the held-out text."""
     inputs = Inputs(spark, data_dir)
     predictor = next_word.train_predictor(inputs.corpus_counts())
-    saved = save_table(predictor, scratch_path(spark, "predictor"))
+    saved = save_table(predictor, output_path(spark, "predictor"))
     contexts = trigrams(inputs.heldout_words()).select(*CONTEXT).distinct()
-    return next_word.predict_next_words(materialize(contexts), saved)
+    return next_word.predict_next_words(contexts, saved)
 
 
 def learn_suggestion_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first suggestion for each later request, by a saved ranker trained on the earlier ones."""
-    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "ranker")
+    """The first suggestion for each later request, by a saved ranker trained on earlier ones."""
+    inputs, path = Inputs(spark, data_dir), output_path(spark, "ranker")
     requests = materialize(inputs.requests("arrived_at", "next_word"))
     model = materialize(inputs.model())
     earlier = F.col("arrived_at") < RANKER_CUTOFF
@@ -123,5 +123,5 @@ def classify_book_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for each book with words, from a saved model that leaves the book's own label out."""
     inputs = Inputs(spark, data_dir)
     features = materialize(genres.book_features(inputs.corpus_words(), inputs.table("books")))
-    model = save_table(genres.train_genre_model(features), scratch_path(spark, "genres"))
+    model = save_table(genres.train_genre_model(features), output_path(spark, "genres"))
     return genres.predict_genres(features, model)

@@ -13,11 +13,11 @@ from gramloom.operators.model import prune_by_gain, trigram_probability
 from gramloom.operators.pruning import entropy_prune
 from gramloom.operators.statistics import trigram_stats
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import DOCUMENT_RULE, Inputs
+from gramloom.plans.inputs import DOCUMENT_RULE, Inputs, output_path
 from gramloom.sources import layouts
 from gramloom.sources.arpa import write_arpa
 from gramloom.sources.corpus import document_lines
-from gramloom.sources.scratch import materialize, materialize_by_order, scratch_path
+from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import save_table, write_sorted
 from gramloom.sources.tsv import BadLines, write_tsv
 
@@ -36,10 +36,10 @@ TRIGRAM_STATISTICS_SQL = f"SELECT * EXCLUDE (part) FROM ({sql.statistics(sql.COR
 def frequency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model of the 3-gram data set with each record weighing its stated occurrences."""
     inputs = Inputs(spark, data_dir)
-    quarantine = BadLines(scratch_path(spark, "quarantine"))
+    quarantine = BadLines(output_path(spark, "quarantine"))
     quarantine.handle(inputs.table("ngram_records"), layouts.RECORDS)
     counts = ngram_counts(inputs.record_words(), weights={"cnt": F.col("occurrences")})
-    scored = trigram_probability(trigram_stats(materialize_by_order(counts)))
+    scored = trigram_probability(trigram_stats(counts))
     return scored.select(*TRIGRAM, F.col("n3").alias("weight"), "p")
 
 
@@ -51,7 +51,7 @@ FROM ({sql.scored(sql.statistics(sql.counts(sql.RECORD_WORDS, weight="occurrence
 def model_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for each language of the documents, built in one run."""
     lines = document_lines(Inputs(spark, data_dir).text("documents"))
-    return build_model_per_group(lines, scratch_path(spark, "models"), DOCUMENT_RULE, "lang")
+    return build_model_per_group(lines, output_path(spark, "models"), DOCUMENT_RULE, "lang")
 
 
 MODEL_PER_LANGUAGE_SQL = f"""
@@ -63,7 +63,7 @@ WHERE part IS NOT NULL"""
 def closed_vocabulary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with rare words folded into ``<unk>``, so that unseen words get predictions too."""
     folded = vocabulary.fold_rare_words(Inputs(spark, data_dir).corpus_counts())
-    scored = trigram_probability(trigram_stats(materialize_by_order(folded)))
+    scored = trigram_probability(trigram_stats(folded))
     return scored.select(*TRIGRAM, F.col("n3").alias("cnt"), "p")
 
 
@@ -91,14 +91,15 @@ second_order AS (
     SELECT w2, w3, (a - 0.75e0 + 0.75e0 * count(*) OVER middle * p1) / sum(a) OVER middle AS p2
     FROM (SELECT w2, w3, count(*) AS a FROM counted WHERE n = 3 GROUP BY ALL)
     JOIN first_order USING (w3) WINDOW middle AS (PARTITION BY w2))
-SELECT w1, w2, w3, (cnt - 0.75e0 + 0.75e0 * count(*) OVER context * p2) / sum(cnt) OVER context AS p,
+SELECT w1, w2, w3,
+    (cnt - 0.75e0 + 0.75e0 * count(*) OVER context * p2) / sum(cnt) OVER context AS p,
     0.75e0 * count(*) OVER context / sum(cnt) OVER context AS backoff
 FROM counted JOIN second_order USING (w2, w3) WINDOW context AS (PARTITION BY w1, w2)"""
 
 
 def modified_kneser_ney_five_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's five-gram back-off model with modified Kneser-Ney smoothing, in log10."""
-    counts = materialize_by_order(marked_ngram_counts(Inputs(spark, data_dir).corpus_words(), 5))
+    counts = marked_ngram_counts(Inputs(spark, data_dir).corpus_words(), order=5)
     return backoff.in_log10(backoff.modified_kneser_ney(counts, order=5))
 
 
@@ -108,7 +109,8 @@ def good_turing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOOD_TURING_COUNTS_SQL = f"""
-WITH tally AS (SELECT n, cnt AS r, count(*) AS types FROM ({sql.STORED_COUNTS}) WHERE n > 0 GROUP BY ALL)
+WITH tally AS (
+    SELECT n, cnt AS r, count(*) AS types FROM ({sql.STORED_COUNTS}) WHERE n > 0 GROUP BY ALL)
 SELECT t.*, (t.r + 1) * above.types / t.types AS adjusted,
     sum(if(t.r = 1, t.types, 0)) OVER same / sum(t.r * t.types) OVER same AS unseen_mass
 FROM tally t LEFT JOIN tally above ON above.n = t.n AND above.r = t.r + 1
@@ -133,7 +135,7 @@ GROUP BY own.cnt"""
 def prune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trigrams that predict clearly better than their last two words, also written as text."""
     pruned = materialize(prune_by_gain(trigram_stats(Inputs(spark, data_dir).corpus_counts())))
-    write_tsv(pruned, scratch_path(spark, "pruned"), layouts.MODEL)
+    write_tsv(pruned, output_path(spark, "pruned"), layouts.MODEL)
     return pruned
 
 
@@ -145,9 +147,9 @@ FROM ({sql.CORPUS_MODEL}) WHERE n3 >= 2 AND gain >= 3"""
 def encode_compact_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model packed for devices, written in id order beside its dictionary."""
     model = materialize(Inputs(spark, data_dir).model())
-    dictionary = save_table(vocabulary.model_dictionary(model), scratch_path(spark, "dictionary"))
+    dictionary = save_table(vocabulary.model_dictionary(model), output_path(spark, "dictionary"))
     coded = vocabulary.encode_model(model, dictionary)
-    return write_sorted(coded, scratch_path(spark, "coded"), *vocabulary.WORD_IDS)
+    return write_sorted(coded, output_path(spark, "coded"), *vocabulary.WORD_IDS)
 
 
 ENCODE_COMPACT_MODEL_SQL = f"""
@@ -168,7 +170,7 @@ def _witten_bell_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_backoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's Witten-Bell back-off model in log10, also written as ARPA text."""
     model = backoff.in_log10(_witten_bell_model(spark, data_dir))
-    write_arpa(model, scratch_path(spark, "arpa"), order=3)
+    write_arpa(model, output_path(spark, "arpa"), order=3)
     return model
 
 
@@ -186,7 +188,8 @@ triples AS (
 SELECT 1 AS n, w1 AS ngram, log10(p) AS log_p, log10(t / (s + t)) AS log_backoff
 FROM singles LEFT JOIN after_word USING (w1)
 UNION ALL
-SELECT 2, w1 || ' ' || w2, log10(p), log10(t / (s + t)) FROM pairs LEFT JOIN after_pair USING (w1, w2)
+SELECT 2, w1 || ' ' || w2, log10(p), log10(t / (s + t))
+FROM pairs LEFT JOIN after_pair USING (w1, w2)
 UNION ALL
 SELECT 3, {sql.NGRAM}, log10(p), NULL FROM triples"""
 

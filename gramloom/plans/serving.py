@@ -9,16 +9,15 @@ from gramloom.functions.ngrams import CONTEXT
 from gramloom.operators import generation, suggestions
 from gramloom.operators.counts import count_order
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import Inputs
+from gramloom.plans.inputs import Inputs, output_path
 from gramloom.sources import layouts
-from gramloom.sources.scratch import materialize, scratch_path
 from gramloom.sources.tables import write_sorted
 
 
 def top_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five likeliest next words of every context, written as a lookup table by context."""
-    best = suggestions.top_candidates(materialize(Inputs(spark, data_dir).model()), k=5)
-    return write_sorted(best, scratch_path(spark, "suggestions"), *CONTEXT, "place")
+    best = suggestions.top_candidates(Inputs(spark, data_dir).model(), k=5)
+    return write_sorted(best, output_path(spark, "suggestions"), *CONTEXT, "place")
 
 
 TOP_SUGGESTIONS_SQL = f"""
@@ -29,7 +28,7 @@ FROM ({sql.STORED_MODEL}) QUALIFY place <= 5"""
 def prefix_completion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three completions for a word's first letters after each word, written as a lookup table."""
     index = suggestions.completion_index(count_order(Inputs(spark, data_dir).corpus_words(), 2))
-    return write_sorted(index, scratch_path(spark, "completions"), "previous", "stem", "place")
+    return write_sorted(index, output_path(spark, "completions"), "previous", "stem", "place")
 
 
 PREFIX_COMPLETION_INDEX_SQL = f"""
@@ -55,7 +54,7 @@ GROUP BY w1, w2"""
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three suggestions for each request of the keyboard's log."""
     inputs = Inputs(spark, data_dir)
-    answered = suggestions.suggest(materialize(inputs.requests()), materialize(inputs.model()))
+    answered = suggestions.suggest(inputs.requests(), inputs.model())
     w2 = F.when(F.col("w1").isNotNull(), F.col("w2")).alias("w2")
     return answered.select("request_id", "w1", w2, "suggestions")
 
@@ -67,8 +66,7 @@ SELECT request_id, w1, if(w1 IS NULL, NULL, w2) AS w2, suggestions FROM ({sql.AN
 def backoff_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word for each request, falling back from stored triples to pairs and single words."""
     inputs = Inputs(spark, data_dir)
-    requests, counts = materialize(inputs.requests()), materialize(inputs.counts())
-    return suggestions.suggest_with_backoff(requests, counts)
+    return suggestions.suggest_with_backoff(inputs.requests(), inputs.counts())
 
 
 BACKOFF_SUGGESTIONS_SQL = f"""
@@ -99,7 +97,8 @@ def personal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PERSONAL_MODEL_SQL = f"""
 SELECT user_id, w1, w2, w3, cnt,
-    0.5e0 * cnt / sum(cnt) OVER (PARTITION BY user_id, w1, w2) + 0.5e0 * coalesce(p, 0) AS personal_p
+    0.5e0 * cnt / sum(cnt) OVER (PARTITION BY user_id, w1, w2)
+        + 0.5e0 * coalesce(p, 0) AS personal_p
 FROM (
     SELECT user_id, w1, w2, words[1] AS w3, count(*) AS cnt
     FROM ({sql.words(sql.REQUESTS, "next_word")})
@@ -147,4 +146,4 @@ SELECT w1, w2, place, phrase, score FROM beams WHERE words = 4"""
 
 def sample_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten random words after every context, each drawn in proportion to its probability."""
-    return generation.sampled_paths(materialize(Inputs(spark, data_dir).model()), length=10)
+    return generation.sampled_paths(Inputs(spark, data_dir).model(), length=10)

@@ -55,7 +55,8 @@ def trigrams(query: str) -> str:
 def occurrences(query: str) -> str:
     """One row per n-gram of 0 to 3 words."""
     return f"""
-    SELECT * REPLACE (if(n > 0, w1, NULL) AS w1, if(n > 1, w2, NULL) AS w2, if(n > 2, w3, NULL) AS w3)
+    SELECT * REPLACE (
+        if(n > 0, w1, NULL) AS w1, if(n > 1, w2, NULL) AS w2, if(n > 2, w3, NULL) AS w3)
     FROM ({windows(query)}), (VALUES (0), (1), (2), (3)) orders(n)
     WHERE n < 2 OR (n = 2 AND w2 IS NOT NULL) OR w3 IS NOT NULL"""
 

@@ -10,9 +10,9 @@ from gramloom.functions.ngrams import TRIGRAM
 from gramloom.functions.text import HEBREW
 from gramloom.operators import counts, model, statistics, words
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import Inputs
+from gramloom.plans.inputs import Inputs, output_path
 from gramloom.sources import corpus, layouts, tsv
-from gramloom.sources.scratch import materialize, materialize_by_order, scratch_path
+from gramloom.sources.scratch import materialize_by_order
 
 
 def read_sequencefile_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ READ_MODEL_SQL = sql.MODEL_ROWS
 
 def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text lines that the corpus's counts are written as."""
-    folder = scratch_path(spark, "counts")
+    folder = output_path(spark, "counts")
     tsv.write_tsv(ngram_counts(spark, data_dir), folder, layouts.COUNTS)
     return corpus.read_text_corpus(spark, folder)
 
@@ -248,7 +248,7 @@ SELECT w1, w2, w3, p FROM ({sql.scored(sql.STORED_STATS)}) WHERE least(c0, c1, c
 
 def order_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model, one row per trigram, sorted by context and likeliest word first."""
-    return model.order_predictions(materialize(Inputs(spark, data_dir).model()))
+    return model.order_predictions(Inputs(spark, data_dir).model())
 
 
 ORDER_PREDICTIONS_SQL = f"FROM ({sql.STORED_MODEL}) ORDER BY w1, w2, p DESC, w3"

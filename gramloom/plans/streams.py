@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.operators.counts import spelled_out
 from gramloom.operators.vocabulary import model_words
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import Inputs
+from gramloom.plans.inputs import Inputs, output_path
 from gramloom.sources import layouts
-from gramloom.sources.scratch import materialize, scratch_path
+from gramloom.sources.scratch import scratch_path
 from gramloom.streaming.corpus import CountStream, ModelRefreshStream
 from gramloom.streaming.replay import replay
 from gramloom.streaming.requests import HitRateStream, NewWordStream, TrendingStream
@@ -18,14 +18,15 @@ from gramloom.streaming.sessions import SessionStream
 _TIMELY = "epoch_us(arrived_at) - epoch_us(typed_at) BETWEEN 0 AND 86400000000"
 
 _TIMELY_WORDS = f"""
-SELECT DISTINCT request_id, user_id, typed_at, if({sql.is_word("next_word")}, next_word, NULL) AS word
+SELECT DISTINCT request_id, user_id, typed_at,
+    if({sql.is_word("next_word")}, next_word, NULL) AS word
 FROM prediction_requests, ({sql.STOP_LIST}) WHERE {_TIMELY}"""
 
 
 def stream_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-gram counts after streaming in the corpus, a redelivered line counted once."""
     inputs = Inputs(spark, data_dir)
-    job = CountStream(spark, scratch_path(spark, "counts"), inputs.rule)
+    job = CountStream(spark, output_path(spark, "counts"), inputs.rule)
     return spelled_out(replay(job, inputs.table("corpus_lines"), scratch_path(spark, "inbox")))
 
 
@@ -37,7 +38,7 @@ FROM ({sql.counts(sql.words("SELECT DISTINCT line_id, line FROM corpus_lines"))}
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each context's best next word, as last published while the data set streamed in."""
     inputs = Inputs(spark, data_dir)
-    job = ModelRefreshStream(spark, scratch_path(spark, "model"), inputs.rule)
+    job = ModelRefreshStream(spark, output_path(spark, "model"), inputs.rule)
     return replay(job, inputs.table("ngram_records"), scratch_path(spark, "inbox"))
 
 
@@ -49,7 +50,7 @@ QUALIFY {sql.PLACE} = 1"""
 def stream_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many streamed requests got suggestions and how many took one."""
     inputs = Inputs(spark, data_dir)
-    job = HitRateStream(spark, scratch_path(spark, "hits"), inputs.rule, materialize(inputs.model()))
+    job = HitRateStream(spark, output_path(spark, "hits"), inputs.rule, inputs.model())
     return replay(job, inputs.table("prediction_requests"), scratch_path(spark, "inbox"))
 
 
@@ -63,7 +64,7 @@ FROM ({sql.ANSWERED_REQUESTS}) WHERE {_TIMELY} GROUP BY 1"""
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words entered most in each sliding day of the streamed requests."""
     inputs = Inputs(spark, data_dir)
-    job = TrendingStream(spark, scratch_path(spark, "trending"), inputs.rule)
+    job = TrendingStream(spark, output_path(spark, "trending"), inputs.rule)
     return replay(job, inputs.table("prediction_requests"), scratch_path(spark, "inbox"))
 
 
@@ -80,8 +81,8 @@ QUALIFY place <= 10"""
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the model lacks and that at least three users entered."""
     inputs = Inputs(spark, data_dir)
-    known = materialize(model_words(layouts.MODEL.parse(inputs.text("model_lines"))))
-    job = NewWordStream(spark, scratch_path(spark, "new_words"), inputs.rule, known)
+    known = model_words(layouts.MODEL.parse(inputs.text("model_lines")))
+    job = NewWordStream(spark, output_path(spark, "new_words"), inputs.rule, known)
     return replay(job, inputs.table("prediction_requests"), scratch_path(spark, "inbox"))
 
 
@@ -100,7 +101,7 @@ GROUP BY word HAVING users >= 3"""
 def stream_session_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typing sessions of the streamed requests, and the words repeated within each."""
     inputs = Inputs(spark, data_dir)
-    job = SessionStream(spark, scratch_path(spark, "sessions"), inputs.rule)
+    job = SessionStream(spark, output_path(spark, "sessions"), inputs.rule)
     return replay(job, inputs.table("prediction_requests"), scratch_path(spark, "inbox"))
 
 

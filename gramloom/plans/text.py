@@ -45,7 +45,8 @@ def ngram_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NGRAM_OCCURRENCES_SQL = f"""
-SELECT line_id, n, pos, {sql.NGRAM} AS ngram FROM ({sql.occurrences(sql.CORPUS_WORDS)}) WHERE n > 0"""
+SELECT line_id, n, pos, {sql.NGRAM} AS ngram
+FROM ({sql.occurrences(sql.CORPUS_WORDS)}) WHERE n > 0"""
 
 
 def corpus_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +210,8 @@ NGRAM_TIMELINE_SQL = f"""
 WITH yearly AS (
     SELECT array_to_string(words, ' ') AS ngram, pub_year, sum(occurrences)::BIGINT AS occurrences
     FROM ({sql.RECORD_WORDS}) WHERE len(words) = 3 GROUP BY 1, 2),
-shares AS (SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY pub_year) AS share FROM yearly)
+shares AS (
+    SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY pub_year) AS share FROM yearly)
 SELECT *, sum(share) OVER (
     PARTITION BY ngram ORDER BY pub_year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) / 7 AS smoothed
 FROM shares"""

@@ -10,9 +10,8 @@ from gramloom.operators.audit import audit_halves, audit_shards
 from gramloom.operators.counts import spelled_out
 from gramloom.operators.model import compare_models, score_counts
 from gramloom.plans import sql_parts as sql
-from gramloom.plans.inputs import Inputs
+from gramloom.plans.inputs import Inputs, output_path
 from gramloom.sources import layouts
-from gramloom.sources.scratch import scratch_path
 from gramloom.sources.sizing import spread
 from gramloom.sources.store import Store
 from gramloom.streaming.replay import by_arrival
@@ -21,7 +20,7 @@ from gramloom.streaming.replay import by_arrival
 def load_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count shards as a typed table, from which each n-gram length can be read alone."""
     shards = Inputs(spark, data_dir).as_text_files("count_lines", folder_per="shard_id")
-    return loads.load_counts(spark, shards, scratch_path(spark, "counts"))
+    return loads.load_counts(spark, shards, output_path(spark, "counts"))
 
 
 LOAD_STORED_COUNTS_SQL = sql.COUNT_ROWS
@@ -30,7 +29,7 @@ LOAD_STORED_COUNTS_SQL = sql.COUNT_ROWS
 def load_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model files as a typed table with one row per trigram, noting conflicting copies."""
     folder = Inputs(spark, data_dir).as_text_files("model_lines")
-    return loads.load_model(spark, folder, scratch_path(spark, "model"))
+    return loads.load_model(spark, folder, output_path(spark, "model"))
 
 
 LOAD_STORED_MODEL_SQL = f"""
@@ -41,7 +40,7 @@ FROM ({sql.MODEL_ROWS}) m GROUP BY w1, w2, w3"""
 def merge_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count shards merged into one table, with the number of shards that hold each n-gram."""
     shards = Inputs(spark, data_dir).as_text_files("count_lines", folder_per="shard_id")
-    return spelled_out(loads.merge_count_shards(spark, shards, scratch_path(spark, "counts")))
+    return spelled_out(loads.merge_count_shards(spark, shards, output_path(spark, "counts")))
 
 
 MERGE_COUNT_SHARDS_SQL = f"""
@@ -52,7 +51,7 @@ FROM ({sql.COUNT_ROWS}) GROUP BY 1, 2"""
 def merge_stat_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numerator and denominator folders as one typed table of six counts per trigram."""
     halves = Inputs(spark, data_dir).as_text_files("stat_lines", folder_per="folder")
-    return loads.load_statistics(spark, halves, scratch_path(spark, "statistics"))
+    return loads.load_statistics(spark, halves, output_path(spark, "statistics"))
 
 
 MERGE_STAT_HALVES_SQL = sql.STORED_STATS
@@ -60,7 +59,7 @@ MERGE_STAT_HALVES_SQL = sql.STORED_STATS
 
 def upsert_ngram_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each key, after upserting the deliveries batch by batch."""
-    store = Store(spark, scratch_path(spark, "records"))
+    store = Store(spark, output_path(spark, "records"))
     for index, batch in enumerate(by_arrival(Inputs(spark, data_dir).table("ngram_records"))):
         updates.upsert_records(store, f"delivery-{index}", batch)
     return store.read(updates.RECORDS)
@@ -73,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY arrived_at DESC, lin
 
 def upsert_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each n-gram's count before and after adding the corpus, in batches, to the stored counts."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, scratch_path(spark, "counts"))
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_path(spark, "counts"))
     updates.add_count_lines(store, "start", inputs.text("count_lines"))
     for index, batch in enumerate(by_arrival(inputs.table("corpus_lines"))):
         updates.add_text(store, f"text-{index}", spread(batch), inputs.rule)
@@ -85,12 +84,13 @@ def upsert_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_NEW_COUNTS_SQL = f"""
 SELECT n, ngram, coalesce(stored, 0) AS old_cnt, coalesce(fresh, 0) AS added, old_cnt + added AS cnt
 FROM (SELECT n, {sql.NGRAM} AS ngram, cnt AS stored FROM ({sql.STORED_COUNTS}))
-FULL JOIN (SELECT n, {sql.NGRAM} AS ngram, cnt AS fresh FROM ({sql.CORPUS_COUNTS})) USING (n, ngram)"""
+FULL JOIN (SELECT n, {sql.NGRAM} AS ngram, cnt AS fresh FROM ({sql.CORPUS_COUNTS}))
+USING (n, ngram)"""
 
 
 def retract_withdrawn_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that change when the withdrawn books are taken out of the corpus's count table."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, scratch_path(spark, "counts"))
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_path(spark, "counts"))
     updates.add_text(store, "corpus", inputs.text("corpus_lines"), inputs.rule)
     withdrawn = inputs.table("books").where(F.col("withdrawn_at").isNotNull())
     updates.retract_books(store, inputs.table("corpus_lines"), withdrawn, inputs.rule)
@@ -126,7 +126,7 @@ checks AS (
     GROUP BY g.shard_id),
 shards AS (
     SELECT shard_id, count(*) AS line_rows,
-        count(*) FILTER (line IS NULL OR NOT regexp_full_match(line, '{sql.COUNT_LINE}')) AS malformed
+        count(*) - count(*) FILTER (regexp_full_match(line, '{sql.COUNT_LINE}')) AS malformed
     FROM count_lines GROUP BY shard_id)
 SELECT *, malformed + repeated + orphans + excess = 0 AND total = word_sum AS sound
 FROM (

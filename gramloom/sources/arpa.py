@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.sources.corpus import Paths, read_text_corpus
+from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
 
 
 def write_arpa(model: DataFrame, path: str, order: int) -> None:
-    """Write a stored model ``n, ngram, log_p, log_backoff`` as a new folder of text files.
+    """Write a model ``n, ngram, log_p, log_backoff`` as a new folder of text files.
 
     Joined in name order, the files are one ARPA file: a header with the size of each order, a
     section per order, and an end mark.
     """
+    model = materialize(model)
     sizes = dict(model.groupBy("n").count().collect())
     orders = range(1, order + 1)
     header = "\n".join(["\\data\\", *(f"ngram {n}={sizes.get(n, 0)}" for n in orders)])

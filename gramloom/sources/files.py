@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -46,24 +48,27 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().getName() if found else None
 
 
+def parquet_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, given by its percent-encoded URI."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    system, location = resolve(spark, unquote(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_note(spark: SparkSession, folder: str, name: str, content: str) -> None:
     """Write a small UTF-8 file that appears under its name either whole or not at all."""
     system, draft = resolve(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(content.encode()))
-    finally:
-        stream.close()
     if not system.rename(draft, resolve(spark, join(folder, name))[1]):
         raise OSError(f"could not publish {join(folder, name)}")
 

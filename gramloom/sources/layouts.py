@@ -62,12 +62,10 @@ class _Counts(Layout):
     pattern = rf"(?:{_WORD}(?: {_WORD}){{0,2}})?\t{_COUNT}"
 
     def fields(self) -> dict[str, Column]:
-        words = F.split(F.nullif(_key(), F.lit("")), " ")
-        return {
-            "n": F.coalesce(F.array_size(words), F.lit(0)),
-            **_trigram(words),
-            "cnt": _value().try_cast("long"),
-        }
+        beyond = [F.substring_index(_key(), " ", index) != _key() for index in range(3)]
+        words = {name: F.when(has, word) for has, (name, word) in zip(beyond, _trigram().items())}
+        n = F.when(beyond[2], 3).when(beyond[1], 2).when(beyond[0], 1).otherwise(0)
+        return {"n": n, **words, "cnt": _value().try_cast("long")}
 
     def line(self) -> Column:
         return F.concat_ws("\t", joined(*TRIGRAM), "cnt")
@@ -81,7 +79,7 @@ class _Statistics(Layout):
 
     def fields(self) -> dict[str, Column]:
         counts = [number.try_cast("long") for number in self._numbers()]
-        return {**_trigram(F.split(_key(), " ")), **dict(zip(STATISTICS, counts))}
+        return {**_trigram(), **dict(zip(STATISTICS, counts))}
 
     def in_range(self) -> Column:
         plain = _value().rlike(r"\A(?:[0-9]{1,12}+(?: |\z)){6}")
@@ -92,8 +90,7 @@ class _Statistics(Layout):
         return F.concat_ws("\t", joined(*TRIGRAM), joined(*STATISTICS))
 
     def _numbers(self) -> list[Column]:
-        numbers = F.split(_value(), " ")
-        return [F.get(numbers, index).try_cast("double") for index in range(len(STATISTICS))]
+        return [_piece(_value(), index).try_cast("double") for index in range(len(STATISTICS))]
 
 
 class _Model(Layout):
@@ -103,7 +100,7 @@ class _Model(Layout):
     pattern = rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}"
 
     def fields(self) -> dict[str, Column]:
-        return {**_trigram(F.split(_key(), " ")), "p": _value().try_cast("float")}
+        return {**_trigram(), "p": _value().try_cast("float")}
 
     def in_range(self) -> Column:
         p = self.fields()["p"]
@@ -151,8 +148,13 @@ def _value() -> Column:
     return F.substring_index("line", "\t", -1)
 
 
-def _trigram(words: Column) -> dict[str, Column]:
-    return {name: F.get(words, index) for index, name in enumerate(TRIGRAM)}
+def _piece(text: Column, index: int) -> Column:
+    # Unlike a split, this works on the bytes and decodes nothing.
+    return F.substring_index(F.substring_index(text, " ", index + 1), " ", -1)
+
+
+def _trigram() -> dict[str, Column]:
+    return {name: _piece(_key(), index) for index, name in enumerate(TRIGRAM)}
 
 
 COUNTS = _Counts()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.sources import files
+from gramloom.sources.sizing import is_scan
 from gramloom.sources.tables import save_table
 
 # Scratch tables are read whole and soon, so dictionaries and statistics would not repay the time
@@ -63,11 +64,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return a scan of them.
+    """Compute the rows once and return a scan of them, unless they are a scan already.
 
     This cuts the lineage like a checkpoint does. Parquet also lets later steps prune columns and
     tells the planner the table's true size.
     """
+    if is_scan(rows):
+        return rows
     return save_table(rows, scratch_path(rows.sparkSession, "table"), **_PLAIN_PARQUET)
 
 
@@ -76,6 +79,8 @@ def materialize_by_order(ngrams: DataFrame) -> DataFrame:
 
     A filter on ``n`` then reads that table only, and is planned by that table's size.
     """
+    if is_scan(ngrams):
+        return ngrams
     spark = ngrams.sparkSession
     path = scratch_path(spark, "orders")
     ngrams.write.options(**_PLAIN_PARQUET).partitionBy("n").parquet(path)

@@ -1,19 +1,34 @@
-"""Size checks that choose between a plain plan and one that guards against skew."""
+"""What is known about a DataFrame before it runs, for choosing between plans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gramloom.sources import files
+
 SMALL_TABLE_SETTING = "spark.gramloom.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 16 << 20
+DEFAULT_SMALL_TABLE_BYTES = 4 << 20
+
+_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Filter", "Project", "Union"}
 
 _MIN_BYTES_PER_TASK = 128 << 10
-_BYTES_PER_ROW_GROUP = 128 << 20
+_MAX_BYTES_TO_SPREAD = 1 << 30
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, from file sizes. It assumes the worst of every join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The planner's estimate, from file sizes. It assumes the worst of most joins."""
+    return int(str(_plan(rows).stats().sizeInBytes()))
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, at most filtered and projected."""
+
+    def scans_only(node) -> bool:
+        children = node.children()
+        below = (children.apply(index) for index in range(children.size()))
+        return node.nodeName() in _SCAN_NODES and all(map(scans_only, below))
+
+    return scans_only(_plan(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,13 +38,30 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, by its own threshold, will broadcast the rows in a join."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether the rows are read from files within the session's broadcast threshold.
+
+    The size of anything computed is only a guess, so that is left to adaptive execution.
+    """
+    return is_scan(rows) and estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a Parquet scan that may be a single row group, which only one core could read."""
+    """Share out a modest Parquet scan whose splits or row groups would leave most cores idle."""
     size = estimated_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if tasks > 1 and size < _BYTES_PER_ROW_GROUP else scan
+    if tasks < 2 or size > _MAX_BYTES_TO_SPREAD:
+        return scan
+    paths = scan.inputFiles()
+    if 2 * len(paths) > tasks:
+        return scan
+    splits = len(paths) + size // _settings(scan).filesOpenCostInBytes()
+    groups = sum(files.parquet_row_groups(scan.sparkSession, path) for path in paths)
+    return scan if 2 * min(splits, groups) > tasks else scan.repartition(tasks)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from gramloom.jobs.updates import COUNTS, add_text
 from gramloom.operators.model import best_next_words, score_counts
-from gramloom.sources.scratch import materialize_by_order
 from gramloom.sources.store import Table
 from gramloom.sources.tables import SCHEMAS
 from gramloom.streaming.runner import StreamJob
@@ -47,7 +46,7 @@ class ModelRefreshStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         add_text(self.store, batch, rows, self.rule)
-        model = score_counts(materialize_by_order(self.store.read(COUNTS)))
+        model = score_counts(self.store.read(COUNTS))
         self.store.commit(f"{batch}-model", replace={BEST_WORDS: best_next_words(model)})
 
     def result(self) -> DataFrame:

@@ -69,13 +69,13 @@ CONFIRMED_WORDS = Table("confirmed", "word string, first_at timestamp, confirmed
 
 
 class HitRateStream(StreamJob):
-    """Answers requests from a stored model and counts, per hour, how often a suggestion was taken."""
+    """Answers requests from a model and counts, per hour, how often a suggestion was taken."""
 
     schema = SCHEMAS["prediction_requests"]
 
     def __init__(self, spark: SparkSession, output: str, rule: WordRule, model: DataFrame) -> None:
         super().__init__(spark, output, rule)
-        self.model = model
+        self.model = materialize(model)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timely_requests(stream)
@@ -124,7 +124,7 @@ class TrendingStream(StreamJob):
 
 
 class NewWordStream(StreamJob):
-    """Reports a word that a stored table ``known`` lacks once enough different users enter it.
+    """Reports a word that the table ``known`` lacks once enough different users enter it.
 
     The batch that confirms a word adds it to `CONFIRMED_WORDS`, and no later one does. Rows count
     however late they are, and repeats change nothing, as only each user's first entry is kept.
@@ -134,7 +134,7 @@ class NewWordStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, rule: WordRule, known: DataFrame) -> None:
         super().__init__(spark, output, rule)
-        self.known = known
+        self.known = materialize(known)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         entries = with_kept_word(stream, self.rule, "next_word")
@@ -144,7 +144,8 @@ class NewWordStream(StreamJob):
         fresh = materialize(_earliest_per_user(lookup(rows, self.known, ["word"], "anti")))
         reported = self.store.read(CONFIRMED_WORDS)
         undecided = fresh.select("word").distinct().join(reported, "word", "anti")
-        evidence = lookup(self.store.read(SIGHTINGS).unionByName(fresh), undecided, ["word"], "semi")
+        sightings = self.store.read(SIGHTINGS).unionByName(fresh)
+        evidence = lookup(sightings, undecided, ["word"], "semi")
         confirmed = _confirmations(_earliest_per_user(evidence))
         self.store.commit(batch, add={SIGHTINGS: fresh, CONFIRMED_WORDS: confirmed})
 

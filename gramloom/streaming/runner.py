@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from gramloom.operators.words import WordRule
 from gramloom.sources import files
 from gramloom.sources.scratch import scratch_path, scratch_scope
+from gramloom.sources.sizing import spread
 from gramloom.sources.store import Store
 
+STREAM_DEFAULTS = {
+    # RocksDB keeps state on the executors' disks instead of their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output here waits for the watermark, so a batch without data would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """Follows a folder of Parquet files and keeps the tables below ``output`` current.
@@ -45,14 +58,15 @@ class StreamJob(ABC):
         """Look for new files every ``interval``, or, without one, only until caught up."""
         stream = self.spark.readStream.schema(self.schema).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _unless_set(self.spark, STREAM_DEFAULTS):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process the files that have arrived since the last run, then stop."""
@@ -66,4 +80,17 @@ class StreamJob(ABC):
             rows.write.parquet(path)
             stored = self.spark.read.schema(rows.schema).parquet(path)
             if not stored.isEmpty():
-                self.apply(stored, f"batch-{batch_id}")
+                self.apply(spread(stored), f"batch-{batch_id}")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the defaults that the session leaves open, while a starting query copies them."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
