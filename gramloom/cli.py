@@ -17,7 +17,7 @@ from gramloom.operators.words import StopWords, WordRule
 from gramloom.plans.catalog import PLANS
 from gramloom.plans.inputs import OUTPUT_SETTING
 from gramloom.session import get_session
-from gramloom.sources import files, tsv
+from gramloom.sources import files, layouts, tsv
 from gramloom.sources.corpus import CORPUS_READERS
 from gramloom.streaming.corpus import CountStream, ModelRefreshStream
 from gramloom.streaming.requests import HitRateStream, NewWordStream, TrendingStream
@@ -81,7 +81,7 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _folder_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    bad_lines = tsv.BadLines(args.quarantine, args.strict)
+    bad_lines = tsv.BadLines(args.quarantine, args.strict, args.max_digits)
     FOLDER_JOBS[args.command](spark, args.input, args.output, bad_lines)
 
 
@@ -132,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     wording.add_argument("--stop-words", help="a text file with one stop word per line")
     bad_lines.add_argument("--strict", action="store_true", help="fail on a malformed line")
     bad_lines.add_argument("--quarantine", help="where malformed lines go otherwise")
+    bad_lines.add_argument(
+        "--max-digits", type=int, default=layouts.DEFAULT_DIGITS, help="the longest valid count"
+    )
 
     whole = command("build", "Run all five stages.", _build, inputs, corpus, wording)
     whole.add_argument("--keep-stages", action=argparse.BooleanOptionalAction, default=True)
@@ -141,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, prepare) in STREAM_JOBS.items():
         stream = command(name, _summary(job), _stream, wording)
         stream.add_argument("--inbox", required=True, help="the folder where Parquet files arrive")
-        stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+        stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
         if prepare:
             stream.add_argument("--model", required=True, help="a folder of model text files")
     run = command("run", "Run a plan over a folder of Parquet tables.", _run_plan)

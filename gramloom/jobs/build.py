@@ -26,7 +26,14 @@ from gramloom.sources import files, layouts
 from gramloom.sources.corpus import CORPUS_READERS, Paths
 from gramloom.sources.scratch import materialize, materialize_by_order, scratch_scope
 from gramloom.sources.tables import write_partitioned, write_sorted
-from gramloom.sources.tsv import LENIENT, BadLines, read_trigram_stats, read_tsv, write_tsv
+from gramloom.sources.tsv import (
+    LENIENT,
+    OWN_OUTPUT,
+    BadLines,
+    read_scores,
+    read_trigram_stats,
+    write_tsv,
+)
 
 
 def build_knowledge_base(
@@ -104,14 +111,13 @@ def resume_build(
             _finished_stage(spark, files.join(output, "numerators"), write_numerators),
             _finished_stage(spark, files.join(output, "denominators"), write_denominators),
         ]
-        stats = statistics.merge_stats(read_trigram_stats(spark, halves, LENIENT))
+        stats = statistics.merge_stats(read_trigram_stats(spark, halves, OWN_OUTPUT))
         complete = stats.where(has_denominators() & (stats.n3 > 0))
         write_tsv(trigram_probability(complete), folder, layouts.SCORES)
 
     def write_predictions(folder: str) -> None:
         scored = _finished_stage(spark, files.join(output, "probabilities"), write_probabilities)
-        model = read_tsv(spark, scored, layouts.SCORES, LENIENT)
-        write_tsv(order_predictions(model), folder, layouts.SCORES)
+        write_tsv(order_predictions(read_scores(spark, scored)), folder, layouts.SCORES)
 
     with scratch_scope(spark):
         return _finished_stage(spark, files.join(output, "predictions"), write_predictions)

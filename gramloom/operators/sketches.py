@@ -73,6 +73,8 @@ def frequent_trigram_estimates(words: DataFrame, one_in: int = 2000) -> DataFram
         _in_merge_groups(items)
         .groupBy("merge_group")
         .agg(partial, F.count("*").alias("total"))
+        # A constant key, unlike none, gives no row when there is no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(top.alias("top"), F.sum("total").alias("total"))
     )
     parts = F.split("item", " ")

@@ -13,7 +13,7 @@ from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import DOCUMENT_RULE, Inputs, output_path
 from gramloom.sources import layouts, tsv
 from gramloom.sources.corpus import document_lines
-from gramloom.sources.tsv import LENIENT
+from gramloom.sources.tsv import OWN_OUTPUT
 
 
 def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
         HEBREW,
         inputs.table("stop_words"),
     )
-    return with_place(tsv.read_tsv(spark, predictions, layouts.SCORES, LENIENT))
+    return with_place(tsv.read_scores(spark, predictions))
 
 
 BUILD_KNOWLEDGE_BASE_SQL = sql.knowledge_base(sql.scored(sql.statistics(sql.RAW_RECORD_COUNTS)))
@@ -44,7 +44,7 @@ def build_knowledge_base_from_text(spark: SparkSession, data_dir: str) -> DataFr
         input_format="text",
         keep_stages=False,
     )
-    return with_place(tsv.read_tsv(spark, predictions, layouts.SCORES, LENIENT))
+    return with_place(tsv.read_scores(spark, predictions))
 
 
 BUILD_KNOWLEDGE_BASE_FROM_TEXT_SQL = sql.knowledge_base(sql.CORPUS_MODEL)
@@ -54,7 +54,7 @@ def count_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: the n-gram counts and word total of the raw records, each counted once."""
     inputs, output = Inputs(spark, data_dir), output_path(spark, "counts")
     stages.count_ngrams(spark, inputs.as_sequencefiles(), output, inputs.rule)
-    return spelled_out(tsv.read_ngram_counts(spark, output, LENIENT))
+    return spelled_out(tsv.read_ngram_counts(spark, output, OWN_OUTPUT))
 
 
 COUNT_NGRAMS_SQL = f"SELECT n, {sql.NGRAM} AS ngram, cnt FROM ({sql.RAW_RECORD_COUNTS})"
@@ -64,7 +64,7 @@ def attach_numerators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the numerators of each trigram of the stored counts."""
     output = output_path(spark, "numerators")
     stages.attach_numerators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
-    return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.NUMERATORS)
+    return tsv.read_trigram_stats(spark, output, OWN_OUTPUT).select(*TRIGRAM, *layouts.NUMERATORS)
 
 
 ATTACH_NUMERATORS_SQL = f"""
@@ -75,7 +75,7 @@ def attach_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the denominators of each trigram of the stored counts."""
     output = output_path(spark, "denominators")
     stages.attach_denominators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
-    return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.DENOMINATORS)
+    return tsv.read_trigram_stats(spark, output, OWN_OUTPUT).select(*TRIGRAM, *layouts.DENOMINATORS)
 
 
 ATTACH_DENOMINATORS_SQL = f"""
@@ -88,7 +88,7 @@ def compute_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     halves = Inputs(spark, data_dir).as_text_files("stat_lines", folder_per="folder")
     output = output_path(spark, "probabilities")
     stages.compute_probabilities(spark, halves, output)
-    return tsv.read_tsv(spark, output, layouts.SCORES, LENIENT)
+    return tsv.read_scores(spark, output)
 
 
 COMPUTE_PROBABILITIES_SQL = f"""
@@ -100,7 +100,7 @@ def arrange_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage five: every line of the stored model, numbered in the knowledge base's order."""
     output = output_path(spark, "predictions")
     stages.arrange_predictions(spark, Inputs(spark, data_dir).as_text_files("model_lines"), output)
-    return with_line_numbers(tsv.read_model(spark, output, LENIENT))
+    return with_line_numbers(tsv.read_scores(spark, output))
 
 
 ARRANGE_PREDICTIONS_SQL = f"""
@@ -111,7 +111,7 @@ def resume_build_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a build from the stored counts alone, and rank the predictions."""
     counts = Inputs(spark, data_dir).as_text_files("count_lines")
     predictions = build.resume_build(spark, counts, output_path(spark, "build"))
-    return with_place(tsv.read_tsv(spark, predictions, layouts.SCORES, LENIENT))
+    return with_place(tsv.read_scores(spark, predictions))
 
 
 RESUME_BUILD_FROM_COUNTS_SQL = sql.knowledge_base(

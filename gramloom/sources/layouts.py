@@ -14,20 +14,32 @@ from gramloom.functions.text import ANY_CHARACTER
 
 # The fields that lines are made of.
 _WORD = f"[{ANY_CHARACTER}]+"
-_COUNT = r"[1-9][0-9]{0,11}"
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?"
 
 NUMERATORS = ("n1", "n2", "n3")
 DENOMINATORS = ("c0", "c1", "c2")
 STATISTICS = NUMERATORS + DENOMINATORS
-_STATISTIC_LIMIT = 1e12
+
+# A longer count in delivered data is taken for damage, unless the reader is told otherwise. It can
+# allow as many digits as a double holds exactly.
+DEFAULT_DIGITS = 12
+MOST_DIGITS = 15
 
 
 class Layout(ABC):
     """Turns the text in a column ``line`` into typed columns, and back."""
 
     name: str
-    pattern: str
+
+    def __init__(self, digits: int = DEFAULT_DIGITS) -> None:
+        if not 1 <= digits <= MOST_DIGITS:
+            raise ValueError(f"a count can have 1 to {MOST_DIGITS} digits, not {digits}")
+        self._digits = digits
+        self._count = f"[1-9][0-9]{{0,{digits - 1}}}"
+
+    @abstractmethod
+    def pattern(self) -> str:
+        """The regular expression that a whole line must match."""
 
     @abstractmethod
     def fields(self) -> dict[str, Column]:
@@ -43,7 +55,7 @@ class Layout(ABC):
 
     def well_formed(self) -> Column:
         """Whether all of the line has this layout; false for null."""
-        matches = F.col("line").rlike(rf"\A{self.pattern}\z")
+        matches = F.col("line").rlike(rf"\A{self.pattern()}\z")
         return F.coalesce(matches & self.in_range(), F.lit(False))
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -55,11 +67,13 @@ class Layout(ABC):
         return lines.where(~self.well_formed())
 
 
-class _Counts(Layout):
+class CountLayout(Layout):
     """``w1 w2 w3<TAB>cnt`` with zero to three words. No words means the word total."""
 
     name = "count"
-    pattern = rf"(?:{_WORD}(?: {_WORD}){{0,2}})?\t{_COUNT}"
+
+    def pattern(self) -> str:
+        return rf"(?:{_WORD}(?: {_WORD}){{0,2}})?\t{self._count}"
 
     def fields(self) -> dict[str, Column]:
         beyond = [F.substring_index(_key(), " ", index) != _key() for index in range(3)]
@@ -71,19 +85,21 @@ class _Counts(Layout):
         return F.concat_ws("\t", joined(*TRIGRAM), "cnt")
 
 
-class _Statistics(Layout):
+class StatisticsLayout(Layout):
     """``w1 w2 w3<TAB>n1 n2 n3 c0 c1 c2`` with whole numbers, which may look like 5.0 or 2.6E9."""
 
     name = "statistics"
-    pattern = rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}(?: {_NUMBER}){{5}}"
+
+    def pattern(self) -> str:
+        return rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}(?: {_NUMBER}){{5}}"
 
     def fields(self) -> dict[str, Column]:
         counts = [number.try_cast("long") for number in self._numbers()]
         return {**_trigram(), **dict(zip(STATISTICS, counts))}
 
     def in_range(self) -> Column:
-        plain = _value().rlike(r"\A(?:[0-9]{1,12}+(?: |\z)){6}")
-        whole = [(x % 1 == 0) & (x < _STATISTIC_LIMIT) for x in self._numbers()]
+        plain = _value().rlike(rf"\A(?:[0-9]{{1,{self._digits}}}(?: |\z)){{6}}")
+        whole = [(x % 1 == 0) & (x < 10**self._digits) for x in self._numbers()]
         return plain | reduce(and_, whole)
 
     def line(self) -> Column:
@@ -93,11 +109,13 @@ class _Statistics(Layout):
         return [_piece(_value(), index).try_cast("double") for index in range(len(STATISTICS))]
 
 
-class _Model(Layout):
+class ModelLayout(Layout):
     """``w1 w2 w3<TAB>p`` with ``p`` a 32-bit float above 0 and at most 1."""
 
     name = "model"
-    pattern = rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}"
+
+    def pattern(self) -> str:
+        return rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}"
 
     def fields(self) -> dict[str, Column]:
         return {**_trigram(), "p": _value().try_cast("float")}
@@ -110,7 +128,7 @@ class _Model(Layout):
         return F.concat_ws("\t", joined(*TRIGRAM), F.col("p").cast("float"))
 
 
-class _Scores(_Model):
+class ScoreLayout(ModelLayout):
     """The model layout without its range check: damaged counts can score 0 or more than 1."""
 
     name = "score"
@@ -119,11 +137,13 @@ class _Scores(_Model):
         return F.lit(True)
 
 
-class _Records(Layout):
+class RecordLayout(Layout):
     """``text<TAB>year<TAB>occurrences<TAB>pages<TAB>volumes``, a record of a 3-gram data set."""
 
     name = "record"
-    pattern = rf"[^\t\r\n]+\t[0-9]{{4}}(?:\t{_COUNT}){{3}}"
+
+    def pattern(self) -> str:
+        return rf"[^\t\r\n]+\t[0-9]{{4}}(?:\t{self._count}){{3}}"
 
     def fields(self) -> dict[str, Column]:
         pieces = F.split("line", "\t")
@@ -157,8 +177,8 @@ def _trigram() -> dict[str, Column]:
     return {name: _piece(_key(), index) for index, name in enumerate(TRIGRAM)}
 
 
-COUNTS = _Counts()
-STATS = _Statistics()
-MODEL = _Model()
-SCORES = _Scores()
-RECORDS = _Records()
+COUNTS = CountLayout()
+STATS = StatisticsLayout()
+MODEL = ModelLayout()
+SCORES = ScoreLayout()
+RECORDS = RecordLayout()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,17 @@ class BadLines:
     """What a read does with malformed lines, besides leaving them out.
 
     ``strict`` fails the read at the first one. Otherwise they are added, with the name of their
-    file, to the Parquet table at ``quarantine``, if that is given.
+    file, to the Parquet table at ``quarantine``, if that is given. A count of more than
+    ``max_digits`` digits makes a line malformed; raise it for a corpus of a trillion words.
     """
 
     quarantine: str | None = None
     strict: bool = False
+    max_digits: int = layouts.DEFAULT_DIGITS
 
     def beside(self, output: str) -> BadLines:
         """This policy, with the quarantine next to a job's output unless it has its own place."""
-        return BadLines(self.quarantine or f"{output.rstrip('/')}.quarantine", self.strict)
+        return replace(self, quarantine=self.quarantine or f"{output.rstrip('/')}.quarantine")
 
     def handle(self, lines: DataFrame, layout: Layout) -> None:
         """Apply the policy to the rows whose ``line`` lacks the layout."""
@@ -43,6 +45,9 @@ class BadLines:
 STRICT = BadLines(strict=True)
 LENIENT = BadLines()
 
+# For reading back what a job wrote, whose sums may be longer than any count that it accepted.
+OWN_OUTPUT = BadLines(max_digits=layouts.MOST_DIGITS)
+
 
 def read_tsv(
     spark: SparkSession, paths: Paths, layout: Layout, bad_lines: BadLines = STRICT
@@ -53,7 +58,7 @@ def read_tsv(
 
 def read_ngram_counts(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
     """Counts, one row per line; an n-gram may recur."""
-    return read_tsv(spark, paths, layouts.COUNTS, bad_lines)
+    return read_tsv(spark, paths, layouts.CountLayout(bad_lines.max_digits), bad_lines)
 
 
 def read_count_shards(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
@@ -61,7 +66,7 @@ def read_count_shards(spark: SparkSession, paths: Paths, bad_lines: BadLines = S
 
     A folder named like ``shard_id=7`` states its id; any other gets a hash of its path.
     """
-    counts = _read_with_origin(spark, paths, layouts.COUNTS, bad_lines)
+    counts = _read_with_origin(spark, paths, layouts.CountLayout(bad_lines.max_digits), bad_lines)
     path = F.col("file_name")
     folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
     stated = F.substring_index(folder, "/shard_id=", -1).try_cast("long")
@@ -73,7 +78,7 @@ def read_trigram_stats(
     spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT
 ) -> DataFrame:
     """Statistics, one row per line; a trigram usually has a row for each half."""
-    return read_tsv(spark, paths, layouts.STATS, bad_lines)
+    return read_tsv(spark, paths, layouts.StatisticsLayout(bad_lines.max_digits), bad_lines)
 
 
 def read_model(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
@@ -81,6 +86,11 @@ def read_model(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT)
     return read_tsv(spark, paths, layouts.MODEL, bad_lines)
 
 
+def read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
+    """A model exactly as a job wrote it, with any ``p`` that damaged counts put out of range."""
+    return read_tsv(spark, paths, layouts.SCORES, OWN_OUTPUT)
+
+
 def write_tsv(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a new text folder. Sorted rows stay sorted across the files, taken in name order."""
     rows.select(layout.line()).write.mode("errorifexists").text(path)
