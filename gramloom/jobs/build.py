@@ -92,12 +92,15 @@ def resume_build(
 
     ``output`` may be new, or left by this job or by `build_knowledge_base`. A finished stage is
     not touched. A half-written one is left as it is, never read, and done again in
-    ``<stage>.retry-1``, ``<stage>.retry-2`` and so on.
+    ``<stage>.retry-1``, ``<stage>.retry-2`` and so on. Malformed count lines go once to
+    ``counts.quarantine`` below ``output``, unless ``bad_lines`` names another place or is strict.
     """
 
     @cache
     def counts() -> DataFrame:
         policy = bad_lines.beside(files.join(output, "counts"))
+        if not bad_lines.quarantine and files.is_complete(spark, policy.quarantine):
+            policy = bad_lines
         return stages.load_merged_counts(spark, count_inputs, policy)
 
     def write_numerators(folder: str) -> None:

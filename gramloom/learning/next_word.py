@@ -1,8 +1,9 @@
 """A next-word predictor with one row per word: a mixed-order Markov model (Saul and Pereira, 1997).
 
-It mixes what tends to follow the last word, what tends to come two places after the word before
-that, and how common each word is. Each context word is consulted alone, so it also answers for
-pairs that the corpus never shows.
+It mixes two views of a context: what tends to follow its last word, and what tends to come two
+places after its first. A view keeps a few discounted links per word and leaves the rest of its
+probability to the words' base rates. Each word of a context is consulted alone, so the model also
+answers for pairs that the corpus never shows.
 """
 
 from __future__ import annotations
@@ -22,50 +23,62 @@ from gramloom.sources.scratch import materialize, materialize_by_order
 
 DISCOUNT = 0.75
 
-# The column of the model that each word of a context is looked up in.
+# Each view, and the word of the context that it goes by.
 _VIEWS = {"near": "w2", "far": "w1"}
 
 
-def train_predictor(counts: DataFrame, followers: int = 16, iterations: int = 6) -> DataFrame:
-    """Fit the model to counts: per ``word``, its ``base`` probability and two maps.
+def train_predictor(counts: DataFrame, followers: int = 16, iterations: int = 8) -> DataFrame:
+    """Fit the model to counts: per ``word``, its ``base`` rate and a map for each view.
 
     ``near`` and ``far`` hold its likeliest ``followers`` one and two places on, which is what keeps
-    the model as small as the vocabulary. The mixing weights are multiplied in.
+    the model as small as the vocabulary. The views' fitted weights are multiplied in.
     """
     counts = materialize_by_order(counts)
-    triples = select_order(counts, 3).drop("n")
     total = select_order(counts, 0).select("cnt").scalar()
-    words = select_order(counts, 1).select("w1", F.col("cnt") / total).toDF("word", "base")
+    rates = select_order(counts, 1).select("w1", F.col("cnt") / total).toDF("w3", "base")
     links = materialize(_strongest_links(counts, followers))
-    weights = _fit_weights(triples, words, links, iterations)
+    weights = _fit_weights(select_order(counts, 3), rates, links, iterations)
 
-    based = words.withColumn("base", F.col("base") * weights["base"])
-    weight = F.when(F.col("view") == "near", weights["near"]).otherwise(weights["far"])
-    entry = F.struct((weight * (F.col("cnt") - DISCOUNT) / F.col("total")).alias("p"), "base")
-    maps = [
-        F.map_from_entries(F.collect_list(F.when(F.col("view") == view, F.struct("w3", entry))))
-        for view in _VIEWS
-    ]
-    tables = lookup(links, based.toDF("w3", "base"), ["w3"]).groupBy("word").agg(*maps)
-    return based.join(tables.toDF("word", *_VIEWS), "word", "left")
+    def linked(view: str) -> Column:
+        entry = F.struct((weights[view] * _discounted()).alias("p"), "base")
+        entries = F.collect_list(F.when(F.col("view") == view, F.struct("w3", entry)))
+        return F.map_from_entries(entries).alias(view)
+
+    maps = lookup(links, rates, ["w3"]).groupBy("word").agg(*map(linked, _VIEWS))
+    return rates.toDF("word", "base").join(maps, "word", "left")
 
 
 def predict_next_words(contexts: DataFrame, predictor: DataFrame) -> DataFrame:
     """The ``guess`` of a predictor, and its probability ``p``, for each ``w1, w2``."""
     predictor = materialize(predictor)
 
-    def offer(word: Column, near: Column, far: Column) -> Column:
-        linked = F.coalesce(near["p"], F.lit(0.0)) + F.coalesce(far["p"], F.lit(0.0))
-        p = linked + F.coalesce(near["base"], far["base"])
-        return F.struct(p.alias("p"), word.alias("guess"))
+    def combined(_: Column, near: Column, far: Column) -> Column:
+        p = F.coalesce(near["p"], F.lit(0.0)) + F.coalesce(far["p"], F.lit(0.0))
+        return F.struct(p.alias("p"), F.coalesce(near["base"], far["base"]).alias("base"))
+
+    def offer(word: Column, link: Column) -> Column:
+        return F.struct((link["p"] + F.col("rest") * link["base"]).alias("p"), word.alias("guess"))
 
     tables = [(predictor.select("word", view).toDF(w, view), [w]) for view, w in _VIEWS.items()]
     near, far = (F.coalesce(view, F.create_map()) for view in _VIEWS)
-    offers = F.map_values(F.map_zip_with(near, far, offer))
-    commonest = F.max(F.struct(F.col("base").alias("p"), F.col("word").alias("guess")))
-    best = F.greatest(F.array_max(offers), predictor.agg(commonest).scalar())
-    guessed = lookup_each(contexts, tables, "left").withColumn("best", best)
-    return guessed.select(*CONTEXT, "best.guess", F.least("best.p", F.lit(1.0)).alias("p"))
+    rest = F.aggregate(F.map_values("links"), F.lit(1.0), lambda left, link: left - link["p"])
+    # Of the words without a link, only the commonest can win.
+    commonest = predictor.agg(F.max(F.struct("base", "word", F.lit(0.0).alias("p")))).scalar()
+    offers = F.map_values(F.transform_values("links", offer))
+    best = F.greatest(F.array_max(offers), offer(commonest["word"], commonest))
+    return (
+        lookup_each(contexts, tables, "left")
+        .withColumn("links", F.map_zip_with(near, far, combined))
+        .withColumn("rest", rest)
+        .withColumn("best", best)
+        .select(*CONTEXT, "best.guess", F.least("best.p", F.lit(1.0)).alias("p"))
+    )
+
+
+def _discounted(left_out: int = 0) -> Column:
+    """A link's probability within its view, after leaving out some of its occurrences."""
+    kept = F.greatest(F.col("cnt") - left_out - DISCOUNT, F.lit(0.0))
+    return ratio(kept, F.col("total") - left_out)
 
 
 def _strongest_links(counts: DataFrame, followers: int) -> DataFrame:
@@ -79,16 +92,17 @@ def _strongest_links(counts: DataFrame, followers: int) -> DataFrame:
 
 
 def _fit_weights(
-    triples: DataFrame, words: DataFrame, links: DataFrame, iterations: int
+    triples: DataFrame, rates: DataFrame, links: DataFrame, iterations: int
 ) -> dict[str, float]:
-    """Weigh the components by how they predict each trigram occurrence when it is left out."""
-    left_out = links.select("view", "word", "w3", ratio(F.col("cnt") - 1, F.col("total") - 1))
-    tables = [
-        (left_out.where(F.col("view") == view).drop("view").toDF(w, "w3", view), [w, "w3"])
-        for view, w in _VIEWS.items()
-    ]
-    trials = lookup_each(triples, [*tables, (words.toDF("w3", "base"), ["w3"])], "left").fillna(0.0)
-    components = ["base", *_VIEWS]
-    fits = mixture_iterations(trials, [F.col(name) for name in components])
-    fit = next(islice(fits, iterations, None))
-    return dict(zip(components, fit[0].weights if fit else [1 / 3] * 3))
+    """Weigh the views by how well they predict each trigram occurrence when it is left out."""
+    rests = materialize(links.groupBy("view", "word").agg((1 - F.sum(_discounted())).alias("rest")))
+    tables = [(rates, ["w3"])]
+    for view, word in _VIEWS.items():
+        left_out = links.where(F.col("view") == view).select("word", "w3", _discounted(left_out=1))
+        rest = rests.where(F.col("view") == view).drop("view")
+        tables.append((left_out.toDF(word, "w3", view), [word, "w3"]))
+        tables.append((rest.toDF(word, f"{view}_rest"), [word]))
+    trials = lookup_each(triples, tables, "left").fillna(0.0)
+    estimates = [F.col(view) + F.col(f"{view}_rest") * F.col("base") for view in _VIEWS]
+    fit = next(islice(mixture_iterations(trials, estimates), iterations, None))
+    return dict(zip(_VIEWS, fit[0].weights if fit else [1.0, 0.0]))

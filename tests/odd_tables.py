@@ -59,7 +59,8 @@ def _instant(rng: random.Random) -> datetime:
 
 def _books() -> list[tuple]:
     genres = ["law", "news", "law", None, "poetry", "news", "unread"]
-    return [(i, None, genre, 1900, START if i in (2, 6) else None) for i, genre in enumerate(genres)]
+    withdrawn = {2: START, 6: START}
+    return [(i, None, genre, 1900, withdrawn.get(i)) for i, genre in enumerate(genres)]
 
 
 def _corpus_lines(rng: random.Random) -> list[tuple]:

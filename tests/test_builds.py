@@ -105,7 +105,8 @@ def test_the_stages_run_one_by_one_give_the_same_files(spark, tmp_path, toy_text
 
 
 def test_a_record_counts_once_whatever_frequency_it_states(spark, tmp_path):
-    records = literal_table(spark, [(2**40, "עץ גן\t1990\t7\t5\t3")], "record_key long, line string")
+    record = (2**40, "עץ גן\t1990\t7\t5\t3")
+    records = literal_table(spark, [record], "record_key bigint, line string")
     corpus.write_sequencefiles(records, str(tmp_path / "in"))
     stages.count_ngrams(spark, str(tmp_path / "in"), str(tmp_path / "out"), WordRule(HEBREW))
     assert sorted(folder_lines(tmp_path / "out")) == ["\t2", "גן\t1", "עץ\t1", "עץ גן\t1"]
@@ -202,7 +203,8 @@ def test_shard_folders_merge_in_any_grouping(spark, tmp_path):
     merged = loads.merge_count_shards(spark, [c, b, a], at_once)
     loads.merge_count_shards(spark, [a, b], ab)
     loads.merge_count_shards(spark, [ab, c], stepwise)
-    assert sorted(folder_lines(at_once)) == sorted(folder_lines(stepwise)) == ["\t3", "x\t4", "y\t4"]
+    for output in (at_once, stepwise):
+        assert sorted(folder_lines(output)) == ["\t3", "x\t4", "y\t4"]
     assert {row.w1: row.shards for row in merged.collect()} == {None: 2, "x": 2, "y": 1}
 
 

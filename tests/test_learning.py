@@ -100,7 +100,8 @@ def test_word_models_cope_with_odd_text(spark, odd_dir):
     vectors = learned.learn_word_vectors(spark, odd_dir).collect()
     classes = learned.learn_word_classes(spark, odd_dir).collect()
     assert {r.word: r.cnt for r in vectors} == {r.word: r.cnt for r in classes} == frequent(lines)
-    assert all(len(r.vector) == 64 and np.isfinite(r.vector).all() and any(r.vector) for r in vectors)
+    for row in vectors:
+        assert len(row.vector) == 64 and np.isfinite(row.vector).all() and any(row.vector)
     assert all(0 <= row.class_id < 64 for row in classes)
     for row in learned.learn_next_word_model(spark, odd_dir).collect():
         assert (row.guess,) in plain_counts(lines, 1) and 0 < row.p <= 1

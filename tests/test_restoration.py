@@ -24,8 +24,8 @@ def test_splits_are_the_best_of_all_possible(spark, request, as_if_large, folder
         options = (scores[text[:cut]] + best(text[cut:]) for cut in cuts)
         return max(options, default=-math.inf) if text else 0.0
 
-    unknown = {word for words in kept_words(data_dir, "heldout_lines") for word in words} - {*counts}
-    expected = {word: best(word) for word in unknown if best(word) > -math.inf}
+    asked = {word for words in kept_words(data_dir, "heldout_lines") for word in words}
+    expected = {word: best(word) for word in asked - set(counts) if best(word) > -math.inf}
     rows = heldout.split_joined_words(spark, data_dir).collect()
     assert len(rows) == len(expected) > 0
     for row in rows:

@@ -9,11 +9,12 @@ from gramloom import WordRule
 from gramloom.jobs import updates
 from gramloom.operators.counts import ngram_counts, spelled_out
 from gramloom.plans.inputs import Inputs
+from gramloom.plans.upkeep import UPSERT_NGRAM_RECORDS_SQL
 from gramloom.sources import files, layouts
 from gramloom.sources.store import Store
 from gramloom.sources.tables import literal_table
 from gramloom.streaming.replay import by_arrival
-from tests.support import lines_table, tuples, words_table
+from tests.support import assert_same_rows, lines_table, query, tuples, words_table
 
 RULE = WordRule()
 
@@ -74,7 +75,7 @@ def test_retraction_deletes_emptied_ngrams_and_happens_once_per_book(spark, stor
 def test_upserted_records_do_not_depend_on_batching_or_order(spark, tmp_path, odd_dir):
     deliveries = Inputs(spark, odd_dir).table("ngram_records")
     scattered = [deliveries.where(F.pmod(F.hash("line"), F.lit(3)) == k) for k in range(3)]
-    expected = tuples(updates.latest_records(layouts.RECORDS.parse(deliveries)))
+    expected = query(odd_dir, UPSERT_NGRAM_RECORDS_SQL)
     for name, batches in {"backwards": by_arrival(deliveries)[::-1], "mixed": scattered}.items():
         store = Store(spark, str(tmp_path / name))
         for index, batch in enumerate(batches):
@@ -83,4 +84,4 @@ def test_upserted_records_do_not_depend_on_batching_or_order(spark, tmp_path, od
         quarantined = store.read(updates.MALFORMED_RECORDS)
         assert tuples(quarantined) == tuples(layouts.RECORDS.malformed(deliveries))
         updates.upsert_records(store, "redelivered", batches[-1])
-        assert tuples(store.read(updates.RECORDS)) == expected
+        assert_same_rows(store.read(updates.RECORDS).toArrow(), expected)
