@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gramloom.functions.ngrams import CONTEXT, TRIGRAM
+from gramloom.functions.ngrams import TRIGRAM
 from gramloom.functions.text import HEBREW
 from gramloom.jobs import stages
 from gramloom.operators import statistics
@@ -25,7 +25,7 @@ from gramloom.operators.words import StopWords, WordRule, extract_words
 from gramloom.sources import files, layouts
 from gramloom.sources.corpus import CORPUS_READERS, Paths
 from gramloom.sources.scratch import materialize, materialize_by_order, scratch_scope
-from gramloom.sources.tables import write_partitioned, write_sorted
+from gramloom.sources.tables import save_table, write_partitioned
 from gramloom.sources.tsv import (
     LENIENT,
     OWN_OUTPUT,
@@ -74,7 +74,7 @@ def build_model_table(corpus: DataFrame, output: str, rule: WordRule) -> DataFra
     files.require_absent(corpus.sparkSession, output)
     with scratch_scope(corpus.sparkSession):
         model = score_counts(ngram_counts(extract_words(corpus, rule)))
-        return write_sorted(with_place(model), output, *CONTEXT, "place")
+        return save_table(with_place(model), output)
 
 
 def build_model_per_group(corpus: DataFrame, output: str, rule: WordRule, group: str) -> DataFrame:

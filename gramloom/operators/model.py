@@ -62,7 +62,7 @@ def order_predictions(model: DataFrame) -> DataFrame:
 
 
 def with_place(model: DataFrame) -> DataFrame:
-    """Add ``place``, each candidate's rank in its context."""
+    """Add ``place``, each candidate's rank in its context, and sort by context and place."""
     placed = number_rows(model, CONTEXT, likeliest_first(), "place")
     return placed.withColumn("place", F.col("place").cast("int"))
 

@@ -33,10 +33,9 @@ def book_totals(words: DataFrame) -> DataFrame:
 def rejected_tokens(corpus: DataFrame, rule: WordRule) -> DataFrame:
     """Each token that the rule drops: its ``reason``, ``occurrences`` and ``records``."""
     # A row lists its tokens and then its distinct tokens, so one aggregation counts both.
-    listed = tokenize(corpus).select(
-        F.size("words").alias("tokens"),
-        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("pos", "token"),
-    )
+    sized = tokenize(corpus).select("words", F.size("words").alias("tokens"))
+    twice = F.concat("words", F.array_distinct("words"))
+    listed = sized.select("tokens", F.posexplode(twice).alias("pos", "token"))
     tokens = listed.groupBy("token").agg(
         F.count_if(F.col("pos") < F.col("tokens")).alias("occurrences"),
         F.count_if(F.col("pos") >= F.col("tokens")).alias("records"),

@@ -13,9 +13,6 @@ from gramloom.sources.sizing import is_small
 
 Order = Sequence[Column | str]
 
-# Ranges reach their tasks by hash, which evens out only if each task gets several.
-_RANGES_PER_TASK = 3
-
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``place``.
@@ -48,50 +45,46 @@ def running_totals(
 ) -> DataFrame:
     """Give each row the sum of each amount over its group, up to and including itself.
 
-    Groups that one task can sort get an ordinary window. Larger ones are cut into ranges that are
-    summed side by side. Amounts must not be null.
+    A group too large for one task is cut into ranges, which are summed side by side and then
+    raised by the totals of the ranges before them. Amounts must not be null. The result is sorted
+    by ``by`` and ``order`` across all of its partitions.
     """
     rows = materialize(rows)
-    if is_small(rows):
-        return _sum_within(rows, by, order, amounts)
-    if not by:
-        return _sum_by_ranges(rows, by, order, amounts)
-    hot = hot_keys(rows, by)
-    if hot is None:
+    if not by and not is_small(rows):
+        pieces = _cut_into_ranges(rows, by, order, amounts)
+    elif (hot := hot_keys(rows, by)) is not None:
+        marked = with_shares(rows, by, hot)
+        large = _cut_into_ranges(marked.where(F.col("_shares") > 1), by, order, amounts)
+        pieces = large.unionByName(marked.where(F.col("_shares") == 1), allowMissingColumns=True)
+    else:
         return _sum_within(rows, by, order, amounts)
-    marked = with_shares(rows, by, hot)
-    ordinary = marked.where(F.col("_shares") == 1).drop("_shares")
-    large = marked.where(F.col("_shares") > 1).drop("_shares")
-    return _sum_within(ordinary, by, order, amounts).unionByName(
-        _sum_by_ranges(large, by, order, amounts)
-    )
+    totals = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in amounts]
+    return _sum_within(pieces, [*by, "_range"], order, amounts).select(*rows.columns, *totals)
 
 
 def _sum_within(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    # Partitioned by range, one shuffle and one sort serve both the window and the final order.
+    grouped = rows.repartitionByRange(*by) if by else rows
+    return grouped.withColumns(sums).orderBy(*by, *order)
 
 
-def _sum_by_ranges(
+def _cut_into_ranges(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
+    """Add each row's ``_range`` and, per amount, its group's total in the earlier ranges."""
     # Range bounds come from a sample, so the cut is stored before two branches rely on it.
-    count = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = rows.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id())
+    cut = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(cut).withColumn("_piece", F.struct("_range", *by))
     earlier = (
         Window.partitionBy(*[f"_piece.{name}" for name in by])
         .orderBy("_piece._range")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    before = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts]
+    totals = ranges.groupBy("_piece").agg(*[F.sum(x).alias(name) for name, x in amounts.items()])
     # At most a row per range plus a row per hot group, which bounds the broadcast.
-    carried = (
-        ranges.groupBy("_piece")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select("_piece", *[F.sum(name).over(earlier).alias(f"_{name}") for name in amounts])
-    )
-    within = _sum_within(ranges, ["_range", *by], order, amounts)
-    totals = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in amounts]
-    return within.join(F.broadcast(carried), "_piece").select(*rows.columns, *totals)
+    return ranges.join(F.broadcast(totals.select("_piece", *before)), "_piece").drop("_piece")

@@ -24,3 +24,8 @@ def get_session(
     """Return the running session, or start one. ``spark-submit`` supplies a missing master."""
     builder = SparkSession.builder.appName("gramloom").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"

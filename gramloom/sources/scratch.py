@@ -16,6 +16,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gramloom.session import is_local
 from gramloom.sources import files
 from gramloom.sources.sizing import is_scan
 from gramloom.sources.tables import save_table
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gramloom-"))
     return context.getCheckpointDir()

@@ -53,7 +53,7 @@ def read_tsv(
     spark: SparkSession, paths: Paths, layout: Layout, bad_lines: BadLines = STRICT
 ) -> DataFrame:
     """The typed rows of the well-formed lines in the text files."""
-    return _read_with_origin(spark, paths, layout, bad_lines).drop("file_name")
+    return layout.parse(_checked_lines(spark, paths, layout, bad_lines))
 
 
 def read_ngram_counts(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
@@ -66,12 +66,12 @@ def read_count_shards(spark: SparkSession, paths: Paths, bad_lines: BadLines = S
 
     A folder named like ``shard_id=7`` states its id; any other gets a hash of its path.
     """
-    counts = _read_with_origin(spark, paths, layouts.CountLayout(bad_lines.max_digits), bad_lines)
-    path = F.col("file_name")
+    layout = layouts.CountLayout(bad_lines.max_digits)
+    path = F.col("_metadata.file_path")
     folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
     stated = F.substring_index(folder, "/shard_id=", -1).try_cast("long")
     shard_id = F.coalesce(stated, F.xxhash64(folder)).alias("shard_id")
-    return counts.select(shard_id, *layouts.COUNTS.fields())
+    return layout.parse(_checked_lines(spark, paths, layout, bad_lines).select(shard_id, "line"))
 
 
 def read_trigram_stats(
@@ -96,11 +96,9 @@ def write_tsv(rows: DataFrame, path: str, layout: Layout) -> None:
     rows.select(layout.line()).write.mode("errorifexists").text(path)
 
 
-def _read_with_origin(
+def _checked_lines(
     spark: SparkSession, paths: Paths, layout: Layout, bad_lines: BadLines
 ) -> DataFrame:
-    lines = spark.read.text(path_list(paths), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
-    bad_lines.handle(lines, layout)
-    return layout.parse(lines)
+    lines = spark.read.schema("line string").text(path_list(paths), recursiveFileLookup=True)
+    bad_lines.handle(lines.withColumn("file_name", F.col("_metadata.file_path")), layout)
+    return lines

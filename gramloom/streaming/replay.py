@@ -11,19 +11,13 @@ from gramloom.streaming.runner import StreamJob
 
 
 def by_arrival(rows: DataFrame, batches: int = 3) -> list[DataFrame]:
-    """Cut stored rows into batches that cover equal, consecutive spans of ``arrived_at``."""
+    """Cut rows by ``arrived_at`` into consecutive batches of about equal size."""
+    shares = [index / batches for index in range(1, batches)]
     arrival = F.unix_micros("arrived_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows]
-    edges = [
-        F.timestamp_micros(F.lit(first + (last + 1 - first) * index // batches))
-        for index in range(batches + 1)
-    ]
-    return [
-        rows.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        for start, end in pairwise(edges)
-    ]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    edges = [F.timestamp_micros(F.lit(int(cut))) for cut in sorted(set(cuts))]
+    reached = [F.lit(True), *(F.col("arrived_at") > edge for edge in edges), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
 def replay(job: StreamJob, rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:

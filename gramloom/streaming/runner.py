@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gramloom.operators.words import WordRule
+from gramloom.session import is_local
 from gramloom.sources import files
 from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.sizing import spread
@@ -65,7 +66,12 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        with _unless_set(self.spark, STREAM_DEFAULTS):
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and one machine has no use for 200 of them.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with _unless_set(self.spark, defaults):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:

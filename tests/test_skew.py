@@ -48,7 +48,7 @@ def test_running_totals_equal_a_plain_window_and_spread_large_groups(skewed, by)
     totals = ranking.running_totals(skewed, by, order, {"rank": F.lit(1), "sum": F.col("amount")})
     window = Window.partitionBy(*by).orderBy(*order)
     plain = skewed.select("*", F.row_number().over(window), F.sum("amount").over(window))
-    assert tuples(totals) == tuples(plain)
+    assert totals.collect() == plain.orderBy(*by, *order).collect()
     assert largest_task_share(totals) < 0.2 < 0.3 < largest_task_share(plain)
 
 
