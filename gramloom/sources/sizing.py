@@ -9,7 +9,7 @@ from gramloom.sources import files
 SMALL_TABLE_SETTING = "spark.gramloom.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 4 << 20
 
-_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Filter", "Project", "Union"}
+_LIGHT_NODES = {"LocalRelation", "Filter", "Project", "Union"}
 
 _MIN_BYTES_PER_TASK = 128 << 10
 _MAX_BYTES_TO_SPREAD = 1 << 30
@@ -21,12 +21,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from files, at most filtered and projected."""
+    """Whether the rows are cheap to read again: at most filtered and projected from files.
+
+    Text is parsed anew and in full on every read, so it qualifies only if there is little of it.
+    """
 
     def scans_only(node) -> bool:
-        children = node.children()
+        kind, children = node.nodeName(), node.children()
+        if kind == "LogicalRelation":
+            return node.relation().toString() == "parquet" or is_small(rows)
         below = (children.apply(index) for index in range(children.size()))
-        return node.nodeName() in _SCAN_NODES and all(map(scans_only, below))
+        return kind in _LIGHT_NODES and all(map(scans_only, below))
 
     return scans_only(_plan(rows))
 
