@@ -15,6 +15,9 @@ from gramloom.functions.ngrams import (
     word_columns,
     word_windows,
 )
+from gramloom.operators.skew import narrowed_to
+from gramloom.sources.scratch import materialize
+from gramloom.sources.sizing import is_small
 
 COUNT_KEY = ("n", *TRIGRAM)
 COUNT_SCHEMA = "n int, w1 string, w2 string, w3 string, cnt bigint"
@@ -62,19 +65,23 @@ def ngram_counts(
     by: Sequence[str] = (),
     weights: Mapping[str, Column] | None = None,
     orders: Sequence[int] = (0, 1, 2, 3),
+    needed_for: DataFrame | None = None,
 ) -> DataFrame:
     """Count words, pairs, triples and the word total with one pre-aggregated shuffle.
 
     ``by`` keeps separate counts per value of other columns. ``weights`` replaces ``cnt`` by named
-    sums, each of what an occurrence in that row weighs.
+    sums, each of what an occurrence in that row weighs. ``needed_for`` is another table of words
+    whose n-grams are the only ones that will be looked up. If there are few enough of them to
+    broadcast, the others are dropped before the shuffle.
     """
     weights = weights or {"cnt": F.lit(1)}
     weighted = words.select(*by, "words", *[w.alias(name) for name, w in weights.items()])
-    return (
-        occurrences(weighted, orders)
-        .groupBy(*by, "n", *word_columns(max(orders)))
-        .agg(*[F.sum(name).alias(name) for name in weights])
-    )
+    found, names = occurrences(weighted, orders), word_columns(max(orders))
+    if needed_for is not None and is_small(needed_for):
+        hashed = F.xxhash64(*names).alias("hash")
+        needed = materialize(occurrences(needed_for, orders).select(hashed).distinct())
+        found = narrowed_to(found.select("*", hashed), needed)
+    return found.groupBy(*by, "n", *names).agg(*[F.sum(name).alias(name) for name in weights])
 
 
 def count_order(words: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:

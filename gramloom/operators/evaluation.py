@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.functions.ngrams import CONTEXT, TRIGRAM
-from gramloom.operators.counts import count_order, ngram_counts, trigrams
+from gramloom.functions.ngrams import CONTEXT, TRIGRAM, joined, word_columns
+from gramloom.operators.counts import count_order, ngram_counts, select_order, trigrams, windows
 from gramloom.operators.model import likeliest_first, trigram_probability, with_place
 from gramloom.operators.ranking import top_per_group
 from gramloom.operators.skew import lookup, lookup_each
@@ -69,13 +69,54 @@ def genre_perplexities(heldout: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def backoff_scores(words: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """One row per word with its ``log_p`` after the words before it, null if it is unknown.
+
+    ``model`` is a back-off model in log10 of n-grams up to ``order``, such as `read_arpa` returns.
+    """
+    model, names = materialize_by_order(model), word_columns(order)
+    # Read backwards, a window holds the predicted word and then its history, latest word first.
+    recent = windows(words.withColumn("words", F.reverse("words")), order)
+
+    def spelled(latest: int, earliest: int) -> Column:
+        span = reversed(names[latest : earliest + 1])
+        return F.when(F.col(names[earliest]).isNotNull(), joined(*span))
+
+    keys, tables, log_p = {}, [], F.col("log_p1")
+    for n in range(1, order + 1):
+        entries = select_order(model, n)
+        keys[f"ngram{n}"] = spelled(0, n - 1)
+        tables.append(entries.select("ngram", "log_p").toDF(f"ngram{n}", f"log_p{n}"))
+        if n < order:
+            keys[f"history{n}"] = spelled(1, n)
+            tables.append(entries.select("ngram", "log_backoff").toDF(f"history{n}", f"weight{n}"))
+            log_p = F.coalesce(f"log_p{n + 1}", F.coalesce(f"weight{n}", F.lit(0.0)) + log_p)
+    others = words.drop("words").columns
+    asked = recent.withColumns(keys).select(*others, "pos", *keys)
+    found = lookup_each(asked, [(table, table.columns[:1]) for table in tables], "left")
+    return found.select(*others, log_p.alias("log_p"))
+
+
+def backoff_perplexities(heldout: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """Per genre of held-out text, a back-off model's ``perplexity`` over the words it knows."""
+    return (
+        backoff_scores(heldout, model, order)
+        .groupBy(F.coalesce("genre", F.lit("unknown")).alias("genre"))
+        .agg(
+            F.count("log_p").alias("scored"),
+            F.count_if(F.col("log_p").isNull()).alias("skipped"),
+            F.pow(F.lit(10.0), -F.avg("log_p")).alias("perplexity"),
+        )
+    )
+
+
 def coverage(heldout: DataFrame, corpus: DataFrame) -> DataFrame:
     """For ``n`` of 1 to 3, how many held-out n-gram occurrences and types the corpus has seen."""
     both = heldout.select("words", F.lit(1).alias("side")).union(corpus.select("words", F.lit(0)))
     weights = {"held": F.col("side"), "trained": 1 - F.col("side")}
     seen = F.col("trained") > 0
     measured = (
-        ngram_counts(both, weights=weights, orders=[1, 2, 3])
+        ngram_counts(both, weights=weights, orders=[1, 2, 3], needed_for=heldout)
         .where(F.col("held") > 0)
         .groupBy("n")
         .agg(

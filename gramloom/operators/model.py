@@ -14,6 +14,7 @@ from gramloom.operators.ranking import best_per_group, number_rows
 from gramloom.operators.statistics import trigram_stats
 from gramloom.operators.words import WordRule, extract_words
 from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import in_file_order
 
 
 def build_model(corpus: DataFrame, rule: WordRule) -> DataFrame:
@@ -58,7 +59,7 @@ def likeliest_first() -> list[Column]:
 def order_predictions(model: DataFrame) -> DataFrame:
     """Sort a model by context, then likeliest word first. A large context spans several tasks."""
     # A sort samples its input before reading it, which would otherwise compute the model twice.
-    return materialize(model).orderBy(*CONTEXT, *likeliest_first())
+    return in_file_order(materialize(model), *CONTEXT, *likeliest_first())
 
 
 def with_place(model: DataFrame) -> DataFrame:

@@ -34,18 +34,29 @@ def lookup_each(
     rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "inner"
 ) -> DataFrame:
     """`lookup` in several tables in turn, all by columns that ``rows`` has from the start."""
-    fitting = [fits_broadcast(table) for table, _ in tables]
-    if not all(fitting) and not is_small(rows):
-        rows = materialize(rows)
+    if not all(map(is_small, [rows, *(table for table, _ in tables)])):
+        # Storing a side that looks small proves its size, which may spare the other a shuffle.
+        tables = [(materialize(table) if is_small(table) else table, on) for table, on in tables]
+        if not all(fits_broadcast(table) for table, _ in tables):
+            rows = materialize(rows)
     result = rows
-    for (table, on), fits in zip(tables, fitting):
-        if fits:
+    for table, on in tables:
+        if fits_broadcast(table):
             result = result.join(F.broadcast(table), list(on), how)
-        else:
-            result = _shuffled_join(result, table, on, how, hot_keys(rows, on))
+            continue
+        if not is_small(table):
+            table = narrowed_to(table, rows.select(*on))
+        result = _shuffled_join(result, table, on, how, hot_keys(rows, on))
     return result
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match the keys: just those if the keys can be broadcast, else all."""
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi").select(*rows.columns)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, as judged from a sample; None if there are none.
 
@@ -84,6 +95,7 @@ def _shuffled_join(
         dealt, copied = (side.withColumn("_salt", F.lit(0)) for side in (rows, table))
     else:
         # The salt comes from the row's content, so a retried task sends it to the same place.
+        # Exact copies share a salt; adaptive execution splits a task that they make too large.
         salt = F.pmod(F.hash(*rows.columns), "_shares")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
         dealt = with_shares(rows, on, hot).withColumn("_salt", salt)

@@ -13,7 +13,8 @@ from gramloom.plans.inputs import Inputs
 def score_heldout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out line's log probability and perplexity under the corpus's model."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.score_lines(inputs.heldout_words(), inputs.corpus_counts())
+    heldout = inputs.heldout_words()
+    return evaluation.score_lines(heldout, ngram_counts(inputs.corpus_words(), needed_for=heldout))
 
 
 SCORE_HELDOUT_LINES_SQL = f"""
@@ -27,8 +28,9 @@ GROUP BY heldout_id"""
 def cross_genre_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of each genre's model on each genre's held-out text."""
     inputs = Inputs(spark, data_dir)
-    counts = ngram_counts(inputs.genre_words(), ["model_genre"])
-    return evaluation.genre_perplexities(inputs.heldout_words(), counts)
+    heldout = inputs.heldout_words()
+    counts = ngram_counts(inputs.genre_words(), ["model_genre"], needed_for=heldout)
+    return evaluation.genre_perplexities(heldout, counts)
 
 
 _GENRE_TRIALS = f"""

@@ -25,7 +25,9 @@ RANKER_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
 def fit_interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty iterations towards the mix of the three orders that best predicts held-out text."""
     inputs = Inputs(spark, data_dir)
-    return mixtures.fit_order_weights(inputs.heldout_words(), inputs.corpus_counts())
+    heldout = inputs.heldout_words()
+    counts = ngram_counts(inputs.corpus_words(), needed_for=heldout)
+    return mixtures.fit_order_weights(heldout, counts)
 
 
 FIT_INTERPOLATION_WEIGHTS_SQL = f"""
@@ -45,8 +47,9 @@ FROM fits, trials WHERE iteration > 0 GROUP BY ALL"""
 def fit_genre_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of the genres' bigram models that best predicts each genre of held-out text."""
     inputs = Inputs(spark, data_dir)
-    counts = ngram_counts(inputs.genre_words(), ["model_genre"], orders=[1, 2])
-    return mixtures.fit_genre_weights(inputs.heldout_words(), counts)
+    heldout = inputs.heldout_words()
+    counts = ngram_counts(inputs.genre_words(), ["model_genre"], orders=[1, 2], needed_for=heldout)
+    return mixtures.fit_genre_weights(heldout, counts)
 
 
 FIT_GENRE_MIXTURE_SQL = f"""

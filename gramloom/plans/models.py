@@ -9,13 +9,14 @@ from gramloom.functions.ngrams import TRIGRAM
 from gramloom.jobs.build import build_model_per_group
 from gramloom.operators import backoff, estimators, vocabulary
 from gramloom.operators.counts import marked_ngram_counts, ngram_counts, spelled_out
+from gramloom.operators.evaluation import backoff_perplexities
 from gramloom.operators.model import prune_by_gain, trigram_probability
 from gramloom.operators.pruning import entropy_prune
 from gramloom.operators.statistics import trigram_stats
 from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import DOCUMENT_RULE, Inputs, output_path
 from gramloom.sources import layouts
-from gramloom.sources.arpa import write_arpa
+from gramloom.sources.arpa import read_arpa, write_arpa
 from gramloom.sources.corpus import document_lines
 from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import save_table, write_sorted
@@ -194,6 +195,34 @@ UNION ALL
 SELECT 3, {sql.NGRAM}, log10(p), NULL FROM triples"""
 
 
+def score_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out perplexity, per genre, of the ARPA export as a decoder would read it."""
+    path = output_path(spark, "arpa")
+    write_arpa(backoff.in_log10(_witten_bell_model(spark, data_dir)), path, order=3)
+    heldout = Inputs(spark, data_dir).heldout_words()
+    return backoff_perplexities(heldout, read_arpa(spark, path), order=3)
+
+
+SCORE_EXPORTED_MODEL_SQL = f"""
+WITH model AS MATERIALIZED ({EXPORT_BACKOFF_MODEL_SQL}),
+trials AS (
+    SELECT genre, w1 AS word, lag(w1) OVER line AS last_word,
+        lag(w1, 2) OVER line || ' ' || last_word AS last_pair
+    FROM ({sql.windows(sql.HELDOUT_WORDS)}) WINDOW line AS (PARTITION BY heldout_id ORDER BY pos)),
+scores AS (
+    SELECT genre, coalesce(triple.log_p, coalesce(after_pair.log_backoff, 0)
+        + coalesce(pair.log_p, coalesce(after_word.log_backoff, 0) + single.log_p)) AS score
+    FROM trials
+    LEFT JOIN model triple ON triple.ngram = last_pair || ' ' || word
+    LEFT JOIN model pair ON pair.ngram = last_word || ' ' || word
+    LEFT JOIN model single ON single.ngram = word
+    LEFT JOIN model after_pair ON after_pair.ngram = last_pair
+    LEFT JOIN model after_word ON after_word.ngram = last_word)
+SELECT coalesce(genre, 'unknown') AS genre, count(score) AS scored, count(*) - scored AS skipped,
+    pow(10, -avg(score)) AS perplexity
+FROM scores GROUP BY 1"""
+
+
 def entropy_prune_backoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Witten-Bell model cut to a quarter of its pairs and triples, renormalised, in log10."""
     model = _witten_bell_model(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gramloom.sources.corpus import Paths, read_text_corpus
 from gramloom.sources.scratch import materialize
-from gramloom.sources.tables import literal_table
+from gramloom.sources.tables import in_file_order, literal_table
 
 
 def write_arpa(model: DataFrame, path: str, order: int) -> None:
@@ -25,7 +25,7 @@ def write_arpa(model: DataFrame, path: str, order: int) -> None:
     frame.append((order + 1, "", "\n\\end\\"))
     entries = model.select("n", "ngram", F.concat_ws("\t", "log_p", "ngram", "log_backoff"))
     lines = literal_table(model.sparkSession, frame, "n int, ngram string, line string")
-    lines.union(entries).orderBy("n", "ngram").select("line").write.text(path)
+    in_file_order(lines.union(entries), "n", "ngram").select("line").write.text(path)
 
 
 def read_arpa(spark: SparkSession, paths: Paths) -> DataFrame:

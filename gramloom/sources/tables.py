@@ -29,6 +29,9 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+# Spark pads file numbers to five digits, so further files would sort among the first ones.
+MAX_ORDERED_FILES = 100_000
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -48,13 +51,20 @@ def save_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the rows so that the files they are written to, taken in name order, keep that order."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_FILES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+
+
 def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:
     """Write a new table in one order across its files, and return a scan of it.
 
     Parquet's minimum and maximum per row group then let a lookup by the leading columns skip
     nearly all of the table.
     """
-    return save_table(rows.orderBy(*order), path)
+    return save_table(in_file_order(rows, *order), path)
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gramloom.operators import backoff, pruning
+from gramloom.operators import backoff, evaluation, pruning
 from gramloom.operators.counts import spelled_out
 from gramloom.plans import models
 from gramloom.plans.inputs import Inputs
@@ -115,6 +115,19 @@ def test_the_pruning_plan_keeps_a_quarter_of_the_longer_ngrams(spark, odd_dir, w
     assert pruned.where("n > 1").count() == witten_bell.where("n > 1").count() // 4
 
 
+def test_five_gram_scores_are_those_of_a_decoder(spark, odd_dir):
+    table = materialize_by_order(models.modified_kneser_ney_five_gram(spark, odd_dir))
+    model, text = Decoder(table), Inputs(spark, odd_dir).heldout_words()
+    expected = [
+        math.log10(model.probability(tuple(words[max(0, index - 4) : index + 1])))
+        for words in kept_words(odd_dir, "heldout_lines")
+        for index, word in enumerate(words)
+        if word in model.words
+    ]
+    scores = evaluation.backoff_scores(text, table, order=5).dropna(subset="log_p").collect()
+    assert sorted(row.log_p for row in scores) == pytest.approx(sorted(expected))
+
+
 def test_arpa_files_join_into_one_document(spark, tmp_path, witten_bell, many_files):
     model = backoff.in_log10(witten_bell)
     write_arpa(model, str(tmp_path / "arpa"), order=3)

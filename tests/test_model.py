@@ -49,6 +49,12 @@ def test_merging_the_counts_of_two_parts_equals_counting_the_whole(spark, small_
     assert tuples(counts.merge_counts(first.union(second))) == tuples(counts.ngram_counts(words))
 
 
+def test_counting_for_a_small_text_keeps_just_its_ngrams_and_the_total(spark):
+    corpus, text = words_table(spark, "a b c", "a b d"), words_table(spark, "a b z")
+    table = counts.spelled_out(counts.ngram_counts(corpus, needed_for=text))
+    assert tuples(table) == [(0, "", 6), (1, "a", 2), (1, "b", 2), (2, "a b", 2)]
+
+
 def test_merged_halves_equal_the_direct_statistics(spark, small_dir):
     table = materialize_by_order(Inputs(spark, small_dir).corpus_counts())
     halves = statistics.union_stats(statistics.numerators(table), statistics.denominators(table))

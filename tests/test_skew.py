@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gramloom.operators import ranking, skew
 from gramloom.plans.catalog import PLANS
 from gramloom.sources.scratch import materialize
+from gramloom.sources.sizing import SMALL_TABLE_SETTING
 from tests.support import settings, tuples
 
 ROWS = 30_000
@@ -42,6 +43,31 @@ def test_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, how):
     assert largest_task_share(found) < 0.15 < 0.3 < largest_task_share(plain)
 
 
+def test_exact_copies_of_a_row_are_split_by_adaptive_execution(spark, as_if_large):
+    copies = materialize(spark.range(ROWS, numPartitions=8).selectExpr("id * sign(id % 3) AS key"))
+    table = spark.range(ROWS).groupBy(F.col("id").cast("double").alias("key")).count()
+    sensitive = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings(spark, sensitive):
+        found = skew.lookup(copies, table, ["key"])
+        assert len(found.collect()) == ROWS
+        assert "skew=true" in physical_plan(found)
+
+
+def test_a_large_table_is_narrowed_to_a_few_rows_before_its_shuffle(spark):
+    table = materialize(spark.range(ROWS).select(F.col("id").alias("key"), F.hash("id").alias("x")))
+    rows = spark.range(-2, 3).toDF("key")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "20000", SMALL_TABLE_SETTING: "20000"}
+    with settings(spark, limits):
+        found = skew.lookup(rows, table, ["key"], "left")
+        assert "LeftSemi, BuildRight" in physical_plan(found)
+        assert tuples(found) == tuples(rows.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals_equal_a_plain_window_and_spread_large_groups(skewed, by):
     order = [F.desc("amount"), "id"]

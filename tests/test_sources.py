@@ -12,7 +12,7 @@ import pytest
 from gramloom.operators.model import narrowed, score_counts
 from gramloom.operators.statistics import trigram_stats
 from gramloom.plans.inputs import Inputs
-from gramloom.sources import corpus, layouts, scratch, sizing, tsv
+from gramloom.sources import corpus, layouts, scratch, sizing, tables, tsv
 from gramloom.sources.tables import literal_table
 from tests.support import part_files, tuples
 
@@ -80,6 +80,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_sort_never_makes_more_files_than_their_names_can_order(spark, many_files, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_ORDERED_FILES", 2)
+    parts = tables.in_file_order(spark.range(99, -1, -1), "id").rdd.glom().collect()
+    assert len(parts) == 2
+    assert [row.id for part in parts for row in part] == list(range(100))
+
+
 def test_a_scan_is_not_stored_again(spark):
     scan = scratch.materialize(spark.range(3)).where("id > 0")
     assert scratch.materialize(scan) is scan
