@@ -59,8 +59,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "plans":
         for name, plan in PLANS.items():
             print(f"{name}: {_summary(plan)}")
-    else:
+        return
+    try:
         args.action(get_session(args.master), args)
+    except (FileExistsError, tsv.MalformedLineError) as refusal:
+        raise SystemExit(f"gramloom: {refusal}") from refusal
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -62,7 +62,12 @@ def add_count_lines(store: Store, batch: str, lines: DataFrame) -> bool:
 
 
 def add_text(store: Store, batch: str, corpus: DataFrame, rule: WordRule) -> bool:
-    """Count new text into the count table. A batch name that comes again changes nothing."""
+    """Count new text into the count table. A batch name that comes again changes nothing.
+
+    If the lines have a ``book_id``, those of books that were retracted earlier are left out.
+    """
+    if "book_id" in corpus.columns:
+        corpus = lookup(corpus, store.read(RETRACTED_BOOKS), ["book_id"], "anti")
     return store.commit(batch, add={COUNTS: ngram_counts(extract_words(corpus, rule))})
 
 

@@ -31,11 +31,12 @@ def book_features(words: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def train_genre_model(features: DataFrame) -> DataFrame:
-    """How often each ``word`` of the features occurs in a genre, beside that genre's size."""
+    """How often each ``word`` of the features occurs in a genre, beside genre and corpus sizes."""
     features = materialize(features)
     labelled = features.dropna(subset="genre").withColumnRenamed("genre", "predicted_genre")
     counts = labelled.groupBy("predicted_genre", "word").agg(F.sum("cnt").alias("genre_cnt"))
     sizes = _books(labelled).groupBy("predicted_genre").agg(F.sum("words").alias("genre_words"))
+    sizes = sizes.withColumn("corpus_words", _books(features).agg(F.sum("words")).scalar())
     return lookup(counts, materialize(sizes), ["predicted_genre"])
 
 
@@ -49,7 +50,7 @@ def predict_genres(features: DataFrame, model: DataFrame) -> DataFrame:
     own = F.col("genre").eqNullSafe(F.col("predicted_genre")).cast("int")
     others_cnt = F.col("genre_cnt") - own * F.col("cnt")
     rate = F.try_divide(others_cnt, F.col("genre_words") - own * F.col("words"))
-    floor = SMOOTHING / books.agg(F.sum("words")).scalar()
+    floor = SMOOTHING / F.col("corpus_words")
     # Measured against the floor, a word adds nothing to a genre that lacks it, so it needs no row.
     evidence = F.when(F.col("word") == _EVERY_BOOK, F.log(others_cnt)).otherwise(
         F.col("cnt") * F.log1p(rate / floor)

@@ -3,7 +3,7 @@
 A batch writes new Parquet folders and then a short manifest that lists the folders now making up
 each table. Readers go by the newest manifest, so they never see a batch that is half-written, and
 a batch costs as much as its own rows, not as much as the table. Nothing is overwritten or removed;
-folders that the newest manifest does not list may be expired. A store takes one writer at a time.
+`Store.superseded_folders` lists what may be expired. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -87,6 +87,13 @@ class Store:
         files.publish_note(self.spark, self._manifests, name, json.dumps(parts))
         return True
 
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The table's folders that no new reader needs. Ask while no batch is being written."""
+        current = self._parts(self._manifest_name()).get(table.name, [])
+        names = files.matching_names(self.spark, files.join(self.root, table.name, "*"))
+        parts = (files.join(table.name, name) for name in names)
+        return [files.join(self.root, part) for part in parts if part not in current]
+
     def _manifest_name(self, batch: str | None = None) -> str | None:
         if batch is not None and not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")

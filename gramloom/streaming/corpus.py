@@ -23,7 +23,7 @@ class CountStream(StreamJob):
     schema = SCHEMAS["corpus_lines"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("line_id", "line").dropDuplicates(["line_id"])
+        return stream.select("line_id", "book_id", "line").dropDuplicates(["line_id"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         add_text(self.store, batch, rows, self.rule)

@@ -8,7 +8,6 @@ from gramloom import cli
 from gramloom.plans.catalog import PLANS
 from gramloom.sources.store import Store
 from gramloom.sources.tables import SCHEMAS, literal_table
-from gramloom.sources.tsv import MalformedLineError
 from gramloom.streaming.requests import HOURLY_HITS
 from tests.odd_tables import START
 from tests.support import folder_lines, tuples, write_lines
@@ -33,7 +32,7 @@ def test_a_build_equals_counting_and_resuming(run, tmp_path):
 
 def test_strict_fails_on_a_malformed_line(run, tmp_path):
     model = write_lines(tmp_path / "model.txt", "not a model line")
-    with pytest.raises(MalformedLineError):
+    with pytest.raises(SystemExit, match="malformed model line"):
         run("arrange", "--input", model, "--output", tmp_path / "out", "--strict")
 
 

@@ -36,6 +36,7 @@ def test_a_batch_applied_twice_counts_once_even_after_compaction(spark, store):
     assert not updates.add_text(store, "text-0", lines_table(spark, lines[0]), RULE)
     assert_counts(store, *lines)
     assert len({path.rsplit("/", 1)[0] for path in store.read(updates.COUNTS).inputFiles()}) == 2
+    assert len(store.superseded_folders(updates.COUNTS)) == 3
     assert store.last_batch() == "text-3"
     assert not store.has_batch("3")
 
@@ -70,6 +71,8 @@ def test_retraction_deletes_emptied_ngrams_and_happens_once_per_book(spark, stor
     assert not updates.retract_books(store, corpus, corpus.where("book_id = 2"), RULE)
     assert updates.retract_books(store, corpus, corpus.where("book_id >= 2"), RULE)
     assert_counts(store, "a b c", "a")
+    updates.add_text(store, "late", corpus.where("book_id IS DISTINCT FROM 1"), RULE)
+    assert_counts(store, "a b c", "a", "a")
 
 
 def test_upserted_records_do_not_depend_on_batching_or_order(spark, tmp_path, odd_dir):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gramloom import HEBREW, LETTERS, WordRule
 from gramloom.operators import words
-from tests.support import lines_table, plain_tokens, tuples
+from gramloom.plans.catalog import PLANS, equivalent_sql
+from tests.support import assert_same_rows, lines_table, plain_tokens, query, tuples
 
 
 def word_lists(frame) -> list[list[str]]:
@@ -80,6 +81,12 @@ def test_a_stop_list_too_long_for_the_plan_is_joined(spark):
     assert tuples(flagged) == [(0, False), (1, False), (2, False), (3, True), (4, False)]
 
 
+@pytest.mark.parametrize("name", ["filter_words", "personal_model", "stream_trending_words"])
+def test_plans_agree_when_the_stop_list_is_joined(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(words, "MAX_INLINE_STOP_WORDS", 1)
+    assert_same_rows(PLANS[name](spark, odd_dir).toArrow(), query(odd_dir, equivalent_sql(name)))
+
+
 def test_unusable_rules_are_refused(spark):
     with pytest.raises(ValueError, match="no space"):
         words.extract_words(lines_table(spark, "a b"), WordRule("a-z "))
