@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gramloom.operators.backoff import history, suffix
 from gramloom.operators.counts import select_order
 from gramloom.operators.ranking import number_rows
-from gramloom.operators.skew import lookup
+from gramloom.operators.skew import lookup, match
 from gramloom.sources.scratch import materialize, materialize_by_order
 
 # Probability mass below this is floating-point noise: the stored words have used up all of it.
@@ -30,7 +30,7 @@ def entropy_prune(model: DataFrame, budget: int) -> DataFrame:
         F.col("history").alias("ngram"), (F.col("left") / F.col("lower_left")).alias("backoff")
     )
     rows = select_order(model, 1).drop("backoff").unionByName(kept.drop("lower"))
-    return rows.join(weights, "ngram", "left").select(*model.columns)
+    return match(rows, weights, ["ngram"], "left").select(*model.columns)
 
 
 def removal_costs(model: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def removal_costs(model: DataFrame) -> DataFrame:
     longer = model.where(F.col("n") > 1).select("n", "ngram", "p", suffix().alias("suffix"))
     lower = shorter.select("ngram", "p").toDF("suffix", "lower")
     rows = materialize(lookup(longer, lower, ["suffix"]).drop("suffix"))
-    histories = _leftovers(rows).join(_history_probabilities(shorter), "history")
+    histories = match(_leftovers(rows), _history_probabilities(shorter), ["history"])
 
     p, lower_p, left, lower_left = (F.col(name) for name in ("p", "lower", "left", "lower_left"))
     new_backoff = (left + p) / (lower_left + lower_p)
@@ -82,4 +82,4 @@ def _with_priority(costs: DataFrame) -> DataFrame:
     )
     needed = needs.groupBy("ngram").agg(F.max("cost").alias("needed"))
     priority = F.greatest("cost", "needed").alias("priority")
-    return costs.join(needed, "ngram", "left").select("n", "ngram", "p", "lower", priority)
+    return match(costs, needed, ["ngram"], "left").select("n", "ngram", "p", "lower", priority)

@@ -51,11 +51,12 @@ def running_totals(
     """
     rows = materialize(rows)
     if not by and not is_small(rows):
-        pieces = _cut_into_ranges(rows, by, order, amounts)
+        pieces = _cut_into_ranges(rows, by, order, amounts, fine_partitions(rows))
     elif (hot := hot_keys(rows, by)) is not None:
         marked = with_shares(rows, by, hot)
-        large = _cut_into_ranges(marked.where(F.col("_shares") > 1), by, order, amounts)
-        pieces = large.unionByName(marked.where(F.col("_shares") == 1), allowMissingColumns=True)
+        large, ordinary = marked.where(F.col("_shares") > 1), marked.where(F.col("_shares") == 1)
+        ranges = _cut_into_ranges(large, by, order, amounts, fine_partitions(rows))
+        pieces = ranges.unionByName(ordinary, allowMissingColumns=True)
     else:
         return _sum_within(rows, by, order, amounts)
     totals = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in amounts]
@@ -73,11 +74,11 @@ def _sum_within(
 
 
 def _cut_into_ranges(
-    rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column], count: int
 ) -> DataFrame:
     """Add each row's ``_range`` and, per amount, its group's total in the earlier ranges."""
     # Range bounds come from a sample, so the cut is stored before two branches rely on it.
-    cut = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    cut = rows.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(cut).withColumn("_piece", F.struct("_range", *by))
     earlier = (
         Window.partitionBy(*[f"_piece.{name}" for name in by])

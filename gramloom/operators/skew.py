@@ -50,6 +50,13 @@ def lookup_each(
     return result
 
 
+def match(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` for rows whose keys are all different, which need no search for hot ones."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return _shuffled_join(rows, table, on, how, hot=None)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that match the keys: just those if the keys can be broadcast, else all."""
     if not fits_broadcast(keys):

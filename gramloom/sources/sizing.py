@@ -11,6 +11,7 @@ DEFAULT_SMALL_TABLE_BYTES = 4 << 20
 
 _LIGHT_NODES = {"LocalRelation", "Filter", "Project", "Union"}
 
+_PIECES_PER_TASK = 4
 _MIN_BYTES_PER_TASK = 128 << 10
 _MAX_BYTES_TO_SPREAD = 1 << 30
 
@@ -38,8 +39,13 @@ def is_scan(rows: DataFrame) -> bool:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether even all of the rows together are light work for a single task."""
-    limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= _small_table_bytes(rows)
+
+
+def fine_partitions(rows: DataFrame) -> int:
+    """A number of pieces that gives each task several, so that their sizes even out, none tiny."""
+    most = _PIECES_PER_TASK * _settings(rows).numShufflePartitions()
+    return min(most, 1 + _PIECES_PER_TASK * estimated_bytes(rows) // (_small_table_bytes(rows) + 1))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -64,6 +70,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * min(splits, groups) > tasks else scan.repartition(tasks)
 
 
+def _small_table_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
