@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.skew import hot_keys, with_shares
 from gramloom.sources.scratch import materialize
-from gramloom.sources.sizing import is_small
+from gramloom.sources.sizing import fine_partitions, is_small
 
 Order = Sequence[Column | str]
 
