@@ -78,12 +78,12 @@ def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 2
 def fit_genre_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 20) -> DataFrame:
     """For each genre of held-out text, the ``weight`` of each ``model_genre``'s bigram model.
 
-    ``counts`` holds the words and pairs of each ``model_genre``.
+    ``counts`` holds the total, words and pairs of each ``model_genre``.
     """
     counts = materialize_by_order(counts)
     schema = "text_genre string, model_genre string, weight double"
     tried = materialize(count_order(heldout.dropna(subset="genre"), 2, ["genre"]))
-    texts, models = _labels(tried, "genre"), _labels(select_order(counts, 1), "model_genre")
+    texts, models = _labels(tried, "genre"), _labels(select_order(counts, 0), "model_genre")
     if not texts or not models:
         return literal_table(heldout.sparkSession, [], schema)
 

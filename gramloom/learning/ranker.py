@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import TRIGRAM
-from gramloom.operators.skew import lookup, lookup_each
+from gramloom.operators.skew import lookup, lookup_each, match
 from gramloom.operators.suggestions import QUESTION, under_prefixes
 from gramloom.sources import files
 from gramloom.sources.scratch import materialize
@@ -52,28 +51,30 @@ class Ranker:
 
 
 def train_ranker(requests: DataFrame, model: DataFrame) -> Ranker:
-    """Learn from the ``next_word`` of prepared requests which of a model's words to prefer."""
-    choices = materialize(
+    """Learn from the ``next_word`` of prepared requests which of a model's words to prefer.
+
+    While the weights are fitted, half of the requests supply the usage and the other half the
+    labels, so that no label is counted in its own features. The ranker keeps the usage of all.
+    """
+    labelled = F.pmod(F.xxhash64("request_id"), F.lit(2)) == 0
+    entries = materialize(
         requests.dropna(subset=["w1", "next_word"])
         .groupBy(*QUESTION, F.col("next_word").alias("w3"))
-        .agg(F.count("*").alias("chosen"))
+        .agg(F.count("*").alias("entered"), F.count_if(labelled).alias("chosen"))
+    )
+    usage, other_usage = (
+        entries.groupBy(*TRIGRAM).agg(F.sum(times).alias("after_context"))
+        for times in (F.col("entered"), F.col("entered") - F.col("chosen"))
     )
-    usage = materialize(choices.groupBy(*TRIGRAM).agg(F.sum("chosen").alias("after_context")))
-    offers = _candidates(choices, model, usage).join(choices, [*QUESTION, "w3"], "left")
+    offers = match(_candidates(entries, model, other_usage), entries, [*QUESTION, "w3"], "left")
     examples = materialize(_examples(materialize(offers.fillna(0, "chosen"))))
     if examples.isEmpty():
         return Ranker(_UNTRAINED, usage)
-    # More evidence for a word may never rank it lower; the question's own features are free.
-    lowest = Matrices.dense(1, 6, [0.0] * 3 + [float("-inf")] * 3)
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=REGULARIZATION,
-        maxIter=25,
-        tol=1e-4,
-        lowerBoundsOnCoefficients=lowest,
-    )
+    regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4)
     fit = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    return Ranker(tuple(float(weight) for weight in fit.coefficients[:3]), usage)
+    # More evidence for a word may never rank it lower, whatever a thin log suggests.
+    weights = fit.coefficients.toArray()[: len(_UNTRAINED)].clip(min=0)
+    return Ranker(tuple(weights.tolist()), usage)
 
 
 def rank_requests(requests: DataFrame, model: DataFrame, ranker: Ranker) -> DataFrame:
@@ -91,9 +92,8 @@ def rank_requests(requests: DataFrame, model: DataFrame, ranker: Ranker) -> Data
     return lookup(requests, answers, QUESTION).select("request_id", "candidates", "suggestion")
 
 
-def _features(own: Column | int = 0) -> list[Column]:
-    """A candidate's features, without the ``own`` entries of the request being described."""
-    return [F.log("p"), F.log1p(F.col("after_context") - own), F.log1p(F.col("after_word") - own)]
+def _features() -> list[Column]:
+    return [F.log("p"), F.log1p("after_context"), F.log1p("after_word")]
 
 
 def _candidates(asked: DataFrame, model: DataFrame, usage: DataFrame) -> DataFrame:
@@ -117,8 +117,8 @@ def _examples(offers: DataFrame) -> DataFrame:
     )
     outcomes = F.stack(F.lit(2), F.lit(1), "chosen", F.lit(0), F.col("decided") - F.col("chosen"))
     # These are the same for all candidates of a question: they calibrate the fit, not the ranking.
-    competition = [F.log("rivals"), F.log("mass"), F.log("usage")]
-    features = F.array(*_features(own=F.col("label")), *competition).alias("features")
+    competition = [F.log("rivals"), F.log("mass"), F.log1p("usage")]
+    features = F.array(*_features(), *competition).alias("features")
     return (
         lookup(offers, questions, QUESTION)
         .select("*", outcomes.alias("label", "weight"))

@@ -48,7 +48,8 @@ def fit_genre_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of the genres' bigram models that best predicts each genre of held-out text."""
     inputs = Inputs(spark, data_dir)
     heldout = inputs.heldout_words()
-    counts = ngram_counts(inputs.genre_words(), ["model_genre"], orders=[1, 2], needed_for=heldout)
+    words = inputs.genre_words()
+    counts = ngram_counts(words, ["model_genre"], orders=[0, 1, 2], needed_for=heldout)
     return mixtures.fit_genre_weights(heldout, counts)
 
 

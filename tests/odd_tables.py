@@ -33,8 +33,8 @@ ODD_TEXTS = [
 FOREIGN_WORDS = ["Z", "a", "אב%", "אב_", "אב￮", "אב🙂", "אב ", '"אב"', "אב "]
 
 
-def build() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     return {
         "stop_words": [(word,) for word in STOP_WORDS],
         "books": _books(),
@@ -58,7 +58,7 @@ def _instant(rng: random.Random) -> datetime:
 
 
 def _books() -> list[tuple]:
-    genres = ["law", "news", "law", None, "poetry", "news", "unread"]
+    genres = ["law", "news", "law", None, "poetry", "news", "unread", "aloof"]
     withdrawn = {2: START, 6: START}
     return [(i, None, genre, 1900, withdrawn.get(i)) for i, genre in enumerate(genres)]
 
@@ -72,7 +72,8 @@ def _corpus_lines(rng: random.Random) -> list[tuple]:
         for line_id, text in enumerate(texts, start=-9)
     ]
     wordless_day = (900, 77, 1, "123", START + timedelta(days=9) - TICK)
-    return [*rows, *rows[5:20], wordless_day]
+    shares_no_word = (901, 7, 1, "לבד לבדו", START)
+    return [*rows, *rows[5:20], wordless_day, shares_no_word]
 
 
 def _heldout_lines(rng: random.Random) -> list[tuple]:

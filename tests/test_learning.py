@@ -10,14 +10,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gramloom.learning import genres, next_word
+from gramloom.learning import genres, next_word, ranker
 from gramloom.learning.classes import mutual_information
 from gramloom.operators import similarity
 from gramloom.plans import learned, sql_parts
 from gramloom.plans.inputs import Inputs
 from gramloom.sources.tables import literal_table
 from tests import odd_tables
-from tests.support import kept_words, plain_counts, query_rows, tuples, words_table, write_tables
+from tests.support import (
+    kept_words,
+    model_table,
+    plain_counts,
+    query_rows,
+    tuples,
+    words_table,
+    write_tables,
+)
 
 
 def frequent(lines) -> dict[str, int]:
@@ -131,6 +139,16 @@ def test_the_ranker_does_at_least_as_well_as_the_model(spark, data_root, scale):
     assert hits >= model_hits
 
 
+def test_the_ranker_learns_from_a_single_question_to_overrule_the_model(spark):
+    # The requests are made up for the test.
+    rows = [(index, "a", "b", "", "likely" if index < 2 else "wanted") for index in range(30)]
+    schema = "request_id bigint, w1 string, w2 string, prefix string, next_word string"
+    requests = literal_table(spark, rows, schema)
+    model = model_table(spark, {"a b likely": 0.6, "a b wanted": 0.1})
+    ranked = ranker.rank_requests(requests, model, ranker.train_ranker(requests, model))
+    assert {row[1:] for row in ranked.collect()} == {(2, "wanted")}
+
+
 def test_the_ranker_never_uses_later_labels(spark, odd_dir, tmp_path):
     tables = odd_tables.build()
     tables["prediction_requests"] = [

@@ -55,10 +55,15 @@ def test_plan_matches_its_sql(run, small_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_odd_rows_when_planned_for_skew(run, odd_dir, name):
+def test_plan_matches_its_sql_on_odd_rows(run, odd_dir, name):
     expected = query(odd_dir, equivalent_sql(name))
     assert expected.num_rows > 0
-    assert_same_rows(run(odd_dir, AS_IF_LARGE), expected)
+    assert_same_rows(run(odd_dir), expected)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_plan_matches_its_sql_when_planned_for_skew(run, odd_dir, name):
+    assert_same_rows(run(odd_dir, AS_IF_LARGE), query(odd_dir, equivalent_sql(name)))
 
 
 @pytest.mark.parametrize("name", PLANS)
