@@ -28,6 +28,9 @@ BLOOM_BLOCKS_PER_PAGE = 64
 # The tasks' sketches are merged in groups first, so that no one task has to read them all.
 _MERGE_GROUPS = 1024
 
+# Quantile summaries cannot be merged in steps, so the number of tasks that make one is bounded.
+_MAX_QUANTILE_SUMMARIES = 4096
+
 
 def distinct_ngram_estimates(words: DataFrame) -> DataFrame:
     """Per UTC date of ``arrived_at`` and for ``all``: exact occurrences and ``est_types`` by n.
@@ -146,7 +149,8 @@ def bloom_lookup(asked: DataFrame, bloom: DataFrame) -> DataFrame:
 def probability_cuts(model: DataFrame, bins: int = 64, accuracy: int = 10_000) -> DataFrame:
     """The values of ``p`` between equally filled bins, off by ``1 / accuracy`` in rank at most."""
     shares = [cut / bins for cut in range(1, bins)]
-    cuts = model.agg(F.percentile_approx("p", shares, accuracy).alias("cuts"))
+    values = model.select("p").coalesce(_MAX_QUANTILE_SUMMARIES)
+    cuts = values.agg(F.percentile_approx("p", shares, accuracy).alias("cuts"))
     placed = cuts.select(F.posexplode("cuts").alias("index", "cut_p"))
     return placed.select((F.col("index") + 1).alias("cut_no"), "cut_p")
 
