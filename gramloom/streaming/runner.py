@@ -26,6 +26,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_BATCH_PREFIX = "micro-batch-"
+
 
 class StreamJob(ABC):
     """Follows a folder of Parquet files and keeps the tables below ``output`` current.
@@ -57,6 +59,10 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or, without one, only until caught up."""
+        has_run = (self.store.last_batch() or "").startswith(_BATCH_PREFIX)
+        if has_run and not files.exists(self.spark, self._checkpoint):
+            # Numbering would start over, and the store would skip the new batches as known.
+            raise FileNotFoundError(f"the stream's checkpoint is missing: {self._checkpoint}")
         stream = self.spark.readStream.schema(self.schema).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -86,7 +92,7 @@ class StreamJob(ABC):
             rows.write.parquet(path)
             stored = self.spark.read.schema(rows.schema).parquet(path)
             if not stored.isEmpty():
-                self.apply(spread(stored), f"batch-{batch_id}")
+                self.apply(spread(stored), f"{_BATCH_PREFIX}{batch_id}")
 
 
 @contextmanager

@@ -25,12 +25,12 @@ ODD_TEXTS = [
     "של את של",
     "אב של גד, 12 דה x הוז",
     "\x00אב\x01 \x1fגד \x02 ד\x03ה זח",
-    "אב\x0bגד דה זח חט  טי־לם מן סע פף",
+    "אב\x0bגד דה\u00a0זח חט\u2028 טי־לם מן סע פף",
     "(אָב) «גְּד» דה! ...זח... 𝒜חט 🙂טי🙂",
     " ".join(["אב"] * 40),
     "אב " + "ת" * 300 + " גד",
 ]
-FOREIGN_WORDS = ["Z", "a", "אב%", "אב_", "אב￮", "אב🙂", "אב ", '"אב"', "אב "]
+FOREIGN_WORDS = ["Z", "a", "אב%", "אב_", "אב\uffee", "אב🙂", "אב\u00a0", '"אב"', "אב\u2028"]
 
 
 def build(seed: int = 7) -> dict[str, list[tuple]]:
@@ -157,7 +157,7 @@ def _documents() -> list[tuple]:
     texts = [
         ("en", "The cat sat on the mat\r\nthe cat sat down, twice\rThe cat sat on\n\nmat"),
         ("en", "The cat sat on the mat"),
-        ("EN", "one two three  four 𝒜𝒜 five"),
+        ("EN", "one two three\u2028 four 𝒜𝒜 five"),
         ("fr/ça=1", "où est le café où est la gare"),
         ("007", "eins zwei drei"),
         ("", "no name given"),

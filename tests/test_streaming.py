@@ -5,6 +5,7 @@ The requests here are made up for the tests.
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -71,6 +72,29 @@ def test_a_crash_neither_loses_nor_recounts_lines(
     assert {row.cnt for row in restarted.result().collect()} == {4}
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path, deliver):
+    deliver(CountStream(spark, str(tmp_path / "job"), RULE), [(1, None, 1, "a", START)])
+    shutil.copytree(tmp_path / "job" / "tables", tmp_path / "copy" / "tables")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        CountStream(spark, str(tmp_path / "copy"), RULE).catch_up(str(tmp_path / "inbox"))
+
+
+def test_a_running_job_follows_new_files(spark, tmp_path):
+    job, inbox = CountStream(spark, str(tmp_path / "job"), RULE), tmp_path / "inbox"
+    inbox.mkdir()
+    running = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        for line_id in (1, 2):
+            lines = literal_table(spark, [(line_id, None, 1, "a", START)], job.schema)
+            lines.write.mode("append").parquet(str(inbox))
+            # The first call may return on a look at the inbox that began before the write.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert {row.cnt for row in job.result().collect()} == {line_id}
+    finally:
+        running.stop()
+
+
 def test_readers_keep_the_last_model_until_the_next_is_whole(spark, tmp_path, deliver, monkeypatch):
     job = ModelRefreshStream(spark, str(tmp_path / "job"), RULE)
     deliver(job, [(1, "f", "a b c", START), (2, "f", "x y z", START)])
