@@ -46,8 +46,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the run ends."""
-    parent = _scoped_folder.get() or _run_folder(spark, shared_folder(spark))
-    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+    if scope := _scoped_folder.get():
+        return files.join(scope, f"{label}-{uuid.uuid4().hex}")
+    return lasting_path(spark, label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the run ends, whatever scope it is asked for in."""
+    return files.join(_run_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
