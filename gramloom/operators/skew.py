@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from gramloom.sources.scratch import materialize
-from gramloom.sources.sizing import fits_broadcast, is_small
+from gramloom.sources.sizing import fits_broadcast, is_scan, is_small
 from gramloom.sources.tables import literal_table
 
 HOT_KEY_SETTING = "spark.gramloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Unless the setting says otherwise, a key is hot if it has more rows than this and than a partition.
+MIN_HOT_KEY_ROWS = 100_000
 
 # Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_HOT_KEY = 100
 
+Key = tuple[str, ...]
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, which may be skewed, to a table that has few rows per key.
@@ -39,6 +45,7 @@ def lookup_each(
         tables = [(materialize(table) if is_small(table) else table, on) for table, on in tables]
         if not all(fits_broadcast(table) for table, _ in tables):
             rows = materialize(rows)
+    hot = _hot_keys_of_each(rows, [tuple(on) for table, on in tables if not fits_broadcast(table)])
     result = rows
     for table, on in tables:
         if fits_broadcast(table):
@@ -46,7 +53,10 @@ def lookup_each(
             continue
         if not is_small(table):
             table = narrowed_to(table, rows.select(*on))
-        result = _shuffled_join(result, table, on, how, hot_keys(rows, on))
+        if tuple(on) in hot:
+            result = _salted_join(result, table, on, how, hot[tuple(on)], _content_hash(rows))
+        else:
+            result = _shuffled_join(result, table, on, how)
     return result
 
 
@@ -54,7 +64,7 @@ def match(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inne
     """`lookup` for rows whose keys are all different, which need no search for hot ones."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return _shuffled_join(rows, table, on, how, hot=None)
+    return _shuffled_join(rows, table, on, how)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -70,47 +80,68 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     The result, for `with_shares`, is at most `MAX_HOT_KEYS` pairs of numbers. It only decides
     where rows go, so a misjudged key costs time and never changes a result.
     """
-    if is_small(rows):
-        return None
+    return _hot_keys_of_each(rows, [tuple(key)]).get(tuple(key))
+
+
+def with_shares(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_shares``: the number of pieces into which the row's key is split, 1 if not hot."""
+    marked = rows.withColumn("_key", _key_hash(key)).join(F.broadcast(hot), "_key", "left")
+    return marked.select(*rows.columns, F.coalesce("_shares", F.lit(1)).alias("_shares"))
+
+
+def _hot_keys_of_each(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, DataFrame]:
+    """`hot_keys` for those of several keys that have any, all from one pass over the rows."""
+    if not keys or is_small(rows):
+        return {}
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    chosen = spark.conf.get(HOT_KEY_SETTING, None)
+    least = int(chosen or MIN_HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least)
+    # The constant at the end is a key that every row has, so the largest count is the sample's size.
+    hashes = F.posexplode(F.array(*map(_key_hash, keys), F.lit(0))).alias("index", "hash")
     largest = (
-        rows.select(*key)
+        rows.select(*dict.fromkeys(name for key in keys for name in key))
         .sample(fraction, seed=0)
-        .groupBy(_key_hash(key))
+        .select(hashes)
+        .groupBy("index", "hash")
         .count()
-        .where(F.col("count") > limit * fraction)
+        .where(F.col("count") > least * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS * len(keys))
     )
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [(hashed, min(most, math.ceil(4 * n / fraction / limit))) for hashed, n in largest]
-    return literal_table(spark, shares, "_key bigint, _shares bigint") if shares else None
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(least * fraction, largest[0]["count"] / partitions if largest and not chosen else 0)
+    shares = defaultdict(dict)
+    for index, hashed, count in largest:
+        if index < len(keys) and count > limit:
+            shares[keys[index]][hashed] = min(4 * partitions, math.ceil(4 * count / limit))
+    schema = "_key bigint, _shares bigint"
+    return {key: literal_table(spark, found.items(), schema) for key, found in shares.items()}
 
 
-def with_shares(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_shares``: the number of pieces into which the row's key is split, 1 if not hot."""
-    marked = rows.withColumn("_key", _key_hash(key)).join(F.broadcast(hot), "_key", "left")
-    return marked.select(*rows.columns, F.coalesce("_shares", F.lit(1)).alias("_shares"))
+def _shuffled_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if not is_scan(table):
+        # A computed table is often partitioned by the key already, which only this join can use.
+        return rows.join(table, list(on), how)
+    return _routed_join(rows, table, on, how, _key_hash(on))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame, seed: Column
+) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+    dealt = with_shares(rows, on, hot).withColumn("_salt", F.pmod(seed, "_shares"))
+    copied = with_shares(table, on, hot).withColumn("_salt", every_salt)
+    return _routed_join(dealt, copied, on, how, F.xxhash64(_key_hash(on), "_salt"))
 
 
-def _shuffled_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
+def _routed_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, route: Column
 ) -> DataFrame:
-    if hot is None:
-        dealt, copied = (side.withColumn("_salt", F.lit(0)) for side in (rows, table))
-    else:
-        # The salt comes from the row's content, so a retried task sends it to the same place.
-        # Exact copies share a salt; adaptive execution splits a task that they make too large.
-        salt = F.pmod(F.hash(*rows.columns), "_shares")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-        dealt = with_shares(rows, on, hot).withColumn("_salt", salt)
-        copied = with_shares(table, on, hot).withColumn("_salt", every_salt)
-    route = F.xxhash64(_key_hash(on), "_salt")
     theirs = {name: f"_their_{name}" for name in on}
-    left = dealt.select(*on, *rows.drop(*on).columns, route.alias("_route"))
-    right = copied.select(*table.columns, route.alias("_their_route")).withColumnsRenamed(theirs)
+    left = rows.select(*on, *rows.drop(*on, "_shares", "_salt").columns, route.alias("_route"))
+    right = table.withColumn("_their_route", route).drop("_shares", "_salt")
+    right = right.withColumnsRenamed(theirs)
     # The words are compared as a range, which leaves the hash as the only join key. Sorting by
     # one number makes the whole join nearly twice as fast as sorting by strings that start alike.
     same_key = [F.col(name).between(F.col(other), F.col(other)) for name, other in theirs.items()]
@@ -118,6 +149,22 @@ def _shuffled_join(
     return joined.drop("_route", "_their_route", *theirs.values())
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """A salt from the row's content, so that a retried task sends the row to the same place.
+
+    Exact copies share it; adaptive execution splits a task that they make too large.
+    """
+    return F.hash(*[field.name for field in rows.schema if _is_hashable(field.dataType)])
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     # Hashing the text of each column makes equal keys of different integer types agree.
     return F.xxhash64(*[F.col(name).cast("string") for name in key])
