@@ -1,0 +1,32 @@
+"""Making this library importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from contextlib import closing
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import gramloom
+from gramloom.sources import files
+from gramloom.sources.scratch import lasting_path
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, unless it was itself submitted as an archive."""
+    package = Path(gramloom.__file__).parent
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{lasting_path(spark, 'library')}.zip"
+    system, location = files.resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(content.getvalue()))
+    spark.sparkContext.addPyFile(system.makeQualified(location).toUri().toString())
