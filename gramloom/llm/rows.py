@@ -26,7 +26,7 @@ def document_key() -> dict[str, Column]:
     """The never-null columns `DOCUMENT`: the id, and a hash that tells its texts apart."""
     return {
         "doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)),
-        "variant": F.hash(whole_text()),
+        "variant": F.xxhash64(whole_text()),
     }
 
 

@@ -25,12 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from gramloom.llm.arrays import Words, chunks, ranges
 from gramloom.llm.recompression import Names, anchored_stretches
 from gramloom.llm.rows import DOCUMENT, attach, document_key, named, settle, whole_text
-from gramloom.llm.shipping import ship_library
 from gramloom.operators.skew import lookup, match
 from gramloom.sources.scratch import scratch_path, scratch_scope
+from gramloom.sources.shipping import ship_library
 from gramloom.sources.tables import save_table
 
-_STRETCH = "doc bigint, variant int, start bigint, windows bigint, anchor bigint, name bigint"
+_STRETCH = "doc bigint, variant bigint, start bigint, windows bigint, anchor bigint, name bigint"
 _STRETCH_COLUMNS = [field.split()[0] for field in _STRETCH.split(",")]
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct(
