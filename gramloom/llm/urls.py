@@ -82,7 +82,8 @@ def _possible_rules(shapes: list[list[int]]) -> Column:
         ]
         return F.array(*[fit.cast(_FIT) for fit in fits])
 
-    return F.flatten(F.transform(F.lit(shapes), of_shape))
+    short_enough = F.filter(F.lit(shapes), lambda shape: shape[1] <= F.length("path"))
+    return F.flatten(F.transform(short_enough, of_shape))
 
 
 def _key(verdict: Column, host: Column, path: Column) -> Column:
