@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ class LeakRule:
     grows with the logarithm of the range of lengths; 1 gives each length its own windows.
 
     An item of under ``min_words`` words turns up in clean text by chance, and is not searched for.
+    A line of an item that has ``min_line_words`` is also searched for alone, because a document may
+    quote just the question, or may have lost the item's other lines to an earlier filter.
     """
 
     shingle_words: int = 2
@@ -38,10 +41,11 @@ class LeakRule:
     min_similarity: float = 0.7
     size_step: float = 1.25
     min_words: int = 5
+    min_line_words: int = 13
 
 
 class Leak(NamedTuple):
-    """The window of a text that is most like an item, from ``start`` to ``end`` in code points."""
+    """The window of a text that holds most of an item, from ``start`` to ``end`` in code points."""
 
     item_id: int | None
     start: int
@@ -89,17 +93,20 @@ class LeakIndex:
     """Benchmark items, each an id and a text, ready to be searched for."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule) -> None:
-        self._items, self._rule = items, rule
-        self._words = _words([text for _, text in items])
+        self._ids, self._rule = [item_id for item_id, _ in items], rule
+        texts = [text for _, text in items]
+        self._passages = [*enumerate(texts), *_long_lines(texts, rule.min_line_words)]
+        self._words = _words([text for _, text in self._passages])
         self._bounds = self._words.bounds()
         lengths, hashes = np.diff(self._bounds), self._words.hashes()
         self._sizes = _window_sizes(lengths[lengths >= max(1, rule.min_words)], rule.size_step)
         entries = defaultdict(list)
-        for item, place in enumerate(np.searchsorted(self._sizes, lengths, "right")):
-            if place:
-                size, own = self._sizes[place - 1], hashes[self._bounds[item] :][: lengths[item]]
+        for passage, own in enumerate(np.split(hashes, self._bounds[1:-1])):
+            if place := bisect_right(self._sizes, len(own)):
+                size = self._sizes[place - 1]
                 prints = WindowPrints(own, rule.shingle_words, size).of_size(size, len(own))
-                entries[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
+                offsets = np.arange(len(prints))
+                entries[size].append((prints, np.full_like(offsets, passage), offsets))
         self._by_size = {}
         for size, parts in entries.items():
             prints, owners, offsets = map(np.concatenate, zip(*parts))
@@ -108,23 +115,25 @@ class LeakIndex:
     def search(self, texts: list[str]) -> list[list[Leak]]:
         """For each text, its best window for each item that it holds; the first if windows tie."""
         words = _words(texts)
-        bounds, best = words.bounds(), [{} for _ in texts]
-        for row, item, first in sorted(set(self._candidates(words.hashes(), bounds))):
-            to_beat = best[row][item].similarity if item in best[row] else 0
-            if to_beat == 1:
+        bounds, best, most = words.bounds(), [{} for _ in texts], Counter()
+        for row, passage, first in sorted(set(self._candidates(words.hashes(), bounds))):
+            item, source = self._passages[passage]
+            begin, stop = self._bounds[passage : passage + 2]
+            if most[row, item] >= stop - begin:
                 continue
-            item_id, item_text = self._items[item]
-            wanted = _spelled(item_text, self._words, item, *self._bounds[item : item + 2])
-            span = max(first, bounds[row]), min(first + len(wanted), bounds[row + 1])
-            window = _spelled(texts[row], words, row, *span)
+            wanted = _spelled(source, self._words, passage, begin, stop)
+            first, last = max(first, bounds[row]), min(first + len(wanted), bounds[row + 1]) - 1
+            window = _spelled(texts[row], words, row, first, last + 1)
             similarity = weighted_similarity(wanted, window, self._rule.shingle_words)
-            if similarity >= self._rule.min_similarity and similarity > to_beat:
-                start, end = (words.starts[span[0]], words.ends[span[1] - 1]) - words.text_starts[row]
-                best[row][item] = Leak(item_id, int(start), int(end), similarity)
+            held = similarity * len(wanted)
+            if similarity >= self._rule.min_similarity and held > most[row, item]:
+                start, end = (words.starts[first], words.ends[last]) - words.text_starts[row]
+                best[row][item] = Leak(self._ids[item], int(start), int(end), similarity)
+                most[row, item] = held
         return [list(leaks.values()) for leaks in best]
 
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Texts, items, and the words at which those items would start."""
+        """Texts, passages, and the words at which those passages would start."""
         longest = max(self._sizes, default=0)
         step = max(_WINDOWS_AT_ONCE, longest)
         for base in range(0, len(hashes) if longest else 0, step):
@@ -186,6 +195,13 @@ def _shingle_weights(words: Sequence[str], shingle_words: int) -> Counter:
     return weights
 
 
+def _long_lines(texts: list[str], min_words: int) -> list[tuple[int, str]]:
+    """The long lines of the texts that have several, each with the place of its text."""
+    lines = [(n, line) for n, text in enumerate(texts) if "\n" in text for line in text.split("\n")]
+    lengths = np.diff(_words([line for _, line in lines]).bounds())
+    return [line for line, length in zip(lines, lengths) if length >= min_words]
+
+
 def _window_sizes(lengths: np.ndarray, step: float) -> list[int]:
     sizes = []
     for length in np.unique(lengths).tolist():

@@ -63,6 +63,13 @@ def test_an_item_is_found_at_every_place_of_a_long_text():
         assert (leak.item_id, text[leak.start : leak.end], leak.similarity) == (*ITEMS[4], 1)
 
 
+def test_a_long_line_of_an_item_is_found_alone_and_a_short_one_is_not():
+    lines = [" ".join(prose(n, size)) for n, size in enumerate([13, 30, 12])]
+    whole = "\n".join(lines)
+    found = LeakIndex([(5, whole)], LeakRule()).search([whole, f"{lines[0]}\n{lines[2]}", lines[2]])
+    assert found == [[(5, 0, len(whole), 1)], [(5, 0, len(lines[0]), 1)], []]
+
+
 def test_most_items_are_found_with_a_word_changed():
     items = [(n, prose(n, 30 + n % 30)) for n in range(200)]
     index = LeakIndex([(n, " ".join(words)) for n, words in items], LeakRule())
