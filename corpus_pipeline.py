@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py --data tables/ --output prepared/
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from gramloom.llm.language import fit_language_model, keep_identified
 from gramloom.llm.lines import drop_common_lines
 from gramloom.llm.queries import lay_out_sequences, read_table
 from gramloom.llm.simhash import drop_near_duplicates
+from gramloom.session import get_session
+from gramloom.sources import files
 from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.sizing import spread
 from gramloom.sources.tables import save_table
@@ -56,11 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the table ``documents``, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the table ``documents``, storing each result as Parquet for the next.
+
+    The results lie in scratch space, or in a new folder per stage below ``output``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = files.join(output, name) if output else scratch_path(spark, name)
+        files.require_absent(spark, path)
         with scratch_scope(spark):
             docs = save_table(stage(spark, spread(docs), sf_dir), path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    args = parser.parse_args()
+    run(get_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
