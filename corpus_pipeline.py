@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten documents have, and bring ``n_chars`` up to date."""
-    others = F.struct("doc_id", *[docs[f"`{name}`"] for name in docs.drop("doc_id", "text").columns])
+    # Packed away, no other column can be replaced by the counts that the operator adds.
+    others = F.struct(*[f"`{name}`" for name in docs.drop("text").columns])
     cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("others")), 10)
     rows = cleaned.select("text", "others.*").withColumn("n_chars", F.length("text").cast("bigint"))
     return rows.select(*[f"`{name}`" for name in docs.columns])

@@ -60,7 +60,8 @@ def drop_contaminated(
 
 
 def _leaks_of(items: DataFrame, rule: LeakRule) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(LeakIndex([*map(tuple, items.collect())], rule))
+    built = LeakIndex([tuple(item) for item in items.collect()], rule)
+    index = items.sparkSession.sparkContext.broadcast(built)
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

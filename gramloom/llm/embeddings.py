@@ -23,7 +23,7 @@ _DIGEST = ["high", "low"]
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.9, plan: Descent = Descent(), tile_rows: int = 1024
 ) -> DataFrame:
-    """For each row (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each ``vec_id`` and its ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if the search finds them and their cosine, in double precision, is at least
     ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is ``kept``.
@@ -102,7 +102,8 @@ def _crowded_links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
 
     tiles = side(members.where("crowded"), "down", "across").union(side(members, "across", "down"))
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(partial(_count_tiles, threshold=threshold), "node bigint, links bigint")
+    count = partial(_count_tiles, threshold=threshold)
+    return ordered.mapInArrow(count, "node bigint, links bigint")
 
 
 def _count_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -87,7 +87,8 @@ def fit_language_model(
     used = np.flatnonzero(weights.any(axis=0))
     column_of = np.full(_FEATURES, len(used), np.int32)
     column_of[used] = np.arange(len(used))
-    model = LanguageModel(tuple(languages), idf, column_of, np.pad(weights[:, used], ((0, 0), (0, 1))))
+    kept = np.pad(weights[:, used], ((0, 0), (0, 1)))
+    model = LanguageModel(tuple(languages), idf, column_of, kept)
     logits = model.logits(counts.take(np.flatnonzero(held_back)))
     return replace(model, temperature=fit_temperature(logits, labels[held_back]))
 
@@ -110,7 +111,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.record_batch(fields).to_struct_array()
 
     predicted = docs.withColumn("lang_pred", predict(whole_text()))
-    return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
+    answer = F.col("lang_pred")
+    return predicted.withColumns({"lang_pred": answer["lang_pred"], "score": answer["score"]})
 
 
 def keep_identified(
@@ -126,8 +128,8 @@ def keep_identified(
 
 
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
-    partial_counts = labelled.select("text").mapInArrow(_count_documents, "feature bigint, n bigint")
-    totals = partial_counts.groupBy("feature").agg(F.sum("n")).toArrow()
+    per_task = labelled.select("text").mapInArrow(_count_documents, "feature bigint, n bigint")
+    totals = per_task.groupBy("feature").agg(F.sum("n")).toArrow()
     frequencies = np.zeros(_FEATURES)
     frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
     return frequencies
@@ -159,7 +161,8 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for docs in (batch[rows] for batch in batches for rows in _small_chunks(batch["text"])):
         bounds, *entries = _ngram_counts(docs["text"].to_pylist())
         features, counts = (pa.ListArray.from_arrays(bounds, x.astype(np.int32)) for x in entries)
-        yield docs.drop_columns("text").append_column("features", features).append_column("counts", counts)
+        columns = docs["lang"], docs["order"], features, counts
+        yield pa.record_batch(list(columns), ["lang", "order", "features", "counts"])
 
 
 def _small_chunks(texts: pa.Array) -> Iterator[slice]:

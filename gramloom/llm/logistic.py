@@ -36,7 +36,7 @@ class SparseRows(NamedTuple):
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """The product of each row with each class's weights."""
-        return np.stack([self.sums(own.take(self.columns) * self.values) for own in weights], axis=1)
+        return np.column_stack([self.sums(own.take(self.columns) * self.values) for own in weights])
 
 
 @dataclass(frozen=True)

@@ -86,7 +86,8 @@ def descend(vectors: DataFrame, threshold: float, plan: Descent = Descent()) ->
         spanning.append(proposals.where(F.col("cosine").isNull()).drop("cosine").toDF("a", "b"))
         lists = settle(_best(proposals.dropna().unionByName(lists.drop("room")), threshold, plan))
         close = lists.where(F.col("cosine") >= threshold).select("node", "neighbour")
-        before, (known, found) = known, close.agg(F.count("*"), F.count_if(_among(expected))).first()
+        before = known
+        known, found = close.agg(F.count("*"), F.count_if(_among(expected))).first()
         recall = found / sum(expected.values()) if expected else 1.0
         _LOG.info("round %d lists %d close pairs at a recall of %.3f", rounds, known, recall)
         settled = not depth or (rounds > 1 and known - before <= plan.tolerance * known)
@@ -185,7 +186,8 @@ def _leaf_members(vectors: DataFrame, plan: Descent, depth: int, seed: int) -> D
 def _leaves(vectors: pa.Array, projections: int, depth: int, seed: int) -> pa.Array:
     """For each projection, a hash of the sides of ``depth`` random hyperplanes a vector is on."""
     leaves = np.empty((len(vectors), projections), np.uint64)
-    for rows, matrix in by_dimension(pa.record_batch({"at": range(len(vectors)), "vector": vectors})):
+    numbered = pa.record_batch({"at": np.arange(len(vectors)), "vector": vectors})
+    for rows, matrix in by_dimension(numbered):
         random = np.random.default_rng([seed, matrix.shape[1]])
         sides = matrix @ random.standard_normal((matrix.shape[1], projections * depth)) > 0
         labels = random.integers(1 << 63, size=(projections, depth + 1), dtype=np.uint64)

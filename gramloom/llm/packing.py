@@ -46,7 +46,9 @@ def cut_into_pieces(
     return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(cut, _PIECE)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 25_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 25_000
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
     The pieces are dealt out in turn, so every task gets the same mix of lengths however the corpus
@@ -86,7 +88,8 @@ def best_two_fit(lengths: Iterable[int], capacity: int) -> Iterator[list[int]]:
             content.append(stock.take(length))
             gap -= length
         # The longest item is the hardest to place, so alone in its bin it is never put back.
-        if gap and len(content) > 1 and sum(pair := stock.best_pair(gap + content[-1])) > content[-1]:
+        pair = stock.best_pair(gap + content[-1]) if gap and len(content) > 1 else ()
+        if sum(pair) > content[-1]:
             stock.put_back(content.pop())
             content += map(stock.take, pair)
         yield content

@@ -66,13 +66,14 @@ WITH urls AS (
     FROM (SELECT row_number() OVER () AS rowid_, page_id, coalesce(url, '') AS url FROM pages)
 ), rules(verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))})
 SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
-FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+FROM urls u LEFT JOIN rules r
+    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY rowid_ ORDER BY length(r.host || r.path) DESC) = 1
 """
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``, and a tally and digest of the generic ones."""
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:

@@ -38,7 +38,8 @@ class Names:
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The names of the words from each start up to its end."""
-        names = (self._sums.take(ends) - self._sums.take(starts)) * self._inverse_powers.take(starts)
+        shifted = self._sums.take(ends) - self._sums.take(starts)
+        names = shifted * self._inverse_powers.take(starts)
         return names.view(np.int64)
 
 

@@ -116,7 +116,8 @@ def _single_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
 
 
 def _stretch_batch(docs: pa.RecordBatch, owners: np.ndarray, columns: list) -> pa.RecordBatch:
-    return pa.record_batch([*docs.select(DOCUMENT).take(owners).columns, *columns], _STRETCH_COLUMNS)
+    keys = docs.select(DOCUMENT).take(owners)
+    return pa.record_batch([*keys.columns, *columns], _STRETCH_COLUMNS)
 
 
 def _cut(texts: pa.Array, spans: pa.Array, keep_layout: bool) -> pa.Array:

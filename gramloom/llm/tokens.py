@@ -48,8 +48,10 @@ class WordEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.between_spaces(texts).single_spaced()
-        buffers = [None, *map(pa.py_buffer, (np.append(words.starts, len(words.units)), words.units))]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers).dictionary_encode()
+        offsets = np.append(words.starts, len(words.units))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.units)]
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
+        coded = spelled.dictionary_encode()
         distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
         ids, word_starts = _flattened(distinct.take(coded.indices))
         return ids, word_starts[words.bounds()]

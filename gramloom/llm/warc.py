@@ -112,7 +112,9 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3{uri[3:]}" if uri.startswith("s3a:") else uri)
 
 
-def _write_file(batches: Iterable[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str
+) -> Iterator[pa.RecordBatch]:
     slices = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
     pages = chain.from_iterable(rows.to_pylist() for rows in slices)
     if (first := next(pages, None)) is None:

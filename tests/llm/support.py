@@ -97,7 +97,7 @@ def plain_kept_words(rows, window: int) -> list[list[str]]:
             earliest[passage] = min(earliest[passage], rank(doc_id))
     results = []
     for doc_id, text in rows:
-        starts = [at for at, passage in enumerate(windows(text)) if earliest[passage] < rank(doc_id)]
+        starts = [at for at, words in enumerate(windows(text)) if earliest[words] < rank(doc_id)]
         covered = {at + step for at in starts for step in range(window)}
         results.append([word for at, word in enumerate(plain_words(text)) if at not in covered])
     return results

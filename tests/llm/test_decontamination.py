@@ -73,7 +73,10 @@ def test_a_long_line_of_an_item_is_found_alone_and_a_short_one_is_not():
 def test_most_items_are_found_with_a_word_changed():
     items = [(n, prose(n, 30 + n % 30)) for n in range(200)]
     index = LeakIndex([(n, " ".join(words)) for n, words in items], LeakRule())
-    edited = [[*prose(-n - 500, 30), *w[: n % 30], "other", *w[n % 30 + 1 :], "end"] for n, w in items]
+    edited = [
+        [*prose(-n - 500, 30), *words[: n % 30], "other", *words[n % 30 + 1 :], "end"]
+        for n, words in items
+    ]
     found = index.search([" ".join(words) for words in edited])
     assert all(leak.item_id == n and leak.similarity < 1 for n in range(200) for leak in found[n])
     assert sum(map(len, found)) >= 180
@@ -96,7 +99,8 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, bytes_per_pass):
         (None, f"{text[2]} {text[2]}", [2]),
         *[(*row, []) for row in support.ODD_DOCUMENTS],
     ]
-    items = benchmark(spark, [*ITEMS, ITEMS[1], (20, None), (21, ""), (22, "?!"), (23, "too short")])
+    unusable = [(20, None), (21, ""), (22, "?!"), (23, "too short")]
+    items = benchmark(spark, [*ITEMS, ITEMS[1], *unusable])
     docs = support.with_clashing_columns(documents(spark, [case[:2] for case in cases]), "leaks")
     result = find_leaks(docs, items, bytes_per_pass=bytes_per_pass).collect()
     found = [(row.doc_id, row.text, [leak.item_id for leak in row.leaks]) for row in result]

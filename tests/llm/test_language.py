@@ -18,7 +18,11 @@ from tests.llm.support import documents
 SCHEMA = "doc_id bigint, text string, lang string"
 
 # The syllables of three languages that are made up for the test.
-SYLLABLES = {"ka": ["ka", "ti", "mu", "ro"], "st": ["sch", "ung", "ti", "ß"], "cy": ["ж", "да", "ро"]}
+SYLLABLES = {
+    "ka": ["ka", "ti", "mu", "ro"],
+    "st": ["sch", "ung", "ti", "ß"],
+    "cy": ["ж", "да", "ро"],
+}
 
 
 def sentence(lang: str, seed: int, words: int = 12) -> str:
@@ -46,7 +50,7 @@ def test_whole_texts_are_judged_and_letterless_ones_are_undetermined(spark, mode
     result = identify_language(support.with_clashing_columns(docs, "score"), model).collect()
     assert len(result) == len(cases) + 1
     assert {row.text: row.lang_pred for row in result} == cases
-    assert all(row.score == 0 if row.lang_pred == "und" else 1 / 3 < row.score <= 1 for row in result)
+    assert all(r.score == 0 if r.lang_pred == "und" else 1 / 3 < r.score <= 1 for r in result)
     support.assert_extras_survive(result)
 
 

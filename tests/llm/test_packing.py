@@ -90,17 +90,21 @@ def test_a_tokenizer_that_encodes_spaces_is_not_used_word_by_word():
         WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str())
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [(queries.TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_hold_every_token_once(spark, name, by_word):
     texts = [" ".join(support.prose(n, n * 7 % 23)) for n in range(150)]
-    rows = [*enumerate([*texts, "a " * 62 + "a", "a " * 64, "long " * 9000]), *support.ODD_DOCUMENTS]
+    texts += ["a " * 62 + "a", "a " * 64, "long " * 9000]
+    rows = [*enumerate(texts), *support.ODD_DOCUMENTS]
     docs = support.with_clashing_columns(support.documents(spark, rows), "length", "ids")
     pieces = cut_into_pieces(docs, tokenizer_file(name), end_id=0, capacity=64, by_word=by_word)
     packed = pack_pieces(pieces, capacity=64, pieces_per_task=100)
     result = packed.collect()
     expected = plain_pieces(Tokenizer.from_file(tokenizer_file(name)), rows, 64)
     assert support.tally(result, "doc_id", "piece", "start", "length", "ids") == Counter(expected)
-    joined = {key: b"".join(r.ids for r in parts) for key, parts in sequences_of(result, 64).items()}
+    sequences = sequences_of(result, 64)
+    joined = {key: b"".join(row.ids for row in parts) for key, parts in sequences.items()}
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == joined
 
 

@@ -68,7 +68,8 @@ def test_spans_match_a_plain_scan(spark, as_if_large):
     texts = [*FRAGMENTS, *mixed, "é token=abcdefghi " * 5000]
     rows = [(number % 150 - 70, text) for number, text in enumerate(texts)]
     rows += [(None, FRAGMENTS[0]), *support.ODD_DOCUMENTS]
-    result = find_secrets(support.with_clashing_columns(documents(spark, rows), "secrets")).collect()
+    docs = support.with_clashing_columns(documents(spark, rows), "secrets")
+    result = find_secrets(docs).collect()
     assert len(result) == len(rows)
     for row in result:
         assert [tuple(secret) for secret in row.secrets] == plain_secrets(row.text)

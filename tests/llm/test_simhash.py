@@ -21,7 +21,8 @@ def corpus():
     edits = [" ".join([*base[:at], "changed", *base[at + 1 :]]) for at in range(0, 900, 30)]
     texts = [*edits, " ".join(prose(1, 150_000)), "One  Two\nthree", "one two three", "a " * 500]
     rows = list(enumerate([*texts, "É", "é"], start=10))
-    return [*rows, rows[0], (11, "another text of that id"), (None, edits[3]), *support.ODD_DOCUMENTS]
+    repeats = [rows[0], (11, "another text of that id"), (None, edits[3])]
+    return [*rows, *repeats, *support.ODD_DOCUMENTS]
 
 
 def test_groups_match_all_pairs(spark, as_if_large):
@@ -52,7 +53,8 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, max_distance, tile_ro
     signed = {value - 2**64 * (value >> 63) for value in prints}
     table = literal_table(spark, [(value,) for value in signed], "fingerprint bigint")
     edges = near_fingerprints(table, max_distance, tile_rows).collect()
-    links = [p for p in combinations(signed, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(signed, 2)
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     assert plain_components(signed, edges) == plain_components(signed, links)
 
 
@@ -64,7 +66,7 @@ def test_contraction_finds_chains_and_stars(spark):
     roots = dict(connected_components(table, edges_per_task=8).collect())
     groups = plain_components({node for edge in edges for node in edge}, edges)
     for node, group in groups.items():
-        assert {other for other in groups if roots.get(other, other) == roots.get(node, node)} == group
+        assert {n for n in groups if roots.get(n, n) == roots.get(node, node)} == group
         assert roots.get(node, node) in group
 
 

@@ -79,12 +79,12 @@ def test_pages_come_back_from_small_ranges(spark, tmp_path):
     records = read_warc(spark, str(folder), split_bytes=5000).collect()
     responses = {r.headers["warc-record-id"]: r for r in records if r.record_type == "response"}
     restored = Counter(
-        (r.headers.get("page-id"), responses.get(r.headers.get("warc-refers-to"), r).payload.decode())
+        (r.headers.get("page-id"), responses.get(r.headers.get("warc-refers-to"), r).payload)
         for r in records
     )
-    assert restored == Counter((page and str(page), html or "") for page, _, html in PAGES)
+    assert restored == Counter((n and str(n), (html or "").encode()) for n, _, html in PAGES)
     revisits = [r for r in records if r.record_type == "revisit"]
-    assert {(r.url, len(r.payload)) for r in revisits} == {("http://a.test/", 0), ("http://c.test/", 0)}
+    assert {r.url: r.payload for r in revisits} == {"http://a.test/": b"", "http://c.test/": b""}
     assert "http://d.test/%0D%0AWARC-Type:%20forged" in {r.url for r in records}
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz"))
     assert plain.count(b"WARC/1.1\r\nWARC-Type: re") == len(PAGES)
@@ -98,6 +98,7 @@ def test_the_report_describes_every_full_payload(spark, tmp_path, as_if_large):
     for (page_id, _, html), original in zip(PAGES, [7, None, None, 7, 3, None, None, None, None]):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
+        kind = "revisit" if original else "response"
+        expected.append((page_id, len(payload), digest, kind, original))
     report = queries.archive_round_trip(spark, str(tmp_path))
     assert Counter(map(tuple, report.collect())) == Counter(expected)
