@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from gramloom.operators.counts import ngram_counts
 from gramloom.operators.model import (
     has_denominators,
     narrowed,
-    order_predictions,
     score_counts,
     trigram_probability,
     with_place,
@@ -26,14 +25,7 @@ from gramloom.sources import files, layouts
 from gramloom.sources.corpus import CORPUS_READERS, Paths
 from gramloom.sources.scratch import materialize, materialize_by_order, scratch_scope
 from gramloom.sources.tables import save_table, write_partitioned
-from gramloom.sources.tsv import (
-    LENIENT,
-    OWN_OUTPUT,
-    BadLines,
-    read_scores,
-    read_trigram_stats,
-    write_tsv,
-)
+from gramloom.sources.tsv import LENIENT, BadLines, read_scores, read_trigram_stats, write_tsv
 
 
 def build_knowledge_base(
@@ -41,22 +33,26 @@ def build_knowledge_base(
     inputs: Paths,
     output: str,
     alphabet: str = HEBREW,
-    stop_words: StopWords = (),
+    stop_words: StopWords | None = None,
     input_format: str = "sequencefile",
     keep_stages: bool = True,
+    table: str | None = None,
 ) -> str:
     """Build the knowledge base below the new folder ``output``, and return its own folder.
 
     The stages write ``counts``, ``numerators``, ``denominators``, ``probabilities`` and
     ``predictions``, in that order, and a failure ends the run. Without ``keep_stages`` the middle
     three are not written. The stages hand on typed tables, so no text is parsed back.
+
+    A stop list changes the whole model, so ``stop_words`` must be given, if only as ``()``.
+    ``table`` names a new Parquet table that also gets the predictions, each with its ``place``.
     """
     files.require_absent(spark, output)
+    rule = WordRule(alphabet, stop_words)
     corpus = CORPUS_READERS[input_format](spark, inputs)
     predictions = files.join(output, "predictions")
     with scratch_scope(spark):
-        words = extract_words(corpus, WordRule(alphabet, stop_words))
-        counts = materialize_by_order(ngram_counts(words))
+        counts = materialize_by_order(ngram_counts(extract_words(corpus, rule)))
         write_tsv(counts, files.join(output, "counts"), layouts.COUNTS)
         stats = materialize(statistics.trigram_stats(counts))
         model = narrowed(trigram_probability(stats))
@@ -65,7 +61,7 @@ def build_knowledge_base(
             for name, columns in halves.items():
                 stages.write_half(stats.select(*TRIGRAM, *columns), files.join(output, name))
             write_tsv(model, files.join(output, "probabilities"), layouts.SCORES)
-        write_tsv(order_predictions(model), predictions, layouts.SCORES)
+        stages.write_predictions(model, predictions, table)
     return predictions
 
 
@@ -86,7 +82,11 @@ def build_model_per_group(corpus: DataFrame, output: str, rule: WordRule, group:
 
 
 def resume_build(
-    spark: SparkSession, count_inputs: Paths, output: str, bad_lines: BadLines = LENIENT
+    spark: SparkSession,
+    count_inputs: Paths,
+    output: str,
+    bad_lines: BadLines = LENIENT,
+    table: str | None = None,
 ) -> str:
     """Run whichever of stages two to five are unfinished, and return the predictions' folder.
 
@@ -94,13 +94,14 @@ def resume_build(
     not touched. A half-written one is left as it is, never read, and done again in
     ``<stage>.retry-1``, ``<stage>.retry-2`` and so on. Malformed count lines go once to
     ``counts.quarantine`` below ``output``, unless ``bad_lines`` names another place or is strict.
+    ``table`` is as for `build_knowledge_base`.
     """
 
     @cache
     def counts() -> DataFrame:
         policy = bad_lines.beside(files.join(output, "counts"))
-        if not bad_lines.quarantine and files.is_complete(spark, policy.quarantine):
-            policy = bad_lines
+        if files.is_complete(spark, _usable_attempt(spark, policy.quarantine)):
+            policy = replace(policy, quarantine=None)
         return stages.load_merged_counts(spark, count_inputs, policy)
 
     def write_numerators(folder: str) -> None:
@@ -114,25 +115,33 @@ def resume_build(
             _finished_stage(spark, files.join(output, "numerators"), write_numerators),
             _finished_stage(spark, files.join(output, "denominators"), write_denominators),
         ]
-        stats = statistics.merge_stats(read_trigram_stats(spark, halves, OWN_OUTPUT))
+        stats = statistics.merge_stats(read_trigram_stats(spark, halves, LENIENT))
         complete = stats.where(has_denominators() & (stats.n3 > 0))
         write_tsv(trigram_probability(complete), folder, layouts.SCORES)
 
     def write_predictions(folder: str) -> None:
         scored = _finished_stage(spark, files.join(output, "probabilities"), write_probabilities)
-        write_tsv(order_predictions(read_scores(spark, scored)), folder, layouts.SCORES)
+        stages.write_predictions(read_scores(spark, scored), folder, table)
 
     with scratch_scope(spark):
-        return _finished_stage(spark, files.join(output, "predictions"), write_predictions)
+        predictions = _finished_stage(spark, files.join(output, "predictions"), write_predictions)
+        if table is not None and not files.is_complete(spark, table):
+            save_table(with_place(read_scores(spark, predictions)), table)
+    return predictions
 
 
 def _finished_stage(spark: SparkSession, stage: str, write: Callable[[str], None]) -> str:
     """The folder of the stage's complete attempt, after making one if there is none."""
-    retries = (f"{stage}.retry-{attempt}" for attempt in itertools.count(1))
-    folder = stage
-    while files.exists(spark, folder):
-        if files.is_complete(spark, folder):
-            return folder
-        folder = next(retries)
-    write(folder)
+    folder = _usable_attempt(spark, stage)
+    if not files.is_complete(spark, folder):
+        write(folder)
     return folder
+
+
+def _usable_attempt(spark: SparkSession, path: str) -> str:
+    """The first attempt at a folder that is either complete or not begun."""
+    return next(
+        folder
+        for folder in files.attempts(path)
+        if files.is_complete(spark, folder) or not files.exists(spark, folder)
+    )

@@ -1,16 +1,23 @@
 """The five stages of a build, each a job of its own from text folders to a new text folder.
 
 Every stage refuses an output folder that exists. Malformed input lines go to
-``<output>.quarantine`` unless ``bad_lines`` names another place or is strict.
+``<output>.quarantine`` unless ``bad_lines`` names another place or is strict. A stage that runs
+again after a failure leaves its earlier side folders alone and adds ``.retry-1`` to their names.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.operators import statistics
 from gramloom.operators.counts import merge_counts, ngram_counts
-from gramloom.operators.model import has_denominators, order_predictions, trigram_probability
+from gramloom.operators.model import (
+    has_denominators,
+    order_predictions,
+    trigram_probability,
+    with_place,
+)
 from gramloom.operators.words import WordRule, extract_words
 from gramloom.sources import files, layouts, tsv
 from gramloom.sources.corpus import CORPUS_READERS, Paths
@@ -58,9 +65,8 @@ def compute_probabilities(
 
     Trigrams with a zero denominator cannot be scored; their statistics go to ``<output>.unscored``.
     """
-    unscored = f"{output.rstrip('/')}.unscored"
     files.require_absent(spark, output)
-    files.require_absent(spark, unscored)
+    unscored = files.next_attempt(spark, f"{output.rstrip('/')}.unscored")
     with scratch_scope(spark):
         halves = tsv.read_trigram_stats(spark, inputs, bad_lines.beside(output))
         stats = materialize(statistics.merge_stats(halves))
@@ -73,8 +79,23 @@ def arrange_predictions(
 ) -> None:
     """Stage five: sort a model by context and falling probability, across all output files."""
     files.require_absent(spark, output)
-    model = tsv.read_model(spark, inputs, bad_lines.beside(output))
-    tsv.write_tsv(order_predictions(model), output, layouts.MODEL)
+    with scratch_scope(spark):
+        write_predictions(tsv.read_model(spark, inputs, bad_lines.beside(output)), output)
+
+
+def write_predictions(model: DataFrame, output: str, table: str | None = None) -> None:
+    """Write a model as sorted text and, from the same sort, with ``place`` to a Parquet table."""
+    if table is None:
+        tsv.write_tsv(order_predictions(model), output, layouts.SCORES)
+        return
+    # Unlike a stored table, a cache keeps the order of its partitions. One that is lost with an
+    # executor is computed again from the same ranges.
+    placed = with_place(model).persist(StorageLevel.DISK_ONLY)
+    try:
+        tsv.write_tsv(placed, output, layouts.SCORES)
+        placed.write.parquet(table)
+    finally:
+        placed.unpersist()
 
 
 def load_merged_counts(spark: SparkSession, inputs: Paths, bad_lines: BadLines) -> DataFrame:

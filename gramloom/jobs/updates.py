@@ -16,6 +16,8 @@ from gramloom.sources.scratch import materialize, scratch_scope
 from gramloom.sources.store import Store, Table
 from gramloom.sources.tables import SCHEMAS
 
+_ONCE_PER_ID = "each_line_id_once"
+
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Each key's last record to arrive; of simultaneous ones, that with the greatest line."""
@@ -52,23 +54,30 @@ def upsert_records(store: Store, batch: str, deliveries: DataFrame) -> bool:
     return store.commit(batch, add=changes)
 
 
-def add_count_lines(store: Store, batch: str, lines: DataFrame) -> bool:
-    """Add stored count lines to the count table, setting the malformed ones aside."""
-    changes = {
-        COUNTS: merge_counts(layouts.COUNTS.parse(lines)),
-        MALFORMED_COUNTS: layouts.COUNTS.malformed(lines),
-    }
+def add_count_lines(
+    store: Store, batch: str, lines: DataFrame, max_digits: int = layouts.DEFAULT_DIGITS
+) -> bool:
+    """Add count lines to the count table, setting aside the malformed and the overlong ones."""
+    layout = layouts.CountLayout(max_digits)
+    changes = {COUNTS: merge_counts(layout.parse(lines)), MALFORMED_COUNTS: layout.malformed(lines)}
     return store.commit(batch, add=changes)
 
 
-def add_text(store: Store, batch: str, corpus: DataFrame, rule: WordRule) -> bool:
+def add_text(
+    store: Store, batch: str, corpus: DataFrame, rule: WordRule, once_per_id: bool = False
+) -> bool:
     """Count new text into the count table. A batch name that comes again changes nothing.
 
     If the lines have a ``book_id``, those of books that were retracted earlier are left out.
+    ``once_per_id`` declares that the caller drops redeliveries of a ``line_id``. The store keeps
+    that fact, so that a retraction can do the same, and refuses batches counted the other way.
     """
+    if store.facts().get(_ONCE_PER_ID, once_per_id) != once_per_id:
+        raise ValueError(f"{store.root} counts its lines with once_per_id={not once_per_id}")
     if "book_id" in corpus.columns:
         corpus = lookup(corpus, store.read(RETRACTED_BOOKS), ["book_id"], "anti")
-    return store.commit(batch, add={COUNTS: ngram_counts(extract_words(corpus, rule))})
+    counts = ngram_counts(extract_words(corpus, rule))
+    return store.commit(batch, add={COUNTS: counts}, facts={_ONCE_PER_ID: once_per_id})
 
 
 def retract_books(store: Store, corpus: DataFrame, books: DataFrame, rule: WordRule) -> bool:
@@ -76,19 +85,24 @@ def retract_books(store: Store, corpus: DataFrame, books: DataFrame, rule: WordR
 
     The table is rewritten, so that its current files hold no trace of n-grams that only those
     books had. The same commit records the books, so retracting one again changes nothing.
+
+    A redelivered line is subtracted as often as `add_text` counted it. If any count would still
+    fall below 0, the lines are not the ones that were counted, and nothing is changed.
     """
     with scratch_scope(store.spark):
         done = store.read(RETRACTED_BOOKS)
         pending = materialize(books.select("book_id").distinct().join(done, "book_id", "anti"))
         if pending.isEmpty():
             return False
-        words = extract_words(lookup(corpus, pending, ["book_id"], "semi"), rule)
-        removals = ngram_counts(words, weights={"cnt": F.lit(-1)})
-        return store.commit(
-            f"retraction-{uuid.uuid4().hex}",
-            add={RETRACTED_BOOKS: pending},
-            replace={COUNTS: net_counts(store.read(COUNTS).unionByName(removals))},
-        )
+        lines = lookup(corpus, pending, ["book_id"], "semi")
+        if store.facts().get(_ONCE_PER_ID):
+            lines = lines.select("line_id", "line").distinct()
+        removals = ngram_counts(extract_words(lines, rule), weights={"cnt": F.lit(-1)})
+        remaining = materialize(net_counts(store.read_unmerged(COUNTS).unionByName(removals)))
+        if overdrawn := remaining.where(F.col("cnt") < 0).first():
+            raise ValueError(f"these lines were not all counted: {overdrawn.asDict()} would remain")
+        batch = f"retraction-{uuid.uuid4().hex}"
+        return store.commit(batch, add={RETRACTED_BOOKS: pending}, replace={COUNTS: remaining})
 
 
 def count_changes(store: Store, since: str) -> DataFrame:

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from gramloom.functions.ngrams import TRIGRAM, without_first_word, without_last_word
 from gramloom.operators.counts import spelled_out
 from gramloom.operators.skew import lookup_each
-from gramloom.sources.layouts import COUNTS, STATISTICS
+from gramloom.sources.layouts import DEFAULT_DIGITS, STATISTICS, CountLayout
 from gramloom.sources.scratch import materialize
 
 
-def audit_shards(lines: DataFrame) -> DataFrame:
+def audit_shards(lines: DataFrame, max_digits: int = DEFAULT_DIGITS) -> DataFrame:
     """A report per ``shard_id`` on its raw count lines, each shard judged alone.
 
     ``malformed`` counts unreadable lines and ``repeated`` n-grams with several lines. ``total``
     should equal ``word_sum``. A pair or triple is among the ``orphans`` if the shard lacks it
     without its first or its last word, and among the ``excess`` if it outnumbers such a piece.
+    A count of more than ``max_digits`` digits makes its line malformed.
     """
+    layout = CountLayout(max_digits)
     # Malformed lines form one group per shard, with n null, so that one pass counts them too.
-    fields = {name: F.when(F.col("_ok"), field) for name, field in COUNTS.fields().items()}
-    parsed = lines.withColumn("_ok", COUNTS.well_formed()).withColumns(fields)
+    fields = {name: F.when(F.col("_ok"), field) for name, field in layout.fields().items()}
+    parsed = lines.withColumn("_ok", layout.well_formed()).withColumns(fields)
     counts = materialize(
         spelled_out(parsed)
         .groupBy("shard_id", "n", "ngram")

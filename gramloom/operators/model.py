@@ -68,12 +68,6 @@ def with_place(model: DataFrame) -> DataFrame:
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
-def with_line_numbers(model: DataFrame) -> DataFrame:
-    """Add ``line_no``, each row's place in the order of `order_predictions`."""
-    numbered = number_rows(model, [], [*CONTEXT, *likeliest_first()], "line_no")
-    return numbered.select("line_no", *model.columns)
-
-
 def best_next_words(model: DataFrame) -> DataFrame:
     """The likeliest candidate of each context."""
     return best_per_group(model, CONTEXT, likeliest_first())

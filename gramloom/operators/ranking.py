@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gramloom.operators.skew import hot_keys, with_shares
 from gramloom.sources.scratch import materialize
 from gramloom.sources.sizing import fine_partitions, is_small
+from gramloom.sources.tables import in_ranges
 
 Order = Sequence[Column | str]
 
@@ -69,7 +70,7 @@ def _sum_within(
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     # Partitioned by range, one shuffle and one sort serve both the window and the final order.
-    grouped = rows.repartitionByRange(*by) if by else rows
+    grouped = in_ranges(rows, *by) if by else rows
     return grouped.withColumns(sums).orderBy(*by, *order)
 
 

@@ -75,7 +75,7 @@ def flag_stop_words(rows: DataFrame, rule: WordRule, column: str, name: str) ->
     """Add a never-null flag that says whether the column's value is on the stop list."""
     if isinstance(rule.stop_words, DataFrame):
         entries = rule.stop_words.select(F.col("word").alias(column), F.lit(True).alias(name))
-        flagged = rows.join(entries.distinct(), column, "left")
+        flagged = lookup(rows, entries.distinct(), [column], "left")
     else:
         flagged = rows.withColumn(name, F.expr(_is_one_of(column, rule.stop_words)))
     return flagged.select(*rows.columns, F.coalesce(name, F.lit(False)).alias(name))
@@ -106,6 +106,8 @@ def _check_alphabet(spark: SparkSession, alphabet: str) -> None:
 
 
 def _inline_if_short(stop_words: StopWords) -> frozenset[str] | DataFrame:
+    if stop_words is None:
+        raise ValueError("give a stop list, or waive it with stop_words=()")
     if isinstance(stop_words, str):
         raise TypeError("stop_words must be a collection of words, not one string")
     if isinstance(stop_words, DataFrame):

@@ -8,25 +8,27 @@ from gramloom.functions.ngrams import TRIGRAM
 from gramloom.functions.text import HEBREW
 from gramloom.jobs import build, stages
 from gramloom.operators.counts import spelled_out
-from gramloom.operators.model import with_line_numbers, with_place
 from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import DOCUMENT_RULE, Inputs, output_path
 from gramloom.sources import layouts, tsv
 from gramloom.sources.corpus import document_lines
-from gramloom.sources.tsv import OWN_OUTPUT
+from gramloom.sources.tsv import LENIENT
+
+_RANKED = "w1 string, w2 string, w3 string, p float, place int"
 
 
 def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five stages over the 3-gram data set's SequenceFiles, and rank the predictions."""
-    inputs = Inputs(spark, data_dir)
-    predictions = build.build_knowledge_base(
+    inputs, table = Inputs(spark, data_dir), output_path(spark, "ranked")
+    build.build_knowledge_base(
         spark,
         inputs.as_sequencefiles(),
         output_path(spark, "build"),
         HEBREW,
         inputs.table("stop_words"),
+        table=table,
     )
-    return with_place(tsv.read_scores(spark, predictions))
+    return spark.read.schema(_RANKED).parquet(table)
 
 
 BUILD_KNOWLEDGE_BASE_SQL = sql.knowledge_base(sql.scored(sql.statistics(sql.RAW_RECORD_COUNTS)))
@@ -34,8 +36,8 @@ BUILD_KNOWLEDGE_BASE_SQL = sql.knowledge_base(sql.scored(sql.statistics(sql.RAW_
 
 def build_knowledge_base_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the corpus as text files, keeping only the counts and the predictions."""
-    inputs = Inputs(spark, data_dir)
-    predictions = build.build_knowledge_base(
+    inputs, table = Inputs(spark, data_dir), output_path(spark, "ranked")
+    build.build_knowledge_base(
         spark,
         inputs.as_text_files("corpus_lines"),
         output_path(spark, "build"),
@@ -43,8 +45,9 @@ def build_knowledge_base_from_text(spark: SparkSession, data_dir: str) -> DataFr
         inputs.table("stop_words"),
         input_format="text",
         keep_stages=False,
+        table=table,
     )
-    return with_place(tsv.read_scores(spark, predictions))
+    return spark.read.schema(_RANKED).parquet(table)
 
 
 BUILD_KNOWLEDGE_BASE_FROM_TEXT_SQL = sql.knowledge_base(sql.CORPUS_MODEL)
@@ -54,7 +57,7 @@ def count_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: the n-gram counts and word total of the raw records, each counted once."""
     inputs, output = Inputs(spark, data_dir), output_path(spark, "counts")
     stages.count_ngrams(spark, inputs.as_sequencefiles(), output, inputs.rule)
-    return spelled_out(tsv.read_ngram_counts(spark, output, OWN_OUTPUT))
+    return spelled_out(tsv.read_ngram_counts(spark, output, LENIENT))
 
 
 COUNT_NGRAMS_SQL = f"SELECT n, {sql.NGRAM} AS ngram, cnt FROM ({sql.RAW_RECORD_COUNTS})"
@@ -64,7 +67,7 @@ def attach_numerators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the numerators of each trigram of the stored counts."""
     output = output_path(spark, "numerators")
     stages.attach_numerators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
-    return tsv.read_trigram_stats(spark, output, OWN_OUTPUT).select(*TRIGRAM, *layouts.NUMERATORS)
+    return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.NUMERATORS)
 
 
 ATTACH_NUMERATORS_SQL = f"""
@@ -75,7 +78,7 @@ def attach_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three: the denominators of each trigram of the stored counts."""
     output = output_path(spark, "denominators")
     stages.attach_denominators(spark, Inputs(spark, data_dir).as_text_files("count_lines"), output)
-    return tsv.read_trigram_stats(spark, output, OWN_OUTPUT).select(*TRIGRAM, *layouts.DENOMINATORS)
+    return tsv.read_trigram_stats(spark, output, LENIENT).select(*TRIGRAM, *layouts.DENOMINATORS)
 
 
 ATTACH_DENOMINATORS_SQL = f"""
@@ -100,7 +103,7 @@ def arrange_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage five: every line of the stored model, numbered in the knowledge base's order."""
     output = output_path(spark, "predictions")
     stages.arrange_predictions(spark, Inputs(spark, data_dir).as_text_files("model_lines"), output)
-    return with_line_numbers(tsv.read_scores(spark, output))
+    return tsv.read_numbered_scores(spark, output)
 
 
 ARRANGE_PREDICTIONS_SQL = f"""
@@ -110,8 +113,9 @@ SELECT row_number() OVER (ORDER BY w1, w2, p DESC, w3) AS line_no, * FROM ({sql.
 def resume_build_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a build from the stored counts alone, and rank the predictions."""
     counts = Inputs(spark, data_dir).as_text_files("count_lines")
-    predictions = build.resume_build(spark, counts, output_path(spark, "build"))
-    return with_place(tsv.read_scores(spark, predictions))
+    table = output_path(spark, "ranked")
+    build.resume_build(spark, counts, output_path(spark, "build"), table=table)
+    return spark.read.schema(_RANKED).parquet(table)
 
 
 RESUME_BUILD_FROM_COUNTS_SQL = sql.knowledge_base(

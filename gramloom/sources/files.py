@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -37,15 +39,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern, in order."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+def attempts(path: str) -> Iterator[str]:
+    """The path, and then those that later attempts to write it use, as nothing is overwritten."""
+    return itertools.chain([path], (f"{path.rstrip('/')}.retry-{n}" for n in itertools.count(1)))
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of `matching_names`, without fetching the others."""
-    found = _glob(spark, pattern)
-    return found[-1].getPath().getName() if found else None
+def next_attempt(spark: SparkSession, path: str) -> str:
+    """The first of the path's `attempts` that does not exist."""
+    return next(attempt for attempt in attempts(path) if not exists(spark, attempt))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    system, location = resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
 def parquet_row_groups(spark: SparkSession, uri: str) -> int:
@@ -71,8 +84,3 @@ def publish_note(spark: SparkSession, folder: str, name: str, content: str) -> N
         stream.write(bytearray(content.encode()))
     if not system.rename(draft, resolve(spark, join(folder, name))[1]):
         raise OSError(f"could not publish {join(folder, name)}")
-
-
-def _glob(spark: SparkSession, pattern: str):
-    system, location = resolve(spark, pattern)
-    return system.globStatus(location) or []

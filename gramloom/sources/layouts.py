@@ -21,9 +21,10 @@ DENOMINATORS = ("c0", "c1", "c2")
 STATISTICS = NUMERATORS + DENOMINATORS
 
 # A longer count in delivered data is taken for damage, unless the reader is told otherwise. It can
-# allow as many digits as a double holds exactly.
+# allow as many digits as a bigint has.
 DEFAULT_DIGITS = 12
-MOST_DIGITS = 15
+MOST_DIGITS = 19
+_EXACT_IN_A_DOUBLE = 2**53
 
 
 class Layout(ABC):
@@ -53,10 +54,17 @@ class Layout(ABC):
         """Any further test of a line that matches the pattern."""
         return F.lit(True)
 
+    def widest(self) -> Layout:
+        """This layout with room for any count that a bigint holds."""
+        return type(self)(MOST_DIGITS)
+
+    def matches(self) -> Column:
+        """Whether all of the line matches the pattern."""
+        return F.col("line").rlike(rf"\A{self.pattern()}\z")
+
     def well_formed(self) -> Column:
         """Whether all of the line has this layout; false for null."""
-        matches = F.col("line").rlike(rf"\A{self.pattern()}\z")
-        return F.coalesce(matches & self.in_range(), F.lit(False))
+        return F.coalesce(self.matches() & self.in_range(), F.lit(False))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The well-formed rows, with ``line`` replaced by its fields."""
@@ -81,6 +89,9 @@ class CountLayout(Layout):
         n = F.when(beyond[2], 3).when(beyond[1], 2).when(beyond[0], 1).otherwise(0)
         return {"n": n, **words, "cnt": _value().try_cast("long")}
 
+    def in_range(self) -> Column:
+        return self.fields()["cnt"].isNotNull() if self._digits == MOST_DIGITS else F.lit(True)
+
     def line(self) -> Column:
         return F.concat_ws("\t", joined(*TRIGRAM), "cnt")
 
@@ -94,19 +105,29 @@ class StatisticsLayout(Layout):
         return rf"{_WORD} {_WORD} {_WORD}\t{_NUMBER}(?: {_NUMBER}){{5}}"
 
     def fields(self) -> dict[str, Column]:
-        counts = [number.try_cast("long") for number in self._numbers()]
+        counts = [
+            F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
+            for text in self._numbers()
+        ]
         return {**_trigram(), **dict(zip(STATISTICS, counts))}
 
     def in_range(self) -> Column:
-        plain = _value().rlike(rf"\A(?:[0-9]{{1,{self._digits}}}(?: |\z)){{6}}")
-        whole = [(x % 1 == 0) & (x < 10**self._digits) for x in self._numbers()]
-        return plain | reduce(and_, whole)
+        def whole(text: Column) -> Column:
+            rounded = text.try_cast("double")
+            fits = (rounded % 1 == 0) & (rounded < min(limit, _EXACT_IN_A_DOUBLE))
+            if limit <= _EXACT_IN_A_DOUBLE:
+                return fits
+            return F.coalesce(text.try_cast("long") <= limit - 1, fits)
+
+        limit, short = min(10**self._digits, 2**63), min(self._digits, MOST_DIGITS - 1)
+        plain = _value().rlike(rf"\A(?:[0-9]{{1,{short}}}(?: |\z)){{6}}")
+        return plain | reduce(and_, map(whole, self._numbers()))
 
     def line(self) -> Column:
         return F.concat_ws("\t", joined(*TRIGRAM), joined(*STATISTICS))
 
     def _numbers(self) -> list[Column]:
-        return [_piece(_value(), index).try_cast("double") for index in range(len(STATISTICS))]
+        return [_piece(_value(), index) for index in range(len(STATISTICS))]
 
 
 class ModelLayout(Layout):

@@ -1,9 +1,9 @@
 """Parquet tables that change by named batches, each applied wholly and once.
 
-A batch writes new Parquet folders and then a short manifest that lists the folders now making up
-each table. Readers go by the newest manifest, so they never see a batch that is half-written, and
-a batch costs as much as its own rows, not as much as the table. Nothing is overwritten or removed;
-`Store.superseded_folders` lists what may be expired. A store takes one writer at a time.
+A batch writes new Parquet folders, the parts, and then a short numbered manifest that lists the
+parts now making up each table. Readers go by the newest manifest, so they never see a batch that
+is half-written. Adding rows writes just those, and now and then merges a table's smallest parts;
+replacing a table writes all of it. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gramloom.sources import files
-from gramloom.sources.tables import literal_table
+from gramloom.sources.tables import in_file_order, literal_table
 
-_VERSION_DIGITS = 10
 _BATCH_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
@@ -28,91 +27,160 @@ _BATCH_NAME = re.compile(r"[A-Za-z0-9._-]+")
 class Table:
     """A table of a `Store`.
 
-    ``merge`` folds the rows of several batches into the table's rows, for example by summing
-    counts; without it, rows just accumulate. Each batch must be merged in itself.
+    ``merge`` folds the rows of any batches into the rows of one, for example by summing counts;
+    without it, rows just accumulate. Each batch must be merged in itself. Merged parts are sorted
+    by the column ``order``, so that a filter on it skips most of them.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    order: str | None = None
 
 
 class Store:
-    """A folder of tables that change together. One that passes ``max_parts`` is compacted."""
+    """A folder of tables that change together, each in at most ``max_parts`` parts.
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32) -> None:
+    With ``kept_batches``, a part that this object wrote is removed once that many further batches
+    have done without it. Nothing else is ever overwritten or removed; `superseded_folders` lists
+    what may be expired.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, max_parts: int = 32, kept_batches: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = root
         self._max_parts = max_parts
-        self._manifests = files.join(root, "manifests")
+        self._kept_batches = kept_batches
+        self._version = 0
+        self._last_use_of_own_part: dict[str, int] = {}
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return self._manifest_name(batch) is not None
+        return self._version_of(batch) is not None
 
     def last_batch(self) -> str | None:
         """The name of the newest batch, by which several tables can be read as of one moment."""
-        name = self._manifest_name()
-        return name and name.partition("-")[2].removesuffix(".json")
+        return self._manifest(self._newest())["batch"]
+
+    def facts(self) -> dict:
+        """What the batches so far have recorded about how the tables are filled."""
+        return self._manifest(self._newest())["facts"]
 
     def read(self, table: Table, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was just after the batch named ``as_of``."""
-        manifest = self._manifest_name(as_of)
-        if as_of is not None and manifest is None:
+        version = self._newest() if as_of is None else self._version_of(as_of)
+        if version is None:
             raise KeyError(f"no batch named {as_of!r} in {self.root}")
-        return self._read_parts(table, self._parts(manifest).get(table.name, []))
+        return self._merged(table, self._parts(table, version))
+
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """A plain scan of the table's parts, for picking out a few rows before merging them."""
+        return self._scan(table, self._parts(table, self._newest()))
 
     def commit(
         self,
         batch: str,
         add: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
+        facts: Mapping | None = None,
     ) -> bool:
         """Add rows to some tables and replace others. Returns False if the batch was known."""
         if self.has_batch(batch):
             return False
-        previous = self._manifest_name()
-        parts = self._parts(previous)
+        previous = self._newest()
+        manifest = self._manifest(previous)
+        parts = manifest["parts"]
         for table, rows in (replace or {}).items():
             parts[table.name] = [self._write_part(table, rows)]
         for table, rows in (add or {}).items():
             grown = [*parts.get(table.name, []), self._write_part(table, rows)]
-            if len(grown) > self._max_parts:
-                grown = [self._write_part(table, self._read_parts(table, grown))]
-            parts[table.name] = grown
-        if self._manifest_name() != previous:
+            parts[table.name] = self._compacted(table, grown)
+        if self._newest() != previous:
             raise RuntimeError(f"another writer changed {self.root}; apply {batch!r} again")
-        version = int(previous[:_VERSION_DIGITS]) + 1 if previous else 1
-        name = f"{version:0{_VERSION_DIGITS}d}-{batch}.json"
-        files.publish_note(self.spark, self._manifests, name, json.dumps(parts))
+        content = {"batch": batch, "parts": parts, "facts": {**manifest["facts"], **(facts or {})}}
+        claim = f"{previous + 1}-{uuid.uuid4().hex}"
+        files.publish_note(self.spark, self._claims(batch), claim, "")
+        files.publish_note(self.spark, *self._manifest_place(previous + 1), json.dumps(content))
+        self._expire({part for listed in parts.values() for part in listed}, previous + 1)
         return True
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that no new reader needs. Ask while no batch is being written."""
-        current = self._parts(self._manifest_name()).get(table.name, [])
+        current = self._parts(table, self._newest())
         names = files.matching_names(self.spark, files.join(self.root, table.name, "*"))
         parts = (files.join(table.name, name) for name in names)
         return [files.join(self.root, part) for part in parts if part not in current]
 
-    def _manifest_name(self, batch: str | None = None) -> str | None:
-        if batch is not None and not _BATCH_NAME.fullmatch(batch):
+    def _newest(self) -> int:
+        """Advance from the last version seen, in doubling strides, without listing any folder."""
+        stride = 1
+        while stride:
+            if files.exists(self.spark, files.join(*self._manifest_place(self._version + stride))):
+                self._version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._version
+
+    def _version_of(self, batch: str) -> int | None:
+        # A batch claims its number before it commits, so only the manifest proves a claim.
+        for claim in files.matching_names(self.spark, files.join(self._claims(batch), "[0-9]*")):
+            version = int(claim.partition("-")[0])
+            if version <= self._newest() and self._manifest(version)["batch"] == batch:
+                return version
+        return None
+
+    def _claims(self, batch: str) -> str:
+        if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
-        pattern = f"{'[0-9]' * _VERSION_DIGITS}-{batch or '*'}.json"
-        return files.last_matching_name(self.spark, files.join(self._manifests, pattern))
+        return files.join(self.root, "batches", f"name={batch}")
 
-    def _parts(self, manifest: str | None) -> dict[str, list[str]]:
-        if manifest is None:
-            return {}
-        return json.loads(files.read_note(self.spark, files.join(self._manifests, manifest)))
+    def _manifest_place(self, version: int) -> tuple[str, str]:
+        return files.join(self.root, "manifests"), f"{version:010d}.json"
 
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+    def _manifest(self, version: int) -> dict:
+        if not version:
+            return {"batch": None, "parts": {}, "facts": {}}
+        return json.loads(files.read_note(self.spark, files.join(*self._manifest_place(version))))
+
+    def _parts(self, table: Table, version: int) -> list[str]:
+        return self._manifest(version)["parts"].get(table.name, [])
+
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], table.schema)
         folders = [files.join(self.root, part) for part in parts]
-        rows = self.spark.read.schema(table.schema).parquet(*folders)
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    def _merged(self, table: Table, parts: list[str]) -> DataFrame:
+        rows = self._scan(table, parts)
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = files.join(table.name, uuid.uuid4().hex)
         rows.to(StructType.fromDDL(table.schema)).write.parquet(files.join(self.root, part))
+        self._last_use_of_own_part[part] = self._version
         return part
+
+    def _compacted(self, table: Table, parts: list[str]) -> list[str]:
+        """Merge the two smallest parts, and each next one that is no larger than those together."""
+        if len(parts) <= self._max_parts:
+            return parts
+        sizes = {part: files.size_of(self.spark, files.join(self.root, part)) for part in parts}
+        parts, count = sorted(parts, key=sizes.get), 2
+        while count < len(parts) and sizes[parts[count]] <= sum(map(sizes.get, parts[:count])):
+            count += 1
+        rows = self._merged(table, parts[:count])
+        merged = self._write_part(table, in_file_order(rows, table.order) if table.order else rows)
+        return [*parts[count:], merged]
+
+    def _expire(self, in_use: set[str], version: int) -> None:
+        for part, last_use in list(self._last_use_of_own_part.items()):
+            if part in in_use:
+                self._last_use_of_own_part[part] = version
+            elif self._kept_batches is not None and version - last_use > self._kept_batches:
+                system, location = files.resolve(self.spark, files.join(self.root, part))
+                system.delete(location, True)
+                del self._last_use_of_own_part[part]

@@ -51,11 +51,16 @@ def save_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_ranges(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition the rows by range, into no more parts than the names of files can keep in order."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_FILES:
+        return rows.repartitionByRange(*key)
+    return rows.repartitionByRange(MAX_ORDERED_FILES, *key)
+
+
 def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the rows so that the files they are written to, taken in name order, keep that order."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_FILES:
-        return rows.orderBy(*order)
-    return rows.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    return in_ranges(rows, *order).sortWithinPartitions(*order)
 
 
 def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:

@@ -1,15 +1,24 @@
-"""Reading and writing folders of tab-separated counts, statistics and models."""
+"""Reading and writing folders of tab-separated counts, statistics and models.
+
+The files that this library writes say so in their names. Their counts are sums, which are exact up
+to the largest bigint, and a line in one that cannot be read fails the job. Any other file is a
+delivery, whose malformed lines and overlong counts are dealt with as `BadLines` says.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gramloom.sources import layouts
+from gramloom.sources import files, layouts
 from gramloom.sources.corpus import Paths, path_list
 from gramloom.sources.layouts import Layout
+from gramloom.sources.scratch import materialize, scratch_path
+from gramloom.sources.tables import save_table
+
+OWN_FILE_PREFIX = "part-gramloom"
 
 
 class MalformedLineError(ValueError):
@@ -20,9 +29,10 @@ class MalformedLineError(ValueError):
 class BadLines:
     """What a read does with malformed lines, besides leaving them out.
 
-    ``strict`` fails the read at the first one. Otherwise they are added, with the name of their
-    file, to the Parquet table at ``quarantine``, if that is given. A count of more than
-    ``max_digits`` digits makes a line malformed; raise it for a corpus of a trillion words.
+    ``strict`` fails the read at the first one. Otherwise they go, with the name of their file, to
+    a new Parquet table at ``quarantine``, if that is given. If it exists, as when a job runs again,
+    they go to ``<quarantine>.retry-1`` and so on. A delivered count of more than ``max_digits``
+    digits makes its line malformed.
     """
 
     quarantine: str | None = None
@@ -33,27 +43,24 @@ class BadLines:
         """This policy, with the quarantine next to a job's output unless it has its own place."""
         return replace(self, quarantine=self.quarantine or f"{output.rstrip('/')}.quarantine")
 
-    def handle(self, lines: DataFrame, layout: Layout) -> None:
-        """Apply the policy to the rows whose ``line`` lacks the layout."""
+    def handle(self, malformed: DataFrame, layout: Layout) -> None:
+        """Apply the policy to rows whose ``line`` lacks the layout."""
         if self.strict:
-            if first := layout.malformed(lines).first():
+            if first := malformed.first():
                 raise MalformedLineError(f"malformed {layout.name} line: {first.asDict()}")
         elif self.quarantine:
-            layout.malformed(lines).write.mode("append").parquet(self.quarantine)
+            malformed.write.parquet(files.next_attempt(malformed.sparkSession, self.quarantine))
 
 
 STRICT = BadLines(strict=True)
 LENIENT = BadLines()
 
-# For reading back what a job wrote, whose sums may be longer than any count that it accepted.
-OWN_OUTPUT = BadLines(max_digits=layouts.MOST_DIGITS)
-
 
 def read_tsv(
     spark: SparkSession, paths: Paths, layout: Layout, bad_lines: BadLines = STRICT
 ) -> DataFrame:
     """The typed rows of the well-formed lines in the text files."""
-    return layout.parse(_checked_lines(spark, paths, layout, bad_lines))
+    return _sound_lines(spark, paths, layout, bad_lines).withColumns(layout.fields()).drop("line")
 
 
 def read_ngram_counts(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT) -> DataFrame:
@@ -71,7 +78,8 @@ def read_count_shards(spark: SparkSession, paths: Paths, bad_lines: BadLines = S
     folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
     stated = F.substring_index(folder, "/shard_id=", -1).try_cast("long")
     shard_id = F.coalesce(stated, F.xxhash64(folder)).alias("shard_id")
-    return layout.parse(_checked_lines(spark, paths, layout, bad_lines).select(shard_id, "line"))
+    lines = _sound_lines(spark, paths, layout, bad_lines).select(shard_id, "line")
+    return lines.withColumns(layout.fields()).drop("line")
 
 
 def read_trigram_stats(
@@ -88,17 +96,44 @@ def read_model(spark: SparkSession, paths: Paths, bad_lines: BadLines = STRICT)
 
 def read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
     """A model exactly as a job wrote it, with any ``p`` that damaged counts put out of range."""
-    return read_tsv(spark, paths, layouts.SCORES, OWN_OUTPUT)
+    return read_tsv(spark, paths, layouts.SCORES, LENIENT)
+
+
+def read_numbered_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_scores` with ``line_no``: the place of each line, the files taken in name order.
+
+    The lines are not shuffled. Each split of a file is numbered as it is read, and then raised by
+    the lines of the splits before it.
+    """
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+    lines = _sound_lines(spark, folder, layouts.SCORES, LENIENT)
+    read = lines.select(split, F.monotonically_increasing_id().alias("position"), "line")
+    # A second scan could cut the files differently, so the positions are stored.
+    stored = save_table(read, scratch_path(spark, "lines"))
+    extent = F.count("*").alias("size"), F.max("position").alias("last")
+    splits = stored.groupBy("split").agg(*extent)
+    offset = F.sum("size").over(Window.orderBy("split")) - F.col("last")
+    placed = stored.join(materialize(splits.select("split", offset.alias("offset"))), "split")
+    numbered = placed.select((F.col("position") + F.col("offset")).alias("line_no"), "line")
+    return numbered.withColumns(layouts.SCORES.fields()).drop("line")
 
 
 def write_tsv(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a new text folder. Sorted rows stay sorted across the files, taken in name order."""
-    rows.select(layout.line()).write.mode("errorifexists").text(path)
+    rows.select(layout.line()).write.option("mapreduce.output.basename", OWN_FILE_PREFIX).text(path)
 
 
-def _checked_lines(
+def _sound_lines(
     spark: SparkSession, paths: Paths, layout: Layout, bad_lines: BadLines
 ) -> DataFrame:
     lines = spark.read.schema("line string").text(path_list(paths), recursiveFileLookup=True)
-    bad_lines.handle(lines.withColumn("file_name", F.col("_metadata.file_path")), layout)
-    return lines
+    path = F.col("_metadata.file_path")
+    delivered = ~F.col("_metadata.file_name").startswith(OWN_FILE_PREFIX)
+
+    def sound(if_damaged: Column) -> Column:
+        judged = F.when(delivered, layout.well_formed()).when(layout.widest().matches(), True)
+        return judged.otherwise(if_damaged)
+
+    bad_lines.handle(lines.where(~sound(F.lit(False))).withColumn("file_name", path), layout)
+    complaint = F.concat(F.lit(f"damaged {layout.name} file "), path, F.lit(": "), "line")
+    return lines.where(sound(F.raise_error(complaint)))

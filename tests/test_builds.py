@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gramloom import ANY_CHARACTER, HEBREW, WordRule
 from gramloom.jobs import build, loads, stages
+from gramloom.operators.counts import COUNT_SCHEMA
+from gramloom.plans import builds
 from gramloom.plans.inputs import Inputs
-from gramloom.sources import corpus, tsv
+from gramloom.sources import corpus, layouts, tsv
 from gramloom.sources.tables import literal_table
-from tests.support import folder_lines, part_files, snapshot, tuples, write_lines
+from tests.support import (
+    folder_lines,
+    model_table,
+    part_files,
+    settings,
+    snapshot,
+    tuples,
+    write_lines,
+)
 
 # A worked example: a toy corpus and the lines that each stage must write for it.
 TOY_CORPUS = ["w1 w2 w3 w1 w2 w3", "w2 w2", "w1 w1 w3", "w1", "w3"]
@@ -84,7 +96,7 @@ def test_a_whole_build_writes_every_stage(spark, tmp_path):
     records = literal_table(spark, enumerate(TOY_CORPUS), "record_key bigint, line string")
     corpus.write_sequencefiles(records, str(tmp_path / "in"))
     predictions = build.build_knowledge_base(
-        spark, str(tmp_path / "in"), str(tmp_path / "out"), ANY_CHARACTER
+        spark, str(tmp_path / "in"), str(tmp_path / "out"), ANY_CHARACTER, stop_words=()
     )
     for stage, lines in TOY_STAGES.items():
         assert sorted(folder_lines(tmp_path / "out" / stage)) == lines
@@ -115,7 +127,7 @@ def test_a_record_counts_once_whatever_frequency_it_states(spark, tmp_path):
 def test_predictions_keep_their_order_across_files(spark, tmp_path, small_dir, many_files):
     text = Inputs(spark, small_dir).as_text_files("corpus_lines")
     output = tmp_path / "out"
-    build.build_knowledge_base(spark, text, str(output), input_format="text", keep_stages=False)
+    build.build_knowledge_base(spark, text, str(output), HEBREW, (), "text", keep_stages=False)
     assert sorted(path.name for path in output.iterdir()) == ["counts", "predictions"]
     assert len(part_files(output / "predictions")) > 1
     rows = [line.split() for line in folder_lines(output / "predictions")]
@@ -195,6 +207,106 @@ def test_a_total_of_over_twelve_digits_is_read_when_allowed(spark, tmp_path):
     assert folder_lines(tmp_path / "out") == ["a b c\t0 0 0 20000000000000 3 2"]
 
 
+def own_counts(spark, folder, total: int) -> str:
+    rows = [(0, None, None, None, total), (3, "a", "b", "c", 1)]
+    rows += [(1, word, None, None, 3) for word in "bc"] + [(2, *p, None, 2) for p in ("ab", "bc")]
+    tsv.write_tsv(literal_table(spark, rows, COUNT_SCHEMA), str(folder), layouts.COUNTS)
+    return str(folder)
+
+
+@pytest.mark.parametrize("total", [20_000_000_000_000, 2**63 - 1])
+def test_the_librarys_own_large_counts_pass_through_every_stage(spark, tmp_path, total):
+    counts = own_counts(spark, tmp_path / "counts", total)
+    halves = [str(tmp_path / "numerators"), str(tmp_path / "denominators")]
+    stages.attach_numerators(spark, counts, halves[0])
+    stages.attach_denominators(spark, counts, halves[1])
+    assert folder_lines(halves[1]) == [f"a b c\t0 0 0 {total} 3 2"]
+    assert loads.load_statistics(spark, halves, str(tmp_path / "table")).first().c0 == total
+    stages.compute_probabilities(spark, halves, str(tmp_path / "scored"))
+    (line,) = folder_lines(tmp_path / "scored")
+    assert folder_lines(build.resume_build(spark, counts, str(tmp_path / "resumed"))) == [line]
+
+
+def test_a_merged_sum_survives_the_next_merge_but_a_delivered_one_does_not(spark, tmp_path):
+    large = write_lines(tmp_path / "large.txt", "x\t600000000000", "x\t600000000000")
+    later = write_lines(tmp_path / "later.txt", "x\t5", "x\t1200000000000")
+    loads.merge_count_shards(spark, large, str(tmp_path / "first"))
+    loads.merge_count_shards(spark, [str(tmp_path / "first"), later], str(tmp_path / "second"))
+    assert folder_lines(tmp_path / "second") == ["x\t1200000000005"]
+    (refused,) = spark.read.parquet(str(tmp_path / "second.quarantine")).collect()
+    assert refused.file_name.endswith("later.txt")
+
+
+def test_damage_to_the_librarys_own_file_fails_the_job(spark, tmp_path):
+    source = write_lines(tmp_path / f"{tsv.OWN_FILE_PREFIX}-0.txt", "x\t5", "cut off")
+    with pytest.raises(Exception, match="damaged count file"):
+        loads.merge_count_shards(spark, source, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_stage_that_runs_again_sets_each_line_aside_once(spark, tmp_path, monkeypatch):
+    source = write_lines(tmp_path / "in.txt", *TOY_HALVES, "a b c\t3 2 1 0 0 0", "junk")
+    output = str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stage failed"):
+        patch.setattr(stages, "trigram_probability", failing)
+        stages.compute_probabilities(spark, source, output)
+    stages.compute_probabilities(spark, source, output)
+    assert sorted(folder_lines(output)) == TOY_PREDICTIONS
+    for attempt in ("", ".retry-1"):
+        assert spark.read.parquet(f"{output}.quarantine{attempt}").count() == 1
+        assert folder_lines(f"{output}.unscored{attempt}") == ["a b c\t3 2 1 0 0 0"]
+
+
+def test_a_build_needs_a_stop_list_or_its_waiver(spark, tmp_path, toy_text):
+    with pytest.raises(ValueError, match="stop list"):
+        build.build_knowledge_base(spark, toy_text, str(tmp_path / "out"), input_format="text")
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        builds.build_knowledge_base,
+        builds.build_knowledge_base_from_text,
+        builds.resume_build_from_counts,
+        builds.arrange_predictions,
+    ],
+)
+def test_the_whole_model_is_range_shuffled_once(spark, odd_dir, as_if_large, monkeypatch, plan):
+    rows_moved = {}
+
+    def note_shuffles(frame):
+        text = frame._jdf.queryExecution().executedPlan().toString()
+        for shuffle in re.findall(r"Exchange rangepartitioning\(.*?\)", text):
+            rows_moved[shuffle] = frame.count()
+
+    def recording(write):
+        def record(writer, *args, **options):
+            note_shuffles(writer._df)
+            return write(writer, *args, **options)
+
+        return record
+
+    for sink in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, sink, recording(getattr(DataFrameWriter, sink)))
+    note_shuffles(result := plan(spark, odd_dir))
+    # Before it, the rows of hot contexts alone may be cut into ranges.
+    *hot_contexts, whole = sorted(rows_moved.values())
+    assert len(hot_contexts) <= 1 and sum(hot_contexts) < whole == result.count()
+
+
+def test_a_hot_context_spans_several_ordered_files(spark, tmp_path, as_if_large, many_files):
+    model = {f"a b w{n:03}": (300 - n) / 512 for n in range(300)} | {"a a z": 0.5, "z z z": 0.5}
+    text, table = str(tmp_path / "text"), str(tmp_path / "table")
+    stages.write_predictions(model_table(spark, model), text, table)
+    assert sum("a b " in path.read_text() for path in part_files(text)) > 1
+    assert [line.split("\t")[0] for line in folder_lines(text)] == sorted(model)
+    places = [row.place for row in sorted(spark.read.parquet(table).collect())]
+    assert places == [1, *range(1, 301), 1]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        numbered = sorted(tsv.read_numbered_scores(spark, text).collect())
+    assert [(row[0], " ".join(row[1:4])) for row in numbered] == list(enumerate(sorted(model), 1))
+
+
 def test_shard_folders_merge_in_any_grouping(spark, tmp_path):
     shards = {"a": ["\t2", "x\t2"], "b": ["\t1", "x\t1", "x\t1"], "c": ["y\t4"]}
     for name, lines in shards.items():

@@ -11,7 +11,7 @@ from gramloom.operators.counts import ngram_counts, spelled_out
 from gramloom.plans.inputs import Inputs
 from gramloom.plans.upkeep import UPSERT_NGRAM_RECORDS_SQL
 from gramloom.sources import files, layouts
-from gramloom.sources.store import Store
+from gramloom.sources.store import Store, Table
 from gramloom.sources.tables import literal_table
 from gramloom.streaming.replay import by_arrival
 from tests.support import assert_same_rows, lines_table, query, tuples, words_table
@@ -41,15 +41,51 @@ def test_a_batch_applied_twice_counts_once_even_after_compaction(spark, store):
     assert not store.has_batch("3")
 
 
+def test_compaction_leaves_the_large_part_alone(spark, store):
+    numbers = Table("numbers", "id bigint", order="id")
+    store.commit("large", add={numbers: spark.range(50_000)})
+    large = set(store.read(numbers).inputFiles())
+    for index in range(5):
+        store.commit(f"small-{index}", add={numbers: spark.range(1)})
+    assert large < set(store.read(numbers).inputFiles())
+    assert store.read(numbers).count() == 50_005
+    assert Store(spark, store.root).last_batch() == "small-4"
+
+
+def test_only_the_parts_that_this_writer_made_expire(spark, store):
+    numbers = Table("numbers", "id bigint")
+    store.commit("inherited", replace={numbers: spark.range(9)})
+    later = Store(spark, store.root, kept_batches=1)
+    for size in range(4):
+        later.commit(f"own-{size}", replace={numbers: spark.range(size)})
+    assert len(later.superseded_folders(numbers)) == 2
+    sizes = [later.read(numbers, batch).count() for batch in ("inherited", "own-2", None)]
+    assert sizes == [9, 2, 3]
+
+
+def test_retracting_lines_that_were_never_counted_changes_nothing(spark, store):
+    corpus = literal_table(spark, [(1, "a b"), (1, "a")], "book_id bigint, line string")
+    updates.add_text(store, "part", corpus.where("line = 'a'"), RULE)
+    with pytest.raises(ValueError, match="not all counted"):
+        updates.retract_books(store, corpus, corpus, RULE)
+    with pytest.raises(ValueError, match="once_per_id"):
+        updates.add_text(store, "other", corpus, RULE, once_per_id=True)
+    assert_counts(store, "a")
+    assert store.read(updates.RETRACTED_BOOKS).isEmpty()
+
+
 def test_a_stop_during_a_merge_leaves_the_last_table_readable(spark, store, monkeypatch):
-    def stop(*args):
-        raise RuntimeError("stopped")
+    def stop(session, folder, *note, publish=files.publish_note):
+        if folder.endswith("manifests"):
+            raise RuntimeError("stopped")
+        publish(session, folder, *note)
 
     updates.add_text(store, "first", lines_table(spark, "a b"), RULE)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(files, "publish_note", stop)
         updates.add_text(store, "second", lines_table(spark, "a c"), RULE)
     assert_counts(store, "a b")
+    assert store.commit("between")
     assert updates.add_text(store, "second", lines_table(spark, "a c"), RULE)
     assert_counts(store, "a b", "a c")
 
