@@ -7,14 +7,16 @@ same popular contexts, so no step offers a path more than a few of a context's c
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import CONTEXT, TRIGRAM, joined
 from gramloom.operators.model import best_next_words, likeliest_first
 from gramloom.operators.ranking import running_totals, top_per_group
-from gramloom.operators.skew import lookup, lookup_each
-from gramloom.sources.scratch import materialize
+from gramloom.operators.skew import lookup, lookup_each, lookup_in_buckets
+from gramloom.sources.scratch import materialize, materialize_by_key
 
 _END = ("v1", "v2")
 
@@ -79,7 +81,8 @@ def sampled_paths(model: DataFrame, length: int = 10, seed: int = 0) -> DataFram
     """Each context's random ``continuation``, each word drawn by its ``p``.
 
     A draw is a hash of the seed, the starting context and the step, so the result does not depend
-    on how the rows are divided, and a retried task draws the same words.
+    on how the rows are divided, and a retried task draws the same words. The model is laid out
+    once, and a path that has ended takes no part in the later steps.
     """
     contexts, cells = _lotteries(materialize(model))
     paths = contexts.select(
@@ -90,24 +93,25 @@ def sampled_paths(model: DataFrame, length: int = 10, seed: int = 0) -> DataFram
         F.col("w2").alias("v2"),
         "lottery",
     )
-    # A path that has ended has no lottery, finds no word and passes through unchanged.
-    ended = F.col("word").isNull()
+    goes_on, ended = F.col("lottery").isNotNull(), []
     for step in range(length):
         ticket = F.floor(_uniform(seed, step) * F.col("lottery.tickets"))
         drawn = paths.withColumn("ticket", ticket).withColumn("cell", _cell("ticket"))
-        paths = (
-            lookup(drawn, cells, [*_END, "cell"], "left")
-            .where(ended | F.col("ticket").between(F.col("first"), F.col("last")))
+        extended = materialize(
+            lookup_in_buckets(drawn, cells, [*_END, "cell"])
+            .where(F.col("ticket").between(F.col("first"), F.col("last")))
             .select(
                 *CONTEXT,
                 joined("continuation", "word").alias("continuation"),
-                (F.col("words") + (~ended).cast("int")).alias("words"),
+                (F.col("words") + 1).alias("words"),
                 F.col("v2").alias("v1"),
                 F.col("word").alias("v2"),
                 F.col("next_lottery").alias("lottery"),
             )
         )
-    return paths.drop(*_END, "lottery")
+        ended.append(extended.where(~goes_on))
+        paths = extended.where(goes_on)
+    return reduce(DataFrame.unionByName, ended, paths).drop(*_END, "lottery")
 
 
 def _append(paths: DataFrame, sequels: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def _lotteries(model: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumnsRenamed({"w1": "v1", "w2": "v2", "w3": "word"})
         .select(*_END, "cell", "first", "last", "word", "next_lottery")
     )
-    return contexts, materialize(cells)
+    return contexts, materialize_by_key(cells, [*_END, "cell"])
 
 
 def _cell(ticket: str) -> Column:

@@ -16,7 +16,7 @@ from gramloom.sources.tables import literal_table
 
 HOT_KEY_SETTING = "spark.gramloom.hotKeyRows"
 
-# Unless the setting says otherwise, a key is hot if it has more rows than this and than a partition.
+# Without that setting, a key is hot if it has more rows than this and than the mean partition.
 MIN_HOT_KEY_ROWS = 100_000
 
 # Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows.
@@ -67,6 +67,24 @@ def match(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inne
     return _shuffled_join(rows, table, on, how)
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in a table from `materialize_by_key`, which stays where it is.
+
+    Only the table's rows for hot keys are shuffled, to meet the tasks that those are dealt over.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on))
+    rows = materialize(rows)
+    if (hot := hot_keys(rows, on)) is None:
+        return rows.join(table, list(on))
+
+    def part(side: DataFrame, split: bool) -> DataFrame:
+        return with_shares(side, on, hot).where((F.col("_shares") > 1) == split).drop("_shares")
+
+    dealt = _salted_join(part(rows, True), part(table, True), on, "inner", hot, _content_hash(rows))
+    return part(rows, False).join(table, list(on)).unionByName(dealt)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that match the keys: just those if the keys can be broadcast, else all."""
     if not fits_broadcast(keys):
@@ -97,7 +115,7 @@ def _hot_keys_of_each(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, DataFra
     chosen = spark.conf.get(HOT_KEY_SETTING, None)
     least = int(chosen or MIN_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least)
-    # The constant at the end is a key that every row has, so the largest count is the sample's size.
+    # Every row has the constant at the end as a key, so the largest count is the sample's size.
     hashes = F.posexplode(F.array(*map(_key_hash, keys), F.lit(0))).alias("index", "hash")
     largest = (
         rows.select(*dict.fromkeys(name for key in keys for name in key))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, reduce
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gramloom.session import is_local
 from gramloom.sources import files
-from gramloom.sources.sizing import is_scan
+from gramloom.sources.sizing import is_scan, is_small
 from gramloom.sources.tables import save_table
 
 # Scratch tables are read whole and soon, so dictionaries and statistics would not repay the time
@@ -101,6 +101,23 @@ def materialize_by_order(ngrams: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, orders).select(*ngrams.columns)
 
 
+def materialize_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `materialize`, in sorted buckets, so that no join on the key shuffles the rows again."""
+    rows, spark = materialize(rows), rows.sparkSession
+    if is_small(rows):
+        return rows
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    name = f"gramloom_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name).select(*rows.columns)
+    finally:
+        # Only the catalogue can declare buckets. The scan keeps them after the entry has gone.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @cache
 def _run_folder(spark: SparkSession, shared: str) -> str:
     folder = files.join(shared, f"gramloom-{uuid.uuid4().hex}")

@@ -54,6 +54,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(params=["as_is", "large"])
+def either_size(spark, request):
+    """Run the test with the plans for its real size, and again with those for a huge table."""
+    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+        yield
+
+
 @pytest.fixture
 def many_files(spark):
     """Keep every shuffle partition a task of its own, so that results span several files."""

@@ -21,8 +21,24 @@ def test_a_greedy_path_follows_cycles_and_stops_at_a_dead_end(spark):
     assert (paths["x"].continuation, paths["x"].words) == ("z", 1)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_sampled_paths_follow_the_model_and_its_odds(spark, request, folder):
+def test_ended_paths_enter_no_later_join(spark, monkeypatch):
+    def counting(rows, *arguments, join=generation.lookup_in_buckets):
+        sizes.append(rows.count())
+        return join(rows, *arguments)
+
+    sizes = []
+    monkeypatch.setattr(generation, "lookup_in_buckets", counting)
+    model = model_table(spark, {"a b c": 1.0, "b c d": 1.0, "x x x": 1.0})
+    paths = generation.sampled_paths(model, length=4).select("continuation")
+    assert (sizes, tuples(paths)) == ([3, 2, 1, 1], [("c d",), ("d",), ("x x x x",)])
+
+
+@pytest.mark.parametrize(
+    ("folder", "either_size"),
+    [("medium_dir", "as_is"), ("odd_dir", "large")],
+    indirect=["either_size"],
+)
+def test_sampled_paths_follow_the_model_and_its_odds(spark, request, either_size, folder):
     data_dir = request.getfixturevalue(folder)
     model = defaultdict(dict)
     for w1, w2, w3, p in query_rows(data_dir, sql_parts.STORED_MODEL):

@@ -43,6 +43,21 @@ def test_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, how):
     assert largest_task_share(found) < 0.15 < 0.3 < largest_task_share(plain)
 
 
+def test_rows_may_hold_or_gain_maps_on_their_way_through_several_tables(spark, skewed):
+    table = spark.range(997).select("id", F.create_map("id", -F.col("id")))
+    tables = [(table.toDF("key", "near"), ["key"]), (table.toDF("amount", "far"), ["amount"])]
+    found = skew.lookup_each(skewed.withColumn("own", F.array(F.create_map("id", "id"))), tables)
+    assert found.where("near[key] = -key AND far[amount] = -amount").count() == ROWS * 5 // 6
+    assert largest_task_share(found) < 0.15
+
+
+def test_a_key_is_hot_only_if_it_outweighs_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_KEY_ROWS", 100)
+    rows = materialize(spark.range(ROWS).selectExpr("if(id % 2 = 0, -1, id % 41) AS key"))
+    with settings(spark, {SMALL_TABLE_SETTING: "0"}):
+        assert skew.hot_keys(rows, ["key"]).count() == 1
+
+
 def test_exact_copies_of_a_row_are_split_by_adaptive_execution(spark, as_if_large):
     copies = materialize(spark.range(ROWS, numPartitions=8).selectExpr("id * sign(id % 3) AS key"))
     table = spark.range(ROWS).groupBy(F.col("id").cast("double").alias("key")).count()
