@@ -9,18 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import CONTEXT, TRIGRAM, joined
 from gramloom.operators.model import likeliest_first
 from gramloom.operators.ranking import best_per_group, top_per_group
-from gramloom.operators.skew import lookup, lookup_each
+from gramloom.operators.skew import hot_keys, lookup, lookup_each, with_shares
 from gramloom.operators.words import WordRule, extract_words
-from gramloom.sources.scratch import materialize
+from gramloom.sources.scratch import materialize, materialize_by_key
 
 QUESTION = (*CONTEXT, "prefix")
 
+# Up to this many keys go into the scan as a filter, by which it skips files and pages.
+MAX_PUSHED_KEYS = 2000
+
+
+class ShelvedModel:
+    """A model laid out once by context, from which many batches take only what they ask for.
+
+    A shelf is a context, or a share of one that has too many candidates for a task.
+    """
+
+    def __init__(self, model: DataFrame) -> None:
+        model = materialize(model)
+        self._hot = hot_keys(model, CONTEXT)
+        self._rows = materialize_by_key(self._shelved(model, F.hash("w3")), ["shelf"])
+
+    def for_contexts(self, requests: DataFrame) -> DataFrame:
+        """The candidates of the prepared requests' contexts. The model is never shuffled."""
+        every_share = F.explode(F.sequence(F.lit(1), F.col("_shares")))
+        asked = self._shelved(requests.select(*CONTEXT).dropna().distinct(), every_share)
+        shelves = materialize(asked.select("shelf"))
+        if len(few := shelves.take(MAX_PUSHED_KEYS + 1)) > MAX_PUSHED_KEYS:
+            return self._rows.join(shelves, "shelf", "semi").drop("shelf")
+        listed = f"shelf IN ({', '.join(f'{shelf}L' for (shelf,) in few)})" if few else "false"
+        return self._rows.where(listed).drop("shelf")
+
+    def _shelved(self, rows: DataFrame, number: Column) -> DataFrame:
+        if self._hot is None:
+            return rows.withColumn("shelf", F.xxhash64(*CONTEXT))
+        numbered = with_shares(rows, CONTEXT, self._hot).withColumn("_number", number)
+        shelf = F.xxhash64(*CONTEXT, F.pmod("_number", "_shares"))
+        return numbered.select(*rows.columns, shelf.alias("shelf"))
+
 
 def top_candidates(model: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` likeliest words of each context, and its number of ``candidates``."""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gramloom.jobs.updates import COUNTS, add_text
+from gramloom.operators.counts import merge_counts, ngram_counts
 from gramloom.operators.model import best_next_words, score_counts
+from gramloom.operators.words import extract_words
+from gramloom.sources.scratch import materialize_by_order
 from gramloom.sources.store import Table
 from gramloom.sources.tables import SCHEMAS
 from gramloom.streaming.runner import StreamJob
@@ -26,7 +29,7 @@ class CountStream(StreamJob):
         return stream.select("line_id", "book_id", "line").dropDuplicates(["line_id"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        add_text(self.store, batch, rows, self.rule)
+        add_text(self.store, batch, rows, self.rule, once_per_id=True)
 
     def result(self) -> DataFrame:
         return self.store.read(COUNTS)
@@ -36,7 +39,8 @@ class ModelRefreshStream(StreamJob):
     """Publishes each context's best next word while records of the data set arrive.
 
     Every probability depends on the word total, so each batch rescores all contexts from the
-    stored counts; the text is never counted again. The trigger interval sets how often that is.
+    merged counts, and stores those for the next batch. No text is counted and no part is merged
+    twice. The trigger interval sets how often that is.
     """
 
     schema = SCHEMAS["ngram_records"]
@@ -45,9 +49,10 @@ class ModelRefreshStream(StreamJob):
         return stream.select("line")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        add_text(self.store, batch, rows, self.rule)
-        model = score_counts(self.store.read(COUNTS))
-        self.store.commit(f"{batch}-model", replace={BEST_WORDS: best_next_words(model)})
+        fresh = ngram_counts(extract_words(rows, self.rule))
+        counts = materialize_by_order(merge_counts(self.store.read(COUNTS).unionByName(fresh)))
+        best = best_next_words(score_counts(counts))
+        self.store.commit(batch, replace={COUNTS: counts, BEST_WORDS: best})
 
     def result(self) -> DataFrame:
         return self.store.read(BEST_WORDS)

@@ -1,7 +1,13 @@
-"""Streaming jobs over the keyboard's requests."""
+"""Streaming jobs over the keyboard's requests.
+
+A watermark would drop the rows of a file that was held up, so these jobs keep their state in the
+store instead. Its tables are ordered by time, held as microseconds because Parquet's statistics
+cover those, and a batch reads only the stretch of time that its own rows touch.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.times import micros, period_start
 from gramloom.operators.ranking import top_per_group
-from gramloom.operators.skew import lookup
-from gramloom.operators.suggestions import prepare_requests, suggest
+from gramloom.operators.skew import lookup, match, narrowed_to
+from gramloom.operators.suggestions import ShelvedModel, prepare_requests, suggest
 from gramloom.operators.words import WordRule, with_kept_word
 from gramloom.sources.scratch import materialize
 from gramloom.sources.store import Table
@@ -20,32 +26,19 @@ from gramloom.streaming.runner import StreamJob
 # A request counts if it arrives at most this long after it was typed.
 MAX_DELAY = timedelta(hours=24)
 
-# Files may reach the inbox this far out of the order of their rows' arrival times.
-MAX_DISORDER = timedelta(hours=6)
-
 TRENDING_WORDS = 10
 CONFIRMING_USERS = 3
 
 
-def timely_requests(stream: DataFrame) -> DataFrame:
-    """The requests that arrived within `MAX_DELAY` of being typed, each ``request_id`` once.
-
-    A row's own times decide whether it counts, so batch sizes do not. The watermark only frees
-    state: it trails far enough that no timely request falls behind it.
-    """
-    delay = F.unix_micros("arrived_at") - F.unix_micros("typed_at")
-    return (
-        stream.where(delay.between(0, micros(MAX_DELAY)))
-        .withWatermark("typed_at", f"{(MAX_DELAY + MAX_DISORDER).total_seconds():.0f} seconds")
-        .dropDuplicates(["request_id", "typed_at"])
-    )
-
-
 def _sum_hours(hours: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("requests", "answered", "hits")]
     return hours.groupBy("hour_start").agg(*sums)
 
 
+def _sum_uses(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("start", "word").agg(F.sum("cnt").alias("cnt"))
+
+
 def _rank_words(counts: DataFrame) -> DataFrame:
     latest = counts.groupBy("window_start", "word").agg(F.max("cnt").alias("cnt"))
     leaders = top_per_group(latest, ["window_start"], [F.desc("cnt"), "word"], TRENDING_WORDS)
@@ -56,33 +49,65 @@ def _earliest_per_user(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("word", "user_id").agg(F.min("arrived_at").alias("arrived_at"))
 
 
+_SIGHTING = "word string, user_id bigint, arrived_at timestamp"
+
+COUNTED_REQUESTS = Table("counted_requests", "request_id bigint, arrived bigint", order="arrived")
 HOURLY_HITS = Table(
     "hourly_hits", "hour_start timestamp, requests bigint, answered bigint, hits bigint", _sum_hours
 )
+WINDOW_USES = Table("window_uses", "start bigint, word string, cnt bigint", _sum_uses, "start")
 RANKINGS = Table(
     "rankings", "window_start timestamp, place int, word string, cnt bigint", _rank_words
 )
-SIGHTINGS = Table(
-    "sightings", "word string, user_id bigint, arrived_at timestamp", _earliest_per_user
-)
+SIGHTINGS = Table("sightings", _SIGHTING, _earliest_per_user)
+UNCONFIRMED_SIGHTINGS = Table("unconfirmed", _SIGHTING, _earliest_per_user)
 CONFIRMED_WORDS = Table("confirmed", "word string, first_at timestamp, confirmed_at timestamp")
 
 
-class HitRateStream(StreamJob):
-    """Answers requests from a model and counts, per hour, how often a suggestion was taken."""
+def within_span(stored: DataFrame, fresh: DataFrame, time: str) -> DataFrame:
+    """The stored rows from the earliest to the latest time of the fresh ones."""
+    return stored.where(F.col(time).between(*fresh.agg(F.min(time), F.max(time)).first()))
 
-    schema = SCHEMAS["prediction_requests"]
 
-    def __init__(self, spark: SparkSession, output: str, rule: WordRule, model: DataFrame) -> None:
-        super().__init__(spark, output, rule)
-        self.model = materialize(model)
+class TimelyRequestJob(StreamJob):
+    """A job over the requests that arrived within `MAX_DELAY` of being typed, each id once.
+
+    A row's own times decide whether it counts, so neither batch sizes nor the order of files do.
+    A redelivered request is a copy of the row, with the same ``arrived_at``.
+    """
+
+    schema = SCHEMAS["prediction_requests"]
+    needs: tuple[str, ...]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return timely_requests(stream)
+        arrived = F.unix_micros("arrived_at")
+        timely = stream.where((arrived - F.unix_micros("typed_at")).between(0, micros(MAX_DELAY)))
+        return timely.select("request_id", arrived.alias("arrived"), "typed_at", *self.needs)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        counted = within_span(self.store.read(COUNTED_REQUESTS), rows, "arrived")
+        fresh = materialize(match(rows.distinct(), counted, ["request_id"], "anti"))
+        if not fresh.isEmpty():
+            self.store.commit(batch, add={COUNTED_REQUESTS: fresh, **self.additions(fresh)})
+
+    @abstractmethod
+    def additions(self, requests: DataFrame) -> dict[Table, DataFrame]:
+        """What requests that were never seen before add to the job's tables."""
+
+
+class HitRateStream(TimelyRequestJob):
+    """Answers requests from a model and counts, per hour, how often a suggestion was taken."""
+
+    needs = ("left_text", "typed_prefix", "next_word")
+
+    def __init__(self, spark: SparkSession, output: str, rule: WordRule, model: DataFrame) -> None:
+        super().__init__(spark, output, rule)
+        self.model = ShelvedModel(model)
+
+    def additions(self, requests: DataFrame) -> dict[Table, DataFrame]:
+        prepared = materialize(prepare_requests(requests, self.rule))
         hours = (
-            suggest(prepare_requests(rows, self.rule), self.model)
+            suggest(prepared, self.model.for_contexts(prepared))
             .groupBy(period_start(F.col("typed_at"), timedelta(hours=1)).alias("hour_start"))
             .agg(
                 F.count("*").alias("requests"),
@@ -90,34 +115,33 @@ class HitRateStream(StreamJob):
                 F.count_if(F.array_contains("suggestions", F.col("next_word"))).alias("hits"),
             )
         )
-        self.store.commit(batch, add={HOURLY_HITS: hours})
+        return {HOURLY_HITS: hours}
 
     def result(self) -> DataFrame:
         return self.store.read(HOURLY_HITS)
 
 
-class TrendingStream(StreamJob):
+class TrendingStream(TimelyRequestJob):
     """Ranks the words entered most in day-long windows that start every six hours.
 
-    Spark keeps the counts of the open windows and emits those that changed. Counts only rise, so
-    a window's leaders are among its former leaders and the leaders of the changed words, and a
-    batch need store no more than those.
+    Counts only rise, so a window's leaders are among its former leaders and the words of the
+    batch, and only those words' counts need be summed.
     """
 
-    schema = SCHEMAS["prediction_requests"]
-    output_mode = "update"
+    needs = ("next_word",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        entries = with_kept_word(stream, self.rule, "next_word").dropna(subset="word")
-        return (
-            timely_requests(entries.select("request_id", "typed_at", "arrived_at", "word"))
+    def additions(self, requests: DataFrame) -> dict[Table, DataFrame]:
+        fresh = materialize(
+            with_kept_word(requests, self.rule, "next_word")
+            .dropna(subset="word")
             .groupBy(F.window("typed_at", "24 hours", "6 hours"), "word")
             .agg(F.count("*").alias("cnt"))
-            .select(F.col("window.start").alias("window_start"), "word", "cnt")
+            .select(F.unix_micros("window.start").alias("start"), "word", "cnt")
         )
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        self.store.commit(batch, add={RANKINGS: _rank_words(rows)})
+        recent = within_span(self.store.read_unmerged(WINDOW_USES), fresh, "start")
+        totals = _sum_uses(narrowed_to(recent, fresh.select("start", "word")).unionByName(fresh))
+        changed = totals.withColumn("window_start", F.timestamp_micros("start"))
+        return {WINDOW_USES: fresh, RANKINGS: _rank_words(changed)}
 
     def result(self) -> DataFrame:
         return self.store.read(RANKINGS)
@@ -128,6 +152,7 @@ class NewWordStream(StreamJob):
 
     The batch that confirms a word adds it to `CONFIRMED_WORDS`, and no later one does. Rows count
     however late they are, and repeats change nothing, as only each user's first entry is kept.
+    A batch never reads `SIGHTINGS`, only those made before their word was confirmed.
     """
 
     schema = SCHEMAS["prediction_requests"]
@@ -137,17 +162,18 @@ class NewWordStream(StreamJob):
         self.known = materialize(known)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = with_kept_word(stream, self.rule, "next_word")
-        return entries.select("word", "user_id", "arrived_at").dropna()
+        return stream.select("next_word", "user_id", "arrived_at").dropna()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        fresh = materialize(_earliest_per_user(lookup(rows, self.known, ["word"], "anti")))
-        reported = self.store.read(CONFIRMED_WORDS)
-        undecided = fresh.select("word").distinct().join(reported, "word", "anti")
-        sightings = self.store.read(SIGHTINGS).unionByName(fresh)
-        evidence = lookup(sightings, undecided, ["word"], "semi")
-        confirmed = _confirmations(_earliest_per_user(evidence))
-        self.store.commit(batch, add={SIGHTINGS: fresh, CONFIRMED_WORDS: confirmed})
+        entries = with_kept_word(rows, self.rule, "next_word").dropna(subset="word")
+        fresh = materialize(_earliest_per_user(lookup(entries, self.known, ["word"], "anti")))
+        undecided = materialize(lookup(fresh, self.store.read(CONFIRMED_WORDS), ["word"], "anti"))
+        waiting = self.store.read_unmerged(UNCONFIRMED_SIGHTINGS)
+        earlier = match(waiting, undecided.select("word").distinct(), ["word"], "semi")
+        confirmed = materialize(_confirmations(_earliest_per_user(earlier.unionByName(undecided))))
+        unconfirmed = lookup(undecided, confirmed.select("word"), ["word"], "anti")
+        changes = {SIGHTINGS: fresh, UNCONFIRMED_SIGHTINGS: unconfirmed, CONFIRMED_WORDS: confirmed}
+        self.store.commit(batch, add=changes)
 
     def result(self) -> DataFrame:
         """The confirmed words with their ``users`` and times, from all sightings so far."""

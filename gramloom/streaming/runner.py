@@ -22,10 +22,14 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output here waits for the watermark, so a batch without data would have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A backlog is worked off in batches of at most this much input, or else of one file.
+BATCH_BYTES = 16 << 30
+
+# A reader of a job's table has this many further batches to finish before its files may go.
+KEPT_BATCHES = 8
+
 _BATCH_PREFIX = "micro-batch-"
 
 
@@ -37,16 +41,15 @@ class StreamJob(ABC):
     """
 
     schema: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, rule: WordRule) -> None:
         self.spark = spark
         self.rule = rule
-        self.store = Store(spark, files.join(output, "tables"))
+        self.store = Store(spark, files.join(output, "tables"), kept_batches=KEPT_BATCHES)
         self._checkpoint = files.join(output, "checkpoint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job whose state Spark keeps."""
+        """The part of the job that runs on the stream itself, with any state that Spark keeps."""
         return stream
 
     @abstractmethod
@@ -57,18 +60,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last committed batch."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
         """Look for new files every ``interval``, or, without one, only until caught up."""
         has_run = (self.store.last_batch() or "").startswith(_BATCH_PREFIX)
         if has_run and not files.exists(self.spark, self._checkpoint):
             # Numbering would start over, and the store would skip the new batches as known.
             raise FileNotFoundError(f"the stream's checkpoint is missing: {self._checkpoint}")
-        stream = self.spark.readStream.schema(self.schema).parquet(inbox)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            self.transform(reader.parquet(inbox))
+            .writeStream.option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
@@ -91,8 +95,9 @@ class StreamJob(ABC):
             path = scratch_path(self.spark, "batch")
             rows.write.parquet(path)
             stored = self.spark.read.schema(rows.schema).parquet(path)
-            if not stored.isEmpty():
-                self.apply(spread(stored), f"{_BATCH_PREFIX}{batch_id}")
+            batch = f"{_BATCH_PREFIX}{batch_id}"
+            if not self.store.has_batch(batch) and not stored.isEmpty():
+                self.apply(spread(stored), batch)
 
 
 @contextmanager

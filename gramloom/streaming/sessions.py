@@ -2,7 +2,7 @@
 
 Requests less than a gap apart always share a session, so they are first folded into slots of one
 gap's length. Only slots are ordered per user, and a user has at most 288 of them a day however
-many requests they send.
+many requests they send. The stored times are microseconds.
 """
 
 from __future__ import annotations
@@ -17,89 +17,105 @@ from gramloom.operators.skew import lookup
 from gramloom.operators.words import with_kept_word
 from gramloom.sources.scratch import materialize
 from gramloom.sources.store import Table
-from gramloom.sources.tables import SCHEMAS
-from gramloom.streaming.requests import MAX_DELAY, MAX_DISORDER, timely_requests
-from gramloom.streaming.runner import StreamJob
+from gramloom.streaming.requests import TimelyRequestJob
 
 SESSION_GAP = timedelta(minutes=5)
 
-_SESSION = ("user_id", "started_at", "ended_at")
-_SESSION_SCHEMA = (
-    "user_id bigint, started_at timestamp, ended_at timestamp, "
-    "requests bigint, words bigint, cache_hits bigint"
-)
+_SESSION = ("user_id", "started", "ended")
+
+
+def _net_sessions(changes: DataFrame) -> DataFrame:
+    net = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return net.where(F.col("sign") != 0)
+
+
+def _fold_activity(activity: DataFrame) -> DataFrame:
+    slots = activity.groupBy("user_id", "slot", "word")
+    return slots.agg(*_span(), F.sum("requests").alias("requests"))
 
-CLOSED_SESSIONS = Table("closed_sessions", _SESSION_SCHEMA)
-OPEN_SESSIONS = Table("open_sessions", _SESSION_SCHEMA)
-OPEN_ACTIVITY = Table(
-    "open_activity",
-    "user_id bigint, slot timestamp, word string, "
-    "first_at timestamp, last_at timestamp, requests bigint",
+
+SESSIONS = Table(
+    "sessions",
+    "user_id bigint, first bigint, last bigint, "
+    "requests bigint, words bigint, cache_hits bigint, sign bigint",
+    _net_sessions,
+    order="last",
+)
+ACTIVITY = Table(
+    "activity",
+    "user_id bigint, slot bigint, word string, first bigint, last bigint, requests bigint",
+    _fold_activity,
+    order="last",
 )
 
 
-class SessionStream(StreamJob):
+class SessionStream(TimelyRequestJob):
     """Keeps a table of typing sessions, the newest included.
 
-    A session stays open, and can be extended or joined to another by a late request, until no
-    timely request can reach it any more. A batch reworks only the activity of open sessions.
+    A request can extend a session or join two, however old they are. A batch reworks only the
+    sessions that its own users had around its own times: it cancels each with a row of the
+    opposite ``sign`` and adds what they have become.
     """
 
-    schema = SCHEMAS["prediction_requests"]
+    needs = ("user_id", "next_word")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = with_kept_word(stream.dropna(subset="user_id"), self.rule, "next_word")
-        needed = entries.select("request_id", "user_id", "typed_at", "arrived_at", "word")
-        return timely_requests(needed).select("user_id", "typed_at", "word")
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        activity = materialize(_in_sessions(_into_slots(rows, self.store.read(OPEN_ACTIVITY))))
-        newest = rows.agg(F.max(F.unix_micros("typed_at"))).first()[0]
-        horizon = newest - micros(MAX_DELAY + MAX_DISORDER + SESSION_GAP)
-        is_open = F.unix_micros("ended_at") >= horizon
-        self.store.commit(
-            batch,
-            add={CLOSED_SESSIONS: _summarize(activity.where(~is_open))},
-            replace={
-                OPEN_SESSIONS: _summarize(activity.where(is_open)),
-                OPEN_ACTIVITY: activity.where(is_open),
-            },
-        )
+        return super().transform(stream.dropna(subset="user_id"))
+
+    def additions(self, requests: DataFrame) -> dict[Table, DataFrame]:
+        fresh = materialize(_into_slots(with_kept_word(requests, self.rule, "next_word")))
+        nearby = _overlapping(self.store.read_unmerged(SESSIONS), fresh, micros(SESSION_GAP))
+        reopened = materialize(_net_sessions(nearby))
+        earlier = _overlapping(self.store.read_unmerged(ACTIVITY), reopened)
+        sessions = _summarize(_in_sessions(materialize(earlier.unionByName(fresh))))
+        changes = sessions.withColumn("sign", F.lit(1))
+        cancelled = reopened.withColumn("sign", F.lit(-1))
+        return {ACTIVITY: fresh, SESSIONS: changes.unionByName(cancelled)}
 
     def result(self) -> DataFrame:
-        batch = self.store.last_batch()
-        closed = self.store.read(CLOSED_SESSIONS, as_of=batch)
-        return closed.unionByName(self.store.read(OPEN_SESSIONS, as_of=batch))
-
-
-def _into_slots(requests: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add requests to the earlier activity, one row per user, slot and word."""
-    fresh = requests.select(
-        "user_id",
-        period_start(F.col("typed_at"), SESSION_GAP).alias("slot"),
-        "word",
-        F.col("typed_at").alias("first_at"),
-        F.col("typed_at").alias("last_at"),
-        F.lit(1).alias("requests"),
-    )
-    return materialize(
-        earlier.unionByName(fresh)
-        .groupBy("user_id", "slot", "word")
-        .agg(*_span(), F.sum("requests").alias("requests"))
-    )
+        return self.store.read(SESSIONS).select(
+            "user_id",
+            F.timestamp_micros("first").alias("started_at"),
+            F.timestamp_micros("last").alias("ended_at"),
+            "requests",
+            "words",
+            "cache_hits",
+        )
+
+
+def _into_slots(requests: DataFrame) -> DataFrame:
+    """One row per user, slot and word."""
+    typed = F.unix_micros("typed_at")
+    slot = F.unix_micros(period_start(F.col("typed_at"), SESSION_GAP))
+    columns = {"slot": slot, "first": typed, "last": typed, "requests": F.lit(1)}
+    return _fold_activity(requests.withColumns(columns))
+
+
+def _overlapping(stored: DataFrame, rows: DataFrame, margin: int = 0) -> DataFrame:
+    """The stored rows that come within the margin of the time that their user's rows span."""
+
+    def reaches(start: Column | int, end: Column | int) -> Column:
+        return (F.col("last") >= start - margin) & (F.col("first") <= end + margin)
+
+    earliest, latest = rows.agg(*_span()).first()
+    if earliest is None:
+        return stored.limit(0)
+    spans = rows.groupBy("user_id").agg(*_span()).toDF("user_id", "start", "end")
+    found = lookup(stored.where(reaches(earliest, latest)), spans, ["user_id"])
+    return found.where(reaches(F.col("start"), F.col("end"))).select(*stored.columns)
 
 
 def _in_sessions(activity: DataFrame) -> DataFrame:
-    """Add the ``started_at`` and ``ended_at`` of its session to each row of stored activity."""
+    """Add the times at which its session ``started`` and ``ended`` to each row of activity."""
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
-    opening = F.when(pause.isNull() | (pause > micros(SESSION_GAP)), F.col("first_at"))
+    pause = F.col("first") - F.lag("last").over(in_order)
+    opening = F.when(pause.isNull() | (pause > micros(SESSION_GAP)), F.col("first"))
     slots = (
         activity.groupBy("user_id", "slot")
         .agg(*_span())
         .withColumn("opening", opening)
-        .withColumn("started_at", F.max("opening").over(in_order))
-        .withColumn("ended_at", F.max("last_at").over(Window.partitionBy("user_id", "started_at")))
+        .withColumn("started", F.max("opening").over(in_order))
+        .withColumn("ended", F.max("last").over(Window.partitionBy("user_id", "started")))
     )
     return lookup(activity, slots.select("slot", *_SESSION), ["user_id", "slot"])
 
@@ -115,8 +131,9 @@ def _summarize(activity: DataFrame) -> DataFrame:
             F.sum(uses).alias("words"),
             (F.sum(uses) - F.count("word")).alias("cache_hits"),
         )
+        .withColumnsRenamed({"started": "first", "ended": "last"})
     )
 
 
 def _span() -> list[Column]:
-    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    return [F.min("first").alias("first"), F.max("last").alias("last")]

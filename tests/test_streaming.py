@@ -12,6 +12,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gramloom import WordRule
+from gramloom.jobs.updates import retract_books
+from gramloom.operators import suggestions
 from gramloom.plans import streams
 from gramloom.plans.inputs import Inputs
 from gramloom.sources.tables import SCHEMAS, literal_table
@@ -19,7 +21,7 @@ from gramloom.streaming import requests, sessions
 from gramloom.streaming.corpus import CountStream, ModelRefreshStream
 from gramloom.streaming.replay import replay
 from tests.odd_tables import START
-from tests.support import assert_same_rows, query, tuples
+from tests.support import assert_same_rows, model_table, query, tuples
 
 RULE = WordRule()
 
@@ -41,14 +43,13 @@ def request(request_id, user, minute, word, late_by=0):
     return request_id, user, typed, typed + timedelta(minutes=late_by), "", "", word
 
 
-def crash_on_commit(patch, job, suffix="", after_writing=False):
+def crash_on_commit(patch, job, after_writing=False):
     commit = job.store.commit
 
     def crashing(batch, **changes):
-        if after_writing or not batch.endswith(suffix):
+        if after_writing:
             commit(batch, **changes)
-        if batch.endswith(suffix):
-            raise RuntimeError("crash")
+        raise RuntimeError("crash")
 
     patch.setattr(job.store, "commit", crashing)
 
@@ -100,7 +101,7 @@ def test_readers_keep_the_last_model_until_the_next_is_whole(spark, tmp_path, de
     deliver(job, [(1, "f", "a b c", START), (2, "f", "x y z", START)])
     published = tuples(job.result())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        crash_on_commit(patch, job, suffix="-model")
+        crash_on_commit(patch, job)
         deliver(job, [(3, "f", "a b d", START), (4, "f", "a b d", START)])
     assert tuples(job.result()) == published
 
@@ -110,7 +111,9 @@ def test_readers_keep_the_last_model_until_the_next_is_whole(spark, tmp_path, de
     assert refreshed[1][3] < published[1][3]
 
 
-def test_a_new_word_is_written_once_when_its_third_user_enters_it(spark, tmp_path, deliver):
+def test_a_new_word_is_written_once_when_its_third_user_enters_it(
+    spark, tmp_path, deliver, monkeypatch
+):
     known = literal_table(spark, [("old",)], SCHEMAS["stop_words"])
     job = requests.NewWordStream(spark, str(tmp_path / "job"), RULE, known)
 
@@ -122,13 +125,18 @@ def test_a_new_word_is_written_once_when_its_third_user_enters_it(spark, tmp_pat
     assert confirmed() == []
     deliver(job, [request(4, 3, 3, "new")])
     assert confirmed() == ["new"]
-    deliver(job, [request(5, 4, 4, "new"), request(4, 3, 3, "new")])
+    with monkeypatch.context() as patch:
+        scan, scanned = job.store._scan, set()
+        patch.setattr(job.store, "_scan", lambda *what: scanned.add(what[0]) or scan(*what))
+        deliver(job, [request(5, 4, 4, "new"), request(4, 3, 3, "new")])
+    assert scanned == {requests.UNCONFIRMED_SIGHTINGS, requests.CONFIRMED_WORDS}
+    assert job.store.read_unmerged(requests.UNCONFIRMED_SIGHTINGS).count() == 2
     assert confirmed() == ["new"]
     (row,) = job.result().collect()
     assert (row.users, row.confirmed_at - row.first_at) == (4, timedelta(minutes=3))
 
 
-def test_a_late_request_joins_two_sessions_and_old_sessions_close(spark, tmp_path, deliver):
+def test_a_late_request_joins_two_sessions_however_old_they_are(spark, tmp_path, deliver):
     job = sessions.SessionStream(spark, str(tmp_path / "job"), RULE)
 
     def summary():
@@ -140,7 +148,53 @@ def test_a_late_request_joins_two_sessions_and_old_sessions_close(spark, tmp_pat
     assert summary() == [(1, 3, 3, 1), (2, 1, 0, 0)]
     deliver(job, [request(5, 3, 9000, "c")])
     assert summary() == [(1, 3, 3, 1), (2, 1, 0, 0), (3, 1, 1, 0)]
-    assert [row.user_id for row in job.store.read(sessions.OPEN_ACTIVITY).collect()] == [3]
+    assert job.store.read_unmerged(sessions.SESSIONS).where("user_id = 2").count() == 1
+    held_up = [request(6, 1, 15, "b"), request(1, 1, 0, "a"), request(7, 1, 21, "b")]
+    deliver(job, held_up)
+    assert summary() == [(1, 1, 1, 0), (1, 4, 4, 2), (2, 1, 0, 0), (3, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("kind", ["trending", "hit_rate"])
+def test_a_file_that_was_held_up_for_days_still_counts_once(spark, tmp_path, deliver, kind):
+    if kind == "trending":
+        job, counted = requests.TrendingStream(spark, str(tmp_path / "job"), RULE), "cnt / 4"
+    else:
+        model = model_table(spark, {"a b c": 0.5})
+        job, counted = requests.HitRateStream(spark, str(tmp_path / "job"), RULE, model), "requests"
+    for rows in ([(1, 0)], [(2, 4320)], [(3, 4400)], [(1, 0), (4, 1), (4, 1)]):
+        deliver(job, [request(request_id, 1, minute, "a") for request_id, minute in rows])
+    assert job.result().selectExpr(f"sum({counted})").first()[0] == 4
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 100])
+def test_a_batch_takes_its_contexts_from_the_model_without_shuffling_it(
+    spark, as_if_large, monkeypatch, pushed_keys
+):
+    monkeypatch.setattr(suggestions, "MAX_PUSHED_KEYS", pushed_keys)
+    model = model_table(spark, {f"a b{n % 9 * (n % 2)} w{n}": 0.5 for n in range(60)})
+    asked = literal_table(spark, [("a", "b0"), ("a", "b3"), (None, "a")], "w1 string, w2 string")
+    found = suggestions.ShelvedModel(model).for_contexts(asked)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == (not pushed_keys)
+    assert tuples(found) == tuples(model.where("w2 IN ('b0', 'b3')"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    job, inbox = CountStream(spark, str(tmp_path / "job"), RULE), str(tmp_path / "inbox")
+    for line_id in range(3):
+        lines = literal_table(spark, [(line_id, None, 1, "a", START)], job.schema)
+        lines.coalesce(1).write.mode("append").parquet(inbox)
+    job.start(inbox, batch_bytes=1).awaitTermination()
+    assert job.store.last_batch() == "micro-batch-2"
+
+
+def test_retracting_a_book_whose_line_came_twice_equals_a_recount(spark, tmp_path, deliver):
+    job = CountStream(spark, str(tmp_path / "job"), RULE)
+    deliver(job, [(1, 7, 1, "a b", START), (2, 8, 1, "a", START)])
+    deliver(job, [(1, 7, 1, "a b", START)])
+    delivered = spark.read.parquet(str(tmp_path / "inbox"))
+    assert retract_books(job.store, delivered, delivered.where("book_id = 7"), RULE)
+    assert tuples(job.result()) == [(0, None, None, None, 1), (1, "a", None, None, 1)]
 
 
 @pytest.mark.parametrize(
