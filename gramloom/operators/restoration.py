@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import select_order, trigrams, windows
+from gramloom.operators.lattices import solve_each
 from gramloom.operators.ranking import best_per_group
 from gramloom.operators.skew import lookup, lookup_each
 from gramloom.sources.scratch import materialize, materialize_by_order
@@ -14,6 +17,9 @@ from gramloom.sources.scratch import materialize, materialize_by_order
 _ANY_LETTER = " "
 _NO_NEIGHBOUR = ""
 
+# Finding a letter takes time in proportion to its place, so pieces are cut from blocks of a word.
+_BLOCK_LETTERS = 128
+
 
 def guess_middle_words(words: DataFrame, trigram_counts: DataFrame) -> DataFrame:
     """For each inner ``word``, the ``guess`` most often counted between its neighbours."""
@@ -89,49 +95,46 @@ def near_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
 def split_unknown_words(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The likeliest split into known words of each distinct ``word`` that is not known itself.
 
-    ``known`` is a table ``word, cnt``. A join finds the known pieces of each word, and a
-    dynamic programme over that one word's pieces picks the best path through them.
+    ``known`` is a table ``word, cnt``. A join finds the known pieces of each word, and one pass
+    over them, in the order of their ends, finds the best path. The work is linear in its length.
     """
     known = materialize(known)
     total = known.agg(F.sum("cnt")).scalar()
     scores = known.select(F.col("word").alias("piece"), F.log(F.col("cnt") / total).alias("score"))
     sizes = known.agg(F.collect_set(F.length("word"))).scalar()
-    start, size = F.col("start"), F.col("size")
-    pieces = (
-        materialize(candidates.select("word").join(known, "word", "anti"))
-        .select("word", F.explode(sizes).alias("size"))
-        .where(size < F.length("word"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - size)))
-        .withColumn("piece", F.substr("word", start + 1, size))
+    unknown = candidates.select("word").join(known, "word", "anti")
+    digest = F.unhex(F.sha2("word", 224))
+    base, at, size = F.col("base"), F.col("at"), F.col("size")
+    blocks = materialize(
+        unknown.select("word", digest.alias("id"), F.length("word").alias("length"))
+        .withColumn("base", F.explode(F.expr(f"sequence(0, length - 1, {_BLOCK_LETTERS})")))
+        .withColumn("word", F.substr("word", base + 1, _BLOCK_LETTERS + F.array_max(sizes)))
     )
-    edge = F.struct((start + size).alias("end"), "start", "piece", "score")
-    lattices = (
-        lookup(pieces, scores, ["piece"])
-        .groupBy("word")
-        .agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    last = F.least(F.length("word") - size, F.lit(_BLOCK_LETTERS - 1))
+    pieces = (
+        blocks.withColumn("size", F.explode(sizes))
+        .where(size <= F.length("word"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+        .withColumns({"end": base + at + size, "piece": F.substr("word", at + 1, size)})
+        .select("id", "end", "length", "piece")
     )
-    best = _best_path(F.col("edges"), F.length("word"))
-    paths = lattices.select("word", F.inline(F.array(best)))
-    return paths.dropna(subset="log_p").select("word", "pieces", "log_p")
-
-
-def _best_path(edges: Column, length: Column) -> Column:
-    """The ``log_p`` and ``pieces`` of the best chain of edges from 0 to ``length``, or null."""
-
-    def extend(best: Column, end: Column) -> Column:
-        def via(edge: Column) -> Column:
-            before = best[edge["start"]]
-            return F.struct(
-                (before["log_p"] + edge["score"]).alias("log_p"),
-                F.concat_ws(" ", before["pieces"], edge["piece"]).alias("pieces"),
-            )
-
-        arriving = F.filter(edges, lambda e: (e["end"] == end) & best[e["start"]].isNotNull())
-        return F.concat(best, F.array(F.array_max(F.transform(arriving, via))))
-
-    origin = F.array(F.struct(F.lit(0.0), F.lit(None)))
-    typed = origin.cast("array<struct<log_p: double, pieces: string>>")
-    return F.aggregate(F.sequence(F.lit(1), length), typed, extend)[length]
+    edges = lookup(pieces, scores, ["piece"]).select(*pieces.columns, "score")
+    return solve_each(edges, _best_split, "word string, pieces string, log_p double")
+
+
+def _best_split(_: bytes, edges: Iterable[tuple]) -> Iterator[tuple[str, str, float]]:
+    """The best chain of pieces that spells a whole word, if there is one."""
+    best = {0: (0.0, "")}
+    for end, length, piece, score in edges:
+        if before := best.get(end - len(piece)):
+            arrival = before[0] + score, piece
+            best[end] = max(best.get(end, arrival), arrival)
+    if length in best:
+        pieces, end = [], length
+        while end:
+            pieces.append(best[end][1])
+            end -= len(pieces[-1])
+        yield "".join(reversed(pieces)), " ".join(reversed(pieces)), best[length][0]
 
 
 def _within_reach(words: DataFrame, others: DataFrame) -> DataFrame:

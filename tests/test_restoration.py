@@ -8,7 +8,9 @@ from functools import cache
 
 import pytest
 
+from gramloom.operators.restoration import split_unknown_words
 from gramloom.plans import heldout
+from gramloom.sources.tables import literal_table
 from tests.support import kept_words
 
 
@@ -33,3 +35,11 @@ def test_splits_are_the_best_of_all_possible(spark, request, as_if_large, folder
         assert "".join(pieces) == row.word
         assert row.log_p == pytest.approx(expected[row.word])
         assert row.log_p == pytest.approx(sum(scores[piece] for piece in pieces))
+
+
+def test_a_word_of_twenty_thousand_letters_is_split_whole(spark):
+    known = literal_table(spark, [("א", 2), ("אאא", 1), ("ב" * 300, 1)], "word string, cnt bigint")
+    word = "א" * 19_701 + "ב" * 300
+    (row,) = split_unknown_words(literal_table(spark, [(word,)], "word string"), known).collect()
+    assert (row.word, row.pieces) == (word, "אאא " * 6567 + "ב" * 300)
+    assert row.log_p == pytest.approx(6568 * math.log(1 / 4))
