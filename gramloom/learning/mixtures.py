@@ -7,19 +7,17 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.functions.smoothing import ratio
 from gramloom.operators.counts import count_order, select_order
 from gramloom.operators.evaluation import heldout_stats
-from gramloom.operators.skew import lookup
+from gramloom.operators.ranking import number_rows
+from gramloom.operators.skew import lookup, match
 from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
 
-# The weights, one per pair of genres, travel in the plan; genres are a short list of labels.
-MAX_GENRES = 200
-
 
 class Mixture(NamedTuple):
     """Mixing weights, and the perplexity of the trials under them."""
@@ -28,34 +26,28 @@ class Mixture(NamedTuple):
     perplexity: float
 
 
-def mixture_iterations(
-    trials: DataFrame, estimates: Sequence[Column], group: Column | None = None, groups: int = 1
-) -> Iterator[dict[int, Mixture]]:
-    """Yield each group's mixture: first with equal weights, then after each further iteration.
+def mixture_iterations(trials: DataFrame, estimates: Sequence[Column]) -> Iterator[Mixture]:
+    """Yield the mixture: first with equal weights, then after each further iteration.
 
-    ``trials`` has a weight ``cnt``, and ``estimates`` are the components' probabilities of a trial,
-    of which one at least must be positive. ``group`` numbers independent problems from 0. Each
-    iteration is one aggregation over the stored trials that returns a row per group.
+    ``trials`` has a weight ``cnt``, and ``estimates`` are a few components' probabilities of a
+    trial, of which one at least must be positive. Each iteration is one aggregation over the
+    stored trials. Without trials there is no mixture.
     """
     names = [f"q{index}" for index in range(len(estimates))]
-    stored = materialize(
-        trials.select(F.lit(0) if group is None else group, *estimates, "cnt").toDF(
-            "group", *names, "cnt"
-        )
-    )
-    cnt, shares = F.col("cnt"), [F.col("weights")[i] * F.col(name) for i, name in enumerate(names)]
-    mixed = sum(shares[1:], shares[0])
-    means = [
-        (F.sum(cnt * F.log(mixed)) / F.sum(cnt)).alias("log_p"),
-        F.array(*[F.sum(cnt * share / mixed) / F.sum(cnt) for share in shares]).alias("updated"),
-    ]
-    weights = [[1 / len(names)] * len(names) for _ in range(groups)]
+    stored = materialize(trials.select(*estimates, "cnt").toDF(*names, "cnt"))
+    weights = [1 / len(names)] * len(names)
     while True:
-        weighted = stored.withColumn("weights", F.lit(weights)[F.col("group")])
-        rows = weighted.groupBy("group").agg(*means).collect()
-        yield {row.group: Mixture(weights[row.group], math.exp(-row.log_p)) for row in rows}
-        for row in rows:
-            weights[row.group] = row.updated
+        shares = [F.col("weights")[index] * F.col(name) for index, name in enumerate(names)]
+        mixed = sum(shares[1:], shares[0])
+        terms = [F.log(mixed), *(share / mixed for share in shares)]
+        # Generated as a row, the weights stay out of the compiled code, which is then reused.
+        weighted = stored.withColumn("weights", F.explode(F.lit([weights])))
+        means = [F.sum(F.col("cnt") * term) / F.sum("cnt") for term in terms]
+        log_p, *updated = weighted.agg(*means).first()
+        if log_p is None:
+            return
+        yield Mixture(weights, math.exp(-log_p))
+        weights = updated
 
 
 def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 20) -> DataFrame:
@@ -66,11 +58,7 @@ def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 2
     trials = heldout_stats(count_order(heldout, 3), counts).where(F.col("n1") > 0)
     estimates = [ratio("n1", "c0"), ratio("n2", "c1"), ratio("n3", "c2")]
     fits = islice(mixture_iterations(trials, estimates), 1, iterations + 1)
-    rows = [
-        (iteration, *mixture.weights, mixture.perplexity)
-        for iteration, fit in enumerate(fits, start=1)
-        for mixture in fit.values()
-    ]
+    rows = [(number, *fit.weights, fit.perplexity) for number, fit in enumerate(fits, start=1)]
     schema = "iteration int, l1 double, l2 double, l3 double, perplexity double"
     return literal_table(heldout.sparkSession, rows, schema)
 
@@ -78,39 +66,48 @@ def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 2
 def fit_genre_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 20) -> DataFrame:
     """For each genre of held-out text, the ``weight`` of each ``model_genre``'s bigram model.
 
-    ``counts`` holds the total, words and pairs of each ``model_genre``.
+    ``counts`` holds the total, words and pairs of each ``model_genre``. The weights are a table
+    and a trial lists only the models that have seen it, so there may be any number of genres.
     """
     counts = materialize_by_order(counts)
-    schema = "text_genre string, model_genre string, weight double"
-    tried = materialize(count_order(heldout.dropna(subset="genre"), 2, ["genre"]))
-    texts, models = _labels(tried, "genre"), _labels(select_order(counts, 0), "model_genre")
-    if not texts or not models:
-        return literal_table(heldout.sparkSession, [], schema)
-
+    texts = heldout.dropna(subset="genre").withColumnRenamed("genre", "text_genre")
     firsts = select_order(counts, 1).select("model_genre", "w1", F.col("cnt").alias("first"))
-    q = ratio("cnt", "first")
-    by_model = [F.sum(F.when(F.col("model_genre") == name, q).otherwise(0.0)) for name in models]
-    estimates = (
-        lookup(select_order(counts, 2), firsts, ["model_genre", "w1"])
-        .groupBy("w1", "w2")
-        .agg(F.array(*by_model).alias("q"))
+    pairs = lookup(select_order(counts, 2), firsts, ["model_genre", "w1"])
+    estimates = pairs.select("model_genre", "w1", "w2", ratio("cnt", "first").alias("q"))
+    seen = materialize(count_order(texts, 2, ["text_genre"]).join(estimates, ["w1", "w2"]))
+
+    both = ["text_genre", "model_genre"]
+    slots = materialize(number_rows(seen.select(*both).distinct(), both[:1], both[1:], "slot"))
+    trials = materialize(
+        lookup(seen, slots, both)
+        .groupBy("text_genre", "w1", "w2", "cnt")
+        .agg(F.collect_list(F.struct(F.col("slot").cast("int").alias("slot"), "q")).alias("models"))
+        .drop("w1", "w2")
     )
-    fits = mixture_iterations(
-        tried.join(estimates, ["w1", "w2"]),
-        [F.col("q")[index] for index in range(len(models))],
-        group=(F.array_position(F.lit(texts), F.col("genre")) - 1).cast("int"),
-        groups=len(texts),
+    # Only the ratios within a text genre matter until the end, so equal masses are equal weights.
+    masses = slots.withColumn("mass", F.lit(1.0))
+    for _ in range(iterations):
+        masses = _shared_out(trials, masses)
+
+    weight = F.col("mass") / F.sum("mass").over(Window.partitionBy("text_genre"))
+    fitted = masses.select("text_genre", "slot", weight.alias("weight"))
+    models = select_order(counts, 0).agg(F.collect_list("model_genre")).scalar()
+    every = slots.select("text_genre").distinct().withColumn("model_genre", F.explode(models))
+    known = match(slots, fitted, ["text_genre", "slot"]).drop("slot")
+    return match(every, known, both, "left").fillna(0.0, "weight")
+
+
+def _shared_out(trials: DataFrame, masses: DataFrame) -> DataFrame:
+    """Divide each trial among its models by mass times estimate, and sum that as their new mass."""
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "mass")))["mass"].alias("masses")
+    by_genre = materialize(masses.groupBy("text_genre").agg(in_order))
+    weighted = lookup(trials, by_genre, ["text_genre"])
+    claims = F.transform("models", lambda model: F.get("masses", model["slot"] - 1) * model["q"])
+    mixed = F.aggregate("claims", F.lit(0.0), lambda total, claim: total + claim)
+    return (
+        weighted.withColumn("claims", claims)
+        .withColumn("unit", F.col("cnt") / mixed)
+        .select("text_genre", "unit", F.inline(F.arrays_zip("models", "claims")))
+        .groupBy("text_genre", "models.slot")
+        .agg(F.sum(F.col("claims") * F.col("unit")).alias("mass"))
     )
-    rows = [
-        (texts[group], model, weight)
-        for group, mixture in next(islice(fits, iterations, None)).items()
-        for model, weight in zip(models, mixture.weights)
-    ]
-    return literal_table(heldout.sparkSession, rows, schema)
-
-
-def _labels(rows: DataFrame, column: str) -> list[str]:
-    found = rows.select(column).distinct().take(MAX_GENRES + 1)
-    if len(found) > MAX_GENRES:
-        raise ValueError(f"{column} has over {MAX_GENRES} values, so it is not a list of labels")
-    return sorted(row[0] for row in found)

@@ -104,5 +104,5 @@ def _fit_weights(
         tables.append((rest.toDF(word, f"{view}_rest"), [word]))
     trials = lookup_each(triples, tables, "left").fillna(0.0)
     estimates = [F.col(view) + F.col(f"{view}_rest") * F.col("base") for view in _VIEWS]
-    fit = next(islice(mixture_iterations(trials, estimates), iterations, None))
-    return dict(zip(_VIEWS, fit[0].weights if fit else [1.0, 0.0]))
+    fit = next(islice(mixture_iterations(trials, estimates), iterations, None), None)
+    return dict(zip(_VIEWS, fit.weights if fit else [1.0, 0.0]))

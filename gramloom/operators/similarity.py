@@ -1,120 +1,112 @@
 """An exact similarity join of words on their sets of followers.
 
-Joining words on every shared follower would pair nearly all of them through the few followers
-that almost every word has. So each word carries its *common* followers as a bitmap, whose overlap
-with another is a bit count, and words meet only where a similar pair must:
+Followers are ordered rarest first. Two similar sets share so many that the first ``k`` of those
+they share come early in both (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Words are
+therefore listed under their early followers, and a list that is long is divided by a second shared
+follower, and again by a third (Wang, Li and Feng, 2012). Words meet only in the final lists, and
+each pair that has enough followers left to reach the threshold is then verified, once.
 
-* on a rare follower, which also counts the rare followers that they share; or
-* on a common one, but only if it and their still commoner ones could make them similar alone
-  (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
-
-A second bitmap, of hashed rare followers, bounds the overlap (Sandes, Teodoro and Melo, 2020), so
-the join emits only pairs that can still reach the threshold. No set of followers is ever collected.
+No set of followers is ever collected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import bigrams
-from gramloom.operators.ranking import top_overall
+from gramloom.operators.ranking import number_rows
 from gramloom.operators.skew import lookup
 from gramloom.sources.scratch import materialize
 
-# The words that share a follower are compared in tiles of about this many by this many.
+# A list of up to this many words is not worth dividing.
+SHORT_LIST = 32
+
+# A list that dividing does not shorten is compared in tiles of about this many by this many.
 TILE_SIZE = 1024
 
+_MOST_FOLLOWERS_PER_KEY = 4
+
 # Keeps rounding from making a filter stricter than the exact test at the end.
 _SLACK = 1e-9
 
 
 def similar_by_followers(
-    words: DataFrame, threshold: float = 0.3, min_followers: int = 5, bitmap_longs: int = 8
+    words: DataFrame, threshold: float = 0.3, min_followers: int = 5
 ) -> DataFrame:
     """All ``word_a < word_b`` whose followers' Jaccard ``similarity`` reaches the threshold."""
-    bitmaps = range(bitmap_longs)
-    edges = materialize(bigrams(words).select("w1", "w2").distinct().toDF("word", "follower"))
-    postings = materialize(_postings(edges, threshold, min_followers, bitmaps))
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"a.{name}"), F.col(f"b.{name}")
-
+    sets = follower_sets(words, min_followers)
     sizes = F.col("a.size") + F.col("b.size")
-    common, parity = ([both(f"{name}{i}") for i in bitmaps] for name in ("common", "parity"))
-    shared_common = sum(F.bit_count(a.bitwiseAND(b)) for a, b in common)
-    differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in parity)
-    most_rare = F.least(*both("rare"), F.floor((sum(both("rare")) - differing) / 2))
-    needed = threshold / (1 + threshold) * sizes - _SLACK
-    promising = (
-        (F.least(*both("size")) >= needed)
-        & (F.col("a.word") < F.col("b.word"))
-        & (shared_common + F.when(F.col("a.is_rare"), most_rare).otherwise(0) >= needed)
-    )
-    shared = F.col("common") + F.count_if("is_rare")
-    return (
-        _tiled_self_join(postings)
-        .where(promising)
-        .select(*both("word"), sizes, shared_common, "a.is_rare")
-        .toDF("word_a", "word_b", "sizes", "common", "is_rare")
-        .groupBy("word_a", "word_b", "sizes", "common")
-        .agg((shared / (F.col("sizes") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .drop("sizes", "common")
+    pairs = (
+        meetings(sets, threshold, min_followers)
+        .where(F.least("a.reach", "b.reach") >= threshold / (1 + threshold) * sizes - _SLACK)
+        .select("a.word", F.col("b.word").alias("other"), sizes.alias("sizes"))
+        .distinct()
     )
+    members = sets.select("word", "follower")
+    asked = lookup(members, pairs, ["word"])
+    shared = lookup(asked, members.toDF("other", "follower"), ["other", "follower"])
+    names = F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b")
+    similarity = (F.count("*") / (F.max("sizes") - F.count("*"))).alias("similarity")
+    return shared.groupBy(*names).agg(similarity).where(F.col("similarity") >= threshold)
 
 
-def _postings(edges: DataFrame, threshold: float, min_followers: int, bitmaps: range) -> DataFrame:
-    """The followers on which each word meets others, each with a summary of the word's set."""
-    popularity = edges.groupBy("follower").count()
-    commonest = top_overall(popularity, [F.desc("count"), "follower"], 64 * len(bitmaps))
-    ranks = commonest.select("follower", (F.col("place") - 1).alias("rank"))
-    ranked = edges.join(F.broadcast(ranks), "follower", "left")
-
-    rank, size = F.col("rank"), F.col("size")
-    hashed = F.when(rank.isNull(), F.pmod(F.hash("follower"), F.lit(64 * len(bitmaps))))
-    sets = (
-        ranked.withColumn("hashed", hashed)
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("size"),
-            F.count("hashed").alias("rare"),
-            *[F.bit_or(_bit(rank, i)).alias(f"common{i}") for i in bitmaps],
-            *[F.bit_xor(_bit(F.col("hashed"), i)).alias(f"parity{i}") for i in bitmaps],
-        )
-        .where(size >= min_followers)
-    )
-    commoner = sum(_bits_below(F.col(f"common{i}"), rank - 64 * i) for i in bitmaps)
-    least_overlap = threshold * F.greatest(size, (size + min_followers) / (1 + threshold))
-    return (
-        lookup(ranked, sets, ["word"])
-        .where(rank.isNull() | (commoner + 1 >= least_overlap - _SLACK))
-        .select("follower", rank.isNull().alias("is_rare"), *sets.columns)
-    )
+def follower_sets(words: DataFrame, min_followers: int) -> DataFrame:
+    """Each ``word`` with the ``size`` of its set, and each ``follower`` with its ``rank`` in it."""
+    edges = materialize(bigrams(words).select("w1", "w2").distinct().toDF("word", "follower"))
+    sizes = edges.groupBy("word").agg(F.count("*").alias("size"))
+    kept = materialize(lookup(edges, sizes.where(F.col("size") >= min_followers), ["word"]))
+    counted = lookup(kept, kept.groupBy("follower").count(), ["follower"])
+    return materialize(number_rows(counted, ["word"], ["count", "follower"], "rank").drop("count"))
 
 
-def _tiled_self_join(postings: DataFrame) -> DataFrame:
-    """Join postings ``a`` and ``b`` on the follower, with each tile of a long list its own key."""
-    lists = postings.groupBy("follower").count().where(F.col("count") > 1)
-    sides = lists.select("follower", F.ceil(F.col("count") / TILE_SIZE).alias("tiles"))
-    tiled = lookup(postings, sides, ["follower"]).withColumns(
+def meetings(sets: DataFrame, threshold: float, min_followers: int) -> DataFrame:
+    """The words ``a`` and ``b`` that share a list, the one with the smaller set first.
+
+    If the list's followers are the first that they share, they share at most ``reach``.
+    """
+    tiled = _listed(sets, threshold, min_followers).withColumns(
         {
             "own": F.pmod(F.xxhash64("word"), "tiles"),
             "other": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
         }
     )
-    rows = tiled.withColumnsRenamed({"own": "row", "other": "column"})
-    columns = tiled.withColumnsRenamed({"own": "column", "other": "row"})
-    return rows.alias("a").join(columns.alias("b").hint("merge"), ["follower", "row", "column"])
-
-
-def _bit(position: Column, long: int) -> Column:
-    """The part, within the given 64-bit word, of a bitmap that has only that position set."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
-    return F.when(F.shiftright(position, 6) == long, bit).otherwise(0)
-
-
-def _bits_below(bits: Column, position: Column) -> Column:
-    """How many bits of a 64-bit word are set below a position that may lie outside of it."""
-    kept = F.call_function("shiftleft", bits, F.greatest(64 - position, F.lit(0)))
-    return F.when(position > 0, F.bit_count(kept)).otherwise(0)
+    rows = tiled.withColumnsRenamed({"own": "row", "other": "column"}).alias("a")
+    columns = tiled.withColumnsRenamed({"own": "column", "other": "row"}).alias("b")
+    met = rows.join(columns.hint("merge"), ["key", "row", "column"])
+    return met.where(F.struct("a.size", "a.word") < F.struct("b.size", "b.word"))
+
+
+def _listed(sets: DataFrame, threshold: float, min_followers: int) -> DataFrame:
+    size, rank, length = F.col("size"), F.col("rank"), F.count("*")
+    least_shared = _least_overlap(size, threshold, min_followers)
+    entries, final = sets.withColumn("key", F.xxhash64("follower")), []
+    for depth in range(1, _MOST_FOLLOWERS_PER_KEY + 1):
+        room = size - least_shared + depth - rank
+        entries = materialize(entries.where(room >= 0).select("key", "word", "size", "rank"))
+        pays = (length > SHORT_LIST) & (F.sum(room + 1) < length / 2 * length)
+        divided = pays & (depth < _MOST_FOLLOWERS_PER_KEY)
+        # Words that need no more in common than the key's followers have to meet here regardless.
+        staying = F.when(divided, F.count_if(least_shared <= depth)).otherwise(length)
+        lists = entries.groupBy("key").agg(
+            length.alias("words"),
+            divided.alias("divided"),
+            F.ceil(staying / TILE_SIZE).alias("tiles"),
+        )
+        listed = materialize(lookup(entries, lists.where(F.col("words") > 1), ["key"]))
+        done = listed.where(~F.col("divided") | (least_shared <= depth))
+        reach = (depth + size - rank).alias("reach")
+        final.append(done.select("key", "word", "size", "tiles", reach))
+        longer = listed.where("divided").select("word", "key", rank.alias("after"))
+        if longer.isEmpty():
+            break
+        later = lookup(sets, longer, ["word"]).where(rank > F.col("after"))
+        entries = later.withColumn("key", F.xxhash64("key", "follower"))
+    return reduce(DataFrame.union, final)
+
+
+def _least_overlap(size: Column, threshold: float, min_followers: int) -> Column:
+    """The fewest followers that a set of this size shares with any similar one."""
+    return F.ceil(threshold * F.greatest(size, (size + min_followers) / (1 + threshold)) - _SLACK)

@@ -33,8 +33,8 @@ def frequent(lines) -> dict[str, int]:
     return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5])
-def test_the_similarity_join_is_exact_with_small_bitmaps_and_tiles(spark, monkeypatch, threshold):
+@pytest.mark.parametrize("threshold", [0.1, 0.3, 0.5])
+def test_the_similarity_join_is_exact_with_divided_lists_and_tiles(spark, monkeypatch, threshold):
     rng = random.Random(3)
     weights = [1 / rank for rank in range(1, 301)]
     sets = {f"w{i:03}": set(rng.choices(range(300), weights, k=4 + i % 30)) for i in range(150)}
@@ -44,12 +44,22 @@ def test_the_similarity_join_is_exact_with_small_bitmaps_and_tiles(spark, monkey
         for a, b in combinations(sorted(word for word in sets if len(sets[word]) >= 5), 2)
     }
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
+    monkeypatch.setattr(similarity, "SHORT_LIST", 2)
     lines = words_table(spark, *(f"{word} {f}" for word, members in sets.items() for f in members))
-    found = similarity.similar_by_followers(lines, threshold, bitmap_longs=1)
+    found = similarity.similar_by_followers(lines, threshold)
     assert tuples(found) == [(*pair, s) for pair, s in expected.items() if s >= threshold]
 
 
-def test_words_with_the_same_commonest_follower_get_closer_vectors(spark, medium_dir):
+def test_the_compared_pairs_grow_no_faster_than_the_similar_ones(spark, data_root):
+    def compared_per_result(scale):
+        words = Inputs(spark, str(data_root / scale)).corpus_words()
+        compared = similarity.meetings(similarity.follower_sets(words, 5), 0.3, 5).count()
+        return compared / similarity.similar_by_followers(words).count()
+
+    assert compared_per_result("sf0.1") <= compared_per_result("sf0.01")
+
+
+def test_words_with_the_same_commonest_follower_get_closer_vectors(spark, medium_dir, either_size):
     lines = kept_words(medium_dir)
     rows = learned.learn_word_vectors(spark, medium_dir).collect()
     assert {row.word: row.cnt for row in rows} == frequent(lines)
@@ -65,7 +75,9 @@ def test_words_with_the_same_commonest_follower_get_closer_vectors(spark, medium
     assert cosines[alike].mean() > cosines[~alike].mean() + 0.03
 
 
-def test_classes_tell_more_about_neighbours_than_dealing_by_frequency(spark, medium_dir):
+def test_classes_tell_more_about_neighbours_than_dealing_by_frequency(
+    spark, medium_dir, either_size
+):
     lines = kept_words(medium_dir)
     rows = learned.learn_word_classes(spark, medium_dir).collect()
     assert {row.word: row.cnt for row in rows} == frequent(lines)
@@ -86,7 +98,7 @@ def test_mutual_information_of_known_tables():
     assert mutual_information(np.ones((4, 4))) == pytest.approx(0)
 
 
-def test_the_predictor_beats_always_guessing_the_commonest_word(spark, medium_dir):
+def test_the_predictor_beats_always_guessing_the_commonest_word(spark, medium_dir, either_size):
     trials = plain_counts(kept_words(medium_dir, "heldout_lines"), 3)
     commonest = next(iter(frequent(kept_words(medium_dir))))
     rows = learned.learn_next_word_model(spark, medium_dir).collect()
@@ -125,8 +137,10 @@ def later_requests(data_dir) -> dict[int, tuple]:
     return {row[0]: row[1:] for row in query_rows(data_dir, statement)}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_ranker_does_at_least_as_well_as_the_model(spark, data_root, scale):
+@pytest.mark.parametrize(
+    ("scale", "either_size"), [("sf0.01", "large"), ("sf0.1", "as_is")], indirect=["either_size"]
+)
+def test_the_ranker_does_at_least_as_well_as_the_model(spark, data_root, either_size, scale):
     expected = later_requests(str(data_root / scale))
     rows = learned.learn_suggestion_ranker(spark, str(data_root / scale)).collect()
     assert sorted(row.request_id for row in rows) == sorted(expected)
@@ -161,7 +175,7 @@ def test_the_ranker_never_uses_later_labels(spark, odd_dir, tmp_path):
     assert tuples(relabelled) == original
 
 
-def test_genres_are_predicted_far_better_than_by_the_commonest(spark, medium_dir):
+def test_genres_are_predicted_far_better_than_by_the_commonest(spark, medium_dir, either_size):
     statement = f"""
     SELECT book_id, any_value(genre), sum(len(words))::BIGINT AS size
     FROM ({sql_parts.CORPUS_WORDS}) JOIN books USING (book_id) GROUP BY book_id HAVING size > 0"""

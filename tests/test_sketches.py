@@ -13,9 +13,11 @@ from gramloom.sources.tables import save_table
 from tests.support import kept_words, part_files, plain_counts, query_rows
 
 
-@pytest.fixture(params=["odd", "sf0.1"])
+@pytest.fixture(params=["odd", "odd_as_if_large", "sf0.1"])
 def data_dir(request, odd_dir, data_root):
-    return odd_dir if request.param == "odd" else str(data_root / request.param)
+    if request.param.endswith("large"):
+        request.getfixturevalue("as_if_large")
+    return odd_dir if request.param.startswith("odd") else str(data_root / request.param)
 
 
 def test_distinct_ngram_estimates_are_within_five_percent(spark, data_dir):
