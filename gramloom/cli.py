@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.functions import text
 from gramloom.functions.ngrams import TRIGRAM
-from gramloom.jobs import build, loads, stages
+from gramloom.jobs import build, loads, merging, stages
 from gramloom.operators.model import collapse_copies
 from gramloom.operators.vocabulary import model_words
 from gramloom.operators.words import StopWords, WordRule
@@ -21,6 +21,7 @@ from gramloom.sources import files, layouts, tsv
 from gramloom.sources.corpus import CORPUS_READERS
 from gramloom.streaming.corpus import CountStream, ModelRefreshStream
 from gramloom.streaming.requests import HitRateStream, NewWordStream, TrendingStream
+from gramloom.streaming.runner import BATCH_BYTES
 from gramloom.streaming.sessions import SessionStream
 
 ALPHABETS = {"hebrew": text.HEBREW, "letters": text.LETTERS, "any": text.ANY_CHARACTER}
@@ -92,7 +93,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, prepare = STREAM_JOBS[args.command]
     tables = [prepare(tsv.read_model(spark, args.model, tsv.LENIENT))] if prepare else []
     rule = WordRule(args.alphabet, _stop_words(spark, args))
-    job(spark, args.output, rule, *tables).start(args.inbox, args.interval).awaitTermination()
+    stream = job(spark, args.output, rule, *tables)
+    stream.start(args.inbox, args.interval, args.batch_bytes).awaitTermination()
+
+
+def _genre_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, stop_words = spark.read.parquet(*args.input), _stop_words(spark, args)
+    merging.build_backoff_models(lines, args.output, args.group, args.alphabet, stop_words)
+
+
+def _merge_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    given = (pair.rpartition("=") for pair in args.weights or ())
+    weights = {name: float(weight) for name, _, weight in given} or None
+    merging.merge_stored_models(spark, args.models, args.output, weights)
 
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,11 +145,13 @@ def _parser() -> argparse.ArgumentParser:
         default="hebrew",
         help=f"{', '.join(ALPHABETS)}, or a character range such as a-z (default: hebrew)",
     )
-    wording.add_argument("--stop-words", help="a text file with one stop word per line")
+    stop_list = wording.add_mutually_exclusive_group(required=True)
+    stop_list.add_argument("--stop-words", help="a text file with one stop word per line")
+    stop_list.add_argument("--no-stop-words", action="store_true", help="keep every word")
     bad_lines.add_argument("--strict", action="store_true", help="fail on a malformed line")
     bad_lines.add_argument("--quarantine", help="where malformed lines go otherwise")
     bad_lines.add_argument(
-        "--max-digits", type=int, default=layouts.DEFAULT_DIGITS, help="the longest valid count"
+        "--max-digits", type=int, default=layouts.DEFAULT_DIGITS, help="the longest delivered count"
     )
 
     whole = command("build", "Run all five stages.", _build, inputs, corpus, wording)
@@ -148,8 +163,16 @@ def _parser() -> argparse.ArgumentParser:
         stream = command(name, _summary(job), _stream, wording)
         stream.add_argument("--inbox", required=True, help="the folder where Parquet files arrive")
         stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+        stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
         if prepare:
             stream.add_argument("--model", required=True, help="a folder of model text files")
+    models = command(
+        "backoff-models", _summary(merging.build_backoff_models), _genre_models, inputs, wording
+    )
+    models.add_argument("--group", default="genre", help="the Parquet column beside line")
+    merge = command("merge-models", _summary(merging.merge_stored_models), _merge_models)
+    merge.add_argument("--models", required=True, help="the output of backoff-models")
+    merge.add_argument("--weights", nargs="+", metavar="MODEL=WEIGHT", help="default: all equal")
     run = command("run", "Run a plan over a folder of Parquet tables.", _run_plan)
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("--data", required=True, help="the folder that holds the tables")

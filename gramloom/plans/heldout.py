@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gramloom.operators import evaluation, restoration
+from gramloom.operators import evaluation, keypad, restoration
 from gramloom.operators.counts import count_order, ngram_counts, word_counts
 from gramloom.plans import sql_parts as sql
 from gramloom.plans.inputs import Inputs
@@ -156,3 +156,10 @@ def split_joined_words(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     known = word_counts(inputs.corpus_words())
     return restoration.split_unknown_words(word_counts(inputs.heldout_words()), known)
+
+
+def decode_keypad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out line as predictive text reads it from eight keys, and the words recovered."""
+    inputs = Inputs(spark, data_dir)
+    lines, counts = inputs.heldout_words(), inputs.corpus_counts()
+    return keypad.recovered_words(lines, counts, keypad.HEBREW_KEYS)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import TRIGRAM
+from gramloom.functions.text import HEBREW
+from gramloom.jobs import merging
 from gramloom.jobs.build import build_model_per_group
 from gramloom.operators import backoff, estimators, vocabulary
 from gramloom.operators.counts import marked_ngram_counts, ngram_counts, spelled_out
-from gramloom.operators.evaluation import backoff_perplexities
+from gramloom.operators.evaluation import backoff_perplexities, with_genre
 from gramloom.operators.model import prune_by_gain, trigram_probability
 from gramloom.operators.pruning import entropy_prune
 from gramloom.operators.statistics import trigram_stats
@@ -38,7 +40,7 @@ def frequency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model of the 3-gram data set with each record weighing its stated occurrences."""
     inputs = Inputs(spark, data_dir)
     quarantine = BadLines(output_path(spark, "quarantine"))
-    quarantine.handle(inputs.table("ngram_records"), layouts.RECORDS)
+    quarantine.handle(layouts.RECORDS.malformed(inputs.table("ngram_records")), layouts.RECORDS)
     counts = ngram_counts(inputs.record_words(), weights={"cnt": F.col("occurrences")})
     scored = trigram_probability(trigram_stats(counts))
     return scored.select(*TRIGRAM, F.col("n3").alias("weight"), "p")
@@ -228,3 +230,11 @@ def entropy_prune_backoff_model(spark: SparkSession, data_dir: str) -> DataFrame
     model = _witten_bell_model(spark, data_dir)
     budget = int(model.where(F.col("n") > 1).count() * PRUNING_BUDGET)
     return backoff.in_log10(entropy_prune(model, budget))
+
+
+def merge_backoff_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The even mix of stored per-genre models as one back-off model, also written as ARPA text."""
+    inputs, stored = Inputs(spark, data_dir), output_path(spark, "genre_models")
+    lines = with_genre(inputs.text("corpus_lines"), inputs.table("books"))
+    merging.build_backoff_models(lines, stored, "model_genre", HEBREW, inputs.table("stop_words"))
+    return merging.merge_stored_models(spark, stored, output_path(spark, "arpa"))

@@ -108,6 +108,11 @@ def plain_counts(lines, n: int) -> Counter:
     return Counter(tuple(words[i : i + n]) for words in lines for i in range(len(words) - n + 1))
 
 
+def plain_probability(n1: int, n2: int, n3: int, c0: int, c1: int, c2: int) -> float:
+    k2, k3 = ((math.log(n + 1) + 1) / (math.log(n + 1) + 2) for n in (n2, n3))
+    return k3 * (c2 and n3 / c2) + (1 - k3) * (k2 * (c1 and n2 / c1) + (1 - k2) * n1 / c0)
+
+
 def query(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

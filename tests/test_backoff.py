@@ -7,13 +7,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gramloom.jobs import merging
 from gramloom.operators import backoff, evaluation, pruning
 from gramloom.operators.counts import spelled_out
-from gramloom.plans import models
+from gramloom.plans import models, sql_parts
 from gramloom.plans.inputs import Inputs
 from gramloom.sources.arpa import read_arpa, write_arpa
 from gramloom.sources.scratch import materialize_by_order
-from tests.support import folder_lines, kept_words, part_files, plain_counts, tuples
+from gramloom.sources.tables import literal_table
+from tests.support import folder_lines, kept_words, part_files, plain_counts, query_rows, tuples
 
 
 class Decoder:
@@ -65,6 +67,57 @@ def plain_modified_kneser_ney(lines, order):
     return p | {("<s>",): 1e-99}
 
 
+def plain_witten_bell(lines):
+    followers = defaultdict(Counter)
+    for n in (1, 2, 3):
+        for ngram, count in plain_counts(lines, n).items():
+            followers[ngram[:-1]][ngram[-1]] = count
+
+    def probability(ngram):
+        seen = followers[ngram[:-1]]
+        if len(ngram) == 1:
+            return seen[ngram[0]] / seen.total()
+        lower = probability(ngram[1:])
+        return (seen[ngram[-1]] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    return probability
+
+
+def assert_is_mixture(merged, texts, weights):
+    decoder, own = Decoder(merged), {name: plain_witten_bell(texts[name]) for name in weights}
+    lines = [words for name in weights for words in texts[name]]
+    listed = {ngram for n in (1, 2, 3) for ngram in plain_counts(lines, n)}
+    mixed = {ngram: sum(weights[name] * own[name](ngram) for name in weights) for ngram in listed}
+    assert decoder.p == pytest.approx(mixed)
+    for history in [(), *(ngram for ngram in listed if len(ngram) < 3)]:
+        assert sum(decoder.after(history).values()) == pytest.approx(1)
+
+
+def test_merged_genre_models_are_their_mean_and_sum_to_one(spark, odd_dir, either_size):
+    statement = f"""
+    SELECT genre, list(words) FROM ({sql_parts.CORPUS_WORDS}) JOIN books USING (book_id)
+    WHERE genre IS NOT NULL AND len(words) > 0 GROUP BY genre"""
+    texts = dict(query_rows(odd_dir, statement))
+    weights = dict.fromkeys(texts, 1 / len(texts))
+    assert_is_mixture(models.merge_backoff_models(spark, odd_dir), texts, weights)
+
+
+def test_models_are_mixed_by_their_weights_and_a_full_history_has_no_backoff(spark, tmp_path):
+    texts = {"x": [["a", "a", "b"]], "y": [["b", "a"], ["b"]], "unused": [["c"]]}
+    rows = [(name, " ".join(words)) for name, lines in texts.items() for words in lines]
+    corpus = literal_table(spark, rows, "kind string, line string")
+    stored = str(tmp_path / "models")
+    with pytest.raises(ValueError, match="stop list"):
+        merging.build_backoff_models(corpus, stored, "kind", "a-z")
+    merging.build_backoff_models(corpus, stored, "kind", "a-z", stop_words=())
+    with pytest.raises(ValueError, match="no model named 'z'"):
+        merging.merge_stored_models(spark, stored, str(tmp_path / "arpa"), {"x": 1, "z": 1})
+    merged = merging.merge_stored_models(spark, stored, str(tmp_path / "arpa"), {"x": 3, "y": 1})
+    assert_is_mixture(merged, texts, {"x": 0.75, "y": 0.25})
+    assert tuples(merged.dropna().select("ngram")) == [("a a",), ("b",)]
+    assert tuples(read_arpa(spark, str(tmp_path / "arpa"))) == tuples(merged)
+
+
 def test_discounts_follow_from_the_counts_of_counts():
     assert backoff.estimate_discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2))
     assert backoff.estimate_discounts({1: 100, 2: 50}) == backoff.FALLBACK_DISCOUNTS

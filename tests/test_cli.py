@@ -30,6 +30,23 @@ def test_a_build_equals_counting_and_resuming(run, tmp_path):
     assert folder_lines(tmp_path / "resumed" / "predictions") == lines
 
 
+@pytest.mark.parametrize("command", ["build", "count", "backoff-models"])
+def test_a_stop_list_must_be_given_or_waived(run, tmp_path, capsys, command):
+    with pytest.raises(SystemExit):
+        run(command, "--input", tmp_path, "--output", tmp_path / "out")
+    assert "--no-stop-words is required" in capsys.readouterr().err
+
+
+def test_stored_models_are_merged_with_given_weights(spark, run, tmp_path):
+    lines = literal_table(spark, [("x", "a"), ("y", "b")], "genre string, line string")
+    lines.write.parquet(str(tmp_path / "in"))
+    wording = ["--alphabet", "letters", "--no-stop-words"]
+    run("backoff-models", "--input", tmp_path / "in", "--output", tmp_path / "models", *wording)
+    weights = ["--weights", "x=1", "y=9"]
+    run("merge-models", "--models", tmp_path / "models", "--output", tmp_path / "arpa", *weights)
+    assert "-1.0\ta" in folder_lines(tmp_path / "arpa")
+
+
 def test_strict_fails_on_a_malformed_line(run, tmp_path):
     model = write_lines(tmp_path / "model.txt", "not a model line")
     with pytest.raises(SystemExit, match="malformed model line"):
@@ -42,7 +59,7 @@ def test_a_stream_answers_requests_from_model_files(spark, run, tmp_path):
     literal_table(spark, rows, SCHEMAS["prediction_requests"]).write.parquet(str(tmp_path / "in"))
     model = write_lines(tmp_path / "model.txt", "the cat sat\t0.5")
     places = ["--inbox", tmp_path / "in", "--model", model, "--output", tmp_path / "out"]
-    run("stream-hit-rate", *places, "--alphabet", "letters")
+    run("stream-hit-rate", *places, "--alphabet", "letters", "--no-stop-words")
     hours = Store(spark, str(tmp_path / "out" / "tables")).read(HOURLY_HITS)
     assert tuples(hours.drop("hour_start")) == [(1, 1, 1)]
 
