@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
@@ -12,7 +11,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,20 +45,23 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 25_000
+    pieces: DataFrame, capacity: int = 2048, pieces_at_once: int = 20_000
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
     The pieces are dealt out in turn, so every task gets the same mix of lengths however the corpus
-    is ordered or skewed, and each task packs its share by `best_two_fit`. A task holds its
-    ``pieces_per_task`` rows in memory. Every ``length`` must be from 1 to ``capacity``.
+    is ordered or skewed. A task packs them by `best_two_fit`, in lots of one to two times
+    ``pieces_at_once``, which bounds its memory. Every ``length`` must be from 1 to ``capacity``.
     """
     ship_library(pieces.sparkSession)
     pieces = settle(pieces.drop("sequence_id", "offset"))
-    tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(partitions, pieces.count() // pieces_at_once))
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    pack = partial(_pack_share, capacity=capacity, tasks=tasks)
-    return pieces.repartition(tasks).mapInArrow(pack, schema)
+    pack = partial(_pack_lots, capacity=capacity, lot_size=pieces_at_once, tasks=tasks)
+    # Sorted by a hash, the rows are well mixed, and get the same places if a task runs again.
+    dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id", "piece", "length"))
+    return dealt.mapInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -158,20 +159,32 @@ def _pieces(
         )
 
 
-def _pack_share(
-    batches: Iterable[pa.RecordBatch], capacity: int, tasks: int
+def _pack_lots(
+    batches: Iterable[pa.RecordBatch], capacity: int, lot_size: int, tasks: int
 ) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    share = pa.Table.from_batches(batches)
-    bins = list(best_two_fit(share["length"].to_pylist(), capacity))
-    slots, sizes = np.concatenate(bins), np.array([len(content) for content in bins])
-    before = offsets_of(slots)
-    offsets = before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes)
-    sequences = np.repeat(np.arange(len(bins)), sizes) * tasks + TaskContext.get().partitionId()
-    # Rows arrive in any order; sorted, they get the same places when the task is run again.
-    order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
-    slot_of_row = np.empty(len(slots), np.int64)
-    slot_of_row[pc.sort_indices(share, order).to_numpy()] = np.argsort(slots, kind="stable")
-    placed = share.append_column("sequence_id", pa.array(sequences[slot_of_row]))
-    yield from placed.append_column("offset", pa.array(offsets[slot_of_row])).to_batches()
+    next_id = TaskContext.get().partitionId()
+    for lot in _lots(batches, lot_size):
+        lengths = lot["length"].to_numpy()
+        bins = list(best_two_fit(lengths.tolist(), capacity))
+        slots, sizes = np.concatenate(bins), np.array([len(content) for content in bins])
+        before = offsets_of(slots)
+        offsets = before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes)
+        sequences = next_id + tasks * np.repeat(np.arange(len(bins)), sizes)
+        next_id += tasks * len(bins)
+        slot_of_row = np.empty(len(slots), np.int64)
+        slot_of_row[np.argsort(lengths, kind="stable")] = np.argsort(slots, kind="stable")
+        placed = lot.append_column("sequence_id", pa.array(sequences[slot_of_row]))
+        yield from placed.append_column("offset", pa.array(offsets[slot_of_row])).to_batches()
+
+
+def _lots(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of ``size`` rows. The last takes the remainder too, as a few rows would pack badly."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= 2 * size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

@@ -99,7 +99,7 @@ def test_sequences_hold_every_token_once(spark, name, by_word):
     rows = [*enumerate(texts), *support.ODD_DOCUMENTS]
     docs = support.with_clashing_columns(support.documents(spark, rows), "length", "ids")
     pieces = cut_into_pieces(docs, tokenizer_file(name), end_id=0, capacity=64, by_word=by_word)
-    packed = pack_pieces(pieces, capacity=64, pieces_per_task=100)
+    packed = pack_pieces(pieces, capacity=64, pieces_at_once=30)
     result = packed.collect()
     expected = plain_pieces(Tokenizer.from_file(tokenizer_file(name)), rows, 64)
     assert support.tally(result, "doc_id", "piece", "start", "length", "ids") == Counter(expected)
