@@ -116,7 +116,7 @@ class LeakIndex:
         """For each text, its best window for each item that it holds; the first if windows tie."""
         words = _words(texts)
         bounds, best, most = words.bounds(), [{} for _ in texts], Counter()
-        for row, passage, first in sorted(set(self._candidates(words.hashes(), bounds))):
+        for row, passage, first in self._candidates(words.hashes(), bounds):
             item, source = self._passages[passage]
             begin, stop = self._bounds[passage : passage + 2]
             if most[row, item] >= stop - begin:
@@ -132,7 +132,7 @@ class LeakIndex:
                 most[row, item] = held
         return [list(leaks.values()) for leaks in best]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """Texts, passages, and the words at which those passages would start."""
         longest = max(self._sizes, default=0)
         step = max(_WINDOWS_AT_ONCE, longest)
@@ -143,8 +143,8 @@ class LeakIndex:
                 places, stored = index.near(prints.of_size(size, step))
                 if len(places):
                     rows = np.searchsorted(bounds, base + places + size // 2, "right") - 1
-                    firsts = base + places - offsets[stored]
-                    yield from zip(rows.tolist(), owners[stored].tolist(), firsts.tolist())
+                    found = np.column_stack([rows, owners[stored], base + places - offsets[stored]])
+                    yield from np.unique(found, axis=0).tolist()
 
 
 class WindowPrints:
