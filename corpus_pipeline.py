@@ -26,8 +26,14 @@ from gramloom.sources.tables import save_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no one language is the likely one for."""
-    return keep_identified(docs, fit_language_model(docs), min_score=0.5)
+    """Drop the documents that have no letter, or that no one language is the likely one for.
+
+    It learns from the rows that have a ``lang``. If none has, only the first test applies.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model, min_score=0.5)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

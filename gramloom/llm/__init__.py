@@ -9,4 +9,6 @@ They share these rules for odd input, and each states what else it does with it:
 * Where an operator adds columns, all others pass through, but one that has the name of an added
   column is replaced.
 * An empty table gives an empty result with the usual columns.
+
+Most of them read their input more than once, so it must give the same rows each time.
 """

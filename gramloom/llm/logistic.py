@@ -10,6 +10,7 @@ import numpy as np
 from gramloom.llm.arrays import offsets_of, ranges
 
 _TEMPERATURES = np.geomspace(1 / 32, 32, 241)
+_MIN_CALIBRATION_EXAMPLES = 20
 
 
 class SparseRows(NamedTuple):
@@ -84,15 +85,15 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of unseen examples' logits that makes their labels likeliest; 1 without any.
+    """The divisor of unseen examples' logits that makes their labels likeliest; 1 if too few.
 
     As in Platt scaling, one imagined mistake is spread over the examples. Otherwise a model that
     gets them all right would be told to be certain of everything.
     """
     count, classes = logits.shape
-    if not count:
+    if count < _MIN_CALIBRATION_EXAMPLES:
         return 1.0
-    targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
+    targets = (count * np.eye(classes)[labels] + 1 / classes) / (count + 1)
     likelihoods = [(targets * _log_softmax(logits / t)).sum() for t in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmax(likelihoods)])
 

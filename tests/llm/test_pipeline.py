@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gramloom.llm.queries import read_table
@@ -45,6 +47,13 @@ def test_each_stage_takes_effect(spark, small_dir, tmp_path):
     assert sorted(row.doc_id for row in results[4] if row.piece == 0) == sorted(dict(clean))
 
 
+@pytest.mark.parametrize("count, label", [(12, "lang"), (5, "cast(null as string)")])
+def test_few_labels_or_none_reject_no_clean_document(spark, small_dir, count, label):
+    docs = read_table(spark, small_dir, "documents").where(f"doc_id < {count}")
+    labelled = docs.withColumn("lang", F.expr(label))
+    assert corpus_pipeline.keep_known_languages(spark, labelled, small_dir).count() == count
+
+
 def test_no_documents_give_no_sequences(spark, small_dir, tmp_path):
     folder = data_folder(tmp_path, small_dir, pq.read_table(f"{small_dir}/documents.parquet")[:0])
     assert corpus_pipeline.run(spark, folder).collect() == []
