@@ -15,7 +15,7 @@ from gramloom.llm.arrays import run_bounds, whole_groups
 from gramloom.llm.components import connected_components
 from gramloom.llm.nn_descent import Descent, Graph, by_dimension, descend
 from gramloom.llm.rows import settle
-from gramloom.operators.skew import lookup, match
+from gramloom.operators.skew import lookup, lookup_each, match
 
 _DIGEST = ["high", "low"]
 
@@ -79,7 +79,8 @@ def _listed_links(nodes: DataFrame, graph: Graph) -> DataFrame:
     pairs = graph.close.union(graph.close.select("neighbour", "node")).distinct()
     roomy = nodes.where(~F.col("crowded"))
     theirs = roomy.select(F.col("node").alias("neighbour"), F.col("copies").alias("links"))
-    return pairs.join(roomy, "node", "semi").join(theirs, "neighbour").select("node", "links")
+    ends = [(roomy.select("node"), ["node"]), (theirs, ["neighbour"])]
+    return lookup_each(pairs, ends).select("node", "links")
 
 
 def _crowded_links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:

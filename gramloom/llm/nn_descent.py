@@ -164,7 +164,8 @@ def _groups(
     own = open_lists.select("node", F.explode(F.array("node", "neighbour")))
     neighbourhoods = own.union(naming.select("neighbour", "node")).toDF("group", "node").distinct()
     members = neighbourhoods.unionByName(_leaf_members(vectors, plan, depth, seed))
-    return members.join(barred, "node").repartition("group").sortWithinPartitions("group", "node")
+    placed = lookup(members, barred, ["node"])
+    return placed.repartition("group").sortWithinPartitions("group", "node")
 
 
 def _leaf_members(vectors: DataFrame, plan: Descent, depth: int, seed: int) -> DataFrame:
@@ -211,13 +212,11 @@ def _compare_groups(
             first, second = np.nonzero(cosines >= threshold)
             if len(first):
                 forest.add(own[first[first < second]], own[second[first < second]])
-            wanted = cosines > bars[start:stop, None]
-            if len(own) > plan.neighbours + 1:
-                places = np.bincount(first, minlength=len(own)) + plan.neighbours
-                places = np.minimum(places, min(plan.max_neighbours, len(own) - 1))
-                wanted &= cosines >= np.take_along_axis(np.sort(cosines), -places[:, None], axis=1)
-            first, second = np.nonzero(wanted)
-            found.append((own[first], own[second], cosines[first, second]))
+            places = np.bincount(first, minlength=len(own)) + plan.neighbours
+            nearest = np.argsort(-cosines)[:, : min(places.max(), plan.max_neighbours)]
+            best = np.take_along_axis(cosines, nearest, axis=1)
+            wanted = (best > bars[start:stop, None]) & (np.arange(best.shape[1]) < places[:, None])
+            found.append((np.repeat(own, wanted.sum(axis=1)), own[nearest[wanted]], best[wanted]))
         yield pa.record_batch([*map(np.concatenate, zip(*found))], ["node", "neighbour", "cosine"])
     nodes, roots = forest.stars()
     yield pa.record_batch({"node": nodes, "neighbour": roots, "cosine": pa.nulls(len(nodes), "f8")})
