@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from array import array
 from functools import lru_cache
 from itertools import islice
@@ -14,9 +16,13 @@ from gramloom.llm.arrays import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 48
-_WORDS_PER_CALL = 4096
+
+# Latin, Greek and Cyrillic letters never combine with each other under Unicode normalization.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_MARKS = f"[{re.escape(string.punctuation)}]"
+_NEVER = re.compile("(?!)")
 
 
 class Encoder:
@@ -37,7 +43,12 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """An `Encoder` for tokenizers that drop white space, which encodes each distinct word once."""
+    """An `Encoder` for tokenizers that drop white space, which encodes each distinct word once.
+
+    Normalizing and splitting a word take three times as long as encoding it. So if the tokenizer
+    shows that it spells a run of letters one by one and keeps it whole, such a run goes straight
+    to the tokenizer's model, and any punctuation after it is encoded as a word of its own.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
@@ -45,6 +56,13 @@ class WordEncoder(Encoder):
         sample = " Spaces\tnever  change\r\nit's 42\x0b(words),\x0cdo they? "
         if self._ids([sample])[0] != b"".join(self._ids([f"{w} " for w in sample.split()])):
             raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
+        self._tokenize = self._tokenizer.model.tokenize
+        letters = "".join(letter for letter in _LETTERS if len(self._pieces(letter * 2)) == 1)
+        self._spellings = {ord(letter): "".join(self._pieces(letter)) for letter in letters}
+        self._ids_of_marks = lru_cache(maxsize=4096)(lambda marks: self._ids([marks])[0])
+        self._plain = re.compile(f"([{letters}]+)({_MARKS}{{,8}}) ") if letters else _NEVER
+        if not self._keeps_letters_together(letters):
+            self._plain = _NEVER
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.between_spaces(texts).single_spaced()
@@ -62,14 +80,36 @@ class WordEncoder(Encoder):
             for word in list(islice(reversed(self._known), len(self._known) // 4)):
                 del self._known[word]
         ids = list(map(self._known.get, words))
-        missing = (place for place, found in enumerate(ids) if found is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            for place, encoded in zip(places, self._ids([words[p].decode() for p in places])):
-                ids[place] = encoded
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded
+        for place in [place for place, found in enumerate(ids) if found is None]:
+            word = words[place]
+            ids[place] = self._ids_of_word(word.decode())
+            if len(word) <= _LONGEST_REMEMBERED_WORD:
+                self._known[word] = ids[place]
         return ids
 
+    def _ids_of_word(self, word: str) -> bytes:
+        if not (plain := self._plain.fullmatch(word)):
+            return self._ids([word])[0]
+        tokens = self._tokenize(plain[1].translate(self._spellings))
+        return array("I", [token.id for token in tokens]).tobytes() + self._ids_of_marks(plain[2])
+
+    def _keeps_letters_together(self, letters: str) -> bool:
+        run = letters + letters[::-1]
+        samples = [f"Wörd{mark} " for mark in ["", *string.punctuation]]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return (
+            self._pieces(run) == [run.translate(self._spellings)]
+            and self._ids(samples) == list(map(self._ids_of_word, samples))
+            and not any(content[:1].isalpha() for content in added)
+        )
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer would hand to its model for the text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str, by_word: bool) -> Encoder:

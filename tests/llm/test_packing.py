@@ -85,6 +85,20 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, word_encoder, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(word=st.text(st.characters(categories=["L"], max_codepoint=0x520)), mark=st.text(".,!'"))
+def test_runs_of_letters_get_the_ids_of_the_whole_tokenizer(tokenizer, word_encoder, word, mark):
+    ids, _ = word_encoder.encode(pa.array([word + mark]))
+    assert ids.tolist() == tokenizer.encode(word + mark, add_special_tokens=False).ids
+
+
+def test_a_token_added_within_words_is_respected(tokenizer):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_tokens(["qzx"])
+    ids, _ = WordEncoder(extended.to_str()).encode(pa.array(["aqzxb"]))
+    assert ids.tolist() == extended.encode("aqzxb", add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_used_word_by_word():
     with pytest.raises(ValueError):
         WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str())
