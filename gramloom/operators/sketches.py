@@ -149,7 +149,8 @@ def bloom_lookup(asked: DataFrame, bloom: DataFrame) -> DataFrame:
 def probability_cuts(model: DataFrame, bins: int = 64, accuracy: int = 10_000) -> DataFrame:
     """The values of ``p`` between equally filled bins, off by ``1 / accuracy`` in rank at most."""
     shares = [cut / bins for cut in range(1, bins)]
-    values = model.select("p").coalesce(_MAX_QUANTILE_SUMMARIES)
+    # Stored first, the model is parsed by all tasks, and only the bare numbers by fewer.
+    values = materialize(model.select("p")).coalesce(_MAX_QUANTILE_SUMMARIES)
     cuts = values.agg(F.percentile_approx("p", shares, accuracy).alias("cuts"))
     placed = cuts.select(F.posexplode("cuts").alias("index", "cut_p"))
     return placed.select((F.col("index") + 1).alias("cut_no"), "cut_p")
