@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATION_STRIDE = 5
+_MODEL_ROW = "lang string, features array<bigint>, weights array<float>, temperature double"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,18 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def from_rows(cls, rows: pa.Table, idf: np.ndarray) -> LanguageModel:
+        """The model with a row per ``lang``: its non-zero ``weights`` and their ``features``."""
+        features, values = (pc.list_flatten(rows[n]).to_numpy() for n in ("features", "weights"))
+        used, columns = np.unique(features, return_inverse=True)
+        column_of = np.full(_FEATURES, len(used), np.int32)
+        column_of[used] = np.arange(len(used))
+        weights = np.zeros((len(rows), len(used) + 1), np.float32)
+        weights[pc.list_parent_indices(rows["features"]).to_numpy(), columns] = values
+        temperature = rows["temperature"][0].as_py() if len(rows) else 1.0
+        return cls(tuple(rows["lang"].to_pylist()), idf, column_of, weights, temperature)
+
     def logits(self, counts: SparseRows) -> np.ndarray:
         """A calibrated score per language for each row of n-gram counts."""
         rows = _tf_idf(counts, self.idf)._replace(columns=self.column_of.take(counts.columns))
@@ -62,7 +76,8 @@ def fit_language_model(
 
     Document frequencies are counted over all of those rows. The weights are fitted to at most
     ``max_examples`` whole texts, drawn evenly from the languages by a hash of the row, with equal
-    texts taken once. Every fifth of them is held back to calibrate the probabilities.
+    texts taken once. Every fifth of them is held back to calibrate the probabilities. One task
+    holds that sample, and only the non-zero weights are collected.
     """
     ship_library(docs.sparkSession)
     columns = "doc_id", whole_text().alias("text"), F.col("lang").cast("string")
@@ -72,25 +87,9 @@ def fit_language_model(
         raise ValueError(f"lang has over {MAX_LANGUAGES} values; is it a column of languages?")
     idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
     idf = idf.astype(np.float32)
-    examples = _examples(labelled, sizes, max_examples)
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    if not len(languages):
-        return LanguageModel((), idf, np.zeros(_FEATURES, np.int32), np.zeros((0, 1), np.float32))
-    counts = SparseRows(
-        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
-        *(pc.list_flatten(examples[name]).to_numpy() for name in ("features", "counts")),
-    )
-    place_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
-    held_back = place_in_language % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    training = _tf_idf(counts.take(np.flatnonzero(~held_back)), idf)
-    weights = learner.fit(training, labels[~held_back], len(languages), _FEATURES)
-    used = np.flatnonzero(weights.any(axis=0))
-    column_of = np.full(_FEATURES, len(used), np.int32)
-    column_of[used] = np.arange(len(used))
-    kept = np.pad(weights[:, used], ((0, 0), (0, 1)))
-    model = LanguageModel(tuple(languages), idf, column_of, kept)
-    logits = model.logits(counts.take(np.flatnonzero(held_back)))
-    return replace(model, temperature=fit_temperature(logits, labels[held_back]))
+    fit = partial(_fit, idf=idf, learner=learner)
+    rows = _examples(labelled, sizes, max_examples).mapInArrow(fit, _MODEL_ROW)
+    return LanguageModel.from_rows(rows.toArrow(), idf)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,8 +134,8 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> pa.Table:
-    """The n-gram counts of the sample, sorted by language."""
+def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
+    """The n-gram counts of the sample, in one partition."""
     quota = max_examples / max(1, len(sizes))
     shares = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"),
@@ -146,8 +145,34 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) ->
     drawn = labelled.where(draw <= shares[F.col("lang")]).select("lang", "text").distinct()
     schema = "lang string, order bigint, features array<int>, counts array<int>"
     counted = drawn.withColumn("order", F.xxhash64("text")).mapInArrow(_count_ngrams, schema)
-    bounded = counted.orderBy("order", "lang").limit(max_examples).toArrow()
-    return bounded.sort_by([("lang", "ascending"), ("order", "ascending")])
+    return counted.orderBy("order", "lang").limit(max_examples).coalesce(1)
+
+
+def _fit(
+    batches: Iterable[pa.RecordBatch], idf: np.ndarray, learner: Ftrl
+) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    examples = pa.concat_batches(batches).sort_by([("lang", "ascending"), ("order", "ascending")])
+    languages, labels = np.unique(np.array(examples["lang"], object), return_inverse=True)
+    counts = SparseRows(
+        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
+        *(examples[name].flatten().to_numpy() for name in ("features", "counts")),
+    )
+    place_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
+    held_back = place_in_language % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
+    training = _tf_idf(counts.take(np.flatnonzero(~held_back)), idf)
+    unseen = _tf_idf(counts.take(np.flatnonzero(held_back)), idf)
+    weights = learner.fit(training, labels[~held_back], len(languages), _FEATURES)
+    temperature = fit_temperature(unseen.logits(weights), labels[held_back])
+    yield pa.record_batch(
+        {
+            "lang": languages,
+            "features": [np.flatnonzero(own) for own in weights],
+            "weights": [own[own != 0] for own in weights],
+            "temperature": [temperature] * len(languages),
+        }
+    )
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
