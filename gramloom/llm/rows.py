@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,21 +41,16 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
-def attach(
-    rows: DataFrame,
-    keys: Mapping[str, Column],
-    table: DataFrame,
-    name: str,
-    join: Callable[..., DataFrame] = match,
-) -> DataFrame:
+def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name: str) -> DataFrame:
     """Give each row the struct ``name``: the table's row for its keys, or null if there is none.
 
-    The row travels as one struct, so its columns cannot clash with any that the join uses.
+    The row travels as one struct, so its columns cannot clash with any that the join uses. The
+    keys name documents, so only repeats of an id can make one hot; adaptive execution splits those.
     """
     keyed = rows.select(F.struct("*").alias("row"), *named(keys))
     values = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("found"))
     others = [F.col("row")[column].alias(column) for column in rows.drop(name).columns]
-    return join(keyed, values, list(keys), "left").select(*others, F.col("found").alias(name))
+    return match(keyed, values, list(keys), "left").select(*others, F.col("found").alias(name))
 
 
 def settle(rows: DataFrame) -> DataFrame:
