@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from gramloom.llm.arrays import Words, chunks, ranges, run_bounds, whole_groups
 from gramloom.llm.components import EDGE_SCHEMA, Forest, connected_components
-from gramloom.llm.rows import DOCUMENT, attach, document_key, named, settle, whole_text
+from gramloom.llm.rows import DOCUMENT, document_key, named, settle, whole_text
 from gramloom.operators.skew import lookup, match
 from gramloom.sources.shipping import ship_library
 
