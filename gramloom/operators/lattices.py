@@ -22,17 +22,20 @@ def solve_each(edges: DataFrame, solve: Solver, schema: str) -> DataFrame:
     """The rows that ``solve`` yields for each value of the first column, which names a lattice.
 
     It gets that value and the other columns of its edges as sorted tuples. They stream past it
-    from Spark's sort, so no lattice is ever held whole.
+    from Spark's sort, so no lattice is ever held whole. Only strings may be null.
     """
     ship_library(edges.sparkSession)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        lattices = groupby(rows, itemgetter(0))
+        lattices = groupby(chain.from_iterable(map(_tuples, batches)), itemgetter(0))
         results = chain.from_iterable(solve(key, (row[1:] for row in own)) for key, own in lattices)
         while some := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     ordered = edges.repartition(edges.columns[0]).sortWithinPartitions(*edges.columns)
     return ordered.mapInArrow(solve_partition, schema)
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gramloom.session import is_local
 from gramloom.sources import files
-from gramloom.sources.sizing import is_scan, is_small
+from gramloom.sources.sizing import fits_broadcast, is_scan
 from gramloom.sources.tables import save_table
 
 # Scratch tables are read whole and soon, so dictionaries and statistics would not repay the time
@@ -104,7 +104,7 @@ def materialize_by_order(ngrams: DataFrame) -> DataFrame:
 def materialize_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `materialize`, in sorted buckets, so that no join on the key shuffles the rows again."""
     rows, spark = materialize(rows), rows.sparkSession
-    if is_small(rows):
+    if fits_broadcast(rows):
         return rows
     limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
     buckets = min(int(spark.conf.get(limit)) for limit in limits)
