@@ -11,7 +11,9 @@ recur, in any document, so does the symbol.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -22,8 +24,14 @@ from gramloom.llm.arrays import ranges
 _MODULUS = 1 << 64
 _BASE = 0xD1342543DE82EF95
 _SIDE_MULTIPLIER = 0x9E3779B97F4A7C15
-# A symbol shorter than this share of a window is too common to tell windows apart.
+
+# Of a window's length: a symbol below the first share is too common to tell windows apart, and
+# one above the second does so no better.
 _MIN_ANCHOR_SHARE = 1 / 10
+_AMPLE_ANCHOR_SHARE = 1 / 5
+
+# Texts can be built whose Karp-Rabin names collide modulo 2 ** 64, but only of 1,024 words or more.
+_MAX_WINDOWS_PER_STRETCH = 128
 
 
 class Names:
@@ -52,6 +60,10 @@ class Symbols(NamedTuple):
     context_start: np.ndarray
     context_end: np.ndarray
 
+    def length(self) -> np.ndarray:
+        """How many words each symbol covers."""
+        return self.end - self.start
+
     def take(self, places: np.ndarray) -> Symbols:
         """The symbols at these places."""
         return Symbols(*(field.take(places) for field in self))
@@ -70,28 +82,40 @@ class Stretches(NamedTuple):
 def anchored_stretches(words: np.ndarray, bounds: np.ndarray, window: int) -> Stretches:
     """Group every window of the texts, whose word hashes start at ``bounds``, by its anchor.
 
-    The anchor is the longest symbol whose context lies inside the window, or else the window
-    itself. It depends on nothing outside the window, so equal windows have equal anchors.
+    The anchor is a high-level symbol whose context lies inside the window. It depends on nothing
+    outside the window, so equal windows have equal anchors.
     """
     counts = np.maximum(np.diff(bounds) - window + 1, 0)
     starts = ranges(bounds[:-1], counts)
     if not len(starts):
         return Stretches(*[starts] * len(Stretches._fields))
     names = Names(words)
-    symbols = Symbols(*map(np.concatenate, zip(*_long_symbols(words, names, window))))
-    symbols = symbols.take(np.lexsort((symbols.start, symbols.name, symbols.end - symbols.start)))
-    best = _last_covering(
-        np.maximum(symbols.context_end - window, 0), symbols.context_start + 1, len(words)
-    ).take(starts)
+    anchors = _anchors(words, names, starts, window)
     texts = np.repeat(np.arange(len(counts)), counts)
-    changes = (np.diff(best, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0) | (best < 0)
-    first = np.flatnonzero(changes)
+    changes = np.append(True, (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1]))
+    lengths = np.diff(np.flatnonzero(changes), append=len(starts))
+    first = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % _MAX_WINDOWS_PER_STRETCH == 0)
     windows = np.diff(first, append=len(starts))
-    texts, starts, best = texts[first], starts[first], best[first]
+    texts, starts = texts[first], starts[first]
     name = names.of(starts, starts + windows + window - 1)
-    anchor = name.copy()
-    anchor[best >= 0] = symbols.name[best[best >= 0]]
-    return Stretches(texts, starts - bounds[texts], windows, anchor, name)
+    return Stretches(texts, starts - bounds[texts], windows, anchors[first], name)
+
+
+def _anchors(words: np.ndarray, names: Names, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the window at each start, the name of its anchor together with that symbol's context."""
+    ample = math.ceil(_AMPLE_ANCHOR_SHARE * window)
+    symbols = Symbols(*map(np.concatenate, zip(*_long_symbols(words, names, window))))
+    # Of the symbols that are long enough, that with the shortest context serves the most windows.
+    merits = symbols.context_start - symbols.context_end, np.minimum(symbols.length(), ample)
+    symbols = symbols.take(np.lexsort((symbols.start, symbols.name, *merits)))
+    fitting = np.maximum(symbols.context_end - window, 0), symbols.context_start + 1
+    best = _last_covering(*fitting, len(words)).take(starts)
+    anchors = np.append(names.of(symbols.context_start, symbols.context_end), 0)[best]
+    # Within a run that outlasts the window no symbol is certain; its least phrase stands in.
+    inside_runs = starts[best < 0]
+    phrases = (inside_runs + shift for shift in range(window - ample + 1))
+    anchors[best < 0] = reduce(np.minimum, (names.of(begins, begins + ample) for begins in phrases))
+    return anchors
 
 
 def _long_symbols(words: np.ndarray, names: Names, window: int) -> Iterator[Symbols]:
@@ -104,7 +128,7 @@ def _long_symbols(words: np.ndarray, names: Names, window: int) -> Iterator[Symb
         fits = level.context_end - level.context_start <= window
         fits &= (level.context_start >= 0) & (level.context_end <= len(words))
         new = level.take(made[fits.take(made)])
-        yield new.take(np.flatnonzero(new.end - new.start >= _MIN_ANCHOR_SHARE * window))
+        yield new.take(np.flatnonzero(new.length() >= _MIN_ANCHOR_SHARE * window))
         if not fits.any():
             return
 

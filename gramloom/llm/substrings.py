@@ -1,6 +1,6 @@
 """Removing the long passages that an earlier document already has.
 
-1. Each text is recompressed, and its windows are grouped into stretches that share their highest
+1. Each text is recompressed, and its windows are grouped into stretches that share a high-level
    inner symbol, the anchor. One row per stretch is shuffled, not one per word.
 2. An anchor that only one document has proves all of its windows unrepeated. If several have it,
    always in a stretch of the same name, that proves the whole stretch repeated.

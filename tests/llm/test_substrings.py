@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -61,7 +61,8 @@ def test_equal_windows_have_equal_anchors_wherever_they_stand(letters, window):
 
 
 def test_a_stretch_stands_for_many_windows():
-    assert len(stretches_of([" ".join(prose(0, 20_000))], 50).name) < 20_000 / 8
+    assert len(stretches_of([" ".join(prose(0, 20_000))], 50).name) < 20_000 / 15
+    assert len(stretches_of(["over and " * 10_000], 50).name) == math.ceil(19_951 / 128)
 
 
 @pytest.mark.parametrize("window", [50, 3])
