@@ -75,13 +75,13 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         anchored = texts.mapInArrow(partial(_stretches, window=window), _STRETCH)
         stretches = _shared(anchored, ["anchor"])
         doubtful = stretches.where(~F.col("alike")).groupBy(*DOCUMENT)
-        asked = doubtful.agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("asked"))
+        asked = doubtful.agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("asked"))
         reread = match(texts, settle(asked), DOCUMENT)
         apart = reread.mapInArrow(partial(_single_windows, window=window), _STRETCH)
         proven = stretches.where("alike").unionByName(_shared(apart, ["anchor", "name"]))
         span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
         later = proven.where(F.col("doc") > F.col("earliest")).groupBy(*DOCUMENT)
-        return save_table(later.agg(F.sort_array(F.collect_list(span)).alias("spans")), path)
+        return save_table(later.agg(F.sort_array(F.collect_set(span)).alias("spans")), path)
 
 
 def _shared(stretches: DataFrame, key: list[str]) -> DataFrame:
@@ -93,7 +93,7 @@ def _shared(stretches: DataFrame, key: list[str]) -> DataFrame:
         (F.min("name") == F.max("name")).alias("alike"),
     )
     shared = settle(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
-    return settle(lookup(stretches, shared, key).distinct())
+    return settle(lookup(stretches, shared, key))
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
