@@ -29,8 +29,9 @@ from gramloom.llm.components import Forest
 from gramloom.llm.rows import settle
 from gramloom.operators.ranking import top_per_group
 from gramloom.operators.skew import lookup
+from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.shipping import ship_library
-from gramloom.sources.tables import literal_table
+from gramloom.sources.tables import literal_table, save_table
 
 _LOG = logging.getLogger(__name__)
 _PROPOSAL = "node bigint, neighbour bigint, cosine double"
@@ -80,11 +81,8 @@ def descend(vectors: DataFrame, threshold: float, plan: Descent = Descent()) ->
     expected = _audit(vectors, threshold, plan)
     lists, spanning, known = literal_table(spark, [], f"{_PROPOSAL}, room int"), [], 0
     for rounds in range(1, plan.max_rounds + 1):
-        members = _groups(vectors, lists, threshold, plan, depth, seed=rounds)
-        compare = partial(_compare_groups, threshold=threshold, plan=plan)
-        proposals = settle(members.mapInArrow(compare, _PROPOSAL))
-        spanning.append(proposals.where(F.col("cosine").isNull()).drop("cosine").toDF("a", "b"))
-        lists = settle(_best(proposals.dropna().unionByName(lists.drop("room")), threshold, plan))
+        lists, forest = _refined(vectors, lists, threshold, plan, depth, seed=rounds)
+        spanning.append(forest)
         close = lists.where(F.col("cosine") >= threshold).select("node", "neighbour")
         before = known
         known, found = close.agg(F.count("*"), F.count_if(_among(expected))).first()
@@ -145,6 +143,21 @@ def _count_close(
             yield pa.record_batch({"node": nodes[close > 0], "close": close[close > 0]})
 
 
+def _refined(
+    vectors: DataFrame, lists: DataFrame, threshold: float, plan: Descent, depth: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lists after one more round, and a forest of its close pairs. Nothing else is kept."""
+    spark = vectors.sparkSession
+    lists_path, forest_path = scratch_path(spark, "lists"), scratch_path(spark, "forest")
+    with scratch_scope(spark):
+        members = _groups(vectors, lists, threshold, plan, depth, seed)
+        compare = partial(_compare_groups, threshold=threshold, plan=plan)
+        proposals = settle(members.mapInArrow(compare, _PROPOSAL))
+        forest = proposals.where(F.col("cosine").isNull()).drop("cosine").toDF("a", "b")
+        best = _best(proposals.dropna().unionByName(lists.drop("room")), threshold, plan)
+        return save_table(best, lists_path), save_table(forest, forest_path)
+
+
 def _groups(
     vectors: DataFrame, lists: DataFrame, threshold: float, plan: Descent, depth: int, seed: int
 ) -> DataFrame:
