@@ -6,18 +6,17 @@ import re
 import string
 from array import array
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gramloom.llm.arrays import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 48
+_REMEMBERED_WORD_BYTES = 6 << 20
 
 # Latin, Greek and Cyrillic letters never combine with each other under Unicode normalization.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -52,7 +51,8 @@ class WordEncoder(Encoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         sample = " Spaces\tnever  change\r\nit's 42\x0b(words),\x0cdo they? "
         if self._ids([sample])[0] != b"".join(self._ids([f"{w} " for w in sample.split()])):
             raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
@@ -68,24 +68,25 @@ class WordEncoder(Encoder):
         words = Words.between_spaces(texts).single_spaced()
         offsets = np.append(words.starts, len(words.units))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.units)]
-        spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
-        coded = spelled.dictionary_encode()
-        distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
-        ids, word_starts = _flattened(distinct.take(coded.indices))
+        spelled = pa.Array.from_buffers(pa.large_string(), len(words.starts), buffers)
+        ids, word_starts = _flattened(self._recall(spelled))
+        # The worker outlives the task, and would keep the memory of the hash table for itself.
+        pa.default_memory_pool().release_unused()
         return ids, word_starts[words.bounds()]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, encoding only those that are not remembered from earlier texts."""
+        known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        fresh = map(self._ids_of_word, coded.dictionary[known:].to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._known_ids, pa.array(fresh, pa.large_binary())])
+        filled = np.cumsum(pc.binary_length(coded.dictionary).to_numpy())
+        kept = np.searchsorted(filled, _REMEMBERED_WORD_BYTES)
+        if kept < len(filled):
             # Common words are met early, so it is the newer ones that make room.
-            for word in list(islice(reversed(self._known), len(self._known) // 4)):
-                del self._known[word]
-        ids = list(map(self._known.get, words))
-        for place in [place for place, found in enumerate(ids) if found is None]:
-            word = words[place]
-            ids[place] = self._ids_of_word(word.decode())
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                self._known[word] = ids[place]
-        return ids
+            kept -= kept // 4
+        self._known_words, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return ids.take(coded.indices[known:])
 
     def _ids_of_word(self, word: str) -> bytes:
         if not (plain := self._plain.fullmatch(word)):

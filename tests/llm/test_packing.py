@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gramloom.llm import queries
+from gramloom.llm import queries, tokens
 from gramloom.llm.packing import assemble_sequences, best_two_fit, cut_into_pieces, pack_pieces
 from gramloom.llm.tokens import WordEncoder
 from tests.llm import support
@@ -92,6 +92,13 @@ def test_runs_of_letters_get_the_ids_of_the_whole_tokenizer(tokenizer, word_enco
     assert ids.tolist() == tokenizer.encode(word + mark, add_special_tokens=False).ids
 
 
+def test_forgetting_words_changes_no_id(tokenizer, word_encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORD_BYTES", 100)
+    for text in [" ".join(support.prose(seed, 60, 80)) + " " + "x" * 200 for seed in range(5)]:
+        ids, _ = word_encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_token_added_within_words_is_respected(tokenizer):
     extended = Tokenizer.from_str(tokenizer.to_str())
     extended.add_tokens(["qzx"])
