@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.llm.arrays import CHUNK_BYTES, chunks, folded_characters, offsets_of, run_bounds
-from gramloom.llm.logistic import Ftrl, SparseRows, fit_temperature, softmax
+from gramloom.llm.logistic import Ftrl, SparseRow, SparseRows, fit_temperature, softmax
 from gramloom.llm.rows import whole_text
 from gramloom.sources.shipping import ship_library
 
@@ -25,6 +26,7 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATION_STRIDE = 5
+_EXAMPLE = "lang string, order bigint, features array<int>, values array<float>"
 _MODEL_ROW = "lang string, features array<bigint>, weights array<float>, temperature double"
 
 
@@ -87,8 +89,9 @@ def fit_language_model(
         raise ValueError(f"lang has over {MAX_LANGUAGES} values; is it a column of languages?")
     idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
     idf = idf.astype(np.float32)
-    fit = partial(_fit, idf=idf, learner=learner)
-    rows = _examples(labelled, sizes, max_examples).mapInArrow(fit, _MODEL_ROW)
+    weighed = _sample(labelled, sizes, max_examples).mapInArrow(partial(_weigh, idf=idf), _EXAMPLE)
+    examples = weighed.orderBy("order", "lang").limit(max_examples).coalesce(1)
+    rows = examples.mapInArrow(partial(_fit, learner=learner), _MODEL_ROW)
     return LanguageModel.from_rows(rows.toArrow(), idf)
 
 
@@ -134,8 +137,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
-    """The n-gram counts of the sample, in one partition."""
+def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
     quota = max_examples / max(1, len(sizes))
     shares = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"),
@@ -143,28 +145,30 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) ->
     )
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     drawn = labelled.where(draw <= shares[F.col("lang")]).select("lang", "text").distinct()
-    schema = "lang string, order bigint, features array<int>, counts array<int>"
-    counted = drawn.withColumn("order", F.xxhash64("text")).mapInArrow(_count_ngrams, schema)
-    return counted.orderBy("order", "lang").limit(max_examples).coalesce(1)
+    return drawn.withColumn("order", F.xxhash64("text"))
 
 
-def _fit(
-    batches: Iterable[pa.RecordBatch], idf: np.ndarray, learner: Ftrl
-) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
+def _fit(batches: Iterable[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
+    examples = defaultdict(list)
+    for batch in batches:
+        for lang, features, values in zip(batch["lang"], batch["features"], batch["values"]):
+            examples[lang.as_py()].append((features.values.to_numpy(), values.values.to_numpy()))
+    if not (languages := sorted(examples)):
         return
-    examples = pa.concat_batches(batches).sort_by([("lang", "ascending"), ("order", "ascending")])
-    languages, labels = np.unique(np.array(examples["lang"], object), return_inverse=True)
-    counts = SparseRows(
-        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
-        *(examples[name].flatten().to_numpy() for name in ("features", "counts")),
-    )
-    place_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
-    held_back = place_in_language % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    training = _tf_idf(counts.take(np.flatnonzero(~held_back)), idf)
-    unseen = _tf_idf(counts.take(np.flatnonzero(held_back)), idf)
-    weights = learner.fit(training, labels[~held_back], len(languages), _FEATURES)
-    temperature = fit_temperature(unseen.logits(weights), labels[held_back])
+
+    def share(held_back: bool) -> tuple[list[SparseRow], np.ndarray]:
+        chosen = [
+            (row, label)
+            for label, lang in enumerate(languages)
+            for place, row in enumerate(examples[lang], start=1)
+            if (place % _CALIBRATION_STRIDE == 0) == held_back
+        ]
+        return [row for row, _ in chosen], np.array([label for _, label in chosen])
+
+    weights = learner.fit(*share(held_back=False), len(languages), _FEATURES)
+    unseen, labels = share(held_back=True)
+    logits = np.array([weights[:, columns] @ values for columns, values in unseen])
+    temperature = fit_temperature(logits.reshape(-1, len(languages)), labels)
     yield pa.record_batch(
         {
             "lang": languages,
@@ -182,12 +186,17 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"feature": np.flatnonzero(totals), "n": totals[totals > 0]})
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in _small_chunks(batch["text"])):
-        bounds, *entries = _ngram_counts(docs["text"].to_pylist())
-        features, counts = (pa.ListArray.from_arrays(bounds, x.astype(np.int32)) for x in entries)
-        columns = docs["lang"], docs["order"], features, counts
-        yield pa.record_batch(list(columns), ["lang", "order", "features", "counts"])
+        bounds, features, values = _tf_idf(_ngram_counts(docs["text"].to_pylist()), idf)
+        yield pa.record_batch(
+            {
+                "lang": docs["lang"],
+                "order": docs["order"],
+                "features": pa.ListArray.from_arrays(bounds, features.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(bounds, values),
+            }
+        )
 
 
 def _small_chunks(texts: pa.Array) -> Iterator[slice]:

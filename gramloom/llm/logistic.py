@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from gramloom.llm.arrays import offsets_of, ranges
+from gramloom.llm.arrays import offsets_of
 
 _TEMPERATURES = np.geomspace(1 / 32, 32, 241)
 _MIN_CALIBRATION_EXAMPLES = 20
 
+# The columns that a row has, and its values there.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
 
 class SparseRows(NamedTuple):
     """Rows of a sparse matrix: row ``i`` is the entries from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -20,16 +24,17 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, rows: Sequence[SparseRow]) -> SparseRows:
+        """The matrix of one or more rows."""
+        columns, values = zip(*rows)
+        bounds = offsets_of(np.array([len(own) for own in columns]))
+        return cls(bounds, np.concatenate(columns), np.concatenate(values))
+
     def owners(self) -> np.ndarray:
         """The row of each entry."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        """The rows at these places."""
-        lengths = self.bounds[rows + 1] - self.bounds[rows]
-        entries = ranges(self.bounds[rows], lengths)
-        return SparseRows(offsets_of(lengths), self.columns[entries], self.values[entries])
-
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """The sum over each row of a number per entry."""
         sums = np.add.reduceat(np.append(entries, entries.dtype.type(0)), self.bounds[:-1])
@@ -55,13 +60,15 @@ class Ftrl:
     steps: int = 1000
     batch_rows: int = 32
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, classes: int, width: int) -> np.ndarray:
+    def fit(
+        self, rows: Sequence[SparseRow], labels: np.ndarray, classes: int, width: int
+    ) -> np.ndarray:
         """The weights of each class over ``width`` columns."""
         pull, squares = np.zeros((2, classes, width), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.steps):
             chosen = random.choice(len(labels), min(self.batch_rows, len(labels)), replace=False)
-            batch = rows.take(chosen)
+            batch = SparseRows.of([rows[place] for place in chosen])
             used, places = np.unique(batch.columns, return_inverse=True)
             before = squares[:, used]
             weights = self._weights(pull[:, used], before)

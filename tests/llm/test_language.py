@@ -70,10 +70,10 @@ def test_without_labels_everything_is_undetermined(spark):
 def test_the_l1_penalty_zeroes_the_weights_of_noise():
     labels = np.arange(600) % 2
     noise = np.random.default_rng(0).integers(2, 500, 600)
-    rows = SparseRows(np.arange(601) * 2, np.stack([labels, noise], 1).ravel(), np.ones(1200, "f4"))
+    rows = [(np.array(columns), np.ones(2, "f4")) for columns in zip(labels, noise)]
     weights = Ftrl(l1=2.0, steps=100).fit(rows, labels, 2, 500)
     assert np.flatnonzero(weights.any(axis=0)).tolist() == [0, 1]
-    assert (rows.logits(weights).argmax(axis=1) == labels).all()
+    assert (SparseRows.of(rows).logits(weights).argmax(axis=1) == labels).all()
 
 
 def test_the_temperature_undoes_overconfidence():
