@@ -114,7 +114,7 @@ class Store:
         return [files.join(self.root, part) for part in parts if part not in current]
 
     def _newest(self) -> int:
-        """Advance from the last version seen, in doubling strides, without listing any folder."""
+        """Advance from the last version seen, in doubling strides instead of by a listing."""
         stride = 1
         while stride:
             if files.exists(self.spark, files.join(*self._manifest_place(self._version + stride))):
@@ -122,6 +122,9 @@ class Store:
                 stride *= 2
             else:
                 stride //= 2
+        old_manifests = files.join(self.root, "manifests", "[0-9]*-*.json")
+        if not self._version and files.matching_names(self.spark, old_manifests):
+            raise ValueError(f"{self.root} was written by gramloom 0.1 and would read as empty")
         return self._version
 
     def _version_of(self, batch: str) -> int | None:

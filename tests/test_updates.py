@@ -14,7 +14,7 @@ from gramloom.sources import files, layouts
 from gramloom.sources.store import Store, Table
 from gramloom.sources.tables import literal_table
 from gramloom.streaming.replay import by_arrival
-from tests.support import assert_same_rows, lines_table, query, tuples, words_table
+from tests.support import assert_same_rows, lines_table, query, tuples, words_table, write_lines
 
 RULE = WordRule()
 
@@ -90,6 +90,12 @@ def test_a_stop_during_a_merge_leaves_the_last_table_readable(spark, store, monk
     assert_counts(store, "a b", "a c")
 
 
+def test_a_store_with_manifests_of_the_old_kind_is_refused(store, tmp_path):
+    write_lines(tmp_path / "store" / "manifests" / "0000000001-first.json", "{}")
+    with pytest.raises(ValueError, match="0.1"):
+        store.read(updates.COUNTS)
+
+
 def test_unknown_and_unusable_batch_names_are_refused(store):
     with pytest.raises(KeyError):
         store.read(updates.COUNTS, as_of="never")
