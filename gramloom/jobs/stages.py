@@ -19,11 +19,14 @@ from gramloom.operators.model import (
     with_place,
 )
 from gramloom.operators.words import WordRule, extract_words
+from gramloom.session import switched_on
 from gramloom.sources import files, layouts, tsv
 from gramloom.sources.corpus import CORPUS_READERS, Paths
 from gramloom.sources.scratch import materialize, materialize_by_order, scratch_scope
 from gramloom.sources.tsv import LENIENT, BadLines
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def count_ngrams(
     spark: SparkSession,
@@ -90,7 +93,8 @@ def write_predictions(model: DataFrame, output: str, table: str | None = None) -
         return
     # Unlike a stored table, a cache keeps the order of its partitions. One that is lost with an
     # executor is computed again from the same ranges.
-    placed = with_place(model).persist(StorageLevel.DISK_ONLY)
+    with switched_on(model.sparkSession, _COALESCE_CACHED_PLANS):
+        placed = with_place(model).persist(StorageLevel.DISK_ONLY)
     try:
         tsv.write_tsv(placed, output, layouts.SCORES)
         placed.write.parquet(table)

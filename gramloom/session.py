@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,17 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Set one of Spark's boolean settings for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process on this machine."""
     return spark.sparkContext.master.split("[")[0] == "local"
