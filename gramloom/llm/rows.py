@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.skew import match
+from gramloom.session import switched_on
 from gramloom.sources.scratch import materialize
 
 LAST_ID = (1 << 63) - 1
@@ -55,10 +56,5 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name:
 
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind the rows as soon as they are stored."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with switched_on(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
