@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.llm.arrays import CHUNK_BYTES, chunks, folded_characters, offsets_of, run_bounds
+from gramloom.llm.arrays import CHUNK_BYTES, chunks, folded_characters, run_bounds
 from gramloom.llm.logistic import Ftrl, SparseRow, SparseRows, fit_temperature, softmax
 from gramloom.llm.rows import whole_text
 from gramloom.sources.shipping import ship_library
@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _LONGEST_NGRAM = 3
+_CHARACTERS_AT_ONCE = 1 << 18
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -208,6 +209,19 @@ def _ngram_counts(texts: list[str]) -> SparseRows:
     """How often each text has each hashed n-gram of letters and word edges."""
     codes, text_starts = folded_characters([f" {text}" for text in texts], str.isalpha)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(text_starts))
+    reach = _CHARACTERS_AT_ONCE + _LONGEST_NGRAM - 1
+    blocks = (slice(at, at + reach) for at in range(0, len(codes), _CHARACTERS_AT_ONCE))
+    tallies = [_tally_block(codes[block], rows[block]) for block in blocks]
+    keys, counts = map(np.concatenate, zip(*tallies))
+    if len(tallies) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts)
+    bounds = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(texts) + 1))
+    return SparseRows(bounds, (keys & (_FEATURES - 1)).astype(np.intp), counts)
+
+
+def _tally_block(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys (row and feature) of the n-grams that start in a block, and their counts."""
     is_letter = codes != 0
     hashes, informative, keys = (codes + _MULTIPLIER) * _MULTIPLIER, is_letter, []
     for length in range(1, _LONGEST_NGRAM + 1):
@@ -216,12 +230,11 @@ def _ngram_counts(texts: list[str]) -> SparseRows:
             informative = informative[:-1] | is_letter[length - 1 :]
         own_rows = rows[: len(hashes)]
         counted = informative & (own_rows == rows[length - 1 :])
+        counted[_CHARACTERS_AT_ONCE:] = False
         keys.append((own_rows | (hashes >> (32 - _FEATURE_BITS)))[counted])
     keys = np.sort(np.concatenate(keys))
     runs = run_bounds(keys)
-    keys = keys.take(runs[:-1])
-    bounds = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(texts) + 1))
-    return SparseRows(bounds, (keys & (_FEATURES - 1)).astype(np.intp), np.diff(runs))
+    return keys.take(runs[:-1]), np.diff(runs)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:

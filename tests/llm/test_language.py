@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gramloom.llm import queries
+from gramloom.llm import language, queries
 from gramloom.llm.language import fit_language_model, identify_language, keep_identified
 from gramloom.llm.logistic import Ftrl, SparseRows, fit_temperature, softmax
 from tests.llm import support
@@ -54,6 +54,14 @@ def test_whole_texts_are_judged_and_letterless_ones_are_undetermined(spark, mode
     support.assert_extras_survive(result)
 
 
+def test_counting_a_long_text_block_by_block_changes_no_score(model, monkeypatch):
+    texts = [f"{sentence('ka', 1)} {sentence('st', 2)}", "", "1 2 3 4 5 6 7 8", sentence("cy", 3)]
+    _, scores = model.predict(texts)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 7)
+    assert model.predict(texts)[1] == pytest.approx(scores)
+    assert model.predict(texts[2:3])[0] == ["und"]
+
+
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     rows = [(1, sentence("ka", 5)), (2, sentence("st", 5)), (3, "שלום עולם"), (4, None)]
     docs = support.with_clashing_columns(documents(spark, rows), "score", "lang_pred")
