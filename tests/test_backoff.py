@@ -163,7 +163,9 @@ def test_a_pruned_model_meets_its_budget_and_sums_to_one(witten_bell, as_if_larg
     assert all(costs[ngram] >= dearest_loss for ngram in pruned.p if len(ngram) == 3)
 
 
-def test_the_pruning_plan_keeps_a_quarter_of_the_longer_ngrams(spark, odd_dir, witten_bell):
+def test_the_pruning_plan_keeps_a_quarter_of_the_longer_ngrams(
+    spark, odd_dir, witten_bell, either_size
+):
     pruned = models.entropy_prune_backoff_model(spark, odd_dir)
     assert pruned.where("n > 1").count() == witten_bell.where("n > 1").count() // 4
 
