@@ -30,6 +30,7 @@ from gramloom.sources.shipping import ship_library
 HASH_SEED = 42
 
 _MEAN_LIST_LENGTH = 256
+_RUN_ROWS = 32
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -85,24 +86,30 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 def near_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 1024) -> DataFrame:
     """Edges (``a``, ``b``) that connect a table of distinct ``fingerprint`` as all links would.
 
-    A posting list longer than ``tile_rows`` is cut into tiles, and each two of those are compared
-    as a group of their own. A task returns a spanning forest of its links, never all of them.
+    A group of near copies fills the same few posting lists, but needs only enough links to hold it
+    together. In a list longer than ``tile_rows``, each fingerprint therefore first meets only its
+    neighbours in sorted order. That connects most of the list, and just the others are compared
+    with all of it, in tiles. A task returns a spanning forest of its links, never all of them.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("beyond 7 bits, two fingerprints need not share a byte")
     ship_library(prints.sparkSession)
     postings = _postings(prints, max_distance)
-    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
-    long_lists = settle(postings.groupBy("list").agg(tiles).where(F.col("tiles") > 1))
-    tiled = lookup(postings, long_lists, ["list"], "left").fillna(1, "tiles")
-    tile = F.pmod(F.xxhash64("fingerprint"), "tiles")
-    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    group = F.xxhash64("list", F.least(tile, "other"), F.greatest(tile, "other"))
-    groups = paired.where((tile != F.col("other")) | (F.col("tiles") == 1)).select(
-        group.alias("group"), "fingerprint"
-    )
-    ordered = groups.repartition("group").sortWithinPartitions("group")
-    return ordered.mapInArrow(partial(_link_groups, max_distance=max_distance), EDGE_SCHEMA)
+    long_lists = settle(postings.groupBy("list").count().where(F.col("count") > tile_rows))
+    short = lookup(postings, long_lists, ["list"], "anti")
+    groups = short.select(F.col("list").alias("group"), "fingerprint", F.lit(True).alias("loose"))
+    link = partial(_link_groups, max_distance=max_distance)
+
+    def compared(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition("group").sortWithinPartitions("group", F.desc("loose"))
+        return ordered.mapInArrow(link, EDGE_SCHEMA)
+
+    if long_lists.isEmpty():
+        return compared(groups)
+    crowded = settle(lookup(postings, long_lists, ["list"], "semi"))
+    runs = _sorted_runs(crowded, min(tile_rows, _RUN_ROWS))
+    roots = connected_components(runs.mapInArrow(link, EDGE_SCHEMA))
+    return compared(groups.union(_loose_tiles(crowded, roots, tile_rows))).union(roots)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
@@ -132,12 +139,42 @@ def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
     return prints.select(F.explode(F.array(*lists)).alias("list"), "fingerprint")
 
 
+def _sorted_runs(postings: DataFrame, run_rows: int) -> DataFrame:
+    """Groups of fingerprints that sort side by side. Each list starts its order at another bit."""
+    turn = "int(pmod(list, 64))"
+    rotated = F.expr(f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, -{turn})")
+    ordered = postings.repartitionByRange("list", rotated).sortWithinPartitions("list", rotated)
+    run = F.expr(f"monotonically_increasing_id() div {run_rows}")
+    return ordered.select(run.alias("group"), "fingerprint", F.lit(True).alias("loose"))
+
+
+def _loose_tiles(postings: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """Pairs of tiles in which those outside a list's largest component meet all of the list."""
+    rooted = lookup(postings, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    sizes = rooted.groupBy("list", "root").count()
+    shapes = sizes.groupBy("list").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.ceil(F.max("count") / tile_rows).alias("joined_tiles"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("loose_tiles"),
+    )
+    members = lookup(rooted, settle(shapes.where(F.col("loose_tiles") > 0)), ["list"])
+    # Loose tiles are numbered from 0 upwards, and those of the largest component downwards.
+    loose, draw = F.col("root") != F.col("largest"), F.xxhash64("fingerprint")
+    own = F.when(loose, F.pmod(draw, "loose_tiles")).otherwise(-1 - F.pmod(draw, "joined_tiles"))
+    lowest = F.when(loose, -F.col("joined_tiles")).otherwise(0)
+    paired = members.withColumn("other", F.explode(F.sequence(lowest, F.col("loose_tiles") - 1)))
+    group = F.xxhash64("list", F.least(own, "other"), F.greatest(own, "other")).alias("group")
+    return paired.where(own != F.col("other")).select(group, "fingerprint", loose.alias("loose"))
+
+
 def _link_groups(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Compare each ``loose`` fingerprint with those after it in its ``group``."""
     forest = Forest()
     for batch in whole_groups(batches, "group"):
         prints, bounds = batch["fingerprint"].to_numpy(), run_bounds(batch["group"].to_numpy())
         group_end = np.repeat(bounds[1:], np.diff(bounds))
-        rows = np.arange(len(prints))
+        rows = np.flatnonzero(batch["loose"].to_numpy(zero_copy_only=False))
         for step in range(1, np.diff(bounds).max()):
             rows = rows[rows + step < group_end[rows]]
             difference = (prints[rows] ^ prints[rows + step]).view(np.uint64)

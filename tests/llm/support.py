@@ -129,3 +129,15 @@ def plain_simhash_groups(rows, max_distance: int = 4) -> list[tuple]:
     groups = plain_components(range(len(rows)), links)
     firsts = [min((rows[member][0] for member in groups[at]), key=rank) for at in range(len(rows))]
     return [(row[0], value, first) for row, value, first in zip(rows, prints, firsts)]
+
+
+def results_of(monkeypatch, module, name):
+    """A list that receives whatever the module's function returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recorded(*args, **kwargs):
+        results.append(function(*args, **kwargs))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recorded)
+    return results

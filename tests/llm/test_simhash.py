@@ -8,13 +8,15 @@ from itertools import combinations
 
 import pytest
 
-from gramloom.llm import queries
+from gramloom.llm import queries, simhash
 from gramloom.llm.components import EDGE_SCHEMA, connected_components
 from gramloom.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_groups
 from gramloom.sources.tables import literal_table
 from tests.llm import support
 from tests.llm.support import documents, plain_components, plain_simhash_groups, prose, tally
 
+PRINTS = "fingerprint bigint"
+
 
 def corpus():
     base = prose(0, 900)
@@ -51,13 +53,24 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, max_distance, tile_ro
     for centre in [chance.getrandbits(64) for _ in range(4)] * 80:
         prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(9))))
     signed = {value - 2**64 * (value >> 63) for value in prints}
-    table = literal_table(spark, [(value,) for value in signed], "fingerprint bigint")
+    table = literal_table(spark, [(value,) for value in signed], PRINTS)
     edges = near_fingerprints(table, max_distance, tile_rows).collect()
     pairs = combinations(signed, 2)
     links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     assert plain_components(signed, edges) == plain_components(signed, links)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    crowd = range(2048)
+    strays = [0b1111 << 56, 0b11111 << 59]
+    table = literal_table(spark, [(v - 2**64 * (v >> 63),) for v in [*crowd, *strays]], PRINTS)
+    tiles = support.results_of(monkeypatch, simhash, "_loose_tiles")
+    edges = near_fingerprints(table, 4, tile_rows=32).collect()
+    assert plain_components([*crowd, strays[0]], edges)[0] == {*crowd, strays[0]}
+    # Each fingerprint is in 15 lists. All pairs of 64 tiles would take 63 rows for each of those.
+    assert tiles[0].count() < 15 * len(crowd)
+
+
 def test_contraction_finds_chains_and_stars(spark):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, 1001 + leaf) for leaf in range(100)]
