@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from gramloom.llm.arrays import run_bounds, whole_groups
 from gramloom.llm.components import connected_components
-from gramloom.llm.nn_descent import Descent, Graph, by_dimension, descend
+from gramloom.llm.nn_descent import Descent, Graph, by_dimension, descend, unit_rows
 from gramloom.llm.rows import settle
 from gramloom.operators.skew import lookup, lookup_each, match
 
 _DIGEST = ["high", "low"]
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -33,8 +35,8 @@ def embedding_groups(
     its own. A null id is a ``component_id`` only where the component has no other.
 
     Equal vectors are searched as one. The links of a vector that overflows even the largest
-    neighbour list are counted exactly against its whole component, in tiles of ``tile_rows``,
-    without being listed.
+    neighbour list are counted exactly against its whole component, without being listed: by the
+    triangle inequality among the near copies of one vector, else in tiles of ``tile_rows``.
     """
     digests = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in _DIGEST]
     usable = embeddings.where(_is_usable("embedding")).select("vec_id", "embedding", *digests)
@@ -59,9 +61,13 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _is_usable(vector: str) -> Column:
+def _largest(vector: str) -> Column:
     # NaN sorts above infinity, and the minimum and maximum pass over nulls.
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
+
+
+def _is_usable(vector: str) -> Column:
+    largest = _largest(vector)
     whole = F.size(F.array_compact(vector)) == F.size(vector)
     return F.coalesce((largest > 0) & (largest < float("inf")) & whole, F.lit(False))
 
@@ -84,24 +90,67 @@ def _listed_links(nodes: DataFrame, graph: Graph) -> DataFrame:
 
 
 def _crowded_links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """``node`` and a number of ``links``, for the pairs that have a crowded end.
+    """``node`` and a number of ``links``, for the pairs that have a crowded end."""
+    crowded, in_core = F.col("crowded"), F.col("core").isNotNull()
+    compare = partial(_compared_links, threshold=threshold, tile_rows=tile_rows)
+    tiles = F.ceil(F.count_if(crowded) / tile_rows).alias("tiles")
+    crowds = settle(nodes.groupBy("root").agg(tiles).where(F.col("tiles") > 1))
+    if crowds.isEmpty():
+        return compare(nodes, rows=crowded, columns=F.lit(True))
+    cores = settle(_cores(nodes.where(crowded), crowds, threshold))
+    sizes = cores.groupBy("root").agg(F.sum("copies").alias("size"))
+    others = (F.col("size") - F.col("copies")).alias("links")
+    inside = lookup(cores, sizes, ["root"]).select("node", others)
+    marked = settle(match(nodes, cores.select("node", F.lit(True).alias("core")), ["node"], "left"))
+    fringe = compare(marked, rows=crowded & ~in_core, columns=F.lit(True))
+    return inside.union(fringe).union(compare(marked, rows=in_core, columns=~crowded))
+
+
+def _cores(nodes: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """The nodes within half the threshold's angle of their crowd's centre: any two are linked.
+
+    That holds for any centre, so the mean of one tile of the crowd serves.
+    """
+    drawn = lookup(nodes, crowds, ["root"])
+    drawn = drawn.where(F.pmod(F.xxhash64("node"), "tiles") == 0)
+    scaled = drawn.select("root", "vector", _largest("vector").alias("scale"))
+    values = scaled.select("root", "scale", F.posexplode("vector").alias("axis", "value"))
+    means = values.groupBy("root", "axis").agg(F.avg(F.col("value") / F.col("scale")).alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
+    centres = settle(means.groupBy("root").agg(centre).where(_is_usable("centre")))
+    members = lookup(nodes.select("root", "node", "copies", "vector"), centres, ["root"])
+    central = partial(_central, min_cosine=math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    return members.mapInArrow(central, "root bigint, node bigint, copies bigint")
+
+
+def _central(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    for rows, matrix in (part for batch in batches for part in by_dimension(batch)):
+        cosines = np.einsum("ij,ij->i", matrix, unit_rows(rows["centre"]))
+        yield rows.select(["root", "node", "copies"]).filter(cosines >= min_cosine)
+
+
+def _compared_links(
+    nodes: DataFrame, rows: Column, columns: Column, threshold: float, tile_rows: int
+) -> DataFrame:
+    """``node`` and a number of ``links``, between each component's ``rows`` and ``columns``.
 
-    A component's crowded vectors are the rows of a matrix and all of its vectors the columns.
+    Either all rows are columns too, or none is.
     """
     shape = nodes.groupBy("root").agg(
-        F.ceil(F.count_if("crowded") / tile_rows).alias("down"),
-        F.ceil(F.count("*") / tile_rows).alias("across"),
+        F.ceil(F.count_if(rows) / tile_rows).alias("down"),
+        F.ceil(F.count_if(columns) / tile_rows).alias("across"),
     )
-    members = settle(lookup(nodes, settle(shape.where(F.col("down") > 0)), ["root"]))
+    members = settle(lookup(nodes, settle(shape.where(F.least("down", "across") > 0)), ["root"]))
 
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spread = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    def side(chosen: Column, own: str, other: str, credited: Column) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        spread = members.where(chosen).withColumn(other, every)
         placed = spread.withColumn(own, F.pmod(F.xxhash64("node"), own))
         tile = F.xxhash64("root", "down", "across").alias("tile")
         is_row = F.lit(own == "down").alias("is_row")
-        return placed.select(tile, is_row, "node", "vector", "copies", "crowded")
+        return placed.select(tile, is_row, "node", "vector", "copies", credited.alias("credited"))
 
-    tiles = side(members.where("crowded"), "down", "across").union(side(members, "across", "down"))
+    tiles = side(rows, "down", "across", F.lit(True)).union(side(columns, "across", "down", ~rows))
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
     count = partial(_count_tiles, threshold=threshold)
     return ordered.mapInArrow(count, "node bigint, links bigint")
@@ -109,7 +158,7 @@ def _crowded_links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
 
 def _count_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch, matrix in (part for b in whole_groups(batches, "tile") for part in by_dimension(b)):
-        tile, is_row, node, copies, crowded = (
+        tile, is_row, node, copies, credited = (
             column.to_numpy(zero_copy_only=False) for column in batch.drop_columns("vector").columns
         )
         links = np.zeros(len(batch), np.int64)
@@ -119,5 +168,5 @@ def _count_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterato
             close = matrix[rows] @ matrix[columns].T >= threshold
             close &= node[rows, None] != node[columns]
             links[rows] = close @ copies[columns]
-            links[columns] = (copies[rows] @ close) * ~crowded[columns]
-        yield pa.record_batch({"node": node, "links": links})
+            links[columns] = copies[rows] @ close
+        yield pa.record_batch({"node": node, "links": links * credited})

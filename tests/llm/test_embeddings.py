@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from gramloom.llm import embeddings
 from gramloom.llm.embeddings import embedding_groups
 from gramloom.llm.nn_descent import Descent, descend
 from gramloom.sources.tables import literal_table
@@ -56,6 +57,19 @@ def test_links_are_found_among_noise_and_counted_in_crowds(spark):
     assert (kept == (component == np.arange(len(exact)))).all()
 
 
+def test_near_copies_of_one_vector_are_counted_without_comparing_them(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    crowds = [
+        at_cosine(random, unit(random.standard_normal((1, size)))[[0] * 300], 0.99).tolist()
+        for size in (16, 24)
+    ]
+    table = literal_table(spark, enumerate([*crowds[0], *crowds[1], *crowds[1][:50]]), SCHEMA)
+    compared = support.results_of(monkeypatch, embeddings, "_compared_links")
+    result = embedding_groups(table, plan=Descent(leaf_rows=1024), tile_rows=50).collect()
+    assert support.tally(result, "n_links", "component_id") == {(299, 0): 300, (349, 300): 350}
+    assert [links.count() for links in compared] == [0, 0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [
         (1, [1.0, 0.0]),
