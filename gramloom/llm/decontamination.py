@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gramloom.llm.arrays import chunks
 from gramloom.llm.leak_index import LeakIndex, LeakRule
-from gramloom.llm.rows import settle, whole_text
+from gramloom.llm.rows import DOCUMENT, attach, document_key, named, settle, whole_text
 from gramloom.sources.scratch import materialize
 from gramloom.sources.shipping import ship_library
 
@@ -36,27 +37,46 @@ def find_leaks(
     points, and its ``similarity``; the list is sorted. Null or empty texts, in either table, match
     nothing. Repeated items count once, and each row of ``docs`` is answered from its own text.
 
-    The documents are never shuffled: the benchmark is broadcast, in passes of about
-    ``bytes_per_pass`` of its text.
+    The benchmark is broadcast, in passes of about ``bytes_per_pass`` of its text. With one pass the
+    documents are never shuffled. Further passes store only their findings, which are joined once.
     """
     ship_library(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     items = settle(items.where(F.col("text") != "").distinct())
     passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_pass)
-    found = docs.withColumn("leaks", F.array().cast(from_arrow_type(_LEAKS)))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        earlier = materialize(found) if number else found
-        found = earlier.withColumn("leaks", F.concat("leaks", _leaks_of(share, rule)))
-    return found.withColumn("leaks", F.sort_array("leaks"))
+    if not passes:
+        return docs.withColumn("leaks", _no_leaks())
+    own_pass = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    last, *earlier = (items.where(own_pass == number) for number in range(passes))
+    found = _with_stored_leaks(docs, earlier, rule)
+    return found.withColumn("leaks", F.sort_array(F.concat("leaks", _leaks_of(last, rule))))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with their columns unchanged."""
-    searched = find_leaks(docs.select(F.struct("*").alias("row"), "text"), benchmark, rule)
-    return searched.where(F.size("leaks") == 0).select("row.*")
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return find_leaks(packed, benchmark, rule).where(F.size("leaks") == 0).select("row.*")
+
+
+def _no_leaks() -> Column:
+    return F.array().cast(from_arrow_type(_LEAKS))
+
+
+def _with_stored_leaks(docs: DataFrame, shares: list[DataFrame], rule: LeakRule) -> DataFrame:
+    """Add the ``leaks`` of several shares of the benchmark, of which a task holds one at a time."""
+    if not shares:
+        return docs.withColumn("leaks", _no_leaks())
+    docs = materialize(docs)
+    findings = [
+        settle(docs.select(*named(document_key()), F.explode(_leaks_of(share, rule)).alias("leak")))
+        for share in shares
+    ]
+    by_document = reduce(DataFrame.union, findings).groupBy(*DOCUMENT)
+    listed = settle(by_document.agg(F.collect_set("leak").alias("listed")))
+    found = attach(docs, document_key(), listed, "leaks")
+    return found.withColumn("leaks", F.coalesce(F.col("leaks")["listed"], _no_leaks()))
 
 
 def _leaks_of(items: DataFrame, rule: LeakRule) -> Column:
