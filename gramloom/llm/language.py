@@ -80,7 +80,8 @@ def fit_language_model(
     Document frequencies are counted over all of those rows. The weights are fitted to at most
     ``max_examples`` whole texts, drawn evenly from the languages by a hash of the row, with equal
     texts taken once. Every fifth of them is held back to calibrate the probabilities. One task
-    holds that sample, and only the non-zero weights are collected.
+    holds that sample, and only the non-zero weights are collected. More than `MAX_LANGUAGES`
+    values of ``lang`` are an error, which bounds the size of the model that tasks are sent.
     """
     ship_library(docs.sparkSession)
     columns = "doc_id", whole_text().alias("text"), F.col("lang").cast("string")
