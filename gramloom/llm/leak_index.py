@@ -26,6 +26,7 @@ class LeakRule:
     Words are caseless runs of letters and digits, and shingles are the runs of one to
     ``shingle_words`` words. A window is a candidate if its SimHash is within ``radius`` bits of an
     item's, and a leak if their weighted shingles have a Jaccard similarity of ``min_similarity``.
+    The index also comes across most windows up to ``slack`` bits further, which are verified too.
 
     Window sizes are item lengths. An item up to ``size_step`` times as long as another shares the
     other's size, and is indexed by each of its own windows of that size. The work per word then
@@ -38,6 +39,7 @@ class LeakRule:
 
     shingle_words: int = 2
     radius: int = 7
+    slack: int = 3
     min_similarity: float = 0.7
     size_step: float = 1.25
     min_words: int = 5
@@ -57,11 +59,12 @@ class HammingIndex:
     """Finds all stored fingerprints within a radius (Norouzi et al., "Multi-index hashing", 2012).
 
     Two fingerprints that close differ in at most ``radius // 4`` bits of one of their four blocks,
-    so each is filed under all such variants of each of its blocks.
+    so each is filed under all such variants of each of its blocks. Those that meet there although
+    they lie up to ``slack`` bits beyond the radius are reported as well, which costs no lookup.
     """
 
-    def __init__(self, prints: np.ndarray, radius: int) -> None:
-        self._prints, self._radius = prints, radius
+    def __init__(self, prints: np.ndarray, radius: int, slack: int = 0) -> None:
+        self._prints, self._reach = prints, radius + slack
         flips = [
             sum(1 << bit for bit in bits)
             for count in range(radius // _BLOCKS + 1)
@@ -81,7 +84,7 @@ class HammingIndex:
         starts = self._starts.take(keys)
         counts = self._starts.take(keys + 1) - starts
         given, stored = np.repeat(hits // _BLOCKS, counts), self._filed.take(ranges(starts, counts))
-        close = np.bitwise_count(prints.take(given) ^ self._prints.take(stored)) <= self._radius
+        close = np.bitwise_count(prints.take(given) ^ self._prints.take(stored)) <= self._reach
         return given[close], stored[close]
 
     @staticmethod
@@ -110,7 +113,7 @@ class LeakIndex:
         self._by_size = {}
         for size, parts in entries.items():
             prints, owners, offsets = map(np.concatenate, zip(*parts))
-            self._by_size[size] = HammingIndex(prints, rule.radius), owners, offsets
+            self._by_size[size] = HammingIndex(prints, rule.radius, rule.slack), owners, offsets
 
     def search(self, texts: list[str]) -> list[list[Leak]]:
         """For each text, its best window for each item that it holds; the first if windows tie."""

@@ -38,6 +38,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert set(zip(*found)) == {(i, j) for i, j, bits in pairs if bits.bit_count() <= radius}
 
 
+def test_slack_adds_only_fingerprints_that_nearly_share_a_block():
+    in_one_block, in_all_blocks, too_far = 0x3FF, 0x0003_0003_0003_0003, 0x7FF
+    given = np.array([in_one_block, in_all_blocks, too_far], np.uint64)
+    found, _ = HammingIndex(np.zeros(1, np.uint64), radius=7, slack=3).near(given)
+    assert set(found) == {0}
+
+
 @pytest.mark.parametrize("size", [1, 7, 127, 300])
 def test_sliding_fingerprints_equal_those_of_each_window_alone(size):
     words = scramble(np.random.default_rng(0).integers(3, size=900).astype(np.uint64))
@@ -79,7 +86,7 @@ def test_most_items_are_found_with_a_word_changed():
     ]
     found = index.search([" ".join(words) for words in edited])
     assert all(leak.item_id == n and leak.similarity < 1 for n in range(200) for leak in found[n])
-    assert sum(map(len, found)) >= 180
+    assert sum(map(len, found)) >= 194
 
 
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 1500])
