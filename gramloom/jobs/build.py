@@ -100,7 +100,7 @@ def resume_build(
     @cache
     def counts() -> DataFrame:
         policy = bad_lines.beside(files.join(output, "counts"))
-        if files.is_complete(spark, _usable_attempt(spark, policy.quarantine)):
+        if files.is_complete(spark, files.usable_attempt(spark, policy.quarantine)):
             policy = replace(policy, quarantine=None)
         return stages.load_merged_counts(spark, count_inputs, policy)
 
@@ -132,16 +132,7 @@ def resume_build(
 
 def _finished_stage(spark: SparkSession, stage: str, write: Callable[[str], None]) -> str:
     """The folder of the stage's complete attempt, after making one if there is none."""
-    folder = _usable_attempt(spark, stage)
+    folder = files.usable_attempt(spark, stage)
     if not files.is_complete(spark, folder):
         write(folder)
     return folder
-
-
-def _usable_attempt(spark: SparkSession, path: str) -> str:
-    """The first attempt at a folder that is either complete or not begun."""
-    return next(
-        folder
-        for folder in files.attempts(path)
-        if files.is_complete(spark, folder) or not files.exists(spark, folder)
-    )

@@ -49,6 +49,11 @@ def next_attempt(spark: SparkSession, path: str) -> str:
     return next(attempt for attempt in attempts(path) if not exists(spark, attempt))
 
 
+def usable_attempt(spark: SparkSession, path: str) -> str:
+    """The first of the path's `attempts` that is either complete or not begun."""
+    return next(a for a in attempts(path) if is_complete(spark, a) or not exists(spark, a))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all the files below a folder."""
     system, location = resolve(spark, path)
