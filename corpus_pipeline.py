@@ -69,15 +69,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply `STAGES` to the table ``documents``, storing each result as Parquet for the next.
 
-    The results lie in scratch space, or in a new folder per stage below ``output``.
+    The results lie in scratch space, or in a new folder per stage below ``output``. ``resume``
+    continues a run over the same tables that stopped there: a finished stage is only read, and a
+    half-written one is left as it is and done again in ``<stage>.retry-1``, and so on.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = files.join(output, name) if output else scratch_path(spark, name)
-        files.require_absent(spark, path)
+        if resume:
+            path = files.usable_attempt(spark, path)
+        else:
+            files.require_absent(spark, path)
+        if files.is_complete(spark, path):
+            docs = spark.read.parquet(path)
+            continue
         with scratch_scope(spark):
             docs = save_table(stage(spark, spread(docs), sf_dir), path)
     return docs
@@ -88,8 +98,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
     parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
     args = parser.parse_args()
-    run(get_session(), args.data, args.output)
+    run(get_session(), args.data, args.output, args.resume)
 
 
 if __name__ == "__main__":
