@@ -57,3 +57,22 @@ def test_few_labels_or_none_reject_no_clean_document(spark, small_dir, count, la
 def test_no_documents_give_no_sequences(spark, small_dir, tmp_path):
     folder = data_folder(tmp_path, small_dir, pq.read_table(f"{small_dir}/documents.parquet")[:0])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_resumed_run_does_only_the_unfinished_stages(spark, small_dir, tmp_path, monkeypatch):
+    def run(first, second, **options):
+        stages = [
+            ("first", lambda _, docs, __: docs.where(first)),
+            ("second", lambda _, docs, __: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        result = corpus_pipeline.run(spark, small_dir, str(tmp_path), **options)
+        return sorted(row.doc_id for row in result.collect())
+
+    assert run("doc_id < 4", "doc_id = 0") == [0]
+    (tmp_path / "second" / "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError):
+        run("false", "false")
+    assert run("false", "doc_id > 1", resume=True) == [2, 3]
+    assert run("false", "false", resume=True) == [2, 3]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "second", "second.retry-1"]
