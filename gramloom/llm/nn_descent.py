@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.llm.arrays import run_bounds, scramble, whole_groups
 from gramloom.llm.components import Forest
 from gramloom.llm.rows import settle
 from gramloom.operators.ranking import top_per_group
-from gramloom.operators.skew import lookup
+from gramloom.operators.skew import lookup, lookup_each, match
 from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.shipping import ship_library
 from gramloom.sources.tables import literal_table, save_table
@@ -44,8 +45,11 @@ class Descent:
 
     A list holds ``neighbours`` vectors, and doubles whenever close pairs fill it, up to
     ``max_neighbours``. Each round adds ``projections`` random cuts into leaves of about
-    ``leaf_rows``. The search ends when a round adds under ``tolerance`` of the close pairs and the
-    recall, measured by brute force for ``probes`` vectors, has reached ``target_recall``.
+    ``leaf_rows``. The search ends when three things hold: the cuts so far give a lone pair at the
+    threshold a chance of ``target_recall`` to share a leaf; of the vectors with close neighbours,
+    at most ``tolerance`` gained one in the last round; and the recall, measured by brute force for
+    ``probes`` vectors, has reached ``target_recall``. A vector is crowded if close pairs fill its
+    largest list. Crowded vectors count in neither measure, where they would outweigh all others.
     """
 
     neighbours: int = 6
@@ -63,8 +67,8 @@ class Graph(NamedTuple):
 
     ``close`` has the listed pairs (``node``, ``neighbour``) at or above the threshold. ``spanning``
     has edges (``a``, ``b``) that connect the ends of every such pair that was ever compared, also
-    where a full list had no room for it. ``recall`` is the audited share of the close pairs that
-    the lists hold, of those they have room for.
+    where a full list had no room for it. ``recall`` is the audited share of a vector's close
+    neighbours that its list holds, on average, among the vectors that are not crowded.
     """
 
     close: DataFrame
@@ -78,24 +82,32 @@ def descend(vectors: DataFrame, threshold: float, plan: Descent = Descent()) ->
     spark = vectors.sparkSession
     ship_library(spark)
     depth = (vectors.count() // plan.leaf_rows).bit_length()
-    expected = _audit(vectors, threshold, plan)
-    lists, spanning, known = literal_table(spark, [], f"{_PROPOSAL}, room int"), [], 0
+    parted = 1 - (1 - angle_of(threshold) / math.pi) ** depth
+    lists, spanning = literal_table(spark, [], f"{_PROPOSAL}, room int"), []
     for rounds in range(1, plan.max_rounds + 1):
+        before = _close(lists, threshold)
         lists, forest = _refined(vectors, lists, threshold, plan, depth, seed=rounds)
         spanning.append(forest)
-        close = lists.where(F.col("cosine") >= threshold).select("node", "neighbour")
-        before = known
-        known, found = close.agg(F.count("*"), F.count_if(_among(expected))).first()
-        recall = found / sum(expected.values()) if expected else 1.0
-        _LOG.info("round %d lists %d close pairs at a recall of %.3f", rounds, known, recall)
-        settled = not depth or (rounds > 1 and known - before <= plan.tolerance * known)
-        if settled and recall >= plan.target_recall:
+        close = _close(lists, threshold)
+        met = 1 - parted ** (rounds * plan.projections)
+        cut_enough = not depth or (rounds > 1 and met >= plan.target_recall)
+        if not cut_enough and rounds < plan.max_rounds:
+            continue
+        growth, recall = _progress(vectors, before, close, threshold, plan)
+        _LOG.info("round %d adds to %.3f of the lists at a recall of %.3f", rounds, growth, recall)
+        settled = not depth or growth <= plan.tolerance
+        if cut_enough and settled and recall >= plan.target_recall:
             break
     else:
         _LOG.warning("the search ended after %d rounds at a recall of %.3f", rounds, recall)
     return Graph(close, reduce(DataFrame.union, spanning), recall, rounds)
 
 
+def angle_of(cosine: float) -> float:
+    """The angle in radians, with a cosine beyond -1 or 1 taken as that bound."""
+    return math.acos(min(max(cosine, -1.0), 1.0))
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one dimension as the rows of a matrix of doubles, each of length 1."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -112,8 +124,30 @@ def by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nda
         yield rows, unit_rows(rows["vector"])
 
 
-def _among(nodes: Iterable[int]) -> Column:
-    return F.expr(f"node in ({', '.join(['null', *map(str, nodes)])})")
+def _close(lists: DataFrame, threshold: float) -> DataFrame:
+    return lists.where(F.col("cosine") >= threshold).select("node", "neighbour")
+
+
+def _progress(
+    vectors: DataFrame, before: DataFrame, close: DataFrame, threshold: float, plan: Descent
+) -> tuple[float, float]:
+    """The share of lists with close pairs that gained one, and the recall, both without crowds."""
+    with scratch_scope(vectors.sparkSession):
+        sizes = close.groupBy("node").count()
+        crowded = settle(sizes.where(F.col("count") >= plan.max_neighbours).select("node"))
+        expected = _audit(match(vectors, crowded, ["node"], "anti"), threshold, plan)
+        pairs = close.withColumn("now", F.lit(True)).union(before.withColumn("now", F.lit(False)))
+        ends = [(crowded.toDF(end), [end]) for end in ("node", "neighbour")]
+        counts = F.count_if("now").alias("now"), F.count_if(~F.col("now")).alias("before")
+        listed = lookup_each(pairs, ends, "anti").groupBy("node").agg(*counts)
+        probed = F.expr(f"node in ({', '.join(['null', *map(str, expected)])})")
+        linked, grown, found = listed.agg(
+            F.count("*"),
+            F.count_if(F.col("now") > F.col("before")),
+            F.collect_list(F.when(probed, F.struct("node", "now"))),
+        ).first()
+    shares = sum(min(Fraction(count, expected[node]), 1) for node, count in found)
+    return grown / max(linked, 1), float(shares / len(expected)) if expected else 1.0
 
 
 def _audit(vectors: DataFrame, threshold: float, plan: Descent) -> dict[int, int]:

@@ -99,3 +99,15 @@ def test_neighbours_of_neighbours_fill_lists_that_grow(spark):
     graph = descend(table, 0.9, plan)
     assert graph.rounds <= 7
     assert graph.recall == graph.close.count() / (200 * 19) >= 0.9
+
+
+def test_a_crowd_does_not_end_the_search_for_isolated_pairs(spark):
+    random = np.random.default_rng(3)
+    noise = unit(random.standard_normal((1800, 48)))
+    twins = at_cosine(random, noise[:200], 0.905)
+    vectors = np.concatenate([noise, twins, at_cosine(random, noise[[-1] * 1000], 0.999)])
+    table = literal_table(spark, enumerate(vectors.tolist()), "node bigint, vector array<double>")
+    graph = descend(table, 0.9, Descent(projections=2, leaf_rows=32))
+    found = graph.close.where("node < 200 and neighbour = node + 1800").count() / 200
+    assert found >= 0.95
+    assert graph.recall == found
