@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from gramloom.llm.arrays import run_bounds, whole_groups
 from gramloom.llm.components import connected_components
-from gramloom.llm.nn_descent import Descent, Graph, by_dimension, descend, unit_rows
+from gramloom.llm.nn_descent import Descent, Graph, angle_of, by_dimension, descend, unit_rows
 from gramloom.llm.rows import settle
 from gramloom.operators.skew import lookup, lookup_each, match
+from gramloom.sources.scratch import scratch_path, scratch_scope
+from gramloom.sources.tables import save_table
 
 _DIGEST = ["high", "low"]
 _ROUNDING_MARGIN = 1e-9
@@ -34,9 +36,10 @@ def embedding_groups(
     nothing, and vectors of different dimensions never link. Each repeat of a row is a vector of
     its own. A null id is a ``component_id`` only where the component has no other.
 
-    Equal vectors are searched as one. The links of a vector that overflows even the largest
-    neighbour list are counted exactly against its whole component, without being listed: by the
-    triangle inequality among the near copies of one vector, else in tiles of ``tile_rows``.
+    Equal vectors are searched as one. The links of a vector that fills even the largest neighbour
+    list are exact. Those to other components are found first, and join these to its own. All are
+    then counted without being listed: by the triangle inequality among the near copies of one
+    vector, else in tiles of ``tile_rows``.
     """
     digests = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in _DIGEST]
     usable = embeddings.where(_is_usable("embedding")).select("vec_id", "embedding", *digests)
@@ -49,7 +52,7 @@ def embedding_groups(
     numbered = distinct.sortWithinPartitions(*_DIGEST)
     vectors = settle(numbered.withColumn("node", F.monotonically_increasing_id()))
     graph = descend(vectors, threshold, plan)
-    nodes = settle(_placed(vectors, graph, plan))
+    nodes = _bridged(settle(_placed(vectors, graph, plan)), threshold, tile_rows)
     links = _listed_links(nodes, graph).union(_crowded_links(nodes, threshold, tile_rows))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     firsts = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -80,6 +83,93 @@ def _placed(vectors: DataFrame, graph: Graph, plan: Descent) -> DataFrame:
     return marked.withColumn("root", F.coalesce("root", "node"))
 
 
+def _bridged(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The nodes, with one ``root`` for all components that a link with a crowded end joins."""
+    if nodes.where("crowded").isEmpty():
+        return nodes
+    path = scratch_path(nodes.sparkSession, "bridges")
+    with scratch_scope(nodes.sparkSession):
+        bridges = save_table(_bridges(nodes, threshold, tile_rows), path)
+    if bridges.isEmpty():
+        return nodes
+    joined = lookup(nodes, connected_components(bridges).toDF("root", "above"), ["root"], "left")
+    return settle(joined.withColumn("root", F.coalesce("above", "root")).drop("above"))
+
+
+def _bridges(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The roots (``a``, ``b``) of each two components that a link with a crowded end joins."""
+    members = nodes.where("crowded")
+    down = F.ceil(F.count("*") / tile_rows).alias("tiles")
+    crowds = settle(members.groupBy("root").agg(down, F.min("node").alias("node")))
+    reaches = settle(_reaches(members, crowds, threshold))
+    grid = {
+        "down": F.lit(math.ceil(reaches.count() / tile_rows)),
+        "across": F.lit(math.ceil(nodes.count() / tile_rows)),
+        "crowd": F.lit(0),
+    }
+    near = _reached(reaches.withColumns(grid), nodes.withColumns(grid))
+    # Two crowds that touch are within each other's reach, so one of them does the comparing.
+    once = ~F.col("crowded") | (F.col("crowd") < F.col("root"))
+    candidates = settle(lookup(settle(near).drop("root"), nodes, ["node"]).where(once))
+    if candidates.isEmpty():
+        return candidates.select("crowd", "root").toDF("a", "b")
+    across = candidates.groupBy("crowd").agg(F.ceil(F.count("*") / tile_rows).alias("across"))
+    shapes = settle(match(across, crowds.drop("node").toDF("crowd", "down"), ["crowd"]))
+    rows = members.withColumns({"crowd": F.col("root"), "min_cosine": F.lit(threshold)})
+    linked = _reached(*(settle(lookup(side, shapes, ["crowd"])) for side in (rows, candidates)))
+    return linked.select("crowd", "root").distinct().toDF("a", "b")
+
+
+def _reaches(members: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Each crowd's centre as ``vector``, and the ``min_cosine`` to it of all that link to a member.
+
+    By the triangle inequality those lie within the crowd's radius plus the threshold's angle. That
+    holds for any centre, so a member stands in where there is no usable mean.
+    """
+    firsts = match(members, crowds.select("node"), ["node"])
+    means = match(firsts, _centres(members, crowds.drop("node")), ["root"], "left")
+    centres = settle(means.select("root", F.coalesce("centre", "vector").alias("centre")))
+    paired = lookup(members.select("root", "vector"), centres, ["root"])
+    cosines = paired.mapInArrow(_centre_cosines, "root bigint, cosine double")
+    radius = F.acos(F.greatest(F.min("cosine") - _ROUNDING_MARGIN, F.lit(-1.0)))
+    reach = F.least(radius + angle_of(threshold), F.lit(math.pi))
+    bounds = cosines.groupBy("root").agg((F.cos(reach) - _ROUNDING_MARGIN).alias("min_cosine"))
+    bounded = match(bounds, centres, ["root"]).withColumnRenamed("centre", "vector")
+    return bounded.withColumn("node", F.col("root"))
+
+
+def _centre_cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, matrix in (part for batch in batches for part in by_dimension(batch)):
+        cosines = np.einsum("ij,ij->i", matrix, unit_rows(rows["centre"]))
+        yield pa.record_batch({"root": rows["root"], "cosine": cosines})
+
+
+def _reached(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The columns (``node``, ``root``) at ``min_cosine`` of a row of another root, the ``crowd``.
+
+    A row meets the columns that come with the same ``crowd`` as it does.
+    """
+    columns = columns.withColumn("min_cosine", F.lit(math.inf))
+    tiles = _tiled(rows, columns, "crowd", "root", "min_cosine")
+    return tiles.mapInArrow(_reach_tiles, "crowd bigint, node bigint, root bigint")
+
+
+def _reach_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, matrix in (part for b in whole_groups(batches, "tile") for part in by_dimension(b)):
+        tile, is_row, node, root, min_cosine = (
+            column.to_numpy(zero_copy_only=False) for column in batch.drop_columns("vector").columns
+        )
+        for start, stop in pairwise(run_bounds(tile)):
+            rows = start + np.flatnonzero(is_row[start:stop])
+            columns = start + np.flatnonzero(~is_row[start:stop])
+            close = matrix[rows] @ matrix[columns].T >= min_cosine[rows, None]
+            close &= root[rows, None] != root[columns]
+            runs = run_bounds(root[rows])[:-1]
+            run, column = np.nonzero(np.logical_or.reduceat(close, runs))
+            crowd, found = root[rows[runs[run]]], columns[column]
+            yield pa.record_batch({"crowd": crowd, "node": node[found], "root": root[found]})
+
+
 def _listed_links(nodes: DataFrame, graph: Graph) -> DataFrame:
     """``node`` and a number of ``links``, for the pairs of which neither end is crowded."""
     pairs = graph.close.union(graph.close.select("neighbour", "node")).distinct()
@@ -111,16 +201,21 @@ def _cores(nodes: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
 
     That holds for any centre, so the mean of one tile of the crowd serves.
     """
+    centres = _centres(nodes, crowds)
+    members = lookup(nodes.select("root", "node", "copies", "vector"), centres, ["root"])
+    central = partial(_central, min_cosine=math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    return members.mapInArrow(central, "root bigint, node bigint, copies bigint")
+
+
+def _centres(nodes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``root`` and ``centre``, the mean of one of the crowd's ``tiles``, where that is usable."""
     drawn = lookup(nodes, crowds, ["root"])
     drawn = drawn.where(F.pmod(F.xxhash64("node"), "tiles") == 0)
     scaled = drawn.select("root", "vector", _largest("vector").alias("scale"))
     values = scaled.select("root", "scale", F.posexplode("vector").alias("axis", "value"))
     means = values.groupBy("root", "axis").agg(F.avg(F.col("value") / F.col("scale")).alias("mean"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
-    centres = settle(means.groupBy("root").agg(centre).where(_is_usable("centre")))
-    members = lookup(nodes.select("root", "node", "copies", "vector"), centres, ["root"])
-    central = partial(_central, min_cosine=math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
-    return members.mapInArrow(central, "root bigint, node bigint, copies bigint")
+    return settle(means.groupBy("root").agg(centre).where(_is_usable("centre")))
 
 
 def _central(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -141,19 +236,27 @@ def _compared_links(
         F.ceil(F.count_if(columns) / tile_rows).alias("across"),
     )
     members = settle(lookup(nodes, settle(shape.where(F.least("down", "across") > 0)), ["root"]))
+    own = members.where(rows).withColumn("credited", F.lit(True))
+    others = members.where(columns).withColumn("credited", ~rows)
+    tiles = _tiled(own, others, "root", "copies", "credited")
+    return tiles.mapInArrow(partial(_count_tiles, threshold=threshold), "node bigint, links bigint")
+
+
+def _tiled(rows: DataFrame, columns: DataFrame, key: str, *carried: str) -> DataFrame:
+    """Both sides sorted by ``tile``, so that each row meets each column of its ``key`` once.
+
+    Both come with the number of tiles ``down`` and ``across`` that their key has.
+    """
 
-    def side(chosen: Column, own: str, other: str, credited: Column) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        spread = members.where(chosen).withColumn(other, every)
+    def side(members: DataFrame, own: str, other: str) -> DataFrame:
+        spread = members.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         placed = spread.withColumn(own, F.pmod(F.xxhash64("node"), own))
-        tile = F.xxhash64("root", "down", "across").alias("tile")
+        tile = F.xxhash64(key, F.col("down").cast("bigint"), F.col("across").cast("bigint"))
         is_row = F.lit(own == "down").alias("is_row")
-        return placed.select(tile, is_row, "node", "vector", "copies", credited.alias("credited"))
+        return placed.select(tile.alias("tile"), is_row, "node", "vector", *carried)
 
-    tiles = side(rows, "down", "across", F.lit(True)).union(side(columns, "across", "down", ~rows))
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    count = partial(_count_tiles, threshold=threshold)
-    return ordered.mapInArrow(count, "node bigint, links bigint")
+    tiles = side(rows, "down", "across").union(side(columns, "across", "down"))
+    return tiles.repartition("tile").sortWithinPartitions("tile")
 
 
 def _count_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -111,3 +111,29 @@ def test_a_crowd_does_not_end_the_search_for_isolated_pairs(spark):
     found = graph.close.where("node < 200 and neighbour = node + 1800").count() / 200
     assert found >= 0.95
     assert graph.recall == found
+
+
+def test_links_that_leave_a_crowd_join_its_component(spark, either_size):
+    random = np.random.default_rng(4)
+    centre = unit(random.standard_normal((1, 48)))
+    crowd = at_cosine(random, centre[[0] * 1500], 0.99)
+    outwards = unit(crowd - 0.99 * centre)
+
+    def beyond(members, angle):
+        angle += math.acos(0.99)
+        return math.cos(angle) * centre + math.sin(angle) * outwards[members]
+
+    # Each touches one member of the crowd, and the first is also a member of a second crowd.
+    touching = beyond(slice(0, 20), math.acos(0.901))
+    second_crowd = at_cosine(random, beyond([0] * 300, math.acos(0.901) + math.acos(0.99)), 0.99)
+    just_apart = beyond(slice(20, 30), math.acos(0.899))
+    noise = unit(random.standard_normal((200, 48)))
+    vectors = np.concatenate([crowd, touching, second_crowd, just_apart, noise]).astype(np.float32)
+    table = literal_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = embedding_groups(table, plan=Descent(leaf_rows=32), tile_rows=200).toArrow()
+    links, component, kept = (column.to_numpy() for column in result.sort_by("vec_id").columns[1:])
+
+    exact = unit(vectors.astype(np.float64))
+    assert kept.sum() == 211
+    assert component.tolist() == [0] * 1820 + list(range(1820, 2030))
+    assert (links == (exact @ exact.T >= 0.9).sum(axis=1) - 1).all()
