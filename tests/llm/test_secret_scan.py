@@ -48,7 +48,7 @@ FRAGMENTS = [
 
 def plain_secrets(text, rules=PLAIN_RULES):
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -76,6 +76,12 @@ def test_spans_match_a_plain_scan(spark, as_if_large):
     support.assert_extras_survive(result)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark):
+    # Made up for the test: neither value opens anything.
+    found = find_secrets(documents(spark, [(1, "\U0001f600 token = abcdefgh password=short")]))
+    assert [tuple(secret) for secret in found.first().secrets] == [("assign", 2, 18)]
+
+
 def test_the_index_offers_only_documents_with_all_needed_trigrams(spark):
     query = trigram_query("(?i)token|secret")
     docs = documents(spark, [(0, "a TOKEN"), (1, "tok oke"), (3, "ken oke tok"), (65, "secret")])
