@@ -17,6 +17,7 @@ from gramloom.operators.model import (
     has_denominators,
     narrowed,
     score_counts,
+    score_words,
     trigram_probability,
     with_place,
 )
@@ -24,6 +25,7 @@ from gramloom.operators.words import StopWords, WordRule, extract_words
 from gramloom.sources import files, layouts
 from gramloom.sources.corpus import CORPUS_READERS, Paths
 from gramloom.sources.scratch import materialize, materialize_by_order, scratch_scope
+from gramloom.sources.sizing import small_tasks
 from gramloom.sources.tables import save_table, write_partitioned
 from gramloom.sources.tsv import LENIENT, BadLines, read_scores, read_trigram_stats, write_tsv
 
@@ -68,8 +70,8 @@ def build_knowledge_base(
 def build_model_table(corpus: DataFrame, output: str, rule: WordRule) -> DataFrame:
     """Build from a table of ``line`` into a new Parquet table sorted by context and ``place``."""
     files.require_absent(corpus.sparkSession, output)
-    with scratch_scope(corpus.sparkSession):
-        model = score_counts(ngram_counts(extract_words(corpus, rule)))
+    with scratch_scope(corpus.sparkSession), small_tasks(corpus):
+        model = score_words(extract_words(corpus, rule))
         return save_table(with_place(model), output)
 
 

@@ -12,6 +12,7 @@ from gramloom.functions.ngrams import CONTEXT, TRIGRAM
 from gramloom.operators.counts import ngram_counts
 from gramloom.operators.ranking import best_per_group, number_rows
 from gramloom.operators.statistics import trigram_stats
+from gramloom.operators.surroundings import text_stats
 from gramloom.operators.words import WordRule, extract_words
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import in_file_order
@@ -27,6 +28,11 @@ def score_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return trigram_probability(trigram_stats(counts, by)).select(*by, *TRIGRAM, "p")
 
 
+def score_words(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`score_counts` for a table of ``words`` whose counts are needed for nothing else."""
+    return trigram_probability(text_stats(words, by)).select(*by, *TRIGRAM, "p")
+
+
 def interpolation_weights(stats: DataFrame) -> DataFrame:
     """Add ``k2`` and ``k3``, the weights of the bigram and trigram estimates."""
     return stats.withColumns(

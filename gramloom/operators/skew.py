@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from gramloom.sources.scratch import materialize
-from gramloom.sources.sizing import fits_broadcast, is_scan, is_small
+from gramloom.sources.sizing import fits_broadcast, in_pieces, is_scan, is_small
 from gramloom.sources.tables import literal_table
 
 HOT_KEY_SETTING = "spark.gramloom.hotKeyRows"
@@ -85,6 +85,30 @@ def lookup_in_buckets(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> D
     return part(rows, False).join(table, list(on)).unionByName(dealt)
 
 
+def with_aggregates(
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, in one shuffle and without a join.
+
+    The rows of hot keys stay where they are, and their few aggregates are broadcast to them.
+    """
+    rows = materialize(rows)
+    # With a hash in front, the sort seldom has to compare strings.
+    group = Window.partitionBy(_key_hash(key), *key)
+
+    def within_tasks(part: DataFrame) -> DataFrame:
+        windowed = [value.over(group).alias(name) for name, value in aggregates.items()]
+        return in_pieces(part, key).select(*rows.columns, *windowed)
+
+    if (hot := hot_keys(rows, key)) is None:
+        return within_tasks(rows)
+    marked = with_shares(rows, key, hot)
+    large = marked.where(F.col("_shares") > 1).withColumn("_group", F.struct(*key))
+    values = large.groupBy("_group").agg(*[value.alias(name) for name, value in aggregates.items()])
+    served = large.join(F.broadcast(values), "_group").select(*rows.columns, *aggregates)
+    return within_tasks(marked.where(F.col("_shares") == 1)).union(served)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that match the keys: just those if the keys can be broadcast, else all."""
     if not fits_broadcast(keys):
@@ -141,7 +165,7 @@ def _shuffled_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     if not is_scan(table):
         # A computed table is often partitioned by the key already, which only this join can use.
         return rows.join(table, list(on), how)
-    return _routed_join(rows, table, on, how, _key_hash(on))
+    return _routed_join(rows, table, on, how)
 
 
 def _salted_join(
@@ -150,21 +174,19 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     dealt = with_shares(rows, on, hot).withColumn("_salt", F.pmod(seed, "_shares"))
     copied = with_shares(table, on, hot).withColumn("_salt", every_salt)
-    return _routed_join(dealt, copied, on, how, F.xxhash64(_key_hash(on), "_salt"))
+    joined = _routed_join(dealt.drop("_shares"), copied.drop("_shares"), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
-def _routed_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, route: Column
-) -> DataFrame:
+def _routed_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in on}
-    left = rows.select(*on, *rows.drop(*on, "_shares", "_salt").columns, route.alias("_route"))
-    right = table.withColumn("_their_route", route).drop("_shares", "_salt")
-    right = right.withColumnsRenamed(theirs)
+    left, right = rows.select(*on, *rows.drop(*on).columns), table.withColumnsRenamed(theirs)
+    # As a column the hash would be shuffled too, and its eight bytes do not compress.
+    same_route = _key_hash(on) == _key_hash(list(theirs.values()))
     # The words are compared as a range, which leaves the hash as the only join key. Sorting by
     # one number makes the whole join nearly twice as fast as sorting by strings that start alike.
     same_key = [F.col(name).between(F.col(other), F.col(other)) for name, other in theirs.items()]
-    joined = left.join(right, [F.col("_route") == F.col("_their_route"), *same_key], how)
-    return joined.drop("_route", "_their_route", *theirs.values())
+    return left.join(right, [same_route, *same_key], how).drop(*theirs.values())
 
 
 def _content_hash(rows: DataFrame) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,14 +31,24 @@ def get_session(
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Set one of Spark's boolean settings for the length of a block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def switched_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
+    """Set one of Spark's boolean settings for the length of a block."""
+    return configured(spark, {setting: "true"})
 
 
 def is_local(spark: SparkSession) -> bool:

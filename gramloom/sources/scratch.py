@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 
 from gramloom.session import is_local
 from gramloom.sources import files
-from gramloom.sources.sizing import fits_broadcast, is_scan
+from gramloom.sources.sizing import TASK_BYTES, fits_broadcast, is_scan
 from gramloom.sources.tables import save_table
 
 # Scratch tables are read whole and soon, so dictionaries and statistics would not repay the time
 # that they take to write. Plain encoding also makes a table's size a fair guide to its memory.
+# Zstandard's fastest level packs words far tighter than the default codec does, and short row
+# groups let a large file be shared among small tasks.
 _PLAIN_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(TASK_BYTES),
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from gramloom.session import configured
 from gramloom.sources import files
 
 SMALL_TABLE_SETTING = "spark.gramloom.smallTableBytes"
@@ -11,6 +15,9 @@ DEFAULT_SMALL_TABLE_BYTES = 4 << 20
 
 _LIGHT_NODES = {"LocalRelation", "Filter", "Project", "Union"}
 
+# Compressed text of this size takes a few hundred megabytes once a task has made n-grams of it.
+TASK_BYTES = 8 << 20
+
 _PIECES_PER_TASK = 4
 _MIN_BYTES_PER_TASK = 128 << 10
 _MAX_BYTES_TO_SPREAD = 1 << 30
@@ -53,7 +60,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The size of anything computed is only a guess, so that is left to adaptive execution.
     """
-    return is_scan(rows) and estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return is_scan(rows) and estimated_bytes(rows) <= broadcast_bytes(rows)
+
+
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The broadcast threshold of the rows' session; negative if nothing is to be broadcast."""
+    return _settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -70,6 +82,37 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * min(splits, groups) > tasks else scan.repartition(tasks)
 
 
+def in_pieces(rows: DataFrame, key: Sequence[str], piece_bytes: int = TASK_BYTES) -> DataFrame:
+    """Partition by a key, into as many pieces as keep each one's share of the files read small."""
+    count = _source_bytes(rows) // piece_bytes
+    if count <= _settings(rows).numShufflePartitions():
+        return rows.repartition(*key)
+    return rows.repartition(count, *key)
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a block that works on these rows, let a task read about `TASK_BYTES` at most.
+
+    Spark sizes tasks by their compressed input, which suits no step that multiplies its rows.
+    """
+    own = _settings(rows)
+    partitions = 2 * _source_bytes(rows) // TASK_BYTES
+    limits = {
+        "spark.sql.shuffle.partitions": max(own.defaultNumShufflePartitions(), partitions),
+        "spark.sql.files.maxPartitionBytes": min(own.filesMaxPartitionBytes(), TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": TASK_BYTES // 8,
+    }
+    return configured(rows.sparkSession, {name: str(limit) for name, limit in limits.items()})
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    leaves = _plan(rows).collectLeaves()
+    nodes = (leaves.apply(index) for index in range(leaves.size()))
+    read = (node for node in nodes if node.nodeName() == "LogicalRelation")
+    return sum(int(str(node.stats().sizeInBytes())) for node in read)
+
+
 def _small_table_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 
 from gramloom.operators.skew import HOT_KEY_SETTING
 from gramloom.plans import sql_parts
+from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.sizing import SMALL_TABLE_SETTING
 from gramloom.sources.tables import SCHEMAS, literal_table
 
@@ -48,6 +50,16 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stored_tables(spark):
+    """After the block, the list holds the rows per file of each intermediate table made in it."""
+    tables = []
+    with scratch_scope(spark):
+        yield tables
+        for table in Path(urlparse(scratch_path(spark, "none")).path).parent.iterdir():
+            tables.append([pq.read_metadata(file).num_rows for file in table.rglob("*.parquet")])
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name, ddl in SCHEMAS.items():

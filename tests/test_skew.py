@@ -10,7 +10,7 @@ from gramloom.operators import ranking, skew
 from gramloom.plans.catalog import PLANS
 from gramloom.sources.scratch import materialize
 from gramloom.sources.sizing import SMALL_TABLE_SETTING
-from tests.support import settings, tuples
+from tests.support import settings, stored_tables, tuples
 
 ROWS = 30_000
 
@@ -111,3 +111,11 @@ def test_counting_tokenizes_once_reads_one_column_and_shuffles_once(spark, small
     assert plan.count("regexp_extract_all") == plan.count("Exchange") == 1
     assert "ReadSchema: struct<line:string>" in plan
     assert "partial_" in plan and "Python" not in plan
+
+
+def test_group_aggregates_equal_a_plain_window_and_spread_large_groups(skewed):
+    found = skew.with_aggregates(skewed, ["key"], {"sum": F.sum("amount"), "first": F.min("id")})
+    window = Window.partitionBy("key")
+    plain = skewed.select("*", F.sum("amount").over(window), F.min("id").over(window))
+    assert tuples(found) == tuples(plain)
+    assert largest_task_share(found) < 0.3 < largest_task_share(plain)
