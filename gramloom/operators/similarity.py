@@ -4,9 +4,10 @@ Followers are ordered rarest first. Two similar sets share so many that the firs
 they share come early in both (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Words are
 therefore listed under their early followers, and a list that is long is divided by a second shared
 follower, and again by a third (Wang, Li and Feng, 2012). Words meet only in the final lists, and
-each pair that has enough followers left to reach the threshold is then verified, once.
+each pair that has enough followers left to reach the threshold is verified on the spot.
 
-No set of followers is ever collected.
+That suits small sets, which are most of them. A large set would be listed under very many keys and
+still meet nearly every other large one, so its pairs are left to `gramloom.operators.overlaps`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import bigrams
+from gramloom.operators.overlaps import similar_to_large
 from gramloom.operators.ranking import number_rows
 from gramloom.operators.skew import lookup
 from gramloom.sources.scratch import materialize
@@ -27,6 +29,9 @@ SHORT_LIST = 32
 # A list that dividing does not shorten is compared in tiles of about this many by this many.
 TILE_SIZE = 1024
 
+# A set of up to this many followers is small enough to travel with each of its list entries.
+SMALL_SET = 24
+
 _MOST_FOLLOWERS_PER_KEY = 4
 
 # Keeps rounding from making a filter stricter than the exact test at the end.
@@ -38,36 +43,49 @@ def similar_by_followers(
 ) -> DataFrame:
     """All ``word_a < word_b`` whose followers' Jaccard ``similarity`` reaches the threshold."""
     sets = follower_sets(words, min_followers)
+    small = materialize(sets.where(F.col("size") <= SMALL_SET))
     sizes = F.col("a.size") + F.col("b.size")
+    shared = F.size(F.array_intersect("a.followers", "b.followers"))
     pairs = (
-        meetings(sets, threshold, min_followers)
+        meetings(small, threshold, min_followers, with_followers=True)
         .where(F.least("a.reach", "b.reach") >= threshold / (1 + threshold) * sizes - _SLACK)
-        .select("a.word", F.col("b.word").alias("other"), sizes.alias("sizes"))
+        .select("a.word", "b.word", shared / (sizes - shared))
+        .toDF("word", "other", "similarity")
+        .where(F.col("similarity") >= threshold)
         .distinct()
+        .unionByName(similar_to_large(sets, threshold, SMALL_SET))
     )
-    members = sets.select("word", "follower")
-    asked = lookup(members, pairs, ["word"])
-    shared = lookup(asked, members.toDF("other", "follower"), ["other", "follower"])
     names = F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b")
-    similarity = (F.count("*") / (F.max("sizes") - F.count("*"))).alias("similarity")
-    return shared.groupBy(*names).agg(similarity).where(F.col("similarity") >= threshold)
+    return pairs.select(*names, "similarity")
 
 
 def follower_sets(words: DataFrame, min_followers: int) -> DataFrame:
-    """Each ``word`` with the ``size`` of its set, and each ``follower`` with its ``rank`` in it."""
+    """Each ``word`` with the ``size`` of its set, and each ``follower`` with its ``rank`` in it.
+
+    A follower is given by a number of its own.
+    """
     edges = materialize(bigrams(words).select("w1", "w2").distinct().toDF("word", "follower"))
     sizes = edges.groupBy("word").agg(F.count("*").alias("size"))
     kept = materialize(lookup(edges, sizes.where(F.col("size") >= min_followers), ["word"]))
-    counted = lookup(kept, kept.groupBy("follower").count(), ["follower"])
-    return materialize(number_rows(counted, ["word"], ["count", "follower"], "rank").drop("count"))
+    followers = kept.groupBy("follower").count().withColumn("id", F.monotonically_increasing_id())
+    counted = lookup(kept, materialize(followers), ["follower"])
+    ranked = number_rows(counted, ["word"], ["count", "follower"], "rank")
+    return materialize(ranked.select("word", "size", F.col("id").alias("follower"), "rank"))
 
 
-def meetings(sets: DataFrame, threshold: float, min_followers: int) -> DataFrame:
+def meetings(
+    sets: DataFrame, threshold: float, min_followers: int, with_followers: bool = False
+) -> DataFrame:
     """The words ``a`` and ``b`` that share a list, the one with the smaller set first.
 
-    If the list's followers are the first that they share, they share at most ``reach``.
+    If the list's followers are the first that they share, they share at most ``reach``. On request,
+    which is for small sets only, both come with the array of their ``followers``.
     """
-    tiled = _listed(sets, threshold, min_followers).withColumns(
+    listed = _listed(sets, threshold, min_followers)
+    if with_followers:
+        whole = sets.groupBy("word").agg(F.collect_list("follower").alias("followers"))
+        listed = materialize(lookup(listed, materialize(whole), ["word"]))
+    tiled = listed.withColumns(
         {
             "own": F.pmod(F.xxhash64("word"), "tiles"),
             "other": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
