@@ -36,7 +36,8 @@ def build_backoff_models(
     lines = labelled.select(corpus[group].cast("string").alias("model"), "line")
     with scratch_scope(corpus.sparkSession):
         counts = ngram_counts(extract_words(lines, rule), ["model"], orders=range(1, ORDER + 1))
-        witten_bell(spelled_out(counts), ORDER, by=["model"]).write.parquet(output)
+        models = witten_bell(spelled_out(counts), ORDER, by=["model"])
+        models.write.parquet(output, compression="zstd")
 
 
 def merge_stored_models(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.backoff import history, suffix
 from gramloom.operators.counts import select_order
+from gramloom.operators.ranking import number_rows
 from gramloom.operators.skew import lookup, lookup_each, match
 from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
@@ -26,17 +28,27 @@ def mix_models(
     The weights are scaled to sum to 1, and are equal by default. A model that they leave out, or
     give 0, takes no part.
     """
-    shares = materialize(_shares(select_order(models, 1).select("model").distinct(), weights))
-    models = materialize_by_order(lookup(models, shares, ["model"]))
+    shares = _shares(select_order(models, 1).select("model").distinct(), weights)
+    shares = materialize(number_rows(shares, [], ["model"], "number"))
+    entries = materialize_by_order(
+        lookup(models, shares, ["model"])
+        .groupBy("n", "ngram")
+        .agg(
+            _per_model(F.col("share") * F.col("p")).alias("added"),
+            _per_model(F.col("backoff")).alias("backoffs"),
+        )
+    )
     # What each model adds to each n-gram, for just the models that know its last word.
-    added = select_order(models, 1).select("model", "share", "ngram", "p")
-    mixed = words = materialize(_mean(added, 1))
+    level = select_order(entries, 1).withColumn("p", _sum("added"))
+    vocabulary, finished = level.count(), []
     for n in range(2, order + 1):
-        added = materialize(_backed_off(models, added, n))
-        mixed = mixed.unionByName(materialize(_mean(added, n)))
-    return match(mixed, _backoff_weights(mixed, words, order), ["ngram"], "left").select(
-        "n", "ngram", "p", "backoff"
-    )
+        longer = _backed_off(entries, level, n)
+        longer = materialize(longer if n < order else longer.drop("added"))
+        backoffs = _backoff_weights(longer, vocabulary)
+        finished.append(match(level.select("n", "ngram", "p"), backoffs, ["ngram"], "left"))
+        level = longer
+    longest = level.select("n", "ngram", "p", F.lit(None).cast("double").alias("backoff"))
+    return reduce(DataFrame.unionByName, [*finished, longest]).select(*longest.columns)
 
 
 def _shares(names: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
@@ -52,31 +64,42 @@ def _shares(names: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
     return shares
 
 
-def _mean(added: DataFrame, n: int) -> DataFrame:
-    p = F.sum(F.col("share") * F.col("p")).alias("p")
-    return added.groupBy("ngram").agg(p).withColumn("n", F.lit(n))
+def _per_model(value: Column) -> Column:
+    listed = F.collect_list(F.when(value.isNotNull(), F.struct(F.col("number").cast("int"), value)))
+    return F.map_from_entries(F.sort_array(listed))
+
+
+def _sum(per_model: str) -> Column:
+    return F.aggregate(F.map_values(per_model), F.lit(0.0), lambda total, value: total + value)
+
 
+def _backed_off(entries: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
+    """For the n-grams of a length: what each model has ``added``, ``p`` and the suffix's ``lower``.
 
-def _backed_off(models: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
-    """Each model's ``p`` for every listed n-gram of a length, given those for their suffixes."""
-    own = select_order(models, n)
-    listed = own.select("ngram", history().alias("history"), suffix().alias("suffix")).distinct()
-    offered = lookup(listed, shorter.toDF("model", "share", "suffix", "lower"), ["suffix"])
-    histories = select_order(models, n - 1).withColumnRenamed("ngram", "history")
+    The suffix has a value for nearly every model, so it is looked up last and never travels.
+    """
+    listed = select_order(entries, n).drop("backoffs")
+    histories = select_order(entries, n - 1).where(F.size("backoffs") > 0)
     tables = [
-        (own.select("model", "ngram", "p"), ["model", "ngram"]),
-        (histories.select("model", "history", "backoff"), ["model", "history"]),
+        (histories.select("ngram", "backoffs").toDF("history", "backoffs"), ["history"]),
+        (shorter.select("ngram", "added").toDF("suffix", "lowers"), ["suffix"]),
     ]
-    p = F.coalesce("p", F.col("backoff") * F.col("lower"), "lower").alias("p")
-    return lookup_each(offered.drop("suffix"), tables, "left").select("model", "share", "ngram", p)
+    keyed = listed.withColumns({"history": history(), "suffix": suffix()})
+
+    def added(model: Column, lower: Column) -> Column:
+        return F.coalesce(F.col("added")[model], F.col("backoffs")[model] * lower, lower)
+
+    return (
+        lookup_each(keyed, tables, "left")
+        .where(F.col("lowers").isNotNull())
+        .withColumn("added", F.transform_values("lowers", added))
+        .select("n", "ngram", "added", _sum("added").alias("p"), _sum("lowers").alias("lower"))
+    )
 
 
-def _backoff_weights(mixed: DataFrame, words: DataFrame, order: int) -> DataFrame:
+def _backoff_weights(longer: DataFrame, vocabulary: int) -> DataFrame:
     def left_by(name: str) -> Column:
         return 1 - F.sum(name)
 
-    longer = mixed.where(F.col("n") > 1).withColumn("suffix", suffix())
-    lower = mixed.where(F.col("n") < order).select("ngram", "p").toDF("suffix", "lower")
-    weight = F.when(F.count("*") < words.count(), F.try_divide(left_by("p"), left_by("lower")))
-    histories = lookup(longer, lower, ["suffix"]).groupBy(history().alias("ngram"))
-    return histories.agg(weight.alias("backoff"))
+    weight = F.when(F.count("*") < vocabulary, F.try_divide(left_by("p"), left_by("lower")))
+    return longer.groupBy(history().alias("ngram")).agg(weight.alias("backoff"))
