@@ -196,3 +196,10 @@ def test_arpa_files_join_into_one_document(spark, tmp_path, witten_bell, many_fi
         assert [len(entry.split("\t")[1].split()) for entry in entries] == [n] * sizes[n]
     assert end == "\\end\\"
     assert tuples(read_arpa(spark, str(tmp_path / "arpa"))) == tuples(model)
+
+
+def test_back_off_weights_need_no_join_of_their_own(spark, odd_dir):
+    model = models.modified_kneser_ney_five_gram(spark, odd_dir)
+    assert "Join" not in model._jdf.queryExecution().executedPlan().toString()
+    histories = {row.ngram.rpartition(" ")[0] for row in model.where("n > 1").collect()}
+    assert {row.ngram for row in model.dropna().collect()} == histories
