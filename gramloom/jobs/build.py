@@ -16,7 +16,6 @@ from gramloom.operators.counts import ngram_counts
 from gramloom.operators.model import (
     has_denominators,
     narrowed,
-    score_counts,
     score_words,
     trigram_probability,
     with_place,
@@ -78,9 +77,9 @@ def build_model_table(corpus: DataFrame, output: str, rule: WordRule) -> DataFra
 def build_model_per_group(corpus: DataFrame, output: str, rule: WordRule, group: str) -> DataFrame:
     """Build a model for each non-null value of a column, each into its own Parquet subfolder."""
     files.require_absent(corpus.sparkSession, output)
-    with scratch_scope(corpus.sparkSession):
+    with scratch_scope(corpus.sparkSession), small_tasks(corpus):
         words = extract_words(corpus.where(corpus[group].isNotNull()), rule)
-        return write_partitioned(score_counts(ngram_counts(words, [group]), [group]), output, group)
+        return write_partitioned(score_words(words, [group]), output, group)
 
 
 def resume_build(

@@ -74,7 +74,7 @@ def write_sorted(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Write a new table with a folder per value of a never-null column, and return a scan."""
-    rows.write.partitionBy(column).parquet(path)
+    rows.write.partitionBy(column).parquet(path, compression="zstd")
     scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
     # Spark files an empty string under the folder for null.
     return scan.fillna("", column).select(*rows.columns)

@@ -27,3 +27,17 @@ def test_statistics_from_text_are_those_from_counts(spark, either_size):
 def test_scoring_text_shuffles_it_once_and_joins_no_pairs(spark):
     plan = score_words(words_table(spark, *LINES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == plan.count("Join [w3") == 1
+
+
+def test_groups_get_compact_models_when_only_the_commonest_words_fit_a_broadcast(spark, tmp_path):
+    rng = random.Random(0)
+    vocabulary = [first + second for first in "abcdef" for second in "ghijkl"]
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    rows = [(key, " ".join(rng.choices(vocabulary, weights, k=6))) for key in ["x", "", None] * 40]
+    corpus, rule = literal_table(spark, rows, "kind string, line string"), WordRule("a-z")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200", HOT_KEY_SETTING: "25"}):
+        built = build_model_per_group(corpus, str(tmp_path / "models"), rule, "kind")
+    counts = ngram_counts(extract_words(corpus, rule), ["kind"])
+    assert tuples(built) == tuples(score_counts(counts, ["kind"]))
+    stored = pq.read_metadata(next(tmp_path.rglob("*.parquet")))
+    assert stored.row_group(0).column(0).compression == "ZSTD"
