@@ -15,9 +15,7 @@ from gramloom.functions.ngrams import (
     word_columns,
     word_windows,
 )
-from gramloom.operators.skew import narrowed_to
-from gramloom.sources.scratch import materialize
-from gramloom.sources.sizing import is_small
+from gramloom.operators.sifting import sifted
 
 COUNT_KEY = ("n", *TRIGRAM)
 COUNT_SCHEMA = "n int, w1 string, w2 string, w3 string, cnt bigint"
@@ -71,16 +69,14 @@ def ngram_counts(
 
     ``by`` keeps separate counts per value of other columns. ``weights`` replaces ``cnt`` by named
     sums, each of what an occurrence in that row weighs. ``needed_for`` is another table of words
-    whose n-grams are the only ones that will be looked up. If there are few enough of them to
-    broadcast, the others are dropped before the shuffle.
+    whose n-grams are the only ones that will be looked up. Nearly all others are then dropped
+    before the shuffle; whatever is counted is counted in full.
     """
     weights = weights or {"cnt": F.lit(1)}
     weighted = words.select(*by, "words", *[w.alias(name) for name, w in weights.items()])
     found, names = occurrences(weighted, orders), word_columns(max(orders))
-    if needed_for is not None and is_small(needed_for):
-        hashed = F.xxhash64(*names).alias("hash")
-        needed = materialize(occurrences(needed_for, orders).select(hashed).distinct())
-        found = narrowed_to(found.select("*", hashed), needed)
+    if needed_for is not None:
+        found = sifted(found, occurrences(needed_for, orders), *names)
     return found.groupBy(*by, "n", *names).agg(*[F.sum(name).alias(name) for name in weights])
 
 

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import CONTEXT, TRIGRAM, joined, word_columns
-from gramloom.operators.counts import count_order, ngram_counts, select_order, trigrams, windows
+from gramloom.operators.counts import (
+    COUNT_KEY,
+    count_order,
+    ngram_counts,
+    select_order,
+    trigrams,
+    windows,
+)
 from gramloom.operators.model import likeliest_first, trigram_probability, with_place
 from gramloom.operators.ranking import top_per_group
 from gramloom.operators.skew import lookup, lookup_each
-from gramloom.operators.statistics import attach_counts, count_as
+from gramloom.operators.statistics import attach_counts, attach_total, count_as
 from gramloom.sources.layouts import STATISTICS
 from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
@@ -55,12 +62,17 @@ def with_genre(lines: DataFrame, books: DataFrame) -> DataFrame:
 
 def genre_perplexities(heldout: DataFrame, counts: DataFrame) -> DataFrame:
     """The perplexity of each ``model_genre``'s counts on each genre of held-out text."""
-    counts, by = materialize_by_order(counts), ["model_genre"]
+    # With all the genres' counts of an n-gram in one row, a trial is looked up once for them all.
+    per_genre = F.map_from_entries(F.sort_array(F.collect_list(F.struct("model_genre", "cnt"))))
+    labelled = counts.dropna(subset="model_genre")
+    counts = materialize_by_order(labelled.groupBy(*COUNT_KEY).agg(per_genre.alias("cnt")))
     texts = heldout.select(F.col("genre").alias("text_genre"), "words").dropna(subset="text_genre")
     trials = count_order(texts, 3, ["text_genre"])
-    # Looking up the last word hands each trial to exactly the models that can score it.
-    offered = lookup(trials, count_as(counts, "n1", by), ["w3"])
-    stats = attach_counts(offered, counts, ["n3", "n2", "c2", "c1", "c0"], by, "left").fillna(0)
+    found = attach_counts(trials, counts, ["n3", "n2", "c2", "c1", "n1"], how="left")
+    # The models that know its last word are exactly those that can score a trial.
+    offered = attach_total(found, counts).withColumn("model_genre", F.explode(F.map_keys("n1")))
+    own = {name: F.coalesce(F.col(name)[F.col("model_genre")], F.lit(0)) for name in STATISTICS}
+    stats = offered.withColumns(own)
     mean_log_p = F.sum(F.col("cnt") * F.log("p")) / F.sum("cnt")
     return (
         trigram_probability(stats)
