@@ -9,6 +9,7 @@ from gramloom.functions.ngrams import joined, without_first_word, without_last_w
 from gramloom.operators.counts import ngrams
 from gramloom.operators.skew import lookup
 from gramloom.sources.scratch import materialize
+from gramloom.sources.sizing import small_tasks
 
 
 def closed_phrases(
@@ -19,7 +20,13 @@ def closed_phrases(
     A phrase is left out if a longer one contains it and has the same ``support``. Every part of a
     frequent phrase is frequent, so the shortest phrases are counted first, by their hashes, and
     only the stretches of text that the frequent ones cover are spelled out at all lengths.
+    That multiplies the text, so the work is done at once, in tasks of a small, fixed size.
     """
+    with small_tasks(lines):
+        return materialize(_closed_phrases(lines, shortest, longest, min_support))
+
+
+def _closed_phrases(lines: DataFrame, shortest: int, longest: int, min_support: int) -> DataFrame:
     unique = materialize(lines.select("line_id", "words").dropDuplicates(["line_id"]))
     stretches = _frequent_stretches(unique, shortest, longest, min_support)
     n = F.col("n")
