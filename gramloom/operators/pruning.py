@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramloom.functions.ngrams import joined
 from gramloom.operators.backoff import history, suffix
 from gramloom.operators.counts import select_order
-from gramloom.operators.ranking import number_rows
-from gramloom.operators.skew import lookup, match
+from gramloom.operators.ranking import highest_rows
+from gramloom.operators.skew import lookup, match, with_aggregates
 from gramloom.sources.scratch import materialize, materialize_by_order
 
 # Probability mass below this is floating-point noise: the stored words have used up all of it.
@@ -23,12 +24,11 @@ def entropy_prune(model: DataFrame, budget: int) -> DataFrame:
     probabilities sum to 1 again.
     """
     model = materialize_by_order(model)
-    costs = materialize(removal_costs(model))
-    ranked = number_rows(_with_priority(costs), [], [F.desc("priority"), "n", "ngram"], "rank")
-    kept = materialize(ranked.where(F.col("rank") <= budget).select("n", "ngram", "p", "lower"))
-    weights = _leftovers(kept).select(
-        F.col("history").alias("ngram"), (F.col("left") / F.col("lower_left")).alias("backoff")
-    )
+    costs = materialize_by_order(removal_costs(model))
+    dearest = highest_rows(_with_priority(costs), "priority", ["n", "ngram"], budget)
+    kept = materialize(dearest.drop("priority"))
+    weight = _left_by(F.sum("p")) / _left_by(F.sum("lower"))
+    weights = kept.groupBy(history().alias("ngram")).agg(weight.alias("backoff"))
     rows = select_order(model, 1).drop("backoff").unionByName(kept.drop("lower"))
     return match(rows, weights, ["ngram"], "left").select(*model.columns)
 
@@ -40,30 +40,34 @@ def removal_costs(model: DataFrame) -> DataFrame:
     """
     model = materialize_by_order(model)
     shorter = model.where(F.col("n") < 3)
-    longer = model.where(F.col("n") > 1).select("n", "ngram", "p", suffix().alias("suffix"))
+    head = F.substring_index("ngram", " ", 1).alias("head")
+    longer = model.where(F.col("n") > 1).select("n", head, suffix().alias("suffix"), "p")
     lower = shorter.select("ngram", "p").toDF("suffix", "lower")
-    rows = materialize(lookup(longer, lower, ["suffix"]).drop("suffix"))
-    histories = match(_leftovers(rows), _history_probabilities(shorter), ["history"])
-
-    p, lower_p, left, lower_left = (F.col(name) for name in ("p", "lower", "left", "lower_left"))
+    rows = lookup(longer, lower, ["suffix"]).withColumn("ngram", joined("head", "suffix"))
+    word = F.substring_index("ngram", " ", -1).alias("word")
+    rows = materialize(rows.select("n", history().alias("history"), word, "p", "lower"))
+    # A history's own probability joins the group of its words as one more row.
+    reached = materialize(_history_probabilities(shorter))
+    found = with_aggregates(
+        rows.unionByName(reached, allowMissingColumns=True),
+        ["history"],
+        {"mass": F.sum("p"), "lower_mass": F.sum("lower"), "history_p": F.max("reached")},
+    ).dropna(subset=["word", "history_p"])
+
+    p, lower_p = F.col("p"), F.col("lower")
+    left, lower_left = _left_by(F.col("mass")), _left_by(F.col("lower_mass"))
     new_backoff = (left + p) / (lower_left + lower_p)
     own_loss = p * F.log(p / (new_backoff * lower_p))
     backed_off_loss = left * F.log(left / lower_left / new_backoff)
     cost = F.col("history_p") * (own_loss + backed_off_loss)
-    found = lookup(rows.withColumn("history", history()), histories, ["history"])
+    ngram = joined("history", "word").alias("ngram")
     # Single precision hides the order of summation, which would otherwise decide between ties.
-    return found.select(*rows.columns, cost.cast("float").alias("cost"))
-
+    return found.select("n", ngram, "p", "lower", cost.cast("float").alias("cost"))
 
-def _leftovers(rows: DataFrame) -> DataFrame:
-    """Per history, the mass that its stored words leave over, at its order and the next lower."""
 
-    def left_by(name: str) -> Column:
-        return F.greatest(1 - F.sum(name), F.lit(_NO_MASS))
-
-    return rows.groupBy(history().alias("history")).agg(
-        left_by("p").alias("left"), left_by("lower").alias("lower_left")
-    )
+def _left_by(mass: Column) -> Column:
+    """What the stored words of a history leave over, given the sum of their probabilities."""
+    return F.greatest(1 - mass, F.lit(_NO_MASS))
 
 
 def _history_probabilities(shorter: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def _history_probabilities(shorter: DataFrame) -> DataFrame:
     joint = lookup(pairs, words.toDF("first", "first_p"), ["first"]).select(
         "ngram", F.col("first_p") * F.col("p")
     )
-    return words.union(joint).toDF("history", "history_p")
+    return words.union(joint).toDF("history", "reached")
 
 
 def _with_priority(costs: DataFrame) -> DataFrame:
@@ -82,4 +86,6 @@ def _with_priority(costs: DataFrame) -> DataFrame:
     )
     needed = needs.groupBy("ngram").agg(F.max("cost").alias("needed"))
     priority = F.greatest("cost", "needed").alias("priority")
-    return match(costs, needed, ["ngram"], "left").select("n", "ngram", "p", "lower", priority)
+    pairs = match(select_order(costs, 2), needed, ["ngram"], "left")
+    others = costs.where(F.col("n") > 2).withColumnRenamed("cost", "priority")
+    return materialize(pairs.select("n", "ngram", "p", "lower", priority)).unionByName(others)

@@ -14,6 +14,8 @@ from gramloom.sources.tables import in_ranges
 
 Order = Sequence[Column | str]
 
+_QUANTILE_ERROR = 0.001
+
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``place``.
@@ -31,6 +33,27 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def highest_rows(rows: DataFrame, score: str, ties: Order, k: int) -> DataFrame:
+    """Exactly the ``k`` rows with the highest score, in no order, for a ``k`` of any size.
+
+    Approximate quantiles bracket the last score to be kept, and only the rows within the bracket
+    are sorted. Should counting show that the bracket has missed, all rows are.
+    """
+    rows = materialize(rows)
+    total, scored = rows.agg(F.count("*"), F.greatest(F.count(score), F.lit(1))).first()
+    if k >= total:
+        return rows
+    margin = 2 * (_QUANTILE_ERROR + 1 / scored)
+    shares = [min(1.0, max(0.0, 1 - k / scored + side * margin)) for side in (-1, 1)]
+    low, high = rows.approxQuantile(score, shares, _QUANTILE_ERROR) or (0.0, 0.0)
+    sure, near = rows.where(F.col(score) > high), rows.where(F.col(score).between(low, high))
+    places = k - sure.count()
+    if not 0 <= places <= near.count():
+        sure, near, places = rows.limit(0), rows, k
+    ranked = number_rows(near, [], [F.desc(score), *ties], "_place")
+    return sure.unionByName(ranked.where(F.col("_place") <= places).drop("_place"))
+
+
 def best_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, by, order, 1).drop("place")

@@ -119,3 +119,11 @@ def test_group_aggregates_equal_a_plain_window_and_spread_large_groups(skewed):
     plain = skewed.select("*", F.sum("amount").over(window), F.min("id").over(window))
     assert tuples(found) == tuples(plain)
     assert largest_task_share(found) < 0.3 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize(("k", "sorted_share"), [(0, 0.1), (7001, 0.1), (26_000, 1), (ROWS, 0)])
+def test_the_highest_rows_are_exact_and_few_are_sorted(spark, skewed, k, sorted_share):
+    with stored_tables(spark) as stored:
+        found = tuples(ranking.highest_rows(skewed, "key", ["id"], k))
+    assert found == tuples(skewed.orderBy(F.desc("key"), "id").limit(k))
+    assert max(map(sum, stored), default=0) <= sorted_share * ROWS
