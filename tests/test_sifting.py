@@ -31,3 +31,12 @@ def test_trials_are_not_copied_for_each_genre(spark, as_if_large):
         found = evaluation.genre_perplexities(heldout, ngram_counts(corpus, ["model_genre"]))
         assert [row.scored for row in found.collect()] == [100] * 10
     assert max(map(sum, stored)) <= 100
+
+
+def test_counts_are_narrowed_to_held_out_text_of_any_size(spark, as_if_large):
+    corpus, heldout = words_table(spark, *LINES), words_table(spark, *LINES[:20], "a0 b1 new")
+    full, narrow = ngram_counts(corpus), ngram_counts(corpus, needed_for=heldout)
+    assert set(tuples(narrow)) <= set(tuples(full)) and narrow.count() < full.count() / 10
+    lines = heldout.withColumnRenamed("line_id", "heldout_id")
+    scores = [tuples(evaluation.score_lines(lines, counts)) for counts in (narrow, full)]
+    assert scores[0] == scores[1]
