@@ -40,3 +40,11 @@ def test_counts_are_narrowed_to_held_out_text_of_any_size(spark, as_if_large):
     lines = heldout.withColumnRenamed("line_id", "heldout_id")
     scores = [tuples(evaluation.score_lines(lines, counts)) for counts in (narrow, full)]
     assert scores[0] == scores[1]
+
+
+def test_fitting_weights_stores_only_the_counts_that_it_needs(spark, as_if_large):
+    corpus, heldout = words_table(spark, *LINES), words_table(spark, *LINES[:20])
+    with stored_tables(spark) as stored:
+        fit = fit_order_weights(heldout, ngram_counts(corpus, needed_for=heldout), 1).first()
+    assert (fit.l1, fit.l2, fit.l3) == pytest.approx((1 / 4001, 2000 / 4001, 2000 / 4001))
+    assert max(map(sum, stored)) < len(LINES)
