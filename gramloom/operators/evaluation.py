@@ -10,12 +10,15 @@ from gramloom.operators.counts import (
     COUNT_KEY,
     count_order,
     ngram_counts,
+    occurrences,
     select_order,
+    spelled_out,
     trigrams,
     windows,
 )
 from gramloom.operators.model import likeliest_first, trigram_probability, with_place
 from gramloom.operators.ranking import top_per_group
+from gramloom.operators.sifting import sifted
 from gramloom.operators.skew import lookup, lookup_each
 from gramloom.operators.statistics import attach_counts, attach_total, count_as
 from gramloom.sources.layouts import STATISTICS
@@ -86,7 +89,8 @@ def backoff_scores(words: DataFrame, model: DataFrame, order: int) -> DataFrame:
 
     ``model`` is a back-off model in log10 of n-grams up to ``order``, such as `read_arpa` returns.
     """
-    model, names = materialize_by_order(model), word_columns(order)
+    needed = spelled_out(occurrences(words.select("words"), range(1, order + 1)), order)
+    model, names = materialize_by_order(sifted(model, needed, "ngram")), word_columns(order)
     # Read backwards, a window holds the predicted word and then its history, latest word first.
     recent = windows(words.withColumn("words", F.reverse("words")), order)
 

@@ -23,9 +23,12 @@ def write_arpa(model: DataFrame, path: str, order: int) -> None:
     # An empty n-gram sorts a heading ahead of the entries of its section.
     frame = [(0, "", header), *((n, "", f"\n\\{n}-grams:") for n in orders)]
     frame.append((order + 1, "", "\n\\end\\"))
-    entries = model.select("n", "ngram", F.concat_ws("\t", "log_p", "ngram", "log_backoff"))
-    lines = literal_table(model.sparkSession, frame, "n int, ngram string, line string")
-    in_file_order(lines.union(entries), "n", "ngram").select("line").write.text(path)
+    headings = literal_table(model.sparkSession, frame, "n int, ngram string, heading string")
+    entries = model.select("n", "ngram", "log_p", "log_backoff")
+    rows = in_file_order(headings.unionByName(entries, allowMissingColumns=True), "n", "ngram")
+    # Numbers take less room than their digits, so the lines are made after the shuffle.
+    line = F.coalesce("heading", F.concat_ws("\t", "log_p", "ngram", "log_backoff"))
+    rows.select(line).write.text(path)
 
 
 def read_arpa(spark: SparkSession, paths: Paths) -> DataFrame:

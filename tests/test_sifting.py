@@ -48,3 +48,12 @@ def test_fitting_weights_stores_only_the_counts_that_it_needs(spark, as_if_large
         fit = fit_order_weights(heldout, ngram_counts(corpus, needed_for=heldout), 1).first()
     assert (fit.l1, fit.l2, fit.l3) == pytest.approx((1 / 4001, 2000 / 4001, 2000 / 4001))
     assert max(map(sum, stored)) < len(LINES)
+
+
+def test_a_decoder_stores_only_the_entries_that_its_text_needs(spark, as_if_large):
+    counts = spelled_out(ngram_counts(words_table(spark, *LINES), orders=[1, 2, 3]))
+    model = counts.withColumns({"log_p": -F.log10(F.col("cnt") + 1), "log_backoff": F.lit(-1.0)})
+    with stored_tables(spark) as stored:
+        scores = evaluation.backoff_scores(words_table(spark, "a0 b0 c1"), model, 3).collect()
+    assert sum(row.log_p for row in scores) == pytest.approx(3 * math.log10(0.5) - 2)
+    assert max(map(sum, stored)) < 20
