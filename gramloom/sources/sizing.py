@@ -109,8 +109,10 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
 def _source_bytes(rows: DataFrame) -> int:
     leaves = _plan(rows).collectLeaves()
     nodes = (leaves.apply(index) for index in range(leaves.size()))
-    read = (node for node in nodes if node.nodeName() == "LogicalRelation")
-    return sum(int(str(node.stats().sizeInBytes())) for node in read)
+    tables = (node for node in nodes if node.nodeName() in ("LogicalRelation", "LocalRelation"))
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    # A source that does not know its size reports the default, which is huge.
+    return sum(size for size in sizes if size != _settings(rows).defaultSizeInBytes())
 
 
 def _small_table_bytes(rows: DataFrame) -> int:
