@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gramloom.llm.rows import DOCUMENT, ascii_lower, attach, document_key, named, settle, whole_text
+from gramloom.llm.rows import (
+    DOCUMENT,
+    ascii_lower,
+    attach_to_some,
+    document_key,
+    named,
+    settle,
+    whole_text,
+)
 from gramloom.operators.skew import lookup
 
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -60,7 +68,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Rewrite ``text`` by the result of `keep_bitmaps`, and add ``n_lines`` and ``n_dropped``.
 
-    A null text counts as one empty line and stays null.
+    A null text counts as one empty line and stays null. The texts that lose a line are shuffled
+    once, and nearly all others not at all.
     """
     cleared = F.aggregate(
         "keep", F.lit(0).cast("bigint"), lambda n, word: n + F.bit_count(F.bitwise_not(word.bits))
@@ -73,7 +82,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return F.bit_get(word, position % 64) == 1
 
     kept = F.array_join(F.filter(_lines(), stays), "\n")
-    return attach(docs, document_key(), decisions, "n_dropped").withColumns(
+    return attach_to_some(docs, document_key(), decisions, "n_dropped").withColumns(
         {
             "text": F.when(decision.isNull(), F.col("text")).otherwise(kept),
             "n_lines": F.size(_lines()).cast("bigint"),

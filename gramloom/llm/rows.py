@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramloom.operators.sifting import separated
 from gramloom.operators.skew import match
 from gramloom.session import switched_on
 from gramloom.sources.scratch import materialize
+from gramloom.sources.sizing import in_pieces
 
 LAST_ID = (1 << 63) - 1
 DOCUMENT = ["doc", "variant"]
@@ -48,13 +50,37 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name:
     The row travels as one struct, so its columns cannot clash with any that the join uses. The
     keys name documents, so only repeats of an id can make one hot; adaptive execution splits those.
     """
-    keyed = rows.select(F.struct("*").alias("row"), *named(keys))
-    values = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("found"))
-    others = [F.col("row")[column].alias(column) for column in rows.drop(name).columns]
-    return match(keyed, values, list(keys), "left").select(*others, F.col("found").alias(name))
+    keyed, values = _packed(rows, keys, table)
+    return _unpacked(match(keyed, values, list(keys), "left"), rows, name)
+
+
+def attach_to_some(
+    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name: str
+) -> DataFrame:
+    """`attach` for a stored table that names a share of the rows, and so grows with them.
+
+    Only a Bloom filter of its keys is broadcast. The rows that pass are shuffled to their piece of
+    the table, and are not sorted there, so they cannot spill. All other rows stay where they are.
+    """
+    keyed, values = _packed(rows, keys, table)
+    listed, others = separated(keyed, values, *keys)
+    found = listed.join(in_pieces(values, list(keys)).hint("shuffle_hash"), list(keys), "left")
+    return _unpacked(found.unionByName(others, allowMissingColumns=True), rows, name)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind the rows as soon as they are stored."""
     with switched_on(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
+
+
+def _packed(
+    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    keyed = rows.select(F.struct("*").alias("row"), *named(keys))
+    return keyed, table.select(*keys, F.struct(*table.drop(*keys).columns).alias("found"))
+
+
+def _unpacked(joined: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    others = [F.col("row")[column].alias(column) for column in rows.drop(name).columns]
+    return joined.select(*others, F.col("found").alias(name))

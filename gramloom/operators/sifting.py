@@ -32,7 +32,24 @@ def sifted(rows: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:
     return keep(rows.select("*", hashed), hashes).select(*rows.columns)
 
 
+def separated(
+    rows: DataFrame, wanted: DataFrame, *key: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of the keys in ``wanted``, and all the other rows.
+
+    No row of the second part has a wanted key. The rows are read once for each part.
+    """
+    hashed = F.xxhash64(*key).alias("_hash")
+    tested = _tested(rows.select("*", hashed), wanted.select(hashed))
+    passed = F.col("_passed")
+    return tested.where(passed).select(*rows.columns), tested.where(~passed).select(*rows.columns)
+
+
 def _passing_filter(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    return _tested(rows, hashes).where("_passed")
+
+
+def _tested(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     blocks = min(MAX_BLOCKS, 1 + hashes.count() // _KEYS_PER_BLOCK)
     block = F.pmod("_hash", F.lit(blocks)).alias("_block")
 
@@ -45,5 +62,5 @@ def _passing_filter(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     by_block = hashes.select("_hash", block).repartition("_block").groupBy("_block")
     masks = by_block.agg(*[F.bit_or(value).alias(name) for name, value in bits.items()])
     passes = [F.col(name).bitwiseAND(value) != 0 for name, value in bits.items()]
-    tested = rows.select("*", block).join(F.broadcast(masks), "_block")
-    return tested.where(reduce(operator.and_, passes))
+    tested = rows.select("*", block).join(F.broadcast(masks), "_block", "left")
+    return tested.withColumn("_passed", F.coalesce(reduce(operator.and_, passes), F.lit(False)))

@@ -7,6 +7,7 @@ from collections import Counter
 from gramloom.llm.lines import drop_common_lines, keep_bitmaps
 from tests.llm import support
 from tests.llm.support import documents, plain_kept_lines, tally
+from tests.support import shuffled_rows
 
 
 def corpus():
@@ -50,3 +51,17 @@ def test_a_bitmap_lists_only_the_words_with_a_dropped_line(spark):
     bitmaps = keep_bitmaps(documents(spark, [(1, long), (2, "same"), (3, "own")]), min_documents=2)
     found = {row.doc: [tuple(word) for word in row.keep] for row in bitmaps.collect()}
     assert found == {1: [(2, ~(1 << 2)), (12, ~(1 << 40))], 2: [(0, ~1)]}
+
+
+def test_only_the_texts_that_lose_a_line_are_shuffled(spark, either_size):
+    rows = [(i, f"line {i}" + "\nmenu" * (i % 10 == 0)) for i in range(1000)]
+    result = drop_common_lines(documents(spark, rows))
+    assert 100 <= max(shuffled_rows(result), default=0) < 200
+    expected = Counter((i, f"line {i}", int(i % 10 == 0)) for i in range(1000))
+    assert tally(result.collect(), "doc_id", "text", "n_dropped") == expected
+
+
+def test_all_rows_stay_when_no_line_is_common(spark, either_size):
+    rows = [(1, "a\nb"), (1, "a\nb"), (None, "c"), (2, None)]
+    result = drop_common_lines(documents(spark, rows)).collect()
+    assert tally(result, "doc_id", "text", "n_dropped") == Counter((*row, 0) for row in rows)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -60,6 +61,14 @@ def stored_tables(spark):
             tables.append([pq.read_metadata(file).num_rows for file in table.rglob("*.parquet")])
 
 
+def shuffled_rows(frame) -> list[float]:
+    """Run a DataFrame and return the number of rows in each of its shuffles, to three digits."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name, ddl in SCHEMAS.items():
