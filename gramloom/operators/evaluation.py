@@ -20,7 +20,12 @@ from gramloom.operators.model import likeliest_first, trigram_probability, with_
 from gramloom.operators.ranking import top_per_group
 from gramloom.operators.sifting import sifted
 from gramloom.operators.skew import lookup, lookup_each
-from gramloom.operators.statistics import attach_counts, attach_total, count_as
+from gramloom.operators.statistics import (
+    attach_counts,
+    attach_counts_around_middle,
+    attach_total,
+    count_as,
+)
 from gramloom.sources.layouts import STATISTICS
 from gramloom.sources.scratch import materialize, materialize_by_order
 from gramloom.sources.tables import literal_table
@@ -29,7 +34,7 @@ from gramloom.sources.tables import literal_table
 def heldout_stats(trials: DataFrame, counts: DataFrame) -> DataFrame:
     """Add all six statistics from the counts to any trigrams; what was never seen counts 0."""
     counts = materialize_by_order(counts)
-    found = attach_counts(trials, counts, ["n3", "n2", "c2", "n1", "c1"], how="left")
+    found = attach_counts(attach_counts_around_middle(trials, counts), counts, ["n1"], how="left")
     return found.withColumn("c0", count_as(counts, "c0").scalar()).fillna(0, list(STATISTICS))
 
 
@@ -38,7 +43,7 @@ def score_lines(heldout: DataFrame, counts: DataFrame) -> DataFrame:
 
     A trigram is ``skipped`` if its last word was never counted, and otherwise ``scored``.
     """
-    trials = heldout_stats(trigrams(heldout.select("heldout_id", "words")), counts)
+    trials = heldout_stats(trigrams(heldout.select("heldout_id", "words")).drop("pos"), counts)
     known = F.col("n1") > 0
     lines = (
         trigram_probability(trials)

@@ -8,14 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.operators.skew import narrowed_to
-from gramloom.sources.scratch import materialize
-from gramloom.sources.sizing import fits_broadcast
+from gramloom.sources.sizing import broadcast_bytes
 
 # A block of the filter is eight 64-bit masks, and a key sets one bit in each. With 64 keys to a
-# block, about 3% of all other keys pass.
+# block, about 3% of all other keys pass. As far as the broadcast threshold leaves room, the keys
+# are spread out to 16 a block, which lets fewer than one other key in 10,000 pass.
 _MASKS = 8
+_BLOCK_BYTES = 8 * _MASKS
 _KEYS_PER_BLOCK = 64
+_KEYS_PER_SPARSE_BLOCK = 16
 
 # Bounds the broadcast masks to 64 MiB. More keys only let more of the unwanted rows pass.
 MAX_BLOCKS = 1 << 20
@@ -24,12 +25,9 @@ MAX_BLOCKS = 1 << 20
 def sifted(rows: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:
     """All rows whose key also occurs in ``wanted``, and few others. The rows are not shuffled.
 
-    The wanted keys are broadcast as hashes or, if those are too many, as a blocked Bloom filter.
+    The wanted keys are broadcast as a blocked Bloom filter.
     """
-    hashed = F.xxhash64(*key).alias("_hash")
-    hashes = materialize(wanted.select(hashed).distinct())
-    keep = narrowed_to if fits_broadcast(hashes) else _passing_filter
-    return keep(rows.select("*", hashed), hashes).select(*rows.columns)
+    return separated(rows, wanted, *key)[0]
 
 
 def separated(
@@ -45,12 +43,10 @@ def separated(
     return tested.where(passed).select(*rows.columns), tested.where(~passed).select(*rows.columns)
 
 
-def _passing_filter(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    return _tested(rows, hashes).where("_passed")
-
-
 def _tested(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    blocks = min(MAX_BLOCKS, 1 + hashes.count() // _KEYS_PER_BLOCK)
+    keys = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
+    sparse = min(keys // _KEYS_PER_SPARSE_BLOCK, broadcast_bytes(rows) // _BLOCK_BYTES)
+    blocks = min(MAX_BLOCKS, 1 + max(sparse, keys // _KEYS_PER_BLOCK))
     block = F.pmod("_hash", F.lit(blocks)).alias("_block")
 
     def bit(mask: int) -> Column:
@@ -58,8 +54,8 @@ def _tested(rows: DataFrame, hashes: DataFrame) -> DataFrame:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
     bits = {f"_mask{mask}": bit(mask) for mask in range(_MASKS)}
-    # Without the repartition every task would send its own, nearly empty, copy of each block.
-    by_block = hashes.select("_hash", block).repartition("_block").groupBy("_block")
+    # Each task folds its keys into blocks, so the keys themselves are neither shuffled nor stored.
+    by_block = hashes.select("_hash", block).groupBy("_block")
     masks = by_block.agg(*[F.bit_or(value).alias(name) for name, value in bits.items()])
     passes = [F.col(name).bitwiseAND(value) != 0 for name, value in bits.items()]
     tested = rows.select("*", block).join(F.broadcast(masks), "_block", "left")

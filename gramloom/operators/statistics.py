@@ -6,17 +6,17 @@ as a language, within whose values it was counted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.functions.ngrams import TRIGRAM
 from gramloom.operators.counts import select_order
-from gramloom.operators.skew import lookup_each
+from gramloom.operators.skew import hot_keys, lookup_each, with_shares
 from gramloom.sources.layouts import DENOMINATORS, NUMERATORS, STATISTICS
-from gramloom.sources.scratch import materialize_by_order
-from gramloom.sources.sizing import fits_broadcast
+from gramloom.sources.scratch import materialize, materialize_by_order
+from gramloom.sources.sizing import fits_broadcast, in_pieces
 
 # The words of a trigram that each of its statistics counts.
 COUNTED_WORDS = {
@@ -28,6 +28,9 @@ COUNTED_WORDS = {
     "c2": ("w1", "w2"),
 }
 
+# Under a million trigrams and counts, which a task can sort in memory.
+_PIECE_BYTES = 4 << 20
+
 
 def count_as(counts: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """The counts that supply one statistic, with the column names they have in a trigram."""
@@ -49,6 +52,28 @@ def attach_counts(
     return lookup_each(rows, tables, how).select(*rows.columns, *names)
 
 
+def attach_counts_around_middle(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n3, n2, c2, c1`` to any trigrams in one shuffle; null for what was never counted.
+
+    All four count something that contains the middle word, so rows and counts meet in the task of
+    that word. Words with too many rows for one task are looked up in their own counts instead.
+    The rows are read several times rather than stored.
+    """
+    counts = materialize_by_order(counts)
+    tables = {name: count_as(counts, name) for name in ("n3", "n2", "c2", "c1")}
+    if (hot := hot_keys(rows, ["w2"])) is None:
+        return _met_by_middle_word(rows, tables)
+
+    def part(side: DataFrame, split: bool) -> DataFrame:
+        shared = with_shares(side, ["w2"], hot)
+        return shared.where((F.col("_shares") > 1) == split).drop("_shares")
+
+    ordinary = {name: part(table, False) for name, table in tables.items()}
+    own = [(materialize(part(table, True)), COUNTED_WORDS[name]) for name, table in tables.items()]
+    crowded = lookup_each(part(rows, True), own, "left")
+    return _met_by_middle_word(part(rows, False), ordinary).unionByName(crowded)
+
+
 def attach_word_count(trigrams: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``n1``, the count of the predicted word ``w3``."""
     return attach_counts(trigrams, counts, ["n1"])
@@ -112,6 +137,21 @@ def merge_stats(stats: DataFrame) -> DataFrame:
     return stats.groupBy(*TRIGRAM).agg(*[F.sum(name).alias(name) for name in STATISTICS])
 
 
+def _met_by_middle_word(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Mix the rows with the counts, and give each row the count that shares its words."""
+    mixed, found = rows, []
+    for index, (name, table) in enumerate(tables.items()):
+        words = COUNTED_WORDS[name]
+        offered = table.select(*words, F.lit(index).alias("_table"), F.col(name).alias("_count"))
+        mixed = mixed.unionByName(offered.dropna(subset=words), allowMissingColumns=True)
+        # In this order of the words, one sort serves three of the four windows.
+        alike = Window.partitionBy(*[word for word in ("w2", "w3", "w1") if word in words])
+        own = F.when(F.col("_table") == index, F.col("_count"))
+        found.append(F.max(own).over(alike).alias(name))
+    met = in_pieces(mixed, ["w2"], _PIECE_BYTES).select(*rows.columns, "_table", *found)
+    return met.where(F.col("_table").isNull()).drop("_table")
+
+
 def _trigrams_with(
     counts: DataFrame, of_words: Sequence[str], of_pairs: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,12 +9,26 @@ from pyspark.sql import functions as F
 
 from gramloom.learning.mixtures import fit_order_weights
 from gramloom.operators import evaluation, sifting
-from gramloom.operators.counts import ngram_counts, spelled_out
-from tests.support import stored_tables, tuples, words_table
+from gramloom.operators.counts import ngram_counts, spelled_out, trigrams
+from gramloom.sources import scratch
+from tests.support import plain_counts, shuffled_rows, stored_tables, tuples, words_table
 
 LINES = [f"a{i} b{i} c{i} d{i}" for i in range(500)]
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The rows of each shuffle behind the tables that the test materializes."""
+    found, save = [], scratch.save_table
+
+    def noting_shuffles(rows, path, **options):
+        found.extend(shuffled_rows(rows))
+        return save(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "save_table", noting_shuffles)
+    return found
+
+
 @pytest.mark.parametrize(("blocks", "most"), [(sifting.MAX_BLOCKS, 2000), (1, 20_000)])
 def test_sifting_loses_no_wanted_row(spark, as_if_large, monkeypatch, blocks, most):
     monkeypatch.setattr(sifting, "MAX_BLOCKS", blocks)
@@ -23,6 +37,39 @@ def test_sifting_loses_no_wanted_row(spark, as_if_large, monkeypatch, blocks, mo
     assert set(tuples(wanted)) <= set(kept) and len(set(kept)) == len(kept) <= most
 
 
+def test_few_wanted_keys_let_hardly_any_other_row_pass(spark):
+    assert 1000 <= sifting.sifted(spark.range(1_000_000), spark.range(1000), "id").count() < 1100
+
+
+def test_sifting_does_not_store_the_wanted_keys(spark, as_if_large):
+    with stored_tables(spark) as stored:
+        assert sifting.sifted(spark.range(1000), spark.range(5000), "id").count() == 1000
+    assert stored == []
+
+
+def test_trials_are_not_shuffled_for_each_statistic(spark, as_if_large, shuffles):
+    counts = ngram_counts(words_table(spark, *LINES[:5]))
+    stats = evaluation.heldout_stats(trigrams(words_table(spark, *LINES)), counts)
+    assert 1000 <= sum(shuffles + shuffled_rows(stats)) < 2500
+
+
+def test_statistics_of_common_rare_and_unseen_words_match_plain_counts(spark, either_size):
+    corpus = [f"w{i % 7} the w{i % 5} w{i % 11} w{i}" for i in range(60)] + ["the end", "alone"]
+    heldout = [*corpus[:12], *["w0 the w0"] * 9, "new the end new alone w3 w3 w14"]
+    seen = {}
+    for n in (1, 2, 3):
+        seen |= plain_counts([line.split() for line in corpus], n)
+    total = sum(len(line.split()) for line in corpus)
+    expected = []
+    for a, b, c in plain_counts([line.split() for line in heldout], 3).elements():
+        parts = [(c,), (b, c), (a, b, c), (b,), (a, b)]
+        expected.append((a, b, c, total, *(seen.get(part, 0) for part in parts)))
+    counts = ngram_counts(words_table(spark, *corpus))
+    stats = evaluation.heldout_stats(trigrams(words_table(spark, *heldout)), counts)
+    found = stats.select("w1", "w2", "w3", "c0", "n1", "n2", "n3", "c1", "c2")
+    assert tuples(found) == sorted(expected, key=repr)
+
+
 def test_trials_are_not_copied_for_each_genre(spark, as_if_large):
     genres = F.explode(F.lit([f"genre{i}" for i in range(10)]))
     corpus = words_table(spark, "a b z").withColumn("model_genre", genres)
