@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.functions.smoothing import ratio
-from gramloom.operators.counts import count_order, select_order
+from gramloom.operators.counts import count_order, select_order, trigrams
 from gramloom.operators.evaluation import heldout_stats
 from gramloom.operators.ranking import number_rows
 from gramloom.operators.skew import lookup, match
@@ -55,7 +55,9 @@ def fit_order_weights(heldout: DataFrame, counts: DataFrame, iterations: int = 2
 
     The trials are the held-out trigrams whose last word was counted.
     """
-    trials = heldout_stats(count_order(heldout, 3), counts).where(F.col("n1") > 0)
+    # Most trigrams of a text occur once, so counting them first would cost more than it saves.
+    stats = heldout_stats(trigrams(heldout.select("words")).drop("pos"), counts)
+    trials = stats.where(F.col("n1") > 0).withColumn("cnt", F.lit(1))
     estimates = [ratio("n1", "c0"), ratio("n2", "c1"), ratio("n3", "c2")]
     fits = islice(mixture_iterations(trials, estimates), 1, iterations + 1)
     rows = [(number, *fit.weights, fit.perplexity) for number, fit in enumerate(fits, start=1)]

@@ -97,6 +97,13 @@ def test_fitting_weights_stores_only_the_counts_that_it_needs(spark, as_if_large
     assert max(map(sum, stored)) < len(LINES)
 
 
+def test_fitting_weights_shuffles_each_trial_at_most_twice(spark, as_if_large, shuffles):
+    corpus, heldout = words_table(spark, *LINES[:5]), words_table(spark, *LINES)
+    fit = fit_order_weights(heldout, ngram_counts(corpus), 1).first()
+    assert (fit.l1, fit.l2, fit.l3) == pytest.approx((1 / 41, 20 / 41, 20 / 41))
+    assert 1000 <= sum(shuffles) < 2500
+
+
 def test_a_decoder_stores_only_the_entries_that_its_text_needs(spark, as_if_large):
     counts = spelled_out(ngram_counts(words_table(spark, *LINES), orders=[1, 2, 3]))
     model = counts.withColumns({"log_p": -F.log10(F.col("cnt") + 1), "log_backoff": F.lit(-1.0)})
