@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from gramloom.functions.ngrams import (
     LINE_END,
@@ -15,11 +16,16 @@ from gramloom.functions.ngrams import (
     word_columns,
     word_windows,
 )
+from gramloom.operators.bundles import shared_ngram_counts
 from gramloom.operators.sifting import sifted
+from gramloom.sources.sizing import source_bytes
 
 COUNT_KEY = ("n", *TRIGRAM)
 COUNT_SCHEMA = "n int, w1 string, w2 string, w3 string, cnt bigint"
 
+# Sifting by another text pays if the corpus is over this many times its size.
+_SIFTING_RATIO = 100
+
 
 def ngrams(words: DataFrame, n: int) -> DataFrame:
     """One row per ``n`` consecutive words: the other columns, ``pos`` from 1, and ``w1..wn``."""
@@ -69,13 +75,17 @@ def ngram_counts(
 
     ``by`` keeps separate counts per value of other columns. ``weights`` replaces ``cnt`` by named
     sums, each of what an occurrence in that row weighs. ``needed_for`` is another table of words
-    whose n-grams are the only ones that will be looked up. Nearly all others are then dropped
-    before the shuffle; whatever is counted is counted in full.
+    whose n-grams are the only ones that will be looked up. Nearly all others are then dropped;
+    whatever is counted is counted in full. A far smaller text sifts the corpus before the shuffle.
+    A larger one would let ever more of it pass, so it meets the corpus in compressed bundles.
     """
     weights = weights or {"cnt": F.lit(1)}
     weighted = words.select(*by, "words", *[w.alias(name) for name, w in weights.items()])
     found, names = occurrences(weighted, orders), word_columns(max(orders))
     if needed_for is not None:
+        flat = all(isinstance(field.dataType, AtomicType) for field in words.select(*by).schema)
+        if flat and 0 < source_bytes(words) < _SIFTING_RATIO * source_bytes(needed_for):
+            return shared_ngram_counts(weighted, needed_for, by, orders)
         found = sifted(found, occurrences(needed_for, orders), *names)
     return found.groupBy(*by, "n", *names).agg(*[F.sum(name).alias(name) for name in weights])
 

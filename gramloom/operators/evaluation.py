@@ -28,13 +28,31 @@ from gramloom.operators.statistics import (
 )
 from gramloom.sources.layouts import STATISTICS
 from gramloom.sources.scratch import materialize, materialize_by_order
+from gramloom.sources.sizing import fits_broadcast
 from gramloom.sources.tables import literal_table
 
+# Bounds the broadcast part of a large vocabulary. So many words cover nearly all running text.
+COMMON_WORDS = 1 << 16
+
 
 def heldout_stats(trials: DataFrame, counts: DataFrame) -> DataFrame:
     """Add all six statistics from the counts to any trigrams; what was never seen counts 0."""
     counts = materialize_by_order(counts)
-    found = attach_counts(attach_counts_around_middle(trials, counts), counts, ["n1"], how="left")
+    words = count_as(counts, "n1")
+    if fits_broadcast(words):
+        found = attach_counts_around_middle(trials, counts)
+        found = attach_counts(found, counts, ["n1"], how="left")
+    else:
+        # Only the trials that end in a rare word are stored and shuffled for its count.
+        common = F.broadcast(materialize(words.orderBy(F.desc("n1"), "w3").limit(COMMON_WORDS)))
+        rare = attach_counts(trials.join(common, "w3", "anti"), counts, ["n1"], how="left")
+        usual = trials.join(common, "w3", "semi")
+        every = usual.unionByName(materialize(rare), allowMissingColumns=True)
+        found = (
+            attach_counts_around_middle(every.withColumnRenamed("n1", "_rare"), counts)
+            .join(common, "w3", "left")
+            .select(*trials.columns, "n3", "n2", "c2", "c1", F.coalesce("n1", "_rare").alias("n1"))
+        )
     return found.withColumn("c0", count_as(counts, "c0").scalar()).fillna(0, list(STATISTICS))
 
 

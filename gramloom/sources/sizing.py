@@ -28,6 +28,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(_plan(rows).stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and literal tables that the rows are computed from."""
+    leaves = _plan(rows).collectLeaves()
+    nodes = (leaves.apply(index) for index in range(leaves.size()))
+    tables = (node for node in nodes if node.nodeName() in ("LogicalRelation", "LocalRelation"))
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    # A source that does not know its size reports the default, which is huge.
+    return sum(size for size in sizes if size != _settings(rows).defaultSizeInBytes())
+
+
 def is_scan(rows: DataFrame) -> bool:
     """Whether the rows are cheap to read again: at most filtered and projected from files.
 
@@ -84,7 +94,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def in_pieces(rows: DataFrame, key: Sequence[str], piece_bytes: int = TASK_BYTES) -> DataFrame:
     """Partition by a key, into as many pieces as keep each one's share of the files read small."""
-    count = _source_bytes(rows) // piece_bytes
+    count = source_bytes(rows) // piece_bytes
     if count <= _settings(rows).numShufflePartitions():
         return rows.repartition(*key)
     return rows.repartition(count, *key)
@@ -96,7 +106,7 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     Spark sizes tasks by their compressed input, which suits no step that multiplies its rows.
     """
     own = _settings(rows)
-    partitions = 2 * _source_bytes(rows) // TASK_BYTES
+    partitions = 2 * source_bytes(rows) // TASK_BYTES
     limits = {
         "spark.sql.shuffle.partitions": max(own.defaultNumShufflePartitions(), partitions),
         "spark.sql.files.maxPartitionBytes": min(own.filesMaxPartitionBytes(), TASK_BYTES),
@@ -106,15 +116,6 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     return configured(rows.sparkSession, {name: str(limit) for name, limit in limits.items()})
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    leaves = _plan(rows).collectLeaves()
-    nodes = (leaves.apply(index) for index in range(leaves.size()))
-    tables = (node for node in nodes if node.nodeName() in ("LogicalRelation", "LocalRelation"))
-    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
-    # A source that does not know its size reports the default, which is huge.
-    return sum(size for size in sizes if size != _settings(rows).defaultSizeInBytes())
-
-
 def _small_table_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 

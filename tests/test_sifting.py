@@ -70,6 +70,16 @@ def test_statistics_of_common_rare_and_unseen_words_match_plain_counts(spark, ei
     assert tuples(found) == sorted(expected, key=repr)
 
 
+def test_only_trials_of_rare_words_are_shuffled_again(spark, as_if_large, shuffles, monkeypatch):
+    monkeypatch.setattr(evaluation, "COMMON_WORDS", 1, raising=False)
+    counts = ngram_counts(words_table(spark, "the the the rare rare"))
+    heldout = words_table(spark, *(f"a{i} b{i} the" for i in range(1000)), "a b rare new")
+    stats = evaluation.heldout_stats(trigrams(heldout), counts)
+    assert 1000 <= sum(shuffles + shuffled_rows(stats)) < 1100
+    expected = [("new", 0, 1), ("rare", 2, 1), ("the", 3, 1000)]
+    assert tuples(stats.groupBy("w3", "n1").count()) == expected
+
+
 def test_trials_are_not_copied_for_each_genre(spark, as_if_large):
     genres = F.explode(F.lit([f"genre{i}" for i in range(10)]))
     corpus = words_table(spark, "a b z").withColumn("model_genre", genres)
